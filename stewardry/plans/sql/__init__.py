@@ -1,0 +1,35 @@
+"""What each job and report returns, stated as plain DuckDB SQL over the source tables.
+
+The definitions are written for clarity, not speed; the tests hold the Spark code to them. A
+definition reads another one's result by naming it in `FROM` or `JOIN`.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from importlib import resources
+
+
+@cache
+def _texts() -> dict[str, str]:
+    files = (file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8").strip() for file in files}
+
+
+def defined_names() -> list[str]:
+    """The names of all results that have a definition."""
+    return sorted(_texts())
+
+
+def _inputs(name: str) -> list[str]:
+    """The definitions that this one reads, directly or not, each after its own inputs."""
+    named = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts()[name])
+    direct = [other for other in named if other in _texts() and other != name]
+    return list(dict.fromkeys(used for other in direct for used in (*_inputs(other), other)))
+
+
+def definition(name: str) -> str:
+    """One self-contained statement that gives the named result."""
+    steps = ",\n".join(f"{step} AS (\n{_texts()[step]}\n)" for step in (*_inputs(name), name))
+    return f"WITH {steps}\nSELECT * FROM {name}"

@@ -1,0 +1,2 @@
+-- The stream ends with the scores of the batch build.
+SELECT * FROM table_scores
