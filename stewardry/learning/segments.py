@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stewardry.rules import OFFICIAL_RULES, Rules
 from stewardry.schema import TABLE_KEY
-from stewardry.sources.scratch import materialize_counting
+from stewardry.sources.scratch import materialize, materialize_counting
 
 SEGMENTS = 5
 
@@ -39,12 +39,13 @@ def gap_segments(
     the passes run over far fewer points than there are tables.
     """
     filled = ((F.count(field) / F.count("*")).alias(f"{field}_share") for field in rules.scored_fields)
-    tables, table_count = materialize_counting(silver.groupBy(TABLE_KEY).agg(*filled))
-    if not table_count:
+    tables = materialize(silver.groupBy(TABLE_KEY).agg(*filled))
+    points, point_count = materialize_counting(tables.groupBy(*_shares(tables)).count())
+    if min(point_count, segments) < 2:
         return tables.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*_shares(tables)))
-    points = tables.groupBy(*_shares(tables)).count().withColumn("features", features)
-    return _fit(points, segments).transform(tables.withColumn("features", features)).drop("features")
+    model = _fit(points.withColumn("features", features), segments)
+    return model.transform(tables.withColumn("features", features)).drop("features")
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:

@@ -63,25 +63,24 @@ def _routes_of_tables(placements: DataFrame, size: int, routes: DataFrame) -> Da
     return offers.groupBy(TABLE_KEY).agg(F.min(_longer(1)).alias("route"))
 
 
+def _both_ways(rows: DataFrame, middle: str, side: str, names: tuple[str, str]) -> DataFrame:
+    """For each `middle` with exactly two rows, their two values of `side`, in both orders."""
+    return (
+        rows.groupBy(middle)
+        .agg(F.min(side).alias("one"), F.max(side).alias("two"), F.count("*").alias("sides"))
+        .where("sides = 2")
+        .select(middle, F.stack(F.lit(2), "one", "two", "two", "one").alias(*names))
+    )
+
+
 def _first_strides(relays: DataFrame) -> DataFrame:
-    """Both ways through each table with two locations: the links of a chain of moves.
+    """The links of the chains: locations that join exactly two relays, and relays that join two such.
 
-    A stride leads from a `location` `via` a table to an `end`. Where exactly one other such table
-    lies at the end, the chain goes on through that `onward` table.
+    A stride leads from a `location` `via` a table to an `end`, where the `onward` table goes on.
     """
-    bridges = (
-        relays.groupBy(F.col(TABLE_KEY).alias("via"))
-        .agg(F.min("location").alias("one"), F.max("location").alias("two"), F.count("*").alias("n"))
-        .where("n = 2")
-        .select("via", F.stack(F.lit(2), "one", "two", "two", "one").alias("location", "end"))
-    )
-    joints = (
-        bridges.groupBy("end")
-        .agg(F.min("via").alias("one"), F.max("via").alias("two"), F.count("*").alias("n"))
-        .where("n = 2")
-        .select("end", F.stack(F.lit(2), "one", "two", "two", "one").alias("via", "onward"))
-    )
-    return bridges.join(joints, ["end", "via"], "left")
+    joints = _both_ways(relays, "location", TABLE_KEY, ("via", "onward"))
+    bridges = _both_ways(joints, "via", "location", ("location", "end"))
+    return bridges.join(joints.withColumnRenamed("location", "end"), ["end", "via"])
 
 
 def _doubled(strides: DataFrame) -> DataFrame:
@@ -103,7 +102,8 @@ def _routes_of_locations(seeds: DataFrame, relays: DataFrame) -> DataFrame:
     strides, stride_count, length = _first_strides(relays), relay_count, 1
     shortcuts: list[DataFrame] = []
     while improved:
-        if stride_count:
+        # A ring never runs out of strides, but no route is longer than there are relays.
+        if stride_count and length < relay_count:
             strides, stride_count = materialize_counting(_doubled(strides))
             length *= 2
             shortcuts.append(strides.select("location", "end", F.lit(length).alias("length")))

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from stewardry.operators.skew import HOT_KEY_SETTING
 from stewardry.session import build_session
 from tests import catalogs
-from tests.support import session_settings
+from tests.support import CLUSTER_SETTINGS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -49,13 +48,5 @@ def empty(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Makes small data take the paths of large data, in a session that is not on UTC."""
-    settings = {
-        HOT_KEY_SETTING: "5",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_SETTINGS):
         yield

@@ -3,11 +3,24 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 
+from stewardry.operators.skew import HOT_KEY_SETTING
 from stewardry.plans.sql import definition
+from stewardry.sources.warehouse import Table
+
+# These make small data take the paths of large data, in a session that is not on UTC.
+CLUSTER_SETTINGS = {
+    HOT_KEY_SETTING: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
 
 
 @contextmanager
@@ -54,3 +67,25 @@ def assert_same_rows(actual, wanted):
         "unexpected": [dict(row) for row in actual - wanted][:2],
         "missing": [dict(row) for row in wanted - actual][:2],
     }
+
+
+class Stopped(Exception):
+    """Stands for a crash of the job."""
+
+
+@contextmanager
+def stopping_at(table_name, after_write=False, skip=0):
+    """Make a job crash at a write to the named table, once `skip` such writes have passed."""
+    write, seen = Table._write, []
+
+    def write_or_stop(table, *arguments):
+        is_due = table.name == table_name and len(seen) == skip
+        if table.name == table_name:
+            seen.append(table)
+        if after_write or not is_due:
+            write(table, *arguments)
+        if is_due:
+            raise Stopped(f"stopped at {table_name}")
+
+    with patch.object(Table, "_write", write_or_stop), pytest.raises(Exception, match="stopped at"):
+        yield
