@@ -1,0 +1,68 @@
+"""Broadcasts behind a size check, which let large inputs stay where they are read.
+
+Adaptive execution also turns a join into a broadcast, but only after it has shuffled the large
+side. Here the small side is written and measured first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stewardry.sources.scratch import materialize_measuring
+
+BROADCAST_SETTING = "spark.stewardry.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 << 20
+
+# What a row takes in a broadcast hash table besides its values, and what each column adds.
+_ROW_BYTES = 24
+_COLUMN_BYTES = 8
+
+_HASH = "_key_hash"
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size in memory from which a table is no longer broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, computed once and marked for broadcast if they fit, and whether they do."""
+    overhead = _ROW_BYTES + _COLUMN_BYTES * len(rows.columns)
+    size = F.sum(F.octet_length(F.struct("*").cast("string")) + overhead)
+    stored, total = materialize_measuring(rows, F.zeroifnull(size))
+    fits = total < broadcast_bytes(rows.sparkSession)
+    return F.broadcast(stored) if fits else stored, fits
+
+
+class KeyFilter:
+    """Tells the rows that may have one of some keys from those that cannot, without a shuffle.
+
+    The keys are broadcast as hashes. If they are too many for that, every row is a candidate.
+    Either way, rows with equal keys end up on the same side.
+    """
+
+    def __init__(self, hashes: DataFrame, keys: Sequence[str]):
+        self._hashes, self._fits = broadcast_if_small(hashes.toDF(_HASH))
+        self._is_listed = F.xxhash64(*keys) == F.col(_HASH)
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
+        """A filter for the keys that the rows have."""
+        return cls(rows.select(F.xxhash64(*keys)).distinct(), keys)
+
+    @classmethod
+    def of_repeated(cls, rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
+        """A filter for the keys that more than one of the rows has."""
+        counts = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).count()
+        return cls(counts.where("count > 1").select(_HASH), keys)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and maybe more."""
+        return rows.join(self._hashes, self._is_listed, "left_semi") if self._fits else rows
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not candidates."""
+        return rows.join(self._hashes, self._is_listed, "left_anti") if self._fits else rows.limit(0)

@@ -13,7 +13,7 @@ from stewardry.operators.components import connected_components
 from stewardry.operators.grouping import commonest, stack
 from stewardry.operators.skew import join_lookup
 from stewardry.schema import TABLE_KEY
-from stewardry.sources.scratch import materialize_counting
+from stewardry.sources.scratch import materialize_counting, materialize_measuring
 
 # What sources report for a table that has no location yet.
 UNASSIGNED_LOCATION = "/lake/_unassigned"
@@ -114,12 +114,12 @@ def _routes_of_locations(seeds: DataFrame, relays: DataFrame) -> DataFrame:
         far = join_lookup(stack(shortcuts), news, ["location"], ["end"], "inner", most)
         offers = near.select("location", "route").union(far.select("end", _longer(F.col("length"))))
         known = routes.withColumn("is_new", F.lit(False))
-        routes, improved = materialize_counting(
+        routes, improved = materialize_measuring(
             known.unionByName(offers.withColumn("is_new", F.lit(True)))
             .groupBy("location")
             .agg(F.min(F.struct("route", "is_new")).alias("best"))
             .select("location", "best.*"),
-            F.col("is_new"),
+            F.count_if("is_new"),
         )
     return routes.drop("is_new")
 

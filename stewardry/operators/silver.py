@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.cleaning import cleaned, has_ids, logical_table_key
+from stewardry.operators.broadcasts import KeyFilter
 from stewardry.operators.grouping import first_per_key
 from stewardry.schema import RECORD_FIELDS, TABLE_KEY
 
@@ -27,8 +28,15 @@ def registrations(raw: DataFrame) -> DataFrame:
 
 
 def winning_registrations(raw: DataFrame) -> DataFrame:
-    """One raw record per column: the smallest, field by field, so row order never matters."""
-    return first_per_key(registrations(raw), REGISTRATION_KEY, RECORD_FIELDS)
+    """One raw record per column: the smallest, field by field, so row order never matters.
+
+    Few columns are registered twice. A pass over the ids alone finds them, and only their records
+    are shuffled and compared; of the others, a query reads just the fields that it uses.
+    """
+    records = registrations(raw)
+    contested = KeyFilter.of_repeated(records, REGISTRATION_KEY)
+    winners = first_per_key(contested.candidates(records), REGISTRATION_KEY, RECORD_FIELDS)
+    return contested.others(records).union(winners)
 
 
 @cache
@@ -45,7 +53,7 @@ def clean(registered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def to_silver(raw: DataFrame) -> DataFrame:
-    """The Silver records of an extract. This takes one shuffle, on the column's ids."""
+    """The Silver records of an extract."""
     return clean(winning_registrations(raw))
 
 

@@ -40,12 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize the rows and count, in the same pass, those that meet the condition."""
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """Materialize the rows and work out an aggregate of them in the same pass."""
     seen = Observation()
-    counted = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(seen, counted.alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialize(rows.observe(seen, measure.alias("measure")))
+    return stored, seen.get["measure"]
+
+
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize the rows and count them in the same pass."""
+    return materialize_measuring(rows, F.count("*"))
 
 
 @contextmanager
