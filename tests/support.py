@@ -9,7 +9,6 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from stewardry.operators.broadcasts import BROADCAST_SETTING
 from stewardry.operators.skew import HOT_KEY_SETTING
 from stewardry.plans.sql import definition
 from stewardry.sources.warehouse import Table
@@ -17,7 +16,6 @@ from stewardry.sources.warehouse import Table
 # These make small data take the paths of large data, in a session that is not on UTC.
 CLUSTER_SETTINGS = {
     HOT_KEY_SETTING: "5",
-    BROADCAST_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",
