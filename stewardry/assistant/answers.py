@@ -1,27 +1,59 @@
-"""Answers from the Gold table summary and column table, each with what, why and fix.
-
-Equal requests are answered once. The vocabulary allows a bounded number of requests per part of
-the catalog, so the work follows the number of tables and not tables times questions.
-"""
+"""Answers from the Gold table summary and column table, each with what, why and fix."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.assistant.wording import PROBLEMS, SCOPES, interpret
-from stewardry.functions.aggregates import tier_counts
+from stewardry.assistant.selections import selected_tables
+from stewardry.assistant.wording import interpret
+from stewardry.functions.aggregates import leader, tier_counts, totals
 from stewardry.functions.rounding import mean_table_score, percentage
 from stewardry.operators.skew import join_lookup
 from stewardry.rules import FLAGS, REMEDIES, Remedy
-from stewardry.schema import TABLE_IDENTITY, TABLE_KEY
+from stewardry.schema import TABLE_KEY
 from stewardry.sources.scratch import materialize_counting
 
-_FILTERS = [*SCOPES, "tier", *PROBLEMS]
+# For each measure, the sentence that reports it and the figures that fill the sentence.
+_SENTENCES = {
+    "count": (
+        "%d tables with %d columns match; %s has the most, %d.",
+        ("table_count", "column_count", "top_table_key", "top_table_columns"),
+    ),
+    "largest": (
+        "Of %d tables, %s is the largest, with %d columns.",
+        ("table_count", "top_table_key", "top_table_columns"),
+    ),
+    "distribution": (
+        "%d tables are High, %d Medium and %d Low.",
+        ("high_tables", "medium_tables", "low_tables"),
+    ),
+    "completeness": (
+        "The average completeness of %d tables is %s%%.",
+        ("table_count", "completeness_pct"),
+    ),
+    "owned": (
+        "Column-level ownership is %s%%, over %d columns in %d tables.",
+        ("owned_pct", "column_count", "table_count"),
+    ),
+    "fully_owned": (
+        "In %s%% of %d tables, every column has a steward.",
+        ("fully_owned_pct", "table_count"),
+    ),
+    "certified": (
+        "%s%% of %d columns in %d tables are certified.",
+        ("certified_pct", "column_count", "table_count"),
+    ),
+}
 
-# Each flag is one bit of a number that stands for a combination of flags.
-_BITS = {flag: 1 << place for place, flag in enumerate(FLAGS)}
-_COMBINATIONS = range(1 << len(FLAGS))
+# The measures that come down to one figure.
+_VALUES = {
+    "largest": "top_table_columns",
+    "completeness": "completeness_pct",
+    "owned": "owned_pct",
+    "fully_owned": "fully_owned_pct",
+    "certified": "certified_pct",
+}
 
 _ADVICE = {
     **REMEDIES,
@@ -36,110 +68,30 @@ _ADVICE = {
 }
 
 
-def _tables(summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """Each table's score and tier, and its number of columns with each combination of flags."""
-    combination = sum(F.col(flag).cast("int") * bit for flag, bit in _BITS.items())
-    counts = detail.groupBy(F.struct(*TABLE_IDENTITY).alias("identity")).agg(
-        F.array(*(F.count_if(combination == value) for value in _COMBINATIONS)).alias("columns")
-    )
-    return summary.join(counts, F.struct(*TABLE_IDENTITY) == F.col("identity")).select(
-        *TABLE_IDENTITY, "table_completeness_pct", "maturity_tier", "unowned_count", "columns"
+def _figures(selected: DataFrame) -> DataFrame:
+    """All that can be said about each selection."""
+    tables, columns = F.count("*"), F.sum("matching_columns")
+    return selected.groupBy("selection").agg(
+        tables.alias("table_count"),
+        columns.alias("column_count"),
+        leader(TABLE_KEY, "matching_columns").alias("top_table_key"),
+        F.max("matching_columns").alias("top_table_columns"),
+        mean_table_score().alias("completeness_pct"),
+        percentage(columns - F.sum("unowned_columns"), columns, 2).alias("owned_pct"),
+        percentage(columns - F.sum("uncertified_columns"), columns, 2).alias("certified_pct"),
+        percentage(F.count_if("is_fully_owned"), tables).alias("fully_owned_pct"),
+        *tier_counts(),
+        *totals(*(f"{flag}_columns" for flag in FLAGS)),
     )
 
 
-def _in_scopes(tables: DataFrame) -> DataFrame:
-    """Each table once for every `scope` that it lies in: its key, name, system and the catalog."""
-    marked = (
-        F.concat(F.lit(f"{scope}="), field)
-        for scope, field in zip(SCOPES, (TABLE_KEY, "table_name", "system_name"))
-    )
-    return tables.withColumn("scope", F.explode(F.array(*marked, F.lit("")))).dropna(subset="scope")
-
-
-def _matching_columns(flag: str | None = None) -> Column:
-    """How many of a table's columns have all the problems asked about, and also the given flag."""
-    asked = sum(F.col(name).cast("int") * bit for name, bit in _BITS.items())
-    return sum(
-        F.when(
-            (asked.bitwiseAND(~value) == 0) & (F.lit(value > 0) | ~F.col("any_violation")),
-            F.col("columns")[value],
-        ).otherwise(0)
-        for value in _COMBINATIONS
-        if flag is None or value & _BITS[flag]
-    )
-
-
-def _figures(filters: DataFrame, tables: DataFrame, table_count: int) -> DataFrame:
-    """The figures of the tables and columns that pass each combination of filters."""
-    narrowest = F.coalesce(*(F.concat(F.lit(f"{scope}="), scope) for scope in SCOPES), F.lit(""))
-    scoped = join_lookup(
-        _in_scopes(tables),
-        filters.withColumn("scope", narrowest),
-        ["scope"],
-        [TABLE_KEY],
-        "inner",
-        table_count,
-    )
-    wanted = {"scope_name": "table_name", "scope_system": "system_name", "tier": "maturity_tier"}
-    for setting, field in wanted.items():
-        scoped = scoped.where(F.isnull(setting) | (F.col(setting) == F.col(field)))
-    most_affected = F.min(F.struct(F.negative("matching"), TABLE_KEY))[TABLE_KEY]
-    return (
-        scoped.where(~F.col("unknown_database") | F.isnull("database_name"))
-        .withColumn("matching", _matching_columns())
-        .where("matching > 0")
-        .groupBy(*_FILTERS)
-        .agg(
-            F.count("*").alias("table_count"),
-            F.sum("matching").alias("column_count"),
-            most_affected.alias("top_table_key"),
-            F.max("matching").alias("top_table_columns"),
-            mean_table_score().alias("completeness_pct"),
-            F.count_if(F.col("unowned_count") == 0).alias("fully_owned_tables"),
-            *tier_counts(),
-            *(F.sum(_matching_columns(flag)).alias(f"{flag}_columns") for flag in FLAGS),
-        )
-    )
-
-
-def _statements() -> dict[str, tuple[Column, Column]]:
-    """For each measure, its value and the sentence that reports it."""
-    tables, columns = F.col("table_count"), F.col("column_count")
-    owned = percentage(columns - F.col("unowned_columns"), columns, 2)
-    certified = percentage(columns - F.col("uncertified_columns"), columns, 2)
-    fully_owned = percentage(F.col("fully_owned_tables"), tables)
-    top = ("top_table_key", "top_table_columns")
-    say = F.format_string
-    return {
-        "count": (
-            F.lit(None),
-            say("%d tables with %d columns match; %s has the most, %d.", tables, columns, *top),
-        ),
-        "largest": (
-            F.col("top_table_columns"),
-            say("Of %d tables, %s is the largest, with %d columns.", tables, *top),
-        ),
-        "distribution": (
-            F.lit(None),
-            say("%d tables are High, %d Medium and %d Low.", "high_tables", "medium_tables", "low_tables"),
-        ),
-        "completeness": (
-            F.col("completeness_pct"),
-            say("The average completeness of %d tables is %s%%.", tables, "completeness_pct"),
-        ),
-        "owned": (
-            owned,
-            say("Column-level ownership is %s%%, over %d columns in %d tables.", owned, columns, tables),
-        ),
-        "fully_owned": (
-            fully_owned,
-            say("In %s%% of %d tables, every column has a steward.", fully_owned, tables),
-        ),
-        "certified": (
-            certified,
-            say("%s%% of %d columns in %d tables are certified.", certified, columns, tables),
-        ),
-    }
+def _what() -> Column:
+    measure = F.col("measure")
+    what = F.when(measure.isNull(), "This question cannot be answered from the governance tables.")
+    what = what.when(F.isnull("table_count"), "No table matches.")
+    for name, (sentence, figures) in _SENTENCES.items():
+        what = what.when(measure == name, F.format_string(sentence, *figures))
+    return what
 
 
 def _advice() -> dict[str, Column]:
@@ -166,26 +118,15 @@ def answer(questions: DataFrame, summary: DataFrame, detail: DataFrame) -> DataF
     question about ownership gets the official figure, the share of columns with a steward.
     """
     requests, request_count = materialize_counting(interpret(questions))
-    tables, table_count = materialize_counting(_tables(summary, detail))
-    filters = requests.where("measure IS NOT NULL").select(*_FILTERS).distinct()
-    figures = _figures(filters, tables, table_count).withColumn("is_understood", F.lit(True))
-    answered = join_lookup(
-        requests.withColumn("is_understood", F.isnotnull("measure")),
-        figures,
-        ["is_understood", *_FILTERS],
-        ["conversation_id", "turn"],
-        row_count=request_count,
-    )
+    figures = _figures(selected_tables(requests, summary, detail))
+    turn = ["conversation_id", "turn"]
+    answered = join_lookup(requests, figures, ["selection"], turn, most_per_key=request_count)
 
-    measure, statements = F.col("measure"), _statements()
-    value, sentence = (
-        F.coalesce(*(F.when(measure == name, parts[index]) for name, parts in statements.items()))
-        for index in range(2)
-    )
-    what = (
-        F.when(measure.isNull(), "This question cannot be answered from the governance tables.")
-        .when(F.isnull("table_count"), "No table matches.")
-        .otherwise(sentence)
+    measure = F.col("measure")
+    value = F.coalesce(*(F.when(measure == name, F.col(one)) for name, one in _VALUES.items()))
+    counts = (
+        F.when(measure.isNotNull(), F.zeroifnull(count)).alias(count)
+        for count in ("table_count", "column_count")
     )
     advice = [(applies, _ADVICE[name]) for name, applies in _advice().items()]
     why = F.concat_ws(" ", *(F.when(applies, remedy.why) for applies, remedy in advice))
@@ -193,13 +134,16 @@ def answer(questions: DataFrame, summary: DataFrame, detail: DataFrame) -> DataF
     return answered.select(
         *questions.columns,
         measure,
-        value.cast("double").alias("value"),
-        *(
-            F.when(measure.isNotNull(), F.zeroifnull(count)).alias(count)
-            for count in ("table_count", "column_count")
-        ),
+        "selection",
+        value.alias("value"),
+        *counts,
         "top_table_key",
-        what.alias("what"),
+        _what().alias("what"),
         F.nullif(why, F.lit("")).alias("why"),
         F.nullif(fix, F.lit("")).alias("fix"),
     )
+
+
+def evidence(questions: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
+    """Every table behind the answers to these questions, listed under the answers' `selection`."""
+    return selected_tables(interpret(questions), summary, detail)

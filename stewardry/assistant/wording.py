@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.operators.ordering import slice_if_skewed, walk
+from stewardry.schema import TABLE_KEY
 
 _LACKS = r"\b(no|not|without|missing|lack\w*)( an?| any)?"
+_EVERY_COLUMN = r"\b(all|every)( of)?( their| its)? columns?"
 
 # The words for each measure. The first that matches applies.
 MEASURES = {
     "largest": r"\b(largest|biggest|widest|most columns)\b",
     "distribution": r"\b(distribution|breakdown|(per|each|by) (maturity|tier))\b",
-    "fully_owned": r"\bfully (owned|stewarded)\b|\b(all|every)( of)?( their| its)? columns? .*(owned|steward)",
+    "fully_owned": rf"\bfully (owned|stewarded)\b|{_EVERY_COLUMN} .*(owned|steward)",
     "owned": r"(?<!not )\b(owned|stewarded|ownership)\b",
     "certified": r"(?<!not )\bcertified\b",
     "completeness": r"\b(complete|completeness|score)\b",
@@ -35,16 +37,17 @@ PROBLEMS = {
     "unknown_database": rf"(\bunknown|{_LACKS}) database",
 }
 
-# The filters that name a part of the catalog.
-SCOPES = ["scope_key", "scope_name", "scope_system"]
+# The filters that name a part of the catalog, narrowest first, and the field that each one tests.
+SCOPES = {"scope_key": TABLE_KEY, "scope_name": "table_name", "scope_system": "system_name"}
 
 # All that a question is reduced to.
-REQUEST = ["measure", *SCOPES, "tier", *PROBLEMS]
+FILTERS = [*SCOPES, "tier", *PROBLEMS]
+REQUEST = ["measure", *FILTERS]
 
 _FOLLOW_UP = r"^\W*(and|only|just|now|(what|how) about)\b|\b(those|these|them|they)\b"
 _TIER = r"\b(high|medium|low)\b"
-_NAME = r"""(?:"([^"]+)"|'([^']+)'|([\w-]+))"""
-_KEY = r"""(?:"([^"]*\.[^"]*\.[^"]*)"|'([^']*\.[^']*\.[^']*)'|([\w-]+(?:\.[\w-]*){2,}[\w-]))"""
+_NAME = r"""("[^"]+"|'[^']+'|[\w-]+)"""
+_KEY = r"""("[^"]*\.[^"]*\.[^"]*"|'[^']*\.[^']*\.[^']*'|(?<![\w-])[\w-]++(?:\.[\w-]*){2,}[\w-])"""
 _SCOPE_PATTERNS = {
     "scope_key": f"(?U){_KEY}",
     "scope_name": rf"(?iU)\b(?:named|called) {_NAME}",
@@ -58,14 +61,14 @@ def _first_match(text: Column, patterns: Mapping[str, str]) -> Column:
 
 def _stated(questions: DataFrame) -> DataFrame:
     """What each question itself names; null where it is silent."""
-    text, scopes = F.col("question"), {}
-    for name, pattern in _SCOPE_PATTERNS.items():
-        groups = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3))
-        scopes[name] = F.nullif(F.concat(*groups), F.lit(""))
+    stated = questions.withColumn("words", F.col("question"))
+    for scope, pattern in _SCOPE_PATTERNS.items():
+        name = F.regexp_replace(F.regexp_extract("words", pattern, 1), r"""\A["']|["']\z""", "")
         # A table may be called "low" or "pii", so names are cut out before words are read.
-        text = F.regexp_replace(text, pattern, ",")
+        rest = F.regexp_replace("words", pattern, ",")
+        stated = stated.withColumns({scope: F.nullif(name, F.lit("")), "words": rest})
     words = F.col("words")
-    return questions.withColumns({**scopes, "words": F.lower(text)}).select(
+    return stated.withColumn("words", F.lower(words)).select(
         *questions.columns,
         *SCOPES,
         _first_match(words, MEASURES).alias("measure"),
@@ -78,30 +81,23 @@ def _stated(questions: DataFrame) -> DataFrame:
 def interpret(questions: DataFrame) -> DataFrame:
     """Add the `REQUEST` columns to rows of `conversation_id`, `turn` and `question`.
 
-    The measure is null if the question and its thread hold no known word at all.
+    `selection` spells out the filters that are set, as JSON. It is null, like the measure, if the
+    question and its thread hold no known word at all.
     """
+    # A question that starts a thread clears whatever it does not name, and a follow-up leaves it
+    # null. So the latest value in the conversation is the one that applies.
+    cleared = {name: F.lit(False if name in PROBLEMS else "") for name in REQUEST}
+    starts_thread = ~F.col("is_follow_up")
+    said = {name: F.coalesce(name, F.when(starts_thread, cleared[name])) for name in REQUEST}
     conversation, order = ["conversation_id"], ["turn"]
-    latest = {
-        f"latest_{name}": F.when(F.isnotnull(name), F.struct("turn", F.col(name).alias("value")))
-        for name in REQUEST
-    }
-    threads = walk(
-        slice_if_skewed(_stated(questions), conversation, order, probe=questions),
-        conversation,
-        order,
-        running_max={"thread_start": F.when(~F.col("is_follow_up"), F.col("turn")), **latest},
-    )
-    in_thread = {
-        name: F.when(
-            F.isnull("thread_start") | (F.col(f"latest_{name}.turn") >= F.col("thread_start")),
-            F.col(f"latest_{name}.value"),
-        )
-        for name in REQUEST
-    }
-    has_filter = F.coalesce(*(F.col(name).cast("string") for name in REQUEST)).isNotNull()
+    turns = slice_if_skewed(_stated(questions), conversation, order, probe=questions)
+    names_anything = F.coalesce(*(F.col(name).cast("string") for name in REQUEST)).isNotNull()
+    selection = F.to_json(F.struct(*FILTERS), {"ignoreNullFields": "true"})
     return (
-        threads.withColumns(in_thread)
-        .withColumn("measure", F.coalesce("measure", F.when(has_filter, "count")))
+        walk(turns, conversation, order, latest=said)
+        .withColumns({name: F.nullif(name, cleared[name]) for name in REQUEST})
+        .withColumn("measure", F.coalesce("measure", F.when(names_anything, "count")))
+        .withColumn("selection", F.when(F.isnotnull("measure"), selection))
         .fillna(False, list(PROBLEMS))
-        .select(*questions.columns, *REQUEST)
+        .select(*questions.columns, *REQUEST, "selection")
     )

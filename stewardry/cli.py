@@ -1,35 +1,36 @@
-"""The command line: `python -m stewardry {list,refresh,run,sql,superseded}`."""
+"""The command line: `python -m stewardry {list,refresh,run,sql,publish,superseded}`."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from stewardry.jobs import JOBS, MODULES, Job, jobs_of
+from stewardry.jobs import JOBS, MODULES, jobs_of
 from stewardry.plans.refresh import inventory, refresh
 from stewardry.rules import Rules
 from stewardry.session import build_session
-from stewardry.sources.views import register_views
+from stewardry.sources.scratch import temporary_scratch
+from stewardry.sources.views import publish_views, register_views
 from stewardry.sources.warehouse import TARGETS, Warehouse
 from stewardry.streaming.runner import Pace
 
 # The options of every job that stores tables.
 _BUILD_OPTIONS = ("root", "target", "run_id", "rules")
 
-# The parameters of single jobs, with their types.
+# The parameters of single jobs, each with its type and meaning.
 _JOB_OPTIONS = {
-    "source_dir": str,
-    "key": str,
-    "table_name": str,
-    "placeholder": str,
-    "rows": int,
-    "min_names": int,
-    "segment_count": int,
+    "source_dir": (str, "the source tables, for a report on a warehouse that also needs them"),
+    "key": (str, "the logical table to drill into"),
+    "table_name": (str, "the bare table name to resolve"),
+    "placeholder": (str, "the storage location that links no tables"),
+    "rows": (int, "the length of a preview"),
+    "min_names": (int, "the fewest column names that make a layout"),
+    "segment_count": (int, "the number of segments to find"),
 }
 
 
@@ -44,49 +45,17 @@ def _rules_file(path: str) -> Rules:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _parser() -> argparse.ArgumentParser:
-    build = argparse.ArgumentParser(add_help=False)
-    build.add_argument("--root", help="the folder that holds the warehouse of each target")
-    build.add_argument("--target", choices=TARGETS, help="the environment; dev by default")
-    build.add_argument("--run-id", help="give a stopped run's id to resume it")
-    build.add_argument("--rules", type=_rules_file, help="a JSON file of fields and thresholds")
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="write the whole result to this new Parquet folder")
-    output.add_argument("--show", type=int, default=20, help="how many rows to print otherwise")
-
-    parser = argparse.ArgumentParser("stewardry", description="Governance scoring for data catalogs.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list all jobs and reports")
-    nightly = commands.add_parser("refresh", parents=[build, output], help=_summary(refresh))
-    nightly.add_argument("extract")
-    run = commands.add_parser("run", parents=[build, output], help="run one job or report")
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("folder", help="the source tables or, for a report, a built warehouse")
-    run.add_argument("--interval", help="keep a stream running, such as '1 minute'")
-    run.add_argument("--files-per-batch", type=int)
-    for name, kind in _JOB_OPTIONS.items():
-        run.add_argument(f"--{name.replace('_', '-')}", type=kind)
-    sql = commands.add_parser("sql", parents=[output], help="query the stored tables by name")
-    sql.add_argument("warehouse")
-    sql.add_argument("statement")
-    stale = commands.add_parser("superseded", help="list the folders that no table needs any more")
-    stale.add_argument("warehouse")
-    return parser
-
-
-def _options_for(job: Job, args: argparse.Namespace, parser: argparse.ArgumentParser) -> dict:
+def _options_for(job: Callable, args: argparse.Namespace) -> dict:
     """The options given on the command line, checked against what the job takes."""
-    given = {name: vars(args).get(name) for name in (*_BUILD_OPTIONS, *_JOB_OPTIONS)}
+    given = {name: vars(args).get(name) for name in (*_BUILD_OPTIONS, *_JOB_OPTIONS, "pace")}
     options = {name: value for name, value in given.items() if value is not None}
-    if args.command == "run" and (args.interval or args.files_per_batch):
-        options["pace"] = Pace(args.interval, args.files_per_batch)
     _, _, *accepted = inspect.signature(job).parameters
     if "options" in accepted:
         accepted += _BUILD_OPTIONS
         if "root" not in options:
-            parser.error(f"{job.__name__} stores tables and needs --root")
+            args.parser.error(f"{job.__name__} stores tables and needs --root")
     if unused := [name for name in options if name not in accepted]:
-        parser.error(f"{job.__name__} does not take: {', '.join(unused)}")
+        args.parser.error(f"{job.__name__} does not take: {', '.join(unused)}")
     return options
 
 
@@ -97,29 +66,88 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.show, truncate=False)
 
 
+def _list(_: argparse.Namespace) -> None:
+    """List all jobs and reports."""
+    for module in MODULES:
+        print(f"\n{_summary(module)}")
+        for name, job in jobs_of(module).items():
+            print(f"  {name:<30}{_summary(job)}")
+
+
+def _refresh(args: argparse.Namespace) -> None:
+    """Land an extract and rebuild Silver and Gold from it."""
+    options = _options_for(refresh, args)
+    _deliver(inventory(refresh(build_session(), args.extract, **options)), args)
+
+
+def _run(args: argparse.Namespace) -> None:
+    """Run one job or report."""
+    if args.interval or args.files_per_batch:
+        args.pace = Pace(args.interval, args.files_per_batch)
+    job = JOBS[args.job]
+    options = _options_for(job, args)
+    spark = build_session()
+    with temporary_scratch(spark):
+        _deliver(job(spark, args.folder, **options), args)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Query the stored tables by name."""
+    spark = build_session()
+    register_views(Warehouse(spark, args.warehouse))
+    _deliver(spark.sql(args.statement), args)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Point views in the cluster's catalog at the stored tables."""
+    for view in publish_views(Warehouse(build_session(), args.warehouse), args.prefix):
+        print(view)
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders that no job or report needs any more."""
+    for path in Warehouse(build_session(), args.warehouse).superseded():
+        print(path)
+
+
+def _parser() -> argparse.ArgumentParser:
+    build, output, stored = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    build.add_argument("--root", help="the folder that holds the warehouse of each target")
+    build.add_argument("--target", choices=TARGETS, help="the environment; dev by default")
+    build.add_argument("--run-id", help="give a stopped run's id to resume it")
+    build.add_argument("--rules", type=_rules_file, help="a JSON file of fields and thresholds")
+    output.add_argument("--output", help="write the whole result to this new Parquet folder")
+    output.add_argument("--show", type=int, default=20, help="how many rows to print otherwise")
+    stored.add_argument("warehouse", help="a built warehouse: <root>/<target>")
+
+    parser = argparse.ArgumentParser("stewardry", description="Governance scoring for catalogs.")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable, *parents) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=_summary(action))
+        added.set_defaults(action=action, parser=added)
+        return added
+
+    command("list", _list)
+    nightly = command("refresh", _refresh, build, output)
+    nightly.add_argument("extract", help="a Parquet, .xlsx, .csv or .jsonl file or folder")
+    run = command("run", _run, build, output)
+    run.add_argument("job", choices=JOBS, metavar="job", help="a name that `list` shows")
+    run.add_argument("folder", help="the source tables or, for a report, a built warehouse")
+    run.add_argument("--interval", help="keep a stream running, such as '1 minute'")
+    run.add_argument("--files-per-batch", type=int, help="the most files in a batch of a stream")
+    for name, (kind, meaning) in _JOB_OPTIONS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning)
+    command("sql", _sql, stored, output).add_argument("statement")
+    publish = command("publish", _publish, stored)
+    publish.add_argument("--prefix", default="", help="goes before each schema name, such as dev_")
+    command("superseded", _superseded, stored)
+    return parser
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job raises, so a scheduler sees a non-zero exit code."""
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stewardry").setLevel(logging.INFO)
-
-    if args.command == "list":
-        for module in MODULES:
-            print(f"\n{_summary(module)}")
-            for name, job in jobs_of(module).items():
-                print(f"  {name:<30}{_summary(job)}")
-    elif args.command == "refresh":
-        options = _options_for(refresh, args, parser)
-        _deliver(inventory(refresh(build_session(), args.extract, **options)), args)
-    elif args.command == "run":
-        options = _options_for(JOBS[args.job], args, parser)
-        _deliver(JOBS[args.job](build_session(), args.folder, **options), args)
-    elif args.command == "sql":
-        spark = build_session()
-        register_views(Warehouse(spark, args.warehouse))
-        _deliver(spark.sql(args.statement), args)
-    else:
-        for table in Warehouse(build_session(), args.warehouse).tables():
-            for write in table.superseded():
-                print(write.path)
+    args.action(args)

@@ -11,10 +11,18 @@ from functools import cache
 from importlib import resources
 
 
+# The packages whose jobs have definitions, in a folder `sql` beside their code.
+_PACKAGES = ("stewardry.plans", "stewardry.streaming")
+
+
 @cache
 def _texts() -> dict[str, str]:
-    files = (file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8").strip() for file in files}
+    return {
+        file.name.removesuffix(".sql"): file.read_text("utf-8").strip()
+        for package in _PACKAGES
+        for file in (resources.files(package) / "sql").iterdir()
+        if file.name.endswith(".sql")
+    }
 
 
 def defined_names() -> list[str]:

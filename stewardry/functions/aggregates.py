@@ -18,6 +18,11 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def array_total(values: Column) -> Column:
+    """The sum of the integers in one row's array."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
+
+
 def flag_counts() -> list[Column]:
     """The number of rows that break each governance rule."""
     return [F.count_if(flag).alias(name) for flag, name in zip(FLAGS, FLAG_COUNTS)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,6 +73,7 @@ def or_placeholder(field: str) -> Column:
     return F.coalesce(field, F.lit(PLACEHOLDERS[field]))
 
 
+@cache
 def logical_table_key() -> Column:
     """`system.database.schema.table` from cleaned names; a null table name is left out."""
     parents = map(or_placeholder, ("system_name", "database_name", "schema_name"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from stewardry.functions.rounding import percentage
 from stewardry.rules import OFFICIAL_RULES, Rules
 
 
+@cache
 def filled_count(rules: Rules = OFFICIAL_RULES) -> Column:
     """How many of the scored fields have a value."""
     return reduce(operator.add, (F.isnotnull(field).cast("int") for field in rules.scored_fields))

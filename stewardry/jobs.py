@@ -13,7 +13,18 @@ from stewardry.streaming import edit_feed, uploads
 
 Job = Callable[..., DataFrame]
 
-MODULES = (refresh, ingest, changes, uploads, edit_feed, checks, dashboard, questions, insights, models)
+MODULES = (
+    refresh,
+    ingest,
+    changes,
+    uploads,
+    edit_feed,
+    checks,
+    dashboard,
+    questions,
+    insights,
+    models,
+)
 
 
 def jobs_of(module: ModuleType) -> dict[str, Job]:

@@ -62,8 +62,12 @@ def rank_anomalies(
     points = _points()
 
     def norms(peer_group: str) -> Column:
-        quartiles = (F.percentile(value, [0.25, 0.5, 0.75]).alias(name) for name, value in points.items())
-        return F.struct(F.lit(peer_group).alias("peer_group"), records.alias("peer_count"), *quartiles)
+        quartiles = (
+            F.percentile(value, [0.25, 0.5, 0.75]).alias(name) for name, value in points.items()
+        )
+        return F.struct(
+            F.lit(peer_group).alias("peer_group"), records.alias("peer_count"), *quartiles
+        )
 
     by_name = (
         tables.where(is_given("table_name"))
@@ -71,8 +75,9 @@ def rank_anomalies(
         .agg(norms("name").alias("norms"))
         .where(F.col("norms.peer_count") >= min_peers)
     )
-    compared = join_lookup(tables, by_name, ["table_name"], [TABLE_KEY], row_count=table_count)
-    compared = compared.withColumn("norms", F.coalesce("norms", tables.agg(norms("catalog")).scalar()))
+    compared = join_lookup(tables, by_name, ["table_name"], [TABLE_KEY], most_per_key=table_count)
+    catalog_norms = tables.agg(norms("catalog")).scalar()
+    compared = compared.withColumn("norms", F.coalesce("norms", catalog_norms))
 
     deviations = {}
     for name, value in points.items():
@@ -85,11 +90,12 @@ def rank_anomalies(
             for name, deviation in deviations.items()
         )
     )
+    length = F.sqrt(sum(deviation**2 for deviation in deviations.values()))
     scored = compared.select(
         *tables.columns,
         "norms.peer_group",
         "norms.peer_count",
-        F.round(F.sqrt(sum(deviation**2 for deviation in deviations.values())), 6).alias("anomaly_score"),
+        F.round(length, 6).alias("anomaly_score"),
         top["measure"].alias("top_measure"),
         top["deviation"].alias("top_deviation"),
     )

@@ -15,9 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.functions.aggregates import leader, total
+from stewardry.functions.aggregates import leader, total, totals
 from stewardry.operators.skew import join_lookup
 from stewardry.schema import COLUMN_KEY
+from stewardry.sources.scratch import cached, materialize
 
 # The classifier covers this many of the commonest labels. Any others are suggested from a table.
 MODEL_LABELS = 128
@@ -79,11 +80,18 @@ class LabelModel:
         """Add the `suggestion`, as text, and the `confidence` in it; null if nothing was learnt."""
         if self.classifier is None:
             only = F.lit(self.labels[0] if self.labels else None).cast("string")
-            return records.withColumns({"suggestion": only, "confidence": F.when(only.isNotNull(), 1.0)})
-        suggested = self.classifier.transform(self.task.with_features(records)).select(
-            *records.columns,
-            F.lit(self.labels)[F.col("prediction").cast("int")].alias("suggestion"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+            certain = F.when(only.isNotNull(), 1.0)
+            return records.withColumns({"suggestion": only, "confidence": certain})
+        confidence = F.array_max("chances")
+        likeliest = F.array_position("chances", confidence).cast("int")
+        suggested = (
+            self.classifier.transform(self.task.with_features(records))
+            .withColumn("chances", vector_to_array(F.col("probability")))
+            .select(
+                *records.columns,
+                F.element_at(F.lit(self.labels), likeliest).alias("suggestion"),
+                confidence.alias("confidence"),
+            )
         )
         if self.rare_labels is None:
             return suggested
@@ -98,23 +106,36 @@ class LabelModel:
 def train(task: LabelTask, records: DataFrame) -> LabelModel:
     """Learn the task from the records of its `train` split.
 
-    Two labels get a logistic regression, whose probabilities can be read as such. More labels get
-    naive Bayes, which takes a single pass; its confidence ranks suggestions but runs high.
+    Names and descriptions repeat across a catalog, so equal examples are learnt once, weighted.
     """
-    examples = records.where(task.split() == "train").withColumn("known", task.label_text)
-    commonest = examples.groupBy("known").count().orderBy(F.desc("count"), "known")
+    examples = materialize(
+        records.where(task.split() == "train")
+        .groupBy(*task.texts, *task.flags, task.label_text.alias("known"))
+        .agg(F.count("*").alias("weight"))
+    )
+    commonest = examples.groupBy("known").agg(*totals("weight")).orderBy(F.desc("weight"), "known")
     labels = [row["known"] for row in commonest.take(MODEL_LABELS + 1)]
-    labels, has_more = labels[:MODEL_LABELS], len(labels) > MODEL_LABELS
     if len(labels) < 2:
         return LabelModel(task, labels, None, None)
+    covered = labels[:MODEL_LABELS]
+    rare_labels = None if covered == labels else _rare_labels(task, examples, covered)
+    return LabelModel(task, covered, _fit(task, examples, covered), rare_labels)
+
 
-    if len(labels) == 2:
-        estimator = LogisticRegression(maxIter=10, regParam=0.05)
-    else:
-        estimator = NaiveBayes(smoothing=0.1)
+def _fit(task: LabelTask, examples: DataFrame, labels: list[str]) -> Model:
+    """A classifier that gives the `probability` of each label.
+
+    Two labels get a logistic regression, whose probabilities can be read as such. More labels get
+    naive Bayes, which takes a single pass; its confidence ranks suggestions but runs high.
+    """
     index = (F.array_position(F.lit(labels), F.col("known")) - 1).cast("double")
-    classifier = estimator.fit(task.with_features(examples.withColumn("label", index).where("label >= 0")))
-    return LabelModel(task, labels, classifier, _rare_labels(task, examples, labels) if has_more else None)
+    featured = task.with_features(examples.withColumn("label", index).where("label >= 0"))
+    instances = featured.select("label", "weight", "features")
+    columns = {"weightCol": "weight", "predictionCol": "", "rawPredictionCol": ""}
+    if len(labels) > 2:
+        return NaiveBayes(smoothing=0.1, **columns).fit(instances)
+    with cached(instances):
+        return LogisticRegression(maxIter=10, regParam=0.05, **columns).fit(instances)
 
 
 def _rare_labels(task: LabelTask, examples: DataFrame, covered: list[str]) -> DataFrame:
@@ -122,11 +143,11 @@ def _rare_labels(task: LabelTask, examples: DataFrame, covered: list[str]) -> Da
     return (
         examples.where(F.isnotnull(task.baseline_key))
         .groupBy(task.baseline_key, "known")
-        .count()
+        .agg(*totals("weight"))
         .groupBy(task.baseline_key)
         .agg(
-            leader("known", "count").alias("rare_label"),
-            (F.max("count") / F.sum("count")).alias("rare_share"),
+            leader("known", "weight").alias("rare_label"),
+            (F.max("weight") / F.sum("weight")).alias("rare_share"),
         )
         .where(~F.col("rare_label").isin(covered))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stewardry.learning.labels import LabelModel, LabelTask
 from stewardry.sources import folders
-from stewardry.sources.warehouse import Table, Warehouse, new_label
+from stewardry.sources.stored_table import Table, new_label
+from stewardry.sources.warehouse import Warehouse
 
 _RARE_LABELS = "rare_labels"
 

@@ -38,7 +38,9 @@ def gap_segments(
     Tables with equal shares are clustered as one weighted point, and most tables are narrow, so
     the passes run over far fewer points than there are tables.
     """
-    filled = ((F.count(field) / F.count("*")).alias(f"{field}_share") for field in rules.scored_fields)
+    filled = (
+        (F.count(field) / F.count("*")).alias(f"{field}_share") for field in rules.scored_fields
+    )
     tables = materialize(silver.groupBy(TABLE_KEY).agg(*filled))
     points, point_count = materialize_counting(tables.groupBy(*_shares(tables)).count())
     if min(point_count, segments) < 2:

@@ -12,28 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.operators.skew import join_lookup
-from stewardry.sources.scratch import materialize_counting
+from stewardry.sources.scratch import materialize_counting, materialize_measuring
 
 
-def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+def _new_names(edges: DataFrame, seed: str) -> DataFrame:
+    """Each `node` with its `degree`, and the `component` that it joins in this pass."""
     lowest = F.least(
         *(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in ("a", "b"))
     )
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
         .groupBy("node")
-        .agg(F.min("lowest")["name"].alias("component"))
+        .agg(F.min("lowest")["name"].alias("component"), F.count("*").alias("degree"))
     )
 
 
-def _contract(edges: DataFrame, edge_count: int, names: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, names: DataFrame, max_degree: int) -> DataFrame:
+    """The distinct edges between different new names."""
     renamed = edges
     for end, other in (("a", "b"), ("b", "a")):
         lookup = names.toDF(end, f"new_{end}")
-        renamed = join_lookup(renamed, lookup, [end], [other], "inner", edge_count, probe=edges)
+        renamed = join_lookup(renamed, lookup, [end], [other], "left", max_degree, probe=edges)
     ends = ("new_a", "new_b")
     return (
-        renamed.where("new_a != new_b")
+        renamed.where(~F.equal_null(*ends))
         .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
     )
@@ -44,15 +46,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[tuple[DataFrame, int]] = []
     edges, edge_count = materialize_counting(edges)
     while edge_count:
-        names = _new_names(edges, seed=len(passes))
-        passes.append((names, 2 * edge_count))
-        edges, edge_count = materialize_counting(_contract(edges, edge_count, names))
+        chosen = _new_names(edges, seed=f"pass {len(passes)}")
+        chosen, max_degree = materialize_measuring(chosen, F.max("degree"))
+        names = chosen.drop("degree")
+        passes.append((names, max_degree))
+        edges, edge_count = materialize_counting(_contract(edges, names, max_degree))
 
     # Names are traced from the last pass back, so that each join is only as large as its pass.
-    components = passes.pop()[0] if passes else _new_names(edges, seed=0)
-    for names, node_count in reversed(passes):
+    components = passes.pop()[0] if passes else edges.toDF("node", "component")
+    for names, max_degree in reversed(passes):
         later = components.toDF("component", "final")
-        components = join_lookup(names, later, ["component"], ["node"], row_count=node_count).select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        traced = join_lookup(names, later, ["component"], ["node"], most_per_key=max_degree + 1)
+        components = traced.select("node", F.coalesce("final", "component").alias("component"))
     return components

@@ -74,7 +74,9 @@ def certification_distribution(columns: DataFrame) -> DataFrame:
 
 def worst_first(tables: DataFrame) -> DataFrame:
     """All tables, numbered from the least complete."""
-    listed = tables.select(*TABLE_IDENTITY, "table_completeness_pct", "maturity_tier", "total_columns")
+    listed = tables.select(
+        *TABLE_IDENTITY, "table_completeness_pct", "maturity_tier", "total_columns"
+    )
     return numbered(listed, ["table_completeness_pct", *TIE_BREAK])
 
 

@@ -13,6 +13,7 @@ from stewardry.functions.scoring import (
     filled_count,
     maturity_tier,
     mean_row_score,
+    missing_fields,
     row_score,
     unlabeled_pii,
 )
@@ -25,9 +26,10 @@ from stewardry.schema import (
     DELETED,
     RECORD_FIELDS,
     SILVER_FIELDS,
-    TABLE_IDENTITY,
     TABLE_KEY,
+    TABLE_NAMES,
 )
+from stewardry.sources.scratch import materialize_counting
 
 EDIT_ORDER = ["changed_at", "update_id"]
 
@@ -68,7 +70,9 @@ def change_set(updates: DataFrame, stored: DataFrame) -> DataFrame:
     return changes.join(applied, COLUMN_KEY, "left").where(is_newer).select(*changes.columns)
 
 
-def snapshot_diff(silver: DataFrame, updates: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
+def snapshot_diff(
+    silver: DataFrame, updates: DataFrame, rules: Rules = OFFICIAL_RULES
+) -> DataFrame:
     """The column records that the edits add, remove or change. An undone edit leaves no row."""
     score = row_score(filled_count(rules), rules).alias("score")
     record = F.struct(*SILVER_FIELDS, score)
@@ -105,7 +109,7 @@ def maturity_transitions(
     aggregation gives both scores of a table.
     """
     edits = deciding_edits(updates)
-    record = (*TABLE_IDENTITY, filled_count(rules).alias("filled"))
+    record = (*TABLE_NAMES, filled_count(rules).alias("filled"))
     edited = edits.select(*COLUMN_KEY, F.lit(True).alias("is_edited"))
     old = silver.join(edited, COLUMN_KEY, "left").select(
         *record, F.lit(True).alias("before"), F.isnull("is_edited").alias("after")
@@ -126,7 +130,7 @@ def maturity_transitions(
     )
     return (
         old.unionByName(new)
-        .groupBy(*TABLE_IDENTITY)
+        .groupBy(*TABLE_NAMES)
         .agg(*(score.alias(side) for side, score in zip(sides, scores)))
         .groupBy(*tiers)
         .agg(
@@ -147,20 +151,25 @@ def pii_alerts(updates: DataFrame) -> DataFrame:
     )
 
 
-def regressions(silver: DataFrame, updates: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
-    """One row per edit and scored field that the edit leaves empty although Silver has a value."""
-    emptied = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in rules.scored_fields)))
-    edits = (
+def edits_with_gaps(updates: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
+    """The edits that leave scored fields empty, with their `missing_fields`. May be a stream."""
+    return (
         accepted_edits(updates)
         .where(~F.col("is_deleted") & (filled_count(rules) < len(rules.scored_fields)))
-        .select(*EDIT_ORDER, *COLUMN_KEY, emptied.alias("emptied"))
+        .select(*EDIT_ORDER, *COLUMN_KEY, missing_fields(rules).alias("missing_fields"))
     )
-    values = F.map_from_arrays(F.lit(list(rules.scored_fields)), F.array(*rules.scored_fields))
-    edited = silver.join(edits.select(*COLUMN_KEY).distinct(), COLUMN_KEY, "left_semi")
+
+
+def regressions(silver: DataFrame, gaps: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
+    """One row for each field that one of the `edits_with_gaps` leaves empty but Silver has."""
+    gaps, gap_count = materialize_counting(gaps.distinct())
+    texts = (F.col(field).cast("string") for field in rules.scored_fields)
+    values = F.map_from_arrays(F.lit(list(rules.scored_fields)), F.array(*texts))
+    edited = silver.join(gaps.select(*COLUMN_KEY).distinct(), COLUMN_KEY, "left_semi")
     known = edited.select(*COLUMN_KEY, TABLE_KEY, values.alias("values"))
     return (
-        join_lookup(edits.distinct(), known, COLUMN_KEY, ["update_id"], "inner", probe=edits)
-        .withColumn("field_name", F.explode("emptied"))
+        join_lookup(gaps, known, COLUMN_KEY, ["update_id"], "inner", gap_count)
+        .withColumn("field_name", F.explode(F.split("missing_fields", ",")))
         .withColumn("lost_value", F.col("values")[F.col("field_name")])
         .where("lost_value IS NOT NULL")
         .select("update_id", "field_name", "changed_at", *COLUMN_KEY, TABLE_KEY, "lost_value")

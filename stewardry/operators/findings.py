@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.functions.aggregates import tier_counts, total, totals
+from stewardry.functions.aggregates import leader, tier_counts, total, totals
 from stewardry.functions.cleaning import is_given, optional_text
 from stewardry.functions.rounding import mean_table_score, percentage
 from stewardry.operators.dashboard import share_without
@@ -42,7 +42,6 @@ def remediation_findings(detail: DataFrame) -> DataFrame:
 
 def standard_answers(tables: DataFrame, table_name: str) -> DataFrame:
     """One row with the answer to each standard question, from a single pass over the tables."""
-    largest = F.min(F.struct(F.negative("total_columns"), TABLE_KEY))[TABLE_KEY]
     columns = total("total_columns")
     return tables.agg(
         F.count("*").alias("total_tables"),
@@ -51,7 +50,7 @@ def standard_answers(tables: DataFrame, table_name: str) -> DataFrame:
         *tier_counts(),
         total("pii_non_compliant_count").alias("pii_non_compliant_columns"),
         percentage(columns - total("unowned_count"), columns, 2).alias("pct_owned"),
-        largest.alias("largest_table_key"),
+        leader(TABLE_KEY, "total_columns").alias("largest_table_key"),
         F.max("total_columns").alias("largest_table_columns"),
         F.count_if(F.col("table_name") == table_name).alias("named_tables"),
     )
@@ -107,7 +106,9 @@ def resolve_lookups(tables: DataFrame, lookups: DataFrame) -> DataFrame:
         .groupBy("table_ref", "match_type", TABLE_KEY)
         .agg(*totals(*figures))
         .groupBy("table_ref", "match_type")
-        .agg(F.count("*").alias("candidate_count"), F.min(TABLE_KEY).alias("key"), *totals(*figures))
+        .agg(
+            F.count("*").alias("candidate_count"), F.min(TABLE_KEY).alias("key"), *totals(*figures)
+        )
     )
     key_before_name = [F.col("match_type") != "key"]
     best = first_per_key(answers, ["table_ref"], key_before_name)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.aggregates import tier_counts
-from stewardry.functions.cleaning import or_placeholder
+from stewardry.functions.cleaning import logical_table_key, or_placeholder
 from stewardry.functions.rounding import mean_table_score, percentage
 from stewardry.functions.scoring import (
     filled_count,
@@ -19,7 +19,7 @@ from stewardry.functions.scoring import (
 )
 from stewardry.operators.silver import STRUCTURE_FIELDS
 from stewardry.rules import FLAG_COUNTS, FLAGS, OFFICIAL_RULES, Rules
-from stewardry.schema import TABLE_IDENTITY, TABLE_KEY
+from stewardry.schema import TABLE_IDENTITY, TABLE_KEY, TABLE_NAMES
 
 # The columns of the Gold column table.
 DETAIL_FIELDS = (
@@ -74,26 +74,42 @@ def contributions(rules: Rules = OFFICIAL_RULES) -> dict[str, Column]:
     return dict(zip(TALLY_FIELDS, (filled_count(rules), F.lit(1), *broken)))
 
 
-def tallies(rules: Rules = OFFICIAL_RULES, sign: Column | None = None) -> list[Column]:
-    """Aggregates: the tallies of a group of records. A record with `sign` -1 is taken out."""
-    return [
-        F.sum(value if sign is None else value * sign).alias(name)
+@cache
+def tallies(rules: Rules = OFFICIAL_RULES, sign: str | None = None) -> tuple[Column, ...]:
+    """Aggregates: the tallies of a group of records. A record whose `sign` is -1 is taken out."""
+    return tuple(
+        F.sum(value * F.col(sign) if sign else value).alias(name)
         for name, value in contributions(rules).items()
-    ]
+    )
+
+
+@cache
+def tallied_score(rules: Rules = OFFICIAL_RULES) -> Column:
+    """The completeness of a group of records, to two decimals, from its tallies."""
+    return mean_row_score(F.col("filled_values"), F.col("total_columns"), rules)
 
 
 def with_table_score(tallied: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
     """Add score and tier to tallies. The tier follows the rounded score that people see."""
-    score = mean_row_score(F.col("filled_values"), F.col("total_columns"), rules)
-    return with_tier(tallied.withColumn("table_completeness_pct", score), rules)
+    return with_tier(tallied.withColumn("table_completeness_pct", tallied_score(rules)), rules)
 
 
-def score_tables(
-    silver: DataFrame, rules: Rules = OFFICIAL_RULES, grain: Sequence[str] = tuple(TABLE_IDENTITY)
-) -> DataFrame:
-    """Score, violation counts and tier per logical table, or per group of another `grain`."""
-    tallied = silver.groupBy(*grain).agg(*tallies(rules))
-    return with_table_score(tallied, rules).select(*grain, *SCORE_FIELDS)
+def per_table(records: DataFrame, *measures: Column) -> DataFrame:
+    """Aggregate records by logical table. The key repeats the names, so it is not shuffled."""
+    tables = records.groupBy(*TABLE_NAMES).agg(*measures)
+    return tables.select(logical_table_key().alias(TABLE_KEY), "*")
+
+
+def score_tables(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
+    """Score, violation counts and tier of each logical table."""
+    scored = with_table_score(per_table(silver, *tallies(rules)), rules)
+    return scored.select(*TABLE_IDENTITY, *SCORE_FIELDS)
+
+
+def score_table_ids(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
+    """The same figures for each `table_id` of the source, which rarely stands for a whole table."""
+    scored = with_table_score(silver.groupBy("table_id").agg(*tallies(rules)), rules)
+    return scored.select("table_id", *SCORE_FIELDS)
 
 
 def table_summary(scores: DataFrame, profile: DataFrame) -> DataFrame:

@@ -21,6 +21,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def smallest_per_key(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The `fields` of each key's smallest row, compared field by field with nulls first.
+
+    Where all fields take part in the order, this beats `first_per_key`: the rows of a key are
+    compared with its running minimum and not sorted.
+    """
+    smallest = F.min(F.expr(f"struct({', '.join(fields)})")).alias("_smallest")
+    return rows.groupBy(*keys).agg(smallest).select("_smallest.*", *keys)
+
+
 def commonest(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
 ) -> DataFrame:

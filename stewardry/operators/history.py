@@ -17,7 +17,7 @@ from stewardry.operators.gold import TALLY_FIELDS, contributions, with_table_sco
 from stewardry.operators.grouping import first_per_key, stack
 from stewardry.operators.ordering import slice_if_skewed, walk
 from stewardry.rules import OFFICIAL_RULES, Rules
-from stewardry.schema import COLUMN_KEY, TABLE_IDENTITY, TABLE_KEY
+from stewardry.schema import COLUMN_KEY, TABLE_KEY, TABLE_NAMES
 
 
 def _states(silver: DataFrame, updates: DataFrame, values: Sequence[Column | str]) -> DataFrame:
@@ -35,7 +35,13 @@ def column_versions(
     silver: DataFrame, updates: DataFrame, rules: Rules = OFFICIAL_RULES
 ) -> DataFrame:
     """Every version of every column record, with the period in which it was valid."""
-    audited = (TABLE_KEY, "data_steward", "security_classification", "certification_level", "pii_flag")
+    audited = (
+        TABLE_KEY,
+        "data_steward",
+        "security_classification",
+        "certification_level",
+        "pii_flag",
+    )
     score = row_score(filled_count(rules), rules).alias("row_completeness_pct")
     is_version = ~F.col("is_deleted")
     walked = walk(
@@ -99,7 +105,7 @@ def _validity(silver: DataFrame, edits: DataFrame, rules: Rules) -> DataFrame:
 
     A column keeps one edit per refresh, so its window is bounded by the calendar.
     """
-    record = [*TABLE_IDENTITY, *(part.alias(name) for name, part in contributions(rules).items())]
+    record = [*TABLE_NAMES, *(part.alias(name) for name, part in contributions(rules).items())]
     last_first = [F.desc(name) for name in EDIT_ORDER]
     seen = first_per_key(edits, [*COLUMN_KEY, "refresh_date"], last_first)
     goes = F.lead("refresh_date").over(Window.partitionBy(*COLUMN_KEY).orderBy("refresh_date"))
@@ -120,25 +126,32 @@ def kpi_trend(silver: DataFrame, updates: DataFrame, rules: Rules = OFFICIAL_RUL
     changes of those scores add up to the KPIs. Every window holds one row per night at most.
     A null date stands for the extract.
     """
-    edits = accepted_edits(updates).withColumn("refresh_date", next_refresh_date(F.col("changed_at")))
+    edits = accepted_edits(updates).withColumn(
+        "refresh_date", next_refresh_date(F.col("changed_at"))
+    )
     moves = F.stack(F.lit(2), "comes", F.lit(1), "goes", F.lit(-1)).alias("refresh_date", "sign")
     table_moves = (
         _validity(silver, edits, rules)
-        .select(*TABLE_IDENTITY, *TALLY_FIELDS, moves)
+        .select(*TABLE_NAMES, *TALLY_FIELDS, moves)
         .where("sign = 1 OR refresh_date IS NOT NULL")
-        .groupBy(*TABLE_IDENTITY, "refresh_date")
+        .groupBy(*TABLE_NAMES, "refresh_date")
         .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in TALLY_FIELDS))
     )
 
-    table_nights = Window.partitionBy(*TABLE_IDENTITY).orderBy("refresh_date")
-    tallied = table_moves.withColumns({name: F.sum(name).over(table_nights) for name in TALLY_FIELDS})
+    table_nights = Window.partitionBy(*TABLE_NAMES).orderBy("refresh_date")
+    tallied = table_moves.withColumns(
+        {name: F.sum(name).over(table_nights) for name in TALLY_FIELDS}
+    )
     parts = {
         name: F.when(F.col("total_columns") > 0, part).otherwise(0)
         for name, part in kpi_parts().items()
     }
     kpi_moves = with_table_score(tallied, rules).select(
         "refresh_date",
-        *((part - F.lag(part, 1, 0).over(table_nights)).alias(name) for name, part in parts.items()),
+        *(
+            (part - F.lag(part, 1, 0).over(table_nights)).alias(name)
+            for name, part in parts.items()
+        ),
     )
 
     volumes = edits.groupBy("refresh_date").agg(F.count_distinct("update_id").alias("update_count"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.functions.cleaning import is_given
 from stewardry.operators.ordering import numbered
 from stewardry.operators.skew import join_lookup
 from stewardry.schema import RECORD_FIELDS
@@ -33,7 +34,7 @@ def manifest(files: DataFrame) -> DataFrame:
         .where("uploads > 1")
     )
     return (
-        join_lookup(listed, originals, ["digest"], ["source_file"], row_count=file_count)
+        join_lookup(listed, originals, ["digest"], ["source_file"], most_per_key=file_count)
         .withColumn("copy_of", F.nullif("copy_of", "source_file"))
         .drop("digest", "uploads")
     )
@@ -44,9 +45,9 @@ def _place_in(names: Column) -> Column:
 
 
 def header_drift(headers: DataFrame) -> DataFrame:
-    """Per file and field name, whether the header has it `ok`, `moved`, `missing` or `unexpected`."""
+    """Per file and field name, its `status` in the header: ok, moved, missing or unexpected."""
     declared = F.lit(list(RECORD_FIELDS))
-    names = F.array_remove(F.array_union(declared, F.coalesce("header", declared)), "")
+    names = F.array_union(declared, F.coalesce("header", declared))
     status = (
         F.when(F.isnull("actual_position"), "missing")
         .when(F.isnull("expected_position"), "unexpected")
@@ -55,6 +56,7 @@ def header_drift(headers: DataFrame) -> DataFrame:
     )
     return (
         headers.withColumn("field_name", F.explode(names))
+        .where(is_given("field_name"))
         .select(
             "source_file",
             "field_name",
@@ -67,15 +69,15 @@ def header_drift(headers: DataFrame) -> DataFrame:
 
 def schema_profile(extract: DataFrame) -> DataFrame:
     """Per declared or delivered field: both types, whether they agree, and the values present."""
-    delivered = dict(extract.dtypes)
+    declared, delivered = dict.fromkeys(RECORD_FIELDS, "string"), dict(extract.dtypes)
     fields = [
         F.struct(
             F.lit(name).alias("field_name"),
-            F.lit("string" if name in RECORD_FIELDS else None).cast("string").alias("expected_type"),
+            F.lit(declared.get(name)).cast("string").alias("expected_type"),
             F.lit(delivered.get(name)).cast("string").alias("actual_type"),
             F.count(F.col(f"`{name}`") if name in delivered else F.lit(None)).alias("value_count"),
         )
-        for name in dict.fromkeys((*RECORD_FIELDS, *delivered))
+        for name in declared | delivered
     ]
     return (
         extract.agg(F.array(*fields).alias("fields"))

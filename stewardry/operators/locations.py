@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from stewardry.operators.components import connected_components
 from stewardry.operators.grouping import commonest, stack
-from stewardry.operators.skew import join_lookup
+from stewardry.operators.skew import join_lookup, largest_group
 from stewardry.schema import TABLE_KEY
-from stewardry.sources.scratch import materialize_counting, materialize_measuring
+from stewardry.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 # What sources report for a table that has no location yet.
 UNASSIGNED_LOCATION = "/lake/_unassigned"
@@ -35,7 +35,8 @@ def alias_clusters(silver: DataFrame, placeholder: str = UNASSIGNED_LOCATION) ->
         .where("tables > 1")
     )
     spokes = join_lookup(placed, hubs, ["location"], [TABLE_KEY], "inner", size)
-    components = connected_components(spokes.select("a", F.col(TABLE_KEY).alias("b")).where("a != b"))
+    edges = spokes.select("a", F.col(TABLE_KEY).alias("b")).where("a != b")
+    components = connected_components(edges)
 
     members, size = materialize_counting(
         placements.groupBy(TABLE_KEY)
@@ -57,9 +58,9 @@ def _longer(hops: Column | int) -> Column:
     return F.struct((F.col("route.hops") + hops).alias("hops"), "route.nearest").alias("route")
 
 
-def _routes_of_tables(placements: DataFrame, size: int, routes: DataFrame) -> DataFrame:
+def _routes_of_tables(placements: DataFrame, routes: DataFrame, most_per_key: int) -> DataFrame:
     """Each table's best route, given those of its locations. Routes order by hops, then by key."""
-    offers = join_lookup(placements, routes, ["location"], [TABLE_KEY], "inner", size)
+    offers = join_lookup(placements, routes, ["location"], [TABLE_KEY], "inner", most_per_key)
     return offers.groupBy(TABLE_KEY).agg(F.min(_longer(1)).alias("route"))
 
 
@@ -74,7 +75,7 @@ def _both_ways(rows: DataFrame, middle: str, side: str, names: tuple[str, str])
 
 
 def _first_strides(relays: DataFrame) -> DataFrame:
-    """The links of the chains: locations that join exactly two relays, and relays that join two such.
+    """The links of chains: locations that join exactly two relays, and relays that join two such.
 
     A stride leads from a `location` `via` a table to an `end`, where the `onward` table goes on.
     """
@@ -91,27 +92,27 @@ def _doubled(strides: DataFrame) -> DataFrame:
     )
 
 
-def _routes_of_locations(seeds: DataFrame, relays: DataFrame) -> DataFrame:
+def _routes_of_locations(seeds: DataFrame, relays: DataFrame, most_per_key: int) -> DataFrame:
     """The best `route` of every location that the seed locations reach through relay tables.
 
     Each pass offers the routes that have just improved to the neighbouring locations, and along
     strides that double in length, so a long chain of moves takes logarithmically many passes.
     """
     relays, relay_count = materialize_counting(relays)
-    routes, improved = seeds.withColumn("is_new", F.lit(True)), relay_count
+    routes, improved = materialize_counting(seeds.withColumn("is_new", F.lit(True)))
     strides, stride_count, length = _first_strides(relays), relay_count, 1
     shortcuts: list[DataFrame] = []
-    while improved:
+    while improved and relay_count:
         # A ring never runs out of strides, but no route is longer than there are relays.
         if stride_count and length < relay_count:
             strides, stride_count = materialize_counting(_doubled(strides))
             length *= 2
             shortcuts.append(strides.select("location", "end", F.lit(length).alias("length")))
         news = routes.where("is_new").select("location", "route")
-        reached = _routes_of_tables(relays, relay_count, news)
-        near = join_lookup(relays, reached, [TABLE_KEY], ["location"], "inner", relay_count)
-        most = relay_count * len(shortcuts)
-        far = join_lookup(stack(shortcuts), news, ["location"], ["end"], "inner", most)
+        reached = _routes_of_tables(relays, news, most_per_key)
+        near = join_lookup(relays, reached, [TABLE_KEY], ["location"], "inner", most_per_key)
+        # At most two strides of each length leave a location, so this join has no hot key.
+        far = stack(shortcuts).join(news, "location")
         offers = near.select("location", "route").union(far.select("end", _longer(F.col("length"))))
         known = routes.withColumn("is_new", F.lit(False))
         routes, improved = materialize_measuring(
@@ -124,30 +125,48 @@ def _routes_of_locations(seeds: DataFrame, relays: DataFrame) -> DataFrame:
     return routes.drop("is_new")
 
 
-def nearest_stewarded(silver: DataFrame, placeholder: str = UNASSIGNED_LOCATION) -> DataFrame:
-    """For each key without any steward, the nearest key with one and that key's usual steward."""
+def _placements_with_contacts(silver: DataFrame, placeholder: str) -> DataFrame:
+    """Each placement with the `contact_steward` of its table, null for a table without any."""
     records, size = materialize_counting(
         silver.groupBy(TABLE_KEY, _real_location(placeholder), "data_steward").count()
     )
     contacts = commonest(records, [TABLE_KEY], "data_steward", weight="count").select(
         TABLE_KEY, F.col("data_steward").alias("contact_steward")
     )
-    distinct = records.select(TABLE_KEY, "location").distinct()
-    placements, size = materialize_counting(
-        join_lookup(distinct, contacts, [TABLE_KEY], ["location"], row_count=size, probe=records)
+    placements = records.select(TABLE_KEY, "location").distinct()
+    return join_lookup(placements, contacts, [TABLE_KEY], ["location"], "left", size, probe=records)
+
+
+def _seeds(placements: DataFrame) -> DataFrame:
+    """The locations that a table without a steward shares with a stewarded one: no hops away."""
+    here = F.struct(F.lit(0).alias("hops"), F.struct(TABLE_KEY, "contact_steward").alias("nearest"))
+    is_stewarded = F.isnotnull("contact_steward")
+    return (
+        placements.where("location IS NOT NULL")
+        .groupBy("location")
+        .agg(F.when(F.bool_or(~is_stewarded), F.min(F.when(is_stewarded, here))).alias("route"))
+        .where("route IS NOT NULL")
     )
+
+
+def nearest_stewarded(silver: DataFrame, placeholder: str = UNASSIGNED_LOCATION) -> DataFrame:
+    """For each key without any steward, the nearest key with one and that key's usual steward.
+
+    Such a key is an orphan. A shortest route passes only through relays, which are the orphans
+    with several locations, so the search never touches the rest of the catalog.
+    """
+    placements = materialize(_placements_with_contacts(silver, placeholder))
     orphans = placements.where("contact_steward IS NULL").drop("contact_steward")
-    placed_orphans = orphans.where("location IS NOT NULL")
+    placed = orphans.where("location IS NOT NULL")
+    most_per_key = largest_group(placed, TABLE_KEY, "location")
 
-    here = F.struct(F.lit(0).alias("hops"), F.struct(TABLE_KEY, "contact_steward").alias("nearest"))
-    seeds = placements.dropna().groupBy("location").agg(F.min(here).alias("route"))
-    spanning = placed_orphans.groupBy(TABLE_KEY).count().where("count > 1")
-    relays = join_lookup(placed_orphans, spanning, [TABLE_KEY], ["location"], "left_semi", size)
-    routes = _routes_of_tables(placed_orphans, size, _routes_of_locations(seeds, relays))
+    spanning = placed.groupBy(TABLE_KEY).count().where("count > 1")
+    relays = join_lookup(placed, spanning, [TABLE_KEY], ["location"], "left_semi", most_per_key)
+    routes = _routes_of_locations(_seeds(placements), relays, most_per_key)
     return (
         orphans.select(TABLE_KEY)
         .distinct()
-        .join(routes, TABLE_KEY, "left")
+        .join(_routes_of_tables(placed, routes, most_per_key), TABLE_KEY, "left")
         .select(
             TABLE_KEY,
             "route.hops",

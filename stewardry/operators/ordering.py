@@ -23,7 +23,9 @@ def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows with a leading `position` that counts from 1 in the given total order."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = materialize(
-        ordered.withColumns({_SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        ordered.withColumns(
+            {_SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+        )
     )
     earlier = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
@@ -57,16 +59,16 @@ def walk(
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
     running_count: Mapping[str, Column] | None = None,
-    running_max: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add columns that depend on the other rows of the same non-null key, taken in a total order.
 
     Each argument maps new column names to expressions: the value on the `previous` or `following`
-    row, the `running_count` of rows that meet a condition, or the `running_max` of a value.
+    row, the `running_count` of rows that meet a condition, or the `latest` value that is not null.
     `rows` comes from `slice_if_skewed` and may have been filtered or walked since.
     """
     previous, following = previous or {}, following or {}
-    running_count, running_max = running_count or {}, running_max or {}
+    running_count, latest = running_count or {}, latest or {}
     is_sliced = _SLICE in rows.columns
     part = [_SLICE, *keys] if is_sliced else list(keys)
     in_order = Window.partitionBy(*part).orderBy(*order)
@@ -75,7 +77,7 @@ def walk(
         **{name: F.lag(value).over(in_order) for name, value in previous.items()},
         **{name: F.lead(value).over(in_order) for name, value in following.items()},
         **{name: F.count_if(value).over(so_far) for name, value in running_count.items()},
-        **{name: F.max(value).over(so_far) for name, value in running_max.items()},
+        **{name: F.last(value, ignorenulls=True).over(so_far) for name, value in latest.items()},
     }
     if not is_sliced:
         return rows.withColumns(within)
@@ -85,7 +87,10 @@ def walk(
         *(F.max_by(value, place).alias(name) for name, value in previous.items()),
         *(F.min_by(value, place).alias(name) for name, value in following.items()),
         *(F.count_if(value).alias(name) for name, value in running_count.items()),
-        *(F.max(value).alias(name) for name, value in running_max.items()),
+        *(
+            F.max_by(value, F.when(value.isNotNull(), place)).alias(name)
+            for name, value in latest.items()
+        ),
     )
     by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
@@ -93,7 +98,7 @@ def walk(
         *(F.lag(name).over(by_slice).alias(name) for name in previous),
         *(F.lead(name).over(by_slice).alias(name) for name in following),
         *(F.sum(name).over(earlier).alias(name) for name in running_count),
-        *(F.max(name).over(earlier).alias(name) for name in running_max),
+        *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest),
     )
     carries = _border_parts(parts, keys).select(*part, carried.alias("_carry"))
 
@@ -104,7 +109,7 @@ def walk(
         **{name: F.when(is_first, carry[name]).otherwise(within[name]) for name in previous},
         **{name: F.when(is_last, carry[name]).otherwise(within[name]) for name in following},
         **{name: F.zeroifnull(carry[name]) + within[name] for name in running_count},
-        **{name: F.greatest(carry[name], within[name]) for name in running_max},
+        **{name: F.coalesce(within[name], carry[name]) for name in latest},
     }
     return rows.join(F.broadcast(carries), part, "left").withColumns(across).drop("_carry")
 

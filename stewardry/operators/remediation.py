@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from stewardry.functions.cleaning import is_given, logical_table_key
 from stewardry.functions.rounding import lowest_hundredths, quotient
 from stewardry.functions.scoring import filled_count, missing_fields, unlabeled_pii
-from stewardry.operators.gold import tallies, with_table_score
+from stewardry.operators.gold import per_table, score_tables, tallies, with_table_score
 from stewardry.operators.grouping import commonest
 from stewardry.operators.skew import join_lookup
 from stewardry.rules import OFFICIAL_RULES, PLACEHOLDERS, Rules
-from stewardry.schema import COLUMN_KEY, TABLE_IDENTITY, TABLE_KEY
+from stewardry.schema import COLUMN_KEY, TABLE_IDENTITY, TABLE_KEY, TABLE_NAMES
 
 _SCHEMA_IDENTITY = ["system_name", "database_name", "schema_name"]
 
 
 def uplift_effort(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
     """The fewest missing values that each table below High must fill to reach the next tier."""
-    tables = with_table_score(silver.groupBy(*TABLE_IDENTITY).agg(*tallies(rules)), rules)
+    tables = with_table_score(per_table(silver, *tallies(rules)), rules)
     is_low = (F.col("maturity_tier") == "Low") & F.lit(rules.medium_min < rules.high_min)
     goal = F.when(is_low, lowest_hundredths(rules.medium_min)).otherwise(
         lowest_hundredths(rules.high_min)
@@ -38,8 +38,7 @@ def uplift_effort(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame
 
 def critical_gaps(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
     """Business-critical columns that lack a scored field, beside their table's tier."""
-    tallied = silver.groupBy(*TABLE_IDENTITY).agg(*tallies(rules))
-    tiers = with_table_score(tallied, rules).select(*TABLE_IDENTITY, "maturity_tier")
+    tiers = score_tables(silver, rules).select(*TABLE_NAMES, "maturity_tier")
     gaps = silver.where(
         F.col("critical_data_element_flag") & (filled_count(rules) < len(rules.scored_fields))
     ).select(
@@ -49,7 +48,7 @@ def critical_gaps(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame
         missing_fields(rules).alias("missing_fields"),
         unlabeled_pii().alias("pii_non_compliant"),
     )
-    return join_lookup(gaps, tiers, TABLE_IDENTITY, COLUMN_KEY).drop(*TABLE_IDENTITY[1:])
+    return join_lookup(gaps, tiers, TABLE_NAMES, COLUMN_KEY).drop(*TABLE_NAMES)
 
 
 def database_repairs(silver: DataFrame) -> DataFrame:
@@ -80,7 +79,9 @@ def steward_suggestions(columns: DataFrame) -> DataFrame:
     system, database, schema = map(is_given, _SCHEMA_IDENTITY)
     by_table = usual_steward(columns, [TABLE_KEY], "table")
     by_schema = usual_steward(columns.where(system & database & schema), _SCHEMA_IDENTITY, "schema")
-    unowned = columns.where("data_steward IS NULL").select(*COLUMN_KEY, TABLE_KEY, *_SCHEMA_IDENTITY)
+    unowned = columns.where("data_steward IS NULL").select(
+        *COLUMN_KEY, TABLE_KEY, *_SCHEMA_IDENTITY
+    )
     with_table = join_lookup(unowned, by_table, [TABLE_KEY], COLUMN_KEY)
     with_both = join_lookup(with_table, by_schema, _SCHEMA_IDENTITY, COLUMN_KEY, probe=unowned)
     choice = F.coalesce("by_table", "by_schema")

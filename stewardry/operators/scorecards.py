@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from stewardry.functions.aggregates import totals
 from stewardry.functions.cleaning import or_placeholder
 from stewardry.functions.rounding import mean_table_score, percentage
-from stewardry.functions.scoring import mean_row_score, missing_fields
+from stewardry.functions.scoring import missing_fields
 from stewardry.operators.dashboard import kpi_parts, kpi_sums, kpis
-from stewardry.operators.gold import tallies, with_table_score
+from stewardry.operators.gold import per_table, tallied_score, tallies, with_table_score
 from stewardry.operators.silver import domain
 from stewardry.rules import OFFICIAL_RULES, Rules
-from stewardry.schema import TABLE_IDENTITY, TABLE_KEY
+from stewardry.schema import TABLE_KEY
 
 
 def by_hierarchy(tables: DataFrame) -> DataFrame:
@@ -32,7 +32,6 @@ def by_hierarchy(tables: DataFrame) -> DataFrame:
 
 def by_steward(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
     """Each steward's workload, completeness and open violations; null is the unowned columns."""
-    score = mean_row_score(F.col("filled_values"), F.col("total_columns"), rules)
     return (
         silver.groupBy("data_steward")
         .agg(F.count_distinct(TABLE_KEY).alias("table_count"), *tallies(rules))
@@ -40,7 +39,7 @@ def by_steward(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
             "data_steward",
             F.col("total_columns").alias("column_count"),
             "table_count",
-            score.alias("avg_completeness_pct"),
+            tallied_score(rules).alias("avg_completeness_pct"),
             "pii_non_compliant_count",
             "uncertified_count",
         )
@@ -52,9 +51,8 @@ def by_domain(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
 
     Domain and score come from one pass. The few tables that share a key share its domain.
     """
-    tallied = silver.groupBy(*TABLE_IDENTITY).agg(domain(), *tallies(rules))
     return (
-        with_table_score(tallied, rules)
+        with_table_score(per_table(silver, domain(), *tallies(rules)), rules)
         .withColumn("domain", F.max("domain").over(Window.partitionBy(TABLE_KEY)))
         .groupBy("domain")
         .agg(
@@ -81,7 +79,8 @@ def gap_patterns(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
 
 def invalid_record_rates(silver: DataFrame) -> DataFrame:
     """Each table's reported share of invalid records, where its counts make sense."""
-    reported, invalid = F.col("total_record_count"), F.col("invalid_record_count")
+    counts = ("total_record_count", "invalid_record_count")
+    reported, invalid = map(F.col, counts)
     status = (
         F.when(reported.isNull() | invalid.isNull(), "unknown")
         .when((invalid < 0) | (invalid > reported), "inconsistent")
@@ -92,7 +91,7 @@ def invalid_record_rates(silver: DataFrame) -> DataFrame:
     share = F.least(invalid * 100.0 / reported, F.lit(100.0))
     return (
         silver.groupBy(TABLE_KEY)
-        .agg(F.max(reported).alias("total_record_count"), F.max(invalid).alias("invalid_record_count"))
+        .agg(*(F.max(count).alias(count) for count in counts))
         .withColumn("status", status)
         .withColumn("invalid_pct", F.when(F.col("status") == "measured", share))
     )

@@ -9,11 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.cleaning import cleaned, has_ids, logical_table_key
-from stewardry.operators.grouping import first_per_key
-from stewardry.schema import RECORD_FIELDS, TABLE_KEY
-
-# The trimmed ids under which raw records compete.
-REGISTRATION_KEY = ["_table_id", "_column_id"]
+from stewardry.operators.grouping import smallest_per_key
+from stewardry.schema import COLUMN_KEY, RECORD_FIELDS, REGISTRATION_KEY, TABLE_KEY
 
 STRUCTURE_FIELDS = ("column_count", "standard_column_count", "is_structurally_compliant")
 
@@ -22,13 +19,18 @@ def registrations(raw: DataFrame) -> DataFrame:
     """The raw records that have both ids, with their registration key."""
     # A key that cannot be null keeps later joins from pushing null checks below the
     # deduplication, so that all uses of Silver in one query share one shuffle.
-    key = {name: F.coalesce(F.trim(name[1:]), F.lit("")) for name in REGISTRATION_KEY}
-    return raw.where(has_ids()).withColumns(key)
+    key = (F.coalesce(F.trim(field), F.lit("")) for field in COLUMN_KEY)
+    return raw.where(has_ids()).withColumns(dict(zip(REGISTRATION_KEY, key)))
 
 
 def winning_registrations(raw: DataFrame) -> DataFrame:
     """One raw record per column: the smallest, field by field, so row order never matters."""
-    return first_per_key(registrations(raw), REGISTRATION_KEY, RECORD_FIELDS)
+    return smallest_per_key(registrations(raw), REGISTRATION_KEY, RECORD_FIELDS)
+
+
+def registered_ids(raw: DataFrame) -> DataFrame:
+    """The ids of the Silver records of an extract. They do not depend on which duplicate wins."""
+    return registrations(raw).select(*REGISTRATION_KEY).distinct().toDF(*COLUMN_KEY)
 
 
 @cache
@@ -72,7 +74,7 @@ def repeated_registrations(raw: DataFrame) -> DataFrame:
             F.count("*").alias("distinct_versions"),
         )
         .where("removed_count > 0")
-        .withColumnsRenamed({name: name[1:] for name in REGISTRATION_KEY})
+        .withColumnsRenamed(dict(zip(REGISTRATION_KEY, COLUMN_KEY)))
     )
 
 

@@ -39,24 +39,31 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def largest_group(rows: DataFrame, *columns: str) -> int:
+    """The most rows that share a value in any one of the columns, as a bound for several joins."""
+    values = F.array(*(F.xxhash64(F.lit(column), column) for column in columns))
+    sizes = rows.select(F.explode(values).alias("value")).groupBy("value").count()
+    return sizes.agg(F.max("count")).first()[0] or 0
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    row_count: int | None = None,
+    most_per_key: int | None = None,
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has few rows per key; null matches null.
 
     The rows of a hot key are spread by a hash of `spread_by`, which a retried task repeats
     exactly, and only that key's lookup rows are copied. Finding the hot keys scans `rows` once
-    more, or a cheaper `probe` with the same keys. It is skipped if the `row_count` is known and
-    too small for any key to be hot.
+    more, or a cheaper `probe` with the same keys. It is skipped if `most_per_key`, a known bound on
+    the rows of any key, shows that none is hot.
     """
     on = ["_key"]
-    if row_count is None or row_count > hot_key_rows(rows.sparkSession):
+    if most_per_key is None or most_per_key > hot_key_rows(rows.sparkSession):
         hot = F.broadcast(hot_keys(rows if probe is None else probe, keys))
         is_hot = F.xxhash64(*keys) == F.col("_key_hash")
         salts = F.coalesce("_salts", F.lit(1))

@@ -8,11 +8,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.functions.aggregates import tier_counts
+from stewardry.functions.aggregates import array_total, tier_counts
 from stewardry.functions.rounding import hundredths, mean_table_score, percentage, rounded_quotient
 from stewardry.functions.scoring import maturity_tier, mean_row_score
 from stewardry.rules import OFFICIAL_RULES, TIERS, Rules
-from stewardry.schema import RECORD_FIELDS, TABLE_IDENTITY
+from stewardry.schema import RECORD_FIELDS, TABLE_NAMES
 
 HIGH_MINS = (75, 80, 85, 90, 95)
 MEDIUM_MINS = (40, 50, 60, 70)
@@ -39,9 +39,9 @@ def rescore(silver: DataFrame, rule_sets: DataFrame, official: Rules = OFFICIAL_
     width = F.count("*")
     official_score = mean_row_score(sum(map(F.count, official.scored_fields)), width, official)
     official_tier = maturity_tier(official_score, official.high_min, official.medium_min)
-    table = (*TABLE_IDENTITY, "width", "official_tier")
+    table = (*TABLE_NAMES, "width", "official_tier")
     filled = (
-        silver.groupBy(*TABLE_IDENTITY)
+        silver.groupBy(*TABLE_NAMES)
         .agg(
             F.array(*map(F.count, RECORD_FIELDS)).alias("values"),
             width.alias("width"),
@@ -67,7 +67,9 @@ def rescore(silver: DataFrame, rule_sets: DataFrame, official: Rules = OFFICIAL_
 
 
 def sweep_thresholds(
-    tables: DataFrame, high_mins: Sequence[int] = HIGH_MINS, medium_mins: Sequence[int] = MEDIUM_MINS
+    tables: DataFrame, high_mins: Sequence[
+        int
+    ] = HIGH_MINS, medium_mins: Sequence[int] = MEDIUM_MINS
 ) -> DataFrame:
     """Tier counts for each pair of thresholds, from one count per threshold."""
     score = F.col("table_completeness_pct")
@@ -107,10 +109,6 @@ def _members(histogram: Column, centres: Column, index: Column) -> Column:
     return F.filter(histogram, is_member)
 
 
-def _sum_of(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
-
-
 def fit_thresholds(
     tables: DataFrame, rules: Rules = OFFICIAL_RULES, max_passes: int = 100
 ) -> DataFrame:
@@ -122,7 +120,8 @@ def fit_thresholds(
     histogram = F.col("histogram")
     score = hundredths(F.col("table_completeness_pct")) * (_CENTRE_UNITS // 100)
     entry = F.struct("score", "count", (F.col("score") * F.col("count")).alias("mass"))
-    binned = tables.groupBy(score.alias("score")).count().agg(F.collect_list(entry).alias("histogram"))
+    bins = tables.groupBy(score.alias("score")).count()
+    binned = bins.agg(F.collect_list(entry).alias("histogram"))
 
     def state(centres: Column, before: Column) -> Column:
         return F.struct(centres.alias("centres"), before.alias("before"))
@@ -132,7 +131,7 @@ def fit_thresholds(
 
         def moved(centre: Column, index: Column) -> Column:
             members = _members(histogram, centres, index)
-            mean = rounded_quotient(_sum_of(members["mass"]), _sum_of(members["count"]))
+            mean = rounded_quotient(array_total(members["mass"]), array_total(members["count"]))
             return F.coalesce(mean, centre)
 
         has_settled = centres == current["before"]
@@ -152,6 +151,6 @@ def fit_thresholds(
             F.lit(list(reversed(TIERS)))[index].alias("maturity_tier"),
             (F.col("centre") / _CENTRE_UNITS).alias("centre"),
             F.coalesce(midpoint, F.lit(0.0)).alias("proposed_min"),
-            _sum_of(_members(histogram, centres, index)["count"]).alias("table_count"),
+            array_total(_members(histogram, centres, index)["count"]).alias("table_count"),
         )
     )

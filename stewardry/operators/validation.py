@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from stewardry.functions.aggregates import flag_counts, total, totals
 from stewardry.functions.cleaning import TYPED_FIELDS, flag, has_ids
 from stewardry.functions.rounding import mean_table_score, percentage, rounded_ratio
-from stewardry.functions.scoring import mean_row_score
-from stewardry.operators.gold import contributions, with_completeness
+from stewardry.operators.gold import contributions, tallied_score, with_completeness
 from stewardry.operators.grouping import stack
 from stewardry.rules import (
     BASELINE_MISSING_PCT,
@@ -51,7 +50,9 @@ def reconcile_layers(log: DataFrame, bronze: DataFrame, silver: DataFrame) -> Da
     newest = log.where(F.col("ingested_at") == log.agg(F.max("ingested_at")).scalar())
     logged, landed, kept = F.col("logged_count"), F.col("bronze_count"), F.col("silver_count")
     return (
-        bronze.agg(F.count("*").alias("bronze_count"), F.count_if(~has_ids()).alias("null_id_count"))
+        bronze.agg(
+            F.count("*").alias("bronze_count"), F.count_if(~has_ids()).alias("null_id_count")
+        )
         .withColumn("logged_count", newest.distinct().agg(F.sum("record_count")).scalar())
         .withColumn("silver_count", silver.agg(F.count("*")).scalar())
         .select(
@@ -116,7 +117,11 @@ def reconcile_grains(
     """Column and violation totals of the four Gold tables, and whether each `matches_detail`."""
     measures = ("total_columns", *FLAG_COUNTS)
     row_count = F.count("*").alias("row_count")
-    database_counts = ("total_pii_noncompliant", "total_unowned_columns", "total_uncertified_columns")
+    database_counts = (
+        "total_pii_noncompliant",
+        "total_unowned_columns",
+        "total_uncertified_columns",
+    )
     rollups = {
         "table_id": by_table_id,
         "logical": by_table,
@@ -165,11 +170,10 @@ def rule_counts(bronze: DataFrame, silver: DataFrame, rules: Rules = OFFICIAL_RU
     """Completeness and violations before and after cleaning. In Bronze a blank counts as filled."""
     sums = [total(value).alias(name) for name, value in contributions(rules).items()]
     layers = {"bronze": bronze.withColumn("pii_flag", flag("pii_flag")), "silver": silver}
-    score = mean_row_score(F.col("filled_values"), F.col("total_columns"), rules)
     return _labelled("layer", {name: rows.agg(*sums) for name, rows in layers.items()}).select(
         "layer",
         F.col("total_columns").alias("total_rows"),
-        score.alias("avg_completeness_pct"),
+        tallied_score(rules).alias("avg_completeness_pct"),
         *FLAG_COUNTS,
     )
 

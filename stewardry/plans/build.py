@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from stewardry.operators import gold, loads, silver
 from stewardry.rules import OFFICIAL_RULES, Rules
 from stewardry.schema import TABLE_KEY
-from stewardry.sources.warehouse import Warehouse, new_label
+from stewardry.sources.stored_table import new_label
+from stewardry.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +66,9 @@ class Build:
         logged = self.warehouse.log.written_by(self.run_id).agg(F.sum("record_count")).scalar()
         kept, logged = self.warehouse.silver.read().agg(F.count("*")).select("*", logged).first()
         level = logging.INFO if kept == (logged or 0) else logging.WARNING
-        logger.log(level, "run %s logged %d records; Silver holds %d", self.run_id, logged or 0, kept)
+        logger.log(
+            level, "run %s logged %d records; Silver holds %d", self.run_id, logged or 0, kept
+        )
 
     def store_profile(self) -> None:
         """Profile the tables of stored Silver."""
@@ -85,7 +88,7 @@ class Build:
 
     def store_table_id_summary(self) -> None:
         """Roll stored Silver up by the source's table id."""
-        scores = gold.score_tables(self.warehouse.silver.read(), self.rules, grain=["table_id"])
+        scores = gold.score_table_ids(self.warehouse.silver.read(), self.rules)
         self.warehouse.table_id_summary.overwrite(scores, self.run_id)
 
     def store_database_summary(self) -> None:

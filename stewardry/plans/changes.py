@@ -14,6 +14,7 @@ from stewardry.plans.incremental import catch_up, merge_updates
 from stewardry.plans.layers import open_layers
 from stewardry.rules import OFFICIAL_RULES, Rules
 from stewardry.schema import SILVER_FIELDS
+from stewardry.sources.scratch import materialize
 from stewardry.sources.tables import read_table
 from stewardry.sources.warehouse import Warehouse
 
@@ -52,7 +53,7 @@ def gold_incremental_refresh(spark: SparkSession, source_dir: str, **options) ->
     if not warehouse.table_summary.exists():
         records = warehouse.silver.read()
         scores = gold.score_tables(records, build.rules)
-        summary = gold.table_summary(scores, silver.table_structure(records))
+        summary = gold.table_summary(scores, materialize(silver.table_structure(records)))
         warehouse.table_summary.overwrite(summary, warehouse.silver.last_label())
     merge_updates(warehouse, _updates(spark, source_dir), f"{build.run_id}.edits")
     catch_up(warehouse, build.rules)

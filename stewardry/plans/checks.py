@@ -71,7 +71,7 @@ def logical_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def grain_comparison(spark: SparkSession, folder: str, rules: Rules = OFFICIAL_RULES) -> DataFrame:
     """Size, completeness and maturity mix by table id and by logical table."""
     layers = open_layers(spark, folder, rules)
-    by_table_id = gold.score_tables(layers.silver, rules, grain=["table_id"])
+    by_table_id = gold.score_table_ids(layers.silver, rules)
     return validation.compare_grains({"table_id": by_table_id, "logical": layers.table_scores})
 
 
@@ -86,13 +86,17 @@ def tier2_missing_rates(spark: SparkSession, folder: str) -> DataFrame:
     return validation.missing_rates(open_layers(spark, folder).silver)
 
 
-def rule_counts_by_layer(spark: SparkSession, folder: str, rules: Rules = OFFICIAL_RULES) -> DataFrame:
+def rule_counts_by_layer(
+    spark: SparkSession, folder: str, rules: Rules = OFFICIAL_RULES
+) -> DataFrame:
     """The governance rules on Bronze and on Silver, to show what cleaning changes."""
     layers = open_layers(spark, folder)
     return validation.rule_counts(layers.bronze, layers.silver, rules)
 
 
-def score_distribution(spark: SparkSession, folder: str, rules: Rules = OFFICIAL_RULES) -> DataFrame:
+def score_distribution(
+    spark: SparkSession, folder: str, rules: Rules = OFFICIAL_RULES
+) -> DataFrame:
     """How the columns spread over the possible scores."""
     return validation.score_distribution(open_layers(spark, folder).silver, rules)
 

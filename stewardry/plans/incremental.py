@@ -1,4 +1,7 @@
-"""Keeping stored Silver and Gold current between refreshes, at the cost of the edits alone."""
+"""Keeping stored Silver and Gold current between refreshes.
+
+The stored tables are still scanned, but only what the edits touch is aggregated and written.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +15,9 @@ from stewardry.plans.build import Build, with_load_time
 from stewardry.rules import OFFICIAL_RULES, Rules
 from stewardry.schema import COLUMN_KEY, DELETED, TABLE_KEY
 from stewardry.session import side_by_side
-from stewardry.sources.scratch import materialize
-from stewardry.sources.warehouse import Table, Warehouse
+from stewardry.sources.scratch import materialize, temporary_scratch
+from stewardry.sources.stored_table import Table
+from stewardry.sources.warehouse import Warehouse
 
 
 def merge_updates(warehouse: Warehouse, updates: DataFrame, label: str) -> None:
@@ -45,36 +49,46 @@ def catch_up(warehouse: Warehouse, rules: Rules = OFFICIAL_RULES) -> None:
             build.store_profile()
             build.gold_layer()
         else:
-            _apply(build, warehouse.silver.read(seen), changes)
+            with temporary_scratch(warehouse.spark):
+                _apply(build, warehouse.silver.read(seen), changes)
     if warehouse.database_summary.exists():
         build.store_database_summary()
 
 
-def _apply(build: Build, before: DataFrame, changes: DataFrame) -> None:
-    warehouse, rules, label = build.warehouse, build.rules, build.run_id
+def _touched_keys(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """The keys of the tables that a changed column has left or joined."""
     left = before.join(changes, COLUMN_KEY, "left_semi").select(TABLE_KEY)
     joined = changes.where(~F.col(DELETED)).select(TABLE_KEY)
-    touched = materialize(left.union(joined).distinct())
+    return left.union(joined).distinct()
+
+
+def _replaced(old: DataFrame, touched: DataFrame, fresh: DataFrame) -> DataFrame:
+    """All rows of a per-table table, with fresh ones in place of those of the touched keys."""
+    return stack([old.join(touched, TABLE_KEY, "left_anti"), fresh])
+
+
+def _apply(build: Build, before: DataFrame, changes: DataFrame) -> None:
+    """Carry Silver's changes into the stored tables that are built from it."""
+    warehouse, rules, label = build.warehouse, build.rules, build.run_id
+    touched = materialize(_touched_keys(before, changes))
+    all_keys = before.select(TABLE_KEY).union(changes.select(TABLE_KEY))
     records = join_lookup(
-        warehouse.silver.read(label),
-        touched,
-        [TABLE_KEY],
-        COLUMN_KEY,
-        "left_semi",
-        probe=before.select(TABLE_KEY).union(joined),
+        warehouse.silver.read(label), touched, [TABLE_KEY], COLUMN_KEY, "left_semi", probe=all_keys
     )
-    scores = materialize(gold.score_tables(records, rules).join(silver.table_widths(records), TABLE_KEY))
+    widths = silver.table_widths(records)
+    scores = materialize(gold.score_tables(records, rules).join(widths, TABLE_KEY))
 
     stored = warehouse.table_summary.read()
-    tables = stack([stored.join(touched, TABLE_KEY, "left_anti"), scores])
-    commonest = silver.standard_width(tables.select(TABLE_KEY, "column_count").distinct()).first()
+    all_widths = _replaced(stored, touched, scores).select(TABLE_KEY, "column_count").distinct()
+    commonest = silver.standard_width(all_widths).first()
     standard = commonest and commonest["standard_column_count"]
-    has_moved = stored.where(F.col("standard_column_count") == standard).isEmpty()
+    # Every row holds the catalog's standard, so a new standard rewrites the untouched tables too.
+    standard_has_moved = stored.where(F.col("standard_column_count") == standard).isEmpty()
 
-    def replace(table: Table, fresh: DataFrame) -> None:
+    def update(table: Table, fresh: DataFrame) -> None:
         old = table.read()
-        if has_moved:
-            rows = stack([old.join(touched, TABLE_KEY, "left_anti"), fresh])
+        if standard_has_moved:
+            rows = _replaced(old, touched, fresh)
             table.overwrite(silver.with_structural_check(rows, F.lit(standard)), label)
         else:
             emptied = without_keys(old.join(touched, TABLE_KEY, "left_semi"), fresh, table.key)
@@ -85,5 +99,5 @@ def _apply(build: Build, before: DataFrame, changes: DataFrame) -> None:
         scored = gold.with_flags(gold.with_completeness(changes, rules))
         warehouse.column_detail.upsert(scored.select(*gold.DETAIL_FIELDS, DELETED), label)
     if warehouse.profile.exists():
-        replace(warehouse.profile, silver.profile_tables(records))
-    replace(warehouse.table_summary, scores)
+        update(warehouse.profile, silver.profile_tables(records))
+    update(warehouse.table_summary, scores)

@@ -13,8 +13,9 @@ from stewardry.operators import loads
 from stewardry.plans.build import Build
 from stewardry.sources import landing, records
 from stewardry.sources.scratch import cached
+from stewardry.sources.stored_table import Table
 from stewardry.sources.tables import table_path
-from stewardry.sources.warehouse import Table, Warehouse
+from stewardry.sources.warehouse import Warehouse
 
 
 def load_uploads(
@@ -55,7 +56,9 @@ def bronze_ingest_json(spark: SparkSession, source_dir: str, **options) -> DataF
     return _ingest(spark, source_dir, ["jsonl"], **options).warehouse.bronze.read()
 
 
-def landing_to_gold(spark: SparkSession, source_dir: str, target: str = "dev", **options) -> DataFrame:
+def landing_to_gold(
+    spark: SparkSession, source_dir: str, target: str = "dev", **options
+) -> DataFrame:
     """Load all uploads, deduplicate across them, publish Gold, and return the table summary."""
     build = _ingest(spark, source_dir, landing.FORMATS, target=target, **options)
     build.silver_layer()

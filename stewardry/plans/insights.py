@@ -58,7 +58,9 @@ def maturity_threshold_fit(
     return tuning.fit_thresholds(open_layers(spark, folder, rules).table_scores, rules)
 
 
-def tier_uplift_effort(spark: SparkSession, folder: str, rules: Rules = OFFICIAL_RULES) -> DataFrame:
+def tier_uplift_effort(
+    spark: SparkSession, folder: str, rules: Rules = OFFICIAL_RULES
+) -> DataFrame:
     """How many missing values each table must fill to reach the next tier."""
     return remediation.uplift_effort(open_layers(spark, folder).silver, rules)
 
@@ -72,13 +74,17 @@ def critical_element_gaps(
 
 def unknown_database_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The likely database name, and so the right key, of each record that has none."""
-    columns = open_layers(spark, folder).silver_for_reuse(*COLUMN_KEY, *TABLE_IDENTITY, "database_id")
+    columns = open_layers(spark, folder).silver_for_reuse(
+        *COLUMN_KEY, *TABLE_IDENTITY, "database_id"
+    )
     return remediation.database_repairs(columns)
 
 
 def steward_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """A likely steward for each unowned column, from its table or else its schema."""
-    columns = open_layers(spark, folder).silver_for_reuse(*COLUMN_KEY, *TABLE_IDENTITY, "data_steward")
+    columns = open_layers(spark, folder).silver_for_reuse(
+        *COLUMN_KEY, *TABLE_IDENTITY, "data_steward"
+    )
     return remediation.steward_suggestions(columns)
 
 

@@ -16,8 +16,9 @@ from stewardry.rules import OFFICIAL_RULES, Rules
 from stewardry.schema import COLUMN_KEY, RECORD_FIELDS, SILVER_FIELDS, TABLE_IDENTITY, TABLE_KEY
 from stewardry.sources import folders
 from stewardry.sources.scratch import materialize
+from stewardry.sources.stored_table import Table
 from stewardry.sources.tables import read_table
-from stewardry.sources.warehouse import Table, Warehouse
+from stewardry.sources.warehouse import Warehouse
 
 
 class Layers:
@@ -39,9 +40,8 @@ class Layers:
 
     @cached_property
     def column_ids(self) -> DataFrame:
-        """The ids of Silver's records. They do not depend on which duplicate wins."""
-        ids = silver.registrations(self.bronze).select(*silver.REGISTRATION_KEY)
-        return ids.distinct().toDF(*COLUMN_KEY)
+        """The ids of Silver's records, which take a far narrower shuffle than Silver itself."""
+        return silver.registered_ids(self.bronze)
 
     @cached_property
     def structure(self) -> DataFrame:
@@ -76,7 +76,7 @@ class StoredLayers(Layers):
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self.build = warehouse.table_summary.last_label()
+        self.build = warehouse.published_build()
 
     def _read(self, table: Table) -> DataFrame:
         return table.read(self.build if table.has(self.build) else None)

@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.learning import anomalies, labels, registry, segments
 from stewardry.learning.labels import LabelTask
+from stewardry.operators.edits import deciding_edits
 from stewardry.plans.build import Build
 from stewardry.plans.layers import layers_for, open_layers
 from stewardry.rules import OFFICIAL_RULES, Rules
-from stewardry.schema import COLUMN_KEY
+from stewardry.schema import COLUMN_KEY, TABLE_KEY
+from stewardry.sources.scratch import temporary_scratch
+from stewardry.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -40,11 +43,12 @@ SUBDOMAIN_TASK = LabelTask(
 def _learn(build: Build, source_dir: str, task: LabelTask, *context: str) -> DataFrame:
     """Train and publish a model, and store its suggestion for every column beside `context`."""
     warehouse = build.warehouse
-    records = layers_for(warehouse, source_dir).silver_for_reuse(*task.fields, *context)
-    model, path = registry.save(warehouse, labels.train(task, records))
-    kept = (*COLUMN_KEY, task.label, task.baseline_key, *context, "suggestion", "confidence")
     stored = warehouse.table("suggestions", task.label)
-    stored.overwrite(model.suggest(records).select(*kept, task.split().alias("split")))
+    kept = (*COLUMN_KEY, task.label, task.baseline_key, *context, "suggestion", "confidence")
+    with temporary_scratch(warehouse.spark):
+        records = layers_for(warehouse, source_dir).silver_for_reuse(*task.fields, *context)
+        model, path = registry.save(warehouse, labels.train(task, records))
+        stored.overwrite(model.suggest(records).select(*kept, task.split().alias("split")))
     registry.publish(warehouse, model, path, labels.accuracy(model, stored.read()))
     card = registry.model_card(warehouse, task).read().first()
     logger.info(
@@ -57,32 +61,52 @@ def _learn(build: Build, source_dir: str, task: LabelTask, *context: str) -> Dat
     return stored.read()
 
 
-def pii_flag_prediction(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """How likely each column is to hold personal data.
-
-    A `hidden_risk` looks like personal data but is neither flagged nor classified, so no rule
-    catches it.
-    """
-    suggested = _learn(Build.start(spark, **options), source_dir, PII_TASK, "security_classification")
+def _pii_verdict() -> list[Column]:
+    """The PII model's suggestion as a probability, a verdict, and whether it is a `hidden_risk`."""
     confidence = F.col("confidence")
     probability = F.when(F.col("suggestion") == "true", confidence).otherwise(1 - confidence)
     is_likely = probability >= 0.5
     is_unmarked = ~F.col("pii_flag").eqNullSafe(True) & F.isnull("security_classification")
-    return suggested.select(
-        *COLUMN_KEY,
-        "pii_flag",
-        "split",
+    return [
         probability.alias("pii_probability"),
         is_likely.alias("predicted_pii"),
         (is_likely.eqNullSafe(True) & is_unmarked).alias("hidden_risk"),
-    )
+    ]
+
+
+def pii_flag_prediction(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """How likely each column is to hold personal data.
+
+    A `hidden_risk` looks like personal data but is neither flagged nor classified, so no rule
+    catches it.
+    """
+    build = Build.start(spark, **options)
+    suggested = _learn(build, source_dir, PII_TASK, "security_classification")
+    return suggested.select(*COLUMN_KEY, "pii_flag", "split", *_pii_verdict())
+
+
+def edit_pii_screening(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Screen the records that edits have added or replaced with the stored PII model.
+
+    The model is trained first only if the warehouse has none.
+    """
+    build = Build.start(spark, **options)
+    if not registry.model_card(build.warehouse, PII_TASK).exists():
+        _learn(build, source_dir, PII_TASK, "security_classification")
+    updates = read_table(spark, source_dir, "metadata_updates")
+    records = deciding_edits(updates).where("NOT is_deleted")
+    screened = registry.load(build.warehouse, PII_TASK).suggest(records)
+    record = (*COLUMN_KEY, "update_id", TABLE_KEY, "column_name", "pii_flag")
+    return screened.select(*record, *_pii_verdict())
 
 
 def classification_suggestions(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """A security classification for each column, learnt from those that have one."""
     suggested = _learn(Build.start(spark, **options), source_dir, CLASSIFICATION_TASK)
     suggestion = F.col("suggestion").alias("suggested_classification")
-    return suggested.select(*COLUMN_KEY, "security_classification", "split", suggestion, "confidence")
+    return suggested.select(
+        *COLUMN_KEY, "security_classification", "split", suggestion, "confidence"
+    )
 
 
 def subdomain_suggestions(spark: SparkSession, source_dir: str, **options) -> DataFrame:

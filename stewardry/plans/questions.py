@@ -37,7 +37,8 @@ def pii_non_compliant_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def avg_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """The mean completeness of the tables."""
-    return open_layers(spark, folder).table_scores.agg(mean_table_score().alias("avg_completeness_pct"))
+    tables = open_layers(spark, folder).table_scores
+    return tables.agg(mean_table_score().alias("avg_completeness_pct"))
 
 
 def ownership_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +69,9 @@ def maturity_by_table(spark: SparkSession, folder: str) -> DataFrame:
     return tables.select(*TABLE_IDENTITY, "table_completeness_pct", "maturity_tier")
 
 
-def column_completeness(spark: SparkSession, folder: str, rules: Rules = OFFICIAL_RULES) -> DataFrame:
+def column_completeness(
+    spark: SparkSession, folder: str, rules: Rules = OFFICIAL_RULES
+) -> DataFrame:
     """Each column's number of filled governance fields and its score."""
     scored = gold.with_completeness(open_layers(spark, folder).silver, rules)
     return scored.select(*COLUMN_KEY, TABLE_KEY, "tier2_filled_count", "row_completeness_pct")
@@ -112,11 +115,13 @@ def tables_per_name(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_table_name(
     spark: SparkSession, folder: str, table_name: str = DEFAULT_TABLE_NAME
 ) -> DataFrame:
-    """All keys that a bare table name may mean, so that the user picks and the system never does."""
+    """All keys that a bare table name may mean: the user picks one, the system never does."""
     return findings.candidates_for_name(open_layers(spark, folder).table_scores, table_name)
 
 
-def resolve_table_lookups(spark: SparkSession, folder: str, source_dir: str | None = None) -> DataFrame:
+def resolve_table_lookups(
+    spark: SparkSession, folder: str, source_dir: str | None = None
+) -> DataFrame:
     """Answer all `table_lookups` at once, by key or by name, adding up over ambiguous names."""
     lookups = read_table(spark, source_dir or folder, "table_lookups")
     return findings.resolve_lookups(open_layers(spark, folder).table_scores, lookups)
@@ -137,3 +142,10 @@ def answer_questions(spark: SparkSession, folder: str, source_dir: str | None =
     layers = open_layers(spark, folder)
     questions = read_table(spark, source_dir or folder, "questions")
     return answers.answer(questions, layers.table_scores, layers.column_detail)
+
+
+def answer_evidence(spark: SparkSession, folder: str, source_dir: str | None = None) -> DataFrame:
+    """Every table behind the answers to the `questions`, so that a reader can act on them."""
+    layers = open_layers(spark, folder)
+    questions = read_table(spark, source_dir or folder, "questions")
+    return answers.evidence(questions, layers.table_scores, layers.column_detail)

@@ -47,7 +47,8 @@ def _run(build: Build, extract_path: str) -> None:
 def _adopt_log(warehouse: Warehouse, source_dir: str) -> None:
     """Start a new warehouse's log from the log of earlier loads, if the sources have one."""
     spark = warehouse.spark
-    if not warehouse.log.exists() and folders.exists(spark, table_path(source_dir, "ingestion_log")):
+    has_earlier_loads = folders.exists(spark, table_path(source_dir, "ingestion_log"))
+    if has_earlier_loads and not warehouse.log.exists():
         warehouse.log.append(read_table(spark, source_dir, "ingestion_log"))
 
 
@@ -126,7 +127,8 @@ def rejected_records(spark: SparkSession, source_dir: str, **options) -> DataFra
     """Quarantine the records that lack an id, with the reason, so that they can be repaired."""
     build = Build.start(spark, **options)
     quarantine = build.warehouse.rejected_records
-    quarantine.overwrite(silver.without_ids(read_table(spark, source_dir, "raw_metadata")), build.run_id)
+    rejected = silver.without_ids(read_table(spark, source_dir, "raw_metadata"))
+    quarantine.overwrite(rejected, build.run_id)
     return quarantine.read()
 
 
@@ -188,5 +190,10 @@ def grain_reconciliation(spark: SparkSession, source_dir: str, **options) -> Dat
     build.gold_layer()
     build.store_table_id_summary()
     stored = build.warehouse
-    grains = (stored.column_detail, stored.table_id_summary, stored.table_summary, stored.database_summary)
+    grains = (
+        stored.column_detail,
+        stored.table_id_summary,
+        stored.table_summary,
+        stored.database_summary,
+    )
     return validation.reconcile_grains(*(table.read() for table in grains))

@@ -33,11 +33,16 @@ RECORD_FIELDS = (
 # What identifies one column record.
 COLUMN_KEY = ["table_id", "column_id"]
 
+# The trimmed ids under which raw records compete to be that record.
+REGISTRATION_KEY = ["_table_id", "_column_id"]
+
 # The readable name of a logical table: system.database.schema.table.
 TABLE_KEY = "logical_table_key"
 
-# Names may hold dots or equal a placeholder, so the key alone can stand for several tables.
-TABLE_IDENTITY = [TABLE_KEY, "table_name", "schema_name", "database_name", "system_name"]
+# What identifies one logical table. Names may hold dots or equal a placeholder, so the key alone
+# can stand for several tables.
+TABLE_NAMES = ["table_name", "schema_name", "database_name", "system_name"]
+TABLE_IDENTITY = [TABLE_KEY, *TABLE_NAMES]
 
 SILVER_FIELDS = (*RECORD_FIELDS, TABLE_KEY)
 

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.sources.records import as_utf8, bytewise, field_places, fields_from_cells, spread
+from stewardry.sources.records import (
+    as_records,
+    as_utf8,
+    bytewise,
+    field_places,
+    in_declared_order,
+    spread,
+)
 
 # All repeats are possessive: a match never backtracks, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -34,6 +41,10 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def _value(cell: Column) -> Column:
+    return F.when(~cell.isin("", '""'), _unquoted(cell))
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     first = F.make_valid_utf8(as_utf8(F.get("records", 0)))
     return files.select("source_file", _records("content").alias("records")).withColumn(
@@ -55,7 +66,9 @@ def read_records(files: DataFrame) -> DataFrame:
         "records",
     )
     body = F.slice("records", 2, F.array_size("records"))
-    records = bodies.select("source_file", "places", "width", F.posexplode(body).alias("line", "raw"))
+    records = bodies.select(
+        "source_file", "places", "width", F.posexplode(body).alias("line", "raw")
+    )
     reason = (
         F.when(~F.is_valid_utf8("text"), "invalid encoding")
         .when(F.array_size("written") == 0, "invalid quoting")
@@ -63,15 +76,11 @@ def read_records(files: DataFrame) -> DataFrame:
         .when(F.array_size("written") < F.col("width"), "too few fields")
         .when(F.array_size("written") > F.col("width"), "too many fields")
     )
-    return (
+    parsed = (
         spread(records, "source_file", "line")
         .withColumn("text", as_utf8("raw"))
         .withColumn("written", _cells(F.col("text")))
-        .withColumns({"cells": F.transform("written", _unquoted), "reason": reason})
-        .select(
-            "source_file",
-            *fields_from_cells("cells", "places"),
-            "reason",
-            F.when(F.isnotnull("reason"), F.make_valid_utf8("text")).alias("raw_record"),
-        )
+        .withColumn("reason", reason)
+        .withColumn("values", F.transform(in_declared_order("written", "places"), _value))
     )
+    return as_records(parsed, "values[{index}]", F.col("text"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -17,20 +20,25 @@ def child(folder: str, *names: str) -> str:
     return "/".join((str(folder).rstrip("/"), *names))
 
 
+def any_of(names: Iterable[str]) -> str:
+    """The glob pattern that matches exactly these names."""
+    return "{" + ",".join(names) + "}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside the folder that match the glob pattern."""
     literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
-    system, location = _locate(spark, child(literal, pattern))
+    system, location = locate(spark, child(literal, pattern))
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()

@@ -1,12 +1,12 @@
-"""Uploaded JSON-lines files: one record per line that is exactly one JSON object."""
+"""JSON-lines files: one record per line that is exactly one JSON object."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.schema import BRONZE_SCHEMA
-from stewardry.sources.records import as_utf8, bytewise, declared_fields, spread
+from stewardry.sources.records import as_records, as_utf8, bytewise, spread
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -16,10 +16,21 @@ _END = "_stewardry_end_of_line"
 
 
 def read_records(files: DataFrame) -> DataFrame:
-    """The non-blank lines of the files. Cut-off objects, arrays and prose are rejected."""
+    """The records on the lines of uploaded files."""
     lines = files.select(
         "source_file", F.posexplode(F.split(bytewise("content"), "\n")).alias("line", "raw")
-    ).where(F.col("raw").rlike(r"\S"))
+    )
+    return _parse(spread(lines, "source_file", "line").withColumn("text", as_utf8("raw")))
+
+
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a file or folder of any size, which Spark splits among tasks as it reads."""
+    lines = spark.read.text(path, lineSep="\n")
+    return _parse(lines.selectExpr("_metadata.file_name AS source_file", "value AS text"))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    """One record per non-blank line of `text`. Cut-off objects, arrays and prose are rejected."""
     wrapped = F.concat(F.lit("["), F.make_valid_utf8("text"), F.lit(f',{{"{_END}":true}}]'))
     values = F.from_json(wrapped, f"array<struct<{BRONZE_SCHEMA}, {_END} boolean>>", _STRICT)
     record, end = F.get("values", 0), F.get("values", 1)
@@ -27,15 +38,9 @@ def read_records(files: DataFrame) -> DataFrame:
     reason = F.when(~F.is_valid_utf8("text"), "invalid encoding").when(
         ~is_object.eqNullSafe(True), "not a JSON object"
     )
-    return (
-        spread(lines, "source_file", "line")
-        .withColumn("text", as_utf8("raw"))
+    parsed = (
+        lines.where(F.col("text").rlike(r"\S"))
         .withColumn("values", values)
         .withColumns({"record": record, "reason": reason})
-        .select(
-            "source_file",
-            *declared_fields(lambda _, field: F.expr(f"record.{field}")),
-            "reason",
-            F.when(F.isnotnull("reason"), F.make_valid_utf8("text")).alias("raw_record"),
-        )
     )
+    return as_records(parsed, "record.{field}", F.col("text"))

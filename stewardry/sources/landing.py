@@ -71,17 +71,25 @@ def read_records(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFram
 
 def read_headers(files: DataFrame) -> DataFrame:
     """The `header` of every workbook and CSV file."""
-    return stack([_READERS[name].read_headers(of_formats(files, [name])) for name in ("xlsx", "csv")])
+    return stack(
+        [_READERS[name].read_headers(of_formats(files, [name])) for name in ("xlsx", "csv")]
+    )
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """A full extract as 26 text fields: Parquet, or one file in an upload format.
+    """A full extract as 26 text fields. It is Parquet unless the path ends in an upload format.
 
-    The extract replaces the whole catalog, so an unreadable part fails the read.
+    The path may be a file or a folder of parts. The extract replaces the whole catalog, so an
+    unreadable record fails the read.
     """
-    ending = str(path).rpartition(".")[2].lower()
+    path = str(path).rstrip("/")
+    ending = path.rpartition(".")[2].lower()
     if ending not in FORMATS:
-        return spark.read.schema(BRONZE_SCHEMA).parquet(str(path))
+        return spark.read.schema(BRONZE_SCHEMA).parquet(path)
+    if ending == "jsonl":
+        records = json_lines.read_path(spark, path)
+    else:
+        records = _READERS[ending].read_records(read_files(spark, path))
     failure = F.raise_error(F.concat_ws(": ", "source_file", "reason", "raw_record"))
     is_sound = F.when(F.isnull("reason"), True).otherwise(failure)
-    return read_records(read_files(spark, path), [ending]).where(is_sound).select(*RECORD_FIELDS)
+    return records.where(is_sound).select(*RECORD_FIELDS)

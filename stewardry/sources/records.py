@@ -6,8 +6,6 @@ the 26 text fields, and, for what it could not accept, a `reason` and the `raw_r
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +39,24 @@ def field_places(header: Column) -> Column:
     return F.transform(declared, lambda field: (F.array_position(header, field) - 1).cast("int"))
 
 
-def declared_fields(value: Callable[[int, str], Column]) -> list[Column]:
-    """The 26 fields, each given by its index and name."""
-    return [value(index, field).alias(field) for index, field in enumerate(RECORD_FIELDS)]
+def in_declared_order(cells: str, places: str) -> Column:
+    """The cells of the 26 fields, given a row's cells and its header's `field_places`."""
+    return F.transform(places, lambda place: F.get(cells, place))
+
 
+def as_records(parsed: DataFrame, value: str, text: Column | None = None) -> DataFrame:
+    """Rows with a `source_file` and a `reason`, in the shape that all readers return.
 
-def fields_from_cells(cells: str, places: str) -> list[Column]:
-    """The 26 fields out of an array of cells and its `field_places`. Empty cells are null."""
-    return declared_fields(lambda index, _: F.expr(f"nullif(get({cells}, {places}[{index}]), '')"))
+    `value` is the SQL for one field, with `{index}` or `{field}` in it. A record that has a reason
+    keeps its `text`.
+    """
+    raw_record = F.lit(None) if text is None else F.when(F.isnotnull("reason"), text)
+    fields = (
+        f"{value.format(index=index, field=field)} AS {field}"
+        for index, field in enumerate(RECORD_FIELDS)
+    )
+    with_text = parsed.withColumn("raw_record", F.make_valid_utf8(raw_record))
+    return with_text.selectExpr("source_file", *fields, "reason", "raw_record")
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -9,12 +9,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.sources import folders
 
+# The tables that `materialize` has made inside the current `temporary_scratch` block.
+_made: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -37,6 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
+    _made.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -52,6 +57,20 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measuring(rows, F.count("*"))
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block materializes when it ends; nothing may read them later."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            system, location = folders.locate(spark, path)
+            system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several writes. Lineage stays, so lost blocks are computed again."""

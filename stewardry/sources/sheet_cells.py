@@ -76,7 +76,8 @@ def _text(holder: ElementTree.Element) -> str:
     return "".join(pieces)
 
 
-def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[str]:
+def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+    """The texts of a row up to its last filled cell; missing and empty cells are None."""
     cells: dict[int, str] = {}
     column = 0
     for cell in row:
@@ -95,10 +96,10 @@ def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[str]:
             elif kind == "b":
                 text = "true" if text in ("1", "true") else "false"
             cells[column] = text
-    return [cells.get(place + 1, "") for place in range(max(cells, default=0))]
+    return [cells.get(place + 1) for place in range(max(cells, default=0))]
 
 
-def _first_sheet(content: bytes) -> Iterator[list[str]]:
+def _first_sheet(content: bytes) -> Iterator[list[str | None]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = _related_parts(archive, "")["officeDocument"]
         parts = _related_parts(archive, book)

@@ -26,4 +26,4 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern may also match a single file.
-    return reader.parquet(folders.child(folder, f"{{{name}.parquet}}"))
+    return reader.parquet(folders.child(folder, folders.any_of([f"{name}.parquet"])))

@@ -1,20 +1,58 @@
-"""The stored tables as SQL views, for ad-hoc queries and BI tools that share the session."""
+"""The stored tables as SQL views, for ad-hoc queries, dashboards and BI tools."""
 
 from __future__ import annotations
 
+import posixpath
+
+from stewardry.schema import DELETED
+from stewardry.sources import folders
+from stewardry.sources.stored_table import Table
 from stewardry.sources.warehouse import Warehouse
 
 # Another name under which dashboards know the official rollup.
-_ALIASES = {"table_governance_summary": "table_governance_summary_logical"}
+_ALIASES = {"table_governance_summary": ["table_governance_summary_logical"]}
+
+
+def _names(table: Table) -> list[str]:
+    return [table.name, *_ALIASES.get(table.name, [])]
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
     """Create a temporary view of each stored table, as it is now, and return the views' names."""
-    names = []
+    views = []
+    for table in warehouse.tables():
+        rows = table.read()
+        for name in _names(table):
+            rows.createOrReplaceTempView(name)
+            views.append(name)
+    return views
+
+
+def _scan_statement(table: Table) -> str:
+    """The SQL that reads a table which has no pending upserts."""
+    current = folders.any_of(posixpath.basename(path) for path in table.current_paths())
+    files = f"parquet.{_quoted(folders.child(table.path, current))}"
+    if DELETED not in table.read(with_deleted=True).columns:
+        return f"SELECT * FROM {files}"
+    return f"SELECT * EXCEPT ({DELETED}) FROM {files} WHERE {DELETED} IS NOT TRUE"
+
+
+def publish_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
+    """Point `<prefix><layer>.<table>` in the session's catalog at each table as it is now.
+
+    With a shared metastore, other sessions and BI tools then query the tables by name. They keep
+    seeing this version until the views are published again. Returns the views' names.
+    """
+    spark, views = warehouse.spark, []
     for table in warehouse.tables():
-        if table.exists():
-            rows = table.read()
-            for name in filter(None, (table.name, _ALIASES.get(table.name))):
-                rows.createOrReplaceTempView(name)
-                names.append(name)
-    return names
+        table.compact()
+        schema, statement = f"{prefix}{table.layer}", _scan_statement(table)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}")
+        for name in _names(table):
+            spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{_quoted(name)} AS {statement}")
+            views.append(f"{schema}.{name}")
+    return views

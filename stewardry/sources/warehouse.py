@@ -1,181 +1,44 @@
-"""The stored Bronze, Silver and Gold tables, as plain Parquet folders.
-
-Every write goes to a new numbered folder under its table and counts only once Spark has marked
-it with `_SUCCESS`. So a failed write leaves the table as it was, readers are never cut off, and
-nothing is ever deleted. A write carries the label of the run or micro-batch that made it, and a
-table takes each label once: repeating a stopped job is safe. Each table has one writer at a time.
-"""
+"""The stored tables of one environment: Bronze, Silver, Gold and what is built on them."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from stewardry.operators.grouping import first_per_key, without_keys
-from stewardry.schema import COLUMN_KEY, DELETED, TABLE_IDENTITY, TABLE_KEY
+from stewardry.schema import COLUMN_KEY, REGISTRATION_KEY, TABLE_IDENTITY, TABLE_KEY
 from stewardry.sources import folders
 from stewardry.sources.scratch import scratch_path
+from stewardry.sources.stored_table import Table
 
 TARGETS = ("dev", "prod")
 
-_LABEL = r"[A-Za-z0-9_.-]+"
-_FOLDER = rf"(\d+)-(full|compacted|append|changes)-({_LABEL})-[0-9a-f]+"
-
-
-class Write(NamedTuple):
-    """One finished write to a table."""
-
-    number: int
-    kind: str
-    label: str
-    path: str
-
-
-def new_label() -> str:
-    """A label that no earlier run has used."""
-    return uuid.uuid4().hex
-
-
-def _in_effect(writes: Sequence[Write]) -> Sequence[Write]:
-    """The last write that holds the whole table, and those after it."""
-    whole = [place for place, write in enumerate(writes) if write.kind in ("full", "compacted")]
-    return writes[max(whole, default=0) :]
-
-
-class Table:
-    """One stored table. Only a table with a key takes upserts."""
-
-    # Change sets are folded into the table once they reach this share of its size.
-    COMPACTION_SHARE = 0.25
-
-    def __init__(self, spark: SparkSession, root: str, layer: str, name: str, key: Sequence[str]):
-        self.spark = spark
-        self.layer = layer
-        self.name = name
-        self.key = list(key)
-        self.path = folders.child(root, layer, name)
-        self._schemas: dict[tuple[int, str], StructType] = {}
-
-    def history(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        markers = folders.matching(self.spark, self.path, "*/_SUCCESS")
-        names = (re.fullmatch(_FOLDER, marker.split("/")[-2]) for marker in markers)
-        return sorted(
-            Write(int(name[1]), name[2], name[3], folders.child(self.path, name[0]))
-            for name in names
-            if name
-        )
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.history())
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(write.label == label for write in self.history())
-
-    def last_label(self, kind: str | None = None) -> str | None:
-        """The label of the newest write, or of the newest of one kind."""
-        labels = [write.label for write in self.history() if kind in (None, write.kind)]
-        return labels[-1] if labels else None
-
-    def superseded(self) -> list[Write]:
-        """The writes that the current table no longer needs, for a retention job to remove."""
-        writes = self.history()
-        return writes[: len(writes) - len(_in_effect(writes))]
-
-    def read(self, as_of: str | None = None, with_deleted: bool = False) -> DataFrame:
-        """The table now, or as the write labelled `as_of` left it."""
-        writes = self.history()
-        while writes and as_of not in (None, writes[-1].label):
-            writes.pop()
-        if not writes:
-            raise LookupError(f"{self.path} has no finished write {as_of or ''}".rstrip())
-        writes = _in_effect(writes)
-        rows = self._scan([write for write in writes if write.kind != "changes"])
-        if change_sets := [write for write in writes if write.kind == "changes"]:
-            changes = self._net_changes(change_sets)
-            unchanged = without_keys(rows, changes, self.key)
-            rows = unchanged.unionByName(changes, allowMissingColumns=True)
-        if with_deleted or DELETED not in rows.columns:
-            return rows
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
-
-    def read_as_loaded(self) -> DataFrame:
-        """The table as its last overwrite left it, without later upserts."""
-        return self.read(self.last_label("full"))
-
-    def written_by(self, label: str) -> DataFrame:
-        """Only the rows of the write with this label."""
-        return self._scan([write for write in self.history() if write.label == label][:1])
-
-    def changes_since(self, label: str | None) -> DataFrame | None:
-        """The net upserts and deletes after a write; None if that does not tell what happened."""
-        writes = self.history()
-        places = [place for place, write in enumerate(writes) if write.label == label]
-        later = [w for w in writes[places[-1] + 1 :] if w.kind != "compacted"] if places else []
-        if not later or any(write.kind != "changes" for write in later):
-            return None
-        return self._net_changes(later)
-
-    def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
-        """Replace the table's rows and schema."""
-        self._write_once("full", rows, label)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows of the table's schema."""
-        self._write_once("append", rows, label)
-
-    def upsert(self, changes: DataFrame, label: str | None = None) -> None:
-        """Insert, replace or, where `_deleted` is true, delete rows; at most one per key.
-
-        Only the changes are written, so the cost follows their size and not the table's.
-        """
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to match changes by")
-        self._write_once("changes" if self.exists() else "full", changes, label)
-        base, *later = _in_effect(self.history())
-        pending = sum(folders.size_in_bytes(self.spark, write.path) for write in later)
-        if pending > self.COMPACTION_SHARE * folders.size_in_bytes(self.spark, base.path):
-            self._write("compacted", self.read(with_deleted=True), later[-1].label)
-
-    def _write_once(self, kind: str, rows: DataFrame, label: str | None) -> None:
-        if label is None or not self.has(label):
-            self._write(kind, rows, label or new_label())
-
-    def _write(self, kind: str, rows: DataFrame, label: str) -> None:
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
-        number = max((write.number for write in self.history()), default=0) + 1
-        attempt = uuid.uuid4().hex[:8]
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            folders.child(self.path, f"{number:08d}-{kind}-{label}-{attempt}")
-        )
-        self._schemas[number, label] = rows.schema
-
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        reader = self.spark.read
-        if schema := self._schemas.get((writes[-1].number, writes[-1].label)):
-            reader = reader.schema(schema)
-        return reader.parquet(*(write.path for write in writes))
-
-    def _net_changes(self, change_sets: Sequence[Write]) -> DataFrame:
-        changes = self._scan(change_sets)
-        if len(change_sets) == 1:
-            return changes
-        number = F.regexp_extract("_metadata.file_path", f"/{_FOLDER}/[^/]+$", 1).cast("bigint")
-        numbered = changes.withColumn("_write", number)
-        return first_per_key(numbered, self.key, [F.desc("_write")]).drop("_write")
+LAYERS = (
+    "bronze",
+    "quarantine",
+    "silver",
+    "gold",
+    "dashboard",
+    "alerts",
+    "monitoring",
+    "models",
+    "suggestions",
+)
+
+# The tables that take upserts, each with the key that changes are matched by.
+UPSERT_KEYS = {
+    "rejected_updates": ["update_id"],
+    "silver_metadata_columns": COLUMN_KEY,
+    "silver_table_profile": [TABLE_KEY],
+    "live_column_flags": COLUMN_KEY,
+    "live_registrations": REGISTRATION_KEY,
+    "column_governance_detail": COLUMN_KEY,
+    "table_governance_summary": TABLE_IDENTITY,
+    "live_table_summary": TABLE_IDENTITY,
+    "hourly_changes": ["hour_start"],
+}
 
 
 class Warehouse:
-    """The tables of one environment, under `<path>/<layer>/<table>`."""
+    """The tables under `<path>/<layer>/<table>`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -185,11 +48,11 @@ class Warehouse:
         self.log = self.table("bronze", "ingestion_log")
         self.rejected_uploads = self.table("quarantine", "rejected_uploads")
         self.rejected_records = self.table("quarantine", "rejected_records")
-        self.rejected_updates = self.table("quarantine", "rejected_updates", ["update_id"])
-        self.silver = self.table("silver", "silver_metadata_columns", COLUMN_KEY)
-        self.profile = self.table("silver", "silver_table_profile", [TABLE_KEY])
-        self.column_detail = self.table("gold", "column_governance_detail", COLUMN_KEY)
-        self.table_summary = self.table("gold", "table_governance_summary", TABLE_IDENTITY)
+        self.rejected_updates = self.table("quarantine", "rejected_updates")
+        self.silver = self.table("silver", "silver_metadata_columns")
+        self.profile = self.table("silver", "silver_table_profile")
+        self.column_detail = self.table("gold", "column_governance_detail")
+        self.table_summary = self.table("gold", "table_governance_summary")
         self.table_id_summary = self.table("gold", "table_governance_by_table_id")
         self.database_summary = self.table("gold", "database_governance_summary")
 
@@ -200,12 +63,24 @@ class Warehouse:
             raise ValueError(f"target must be one of {TARGETS}, not {target!r}")
         return cls(spark, folders.child(root or scratch_path(spark), target))
 
-    def table(self, layer: str, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, layer: str, name: str) -> Table:
         """The table of this name, whether or not it has been written."""
         if (layer, name) not in self._tables:
+            key = UPSERT_KEYS.get(name, ())
             self._tables[layer, name] = Table(self.spark, self.path, layer, name, key)
         return self._tables[layer, name]
 
     def tables(self) -> list[Table]:
-        """The tables of the three layers and the quarantine, and any other that was asked for."""
-        return list(self._tables.values())
+        """All tables that have been written."""
+        paths = folders.matching(self.spark, self.path, f"{folders.any_of(LAYERS)}/*")
+        found = (self.table(*path.split("/")[-2:]) for path in sorted(paths))
+        return [table for table in found if table.exists()]
+
+    def published_build(self) -> str | None:
+        """The label of the last run that got as far as the table summary. Reports read that one."""
+        return self.table_summary.last_label()
+
+    def superseded(self) -> list[str]:
+        """The folders of all tables that neither a job nor a report needs any more."""
+        published = self.published_build()
+        return [path for table in self.tables() for path in table.superseded(keep=published)]

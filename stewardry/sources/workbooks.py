@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stewardry.sources import sheet_cells
-from stewardry.sources.records import field_places, fields_from_cells, spread
+from stewardry.sources.records import as_records, field_places, in_declared_order, spread
 
 # The only Python that runs in tasks travels with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sheet_cells)
@@ -34,15 +34,11 @@ def read_headers(files: DataFrame) -> DataFrame:
 
 def read_records(files: DataFrame) -> DataFrame:
     """The non-empty rows after each header, and one rejected row per unreadable workbook."""
-    return (
+    parsed = (
         _blocks(files, with_rows=True)
         .withColumn("places", field_places(F.col("header")))
         .withColumn("cells", F.explode_outer("rows"))
         .where("cells IS NOT NULL OR reason IS NOT NULL")
-        .select(
-            "source_file",
-            *fields_from_cells("cells", "places"),
-            "reason",
-            F.lit(None).cast("string").alias("raw_record"),
-        )
+        .withColumn("values", in_declared_order("cells", "places"))
     )
+    return as_records(parsed, "values[{index}]")

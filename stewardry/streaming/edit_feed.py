@@ -23,8 +23,8 @@ from stewardry.plans.incremental import merge_updates
 from stewardry.plans.layers import layers_for
 from stewardry.rules import FLAG_COUNTS, FLAGS
 from stewardry.schema import COLUMN_KEY, DELETED
+from stewardry.sources.stored_table import Table
 from stewardry.sources.tables import stream_table
-from stewardry.sources.warehouse import Table
 from stewardry.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream, stateful_sink
 
 
@@ -45,7 +45,9 @@ def stream_silver_upsert(
 
 def _system_counts(columns: DataFrame, sign: int) -> DataFrame:
     """What each column adds to, or takes from, the counts of its system."""
-    broken = ((F.col(flag).cast("int") * sign).alias(name) for flag, name in zip(FLAGS, FLAG_COUNTS))
+    broken = (
+        (F.col(flag).cast("int") * sign).alias(name) for flag, name in zip(FLAGS, FLAG_COUNTS)
+    )
     return columns.select("system_name", F.lit(sign).alias("total_columns"), *broken)
 
 
@@ -68,7 +70,7 @@ def stream_system_kpis(
     figures and takes out those that they replace, so the catalog is never aggregated again.
     """
     warehouse = Build.start(spark, **options).warehouse
-    flags = warehouse.table("silver", "live_column_flags", COLUMN_KEY)
+    flags = warehouse.table("silver", "live_column_flags")
     figures = warehouse.table("gold", "live_system_kpis")
     remembered = (*COLUMN_KEY, "system_name", *FLAGS)
     if not figures.exists():
@@ -81,11 +83,14 @@ def stream_system_kpis(
             return
         counted_up_to = figures.last_label()
         changes = edits.change_set(batch, flags.read(counted_up_to, with_deleted=True))
-        flags.upsert(gold.with_flags(changes).select(*remembered, *edits.APPLIED_EDIT, DELETED), label)
+        flags.upsert(
+            gold.with_flags(changes).select(*remembered, *edits.APPLIED_EDIT, DELETED), label
+        )
         applied = flags.written_by(label)
-        entering = _system_counts(applied.where(~F.col(DELETED)), 1)
-        leaving = _system_counts(flags.read(counted_up_to).join(applied, COLUMN_KEY, "left_semi"), -1)
-        figures.overwrite(_system_kpis(stack([figures.read(), entering, leaving])), label)
+        entering = applied.where(~F.col(DELETED))
+        leaving = flags.read(counted_up_to).join(applied, COLUMN_KEY, "left_semi")
+        counts = [figures.read(), _system_counts(entering, 1), _system_counts(leaving, -1)]
+        figures.overwrite(_system_kpis(stack(counts)), label)
 
     run_stream(_feed(spark, source_dir, pace), warehouse, "system_kpis", update, pace)
     risk = F.col("pii_non_compliant_count").alias("unlabeled_risk")
@@ -109,21 +114,25 @@ def stream_pii_alerts(
 def stream_regression_alerts(
     spark: SparkSession, source_dir: str, pace: Pace = CATCH_UP, **options
 ) -> DataFrame:
-    """Store one alert per edit and governance field that it empties but the extract had filled."""
+    """Store one alert per edit and governance field that it empties but the extract had filled.
+
+    The stored alerts are the only state: a redelivered edit is known by the alerts it has raised.
+    """
     build = Build.start(spark, **options)
     ensure_silver(build, source_dir)
     stored = build.warehouse.table("alerts", "emptied_fields")
 
-    def regressions(updates: DataFrame) -> DataFrame:
-        return edits.regressions(build.warehouse.silver.read_as_loaded(), updates, build.rules)
+    def regressions(gaps: DataFrame) -> DataFrame:
+        return edits.regressions(build.warehouse.silver.read_as_loaded(), gaps, build.rules)
 
     def alert(batch: DataFrame, label: str) -> None:
         if stored.exists():
-            raised = stored.read().join(batch, "update_id", "left_semi")
-            batch = batch.join(raised, "update_id", "left_anti")
+            delivered = batch.select("update_id").distinct()
+            raised = stored.read().join(delivered, "update_id", "left_semi")
+            batch = batch.distinct().join(raised, "update_id", "left_anti")
         stored.append(regressions(batch), label)
 
-    feed = _feed(spark, source_dir, pace)
+    feed = edits.edits_with_gaps(_feed(spark, source_dir, pace), build.rules)
     run_stream(feed, build.warehouse, "regression_alerts", alert, pace)
     return stored.read() if stored.exists() else regressions(spark.createDataFrame([], feed.schema))
 
@@ -133,7 +142,7 @@ def stream_hourly_changes(
 ) -> DataFrame:
     """Keep hourly counts of the feed. A late edit corrects the hour in which it was made."""
     warehouse = Build.start(spark, **options).warehouse
-    stored = warehouse.table("monitoring", "hourly_changes", ["hour_start"])
+    stored = warehouse.table("monitoring", "hourly_changes")
     is_accepted, is_deleted = F.col("is_accepted"), F.col("is_deleted")
     hours = (
         _feed(spark, source_dir, pace)
@@ -154,5 +163,6 @@ def stream_hourly_changes(
             F.count_if("is_late").alias("late_count"),
         )
     )
-    run_stream(hours, warehouse, "hourly_changes", stateful_sink(stored, Table.upsert), pace, "update")
+    sink = stateful_sink(stored, Table.upsert)
+    run_stream(hours, warehouse, "hourly_changes", sink, pace, output_mode="update")
     return read_or_empty(stored, hours.schema)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stewardry.sources import folders
-from stewardry.sources.warehouse import Table, Warehouse
+from stewardry.sources.scratch import temporary_scratch
+from stewardry.sources.stored_table import Table
+from stewardry.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -42,7 +44,8 @@ def run_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The id lives in the checkpoint, so a new checkpoint never reuses an old label.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}.{batch_id}")
+        with temporary_scratch(batch.sparkSession):
+            handle(batch, f"{stream_id}.{batch_id}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (

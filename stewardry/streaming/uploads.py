@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.aggregates import totals
 from stewardry.operators import gold, silver
-from stewardry.operators.grouping import with_keys
+from stewardry.operators.grouping import smallest_per_key, stack, with_keys
 from stewardry.plans.build import Build
 from stewardry.plans.ingest import load_uploads
 from stewardry.schema import DELETED, RECORD_FIELDS, SOURCE_SCHEMAS, TABLE_IDENTITY
 from stewardry.sources.landing import stream_uploads
 from stewardry.sources.scratch import cached
+from stewardry.sources.stored_table import Table
 from stewardry.sources.tables import stream_table
-from stewardry.sources.warehouse import Table
 from stewardry.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream
 
 
@@ -28,25 +28,22 @@ def stream_bronze_ingest(
         with cached(files):
             load_uploads(warehouse, files, label, append=True)
 
-    run_stream(stream_uploads(spark, source_dir, pace.files_per_batch), warehouse, "uploads", load, pace)
+    arriving = stream_uploads(spark, source_dir, pace.files_per_batch)
+    run_stream(arriving, warehouse, "uploads", load, pace)
     log = read_or_empty(warehouse.log, SOURCE_SCHEMAS["ingestion_log"])
     return log.select("source_file", "record_count", "ingested_at")
 
 
 def _new_winners(batch: DataFrame, winners: Table) -> DataFrame:
     """The batch's registrations that beat the stored one of their column, or have none to beat."""
-    arrivals = silver.winning_registrations(batch)
     if not winners.exists():
-        return arrivals
-    holders = winners.read().join(silver.registrations(batch), winners.key, "left_semi")
-    place = F.row_number().over(Window.partitionBy(*winners.key).orderBy(*RECORD_FIELDS, "is_new"))
-    return (
-        arrivals.withColumn("is_new", F.lit(True))
-        .unionByName(holders.withColumn("is_new", F.lit(False)))
-        .withColumn("place", place)
-        .where("is_new AND place = 1")
-        .select(*arrivals.columns)
-    )
+        return silver.winning_registrations(batch)
+    arrivals = silver.registrations(batch)
+    holders = with_keys(winners.read(), arrivals.select(*winners.key).distinct(), winners.key)
+    # A holder is not marked and so sorts before an arrival that merely repeats it.
+    contest = stack([holders, arrivals.withColumn("is_new", F.lit(True))])
+    best = smallest_per_key(contest, winners.key, [*RECORD_FIELDS, "is_new"])
+    return best.where("is_new").drop("is_new")
 
 
 def stream_table_summary(
@@ -58,8 +55,8 @@ def stream_table_summary(
     tables' tallies and takes out the records that they displace; other tables are not touched.
     """
     build = Build.start(spark, **options)
-    winners = build.warehouse.table("silver", "live_registrations", silver.REGISTRATION_KEY)
-    summary = build.warehouse.table("gold", "live_table_summary", TABLE_IDENTITY)
+    winners = build.warehouse.table("silver", "live_registrations")
+    summary = build.warehouse.table("gold", "live_table_summary")
 
     def score(batch: DataFrame, label: str) -> None:
         if summary.has(label):
@@ -70,14 +67,11 @@ def stream_table_summary(
         if scored_up_to := summary.last_label():
             displaced = winners.read(scored_up_to).join(entering, winners.key, "left_semi")
             moves = moves.unionByName(displaced.withColumn("sign", F.lit(-1)))
-        tallied = (
-            silver.clean(moves, keep=["sign"])
-            .groupBy(*TABLE_IDENTITY)
-            .agg(*gold.tallies(build.rules, F.col("sign")))
-        )
+        moves = silver.clean(moves, keep=["sign"])
+        tallied = gold.per_table(moves, *gold.tallies(build.rules, "sign"))
         if scored_up_to:
             so_far = with_keys(summary.read(), tallied, TABLE_IDENTITY).select(*tallied.columns)
-            tallied = so_far.union(tallied).groupBy(*TABLE_IDENTITY).agg(*totals(*gold.TALLY_FIELDS))
+            tallied = gold.per_table(so_far.union(tallied), *totals(*gold.TALLY_FIELDS))
         scored = gold.with_table_score(tallied, build.rules)
         summary.upsert(scored.withColumn(DELETED, F.col("total_columns") == 0), label)
 

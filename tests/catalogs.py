@@ -79,7 +79,11 @@ def update(update_id, hours, values, is_deleted=False, late_by=0):
 
 
 def upload(name, content, minutes=0):
-    return {"source_file": name, "modified_at": START + timedelta(minutes=minutes), "content": content}
+    return {
+        "source_file": name,
+        "modified_at": START + timedelta(minutes=minutes),
+        "content": content,
+    }
 
 
 def as_table(name, rows):
@@ -126,14 +130,16 @@ def inline_cell(text, place=""):
 def workbook(sheet_rows, shared=()):
     """An .xlsx file from the XML of its rows' cells. The first sheet is not in the first part."""
     formats = "http://schemas.openxmlformats.org"
-    main, links = f"{formats}/spreadsheetml/2006/main", f"{formats}/officeDocument/2006/relationships"
+    main = f"{formats}/spreadsheetml/2006/main"
+    links = f"{formats}/officeDocument/2006/relationships"
+    package = f"{formats}/package/2006/relationships"
 
     def relationships(*targets):
         entries = "".join(
             f'<Relationship Id="r{place}" Type="{links}/{kind}" Target="{target}"/>'
             for place, (kind, target) in enumerate(targets)
         )
-        return f'<Relationships xmlns="{formats}/package/2006/relationships">{entries}</Relationships>'
+        return f'<Relationships xmlns="{package}">{entries}</Relationships>'
 
     def sheet(rows):
         body = "".join(f"<row>{cells}</row>" for cells in rows)
@@ -218,7 +224,7 @@ def _moved_tables():
 
 
 def awkward_tables(seed=7):
-    """Source tables in which a third of the records are one table's, and of the edits one column's."""
+    """Sources in which a third of the records are one table's, and of the edits one column's."""
     rng = random.Random(seed)
     raw = [_awkward_record(rng) for _ in range(450)] + list(_moved_tables())
     edits = [

@@ -7,17 +7,19 @@ from stewardry.session import build_session
 from tests import catalogs
 from tests.support import CLUSTER_SETTINGS, session_settings
 
+# Queries on a few rows end long before the optimising JIT compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            # Queries on a few rows end long before the optimising JIT compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

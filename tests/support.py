@@ -9,9 +9,9 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from stewardry.definitions import definition
 from stewardry.operators.skew import HOT_KEY_SETTING
-from stewardry.plans.sql import definition
-from stewardry.sources.warehouse import Table
+from stewardry.sources.stored_table import Table
 
 # These make small data take the paths of large data, in a session that is not on UTC.
 CLUSTER_SETTINGS = {

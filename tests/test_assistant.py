@@ -1,13 +1,16 @@
-"""Plain-language questions against the SQL definitions. All chat turns are made up for the tests."""
+"""Plain-language questions against the SQL definitions."""
+
+from collections import Counter
 
 import pytest
 
-from stewardry.plans.questions import answer_questions
+from stewardry.plans.questions import answer_evidence, answer_questions
 from tests.catalogs import awkward_tables, write_sources
 from tests.support import CLUSTER_SETTINGS, expected, rows_of, session_settings
 
 KEY = "crm.archive.core.moved_3"
 
+# These chat turns are made up for the tests.
 CONVERSATIONS = [
     [
         "How many Low maturity tables are there?",
@@ -31,17 +34,21 @@ CONVERSATIONS = [
 ]
 
 
-@pytest.fixture(scope="module", params=[{}, CLUSTER_SETTINGS], ids=["small", "as on a cluster"])
-def answers(request, spark, tmp_path_factory):
+@pytest.fixture(scope="module")
+def sources(tmp_path_factory):
     questions = [
         {"conversation_id": number, "turn": turn, "question": question}
         for number, conversation in enumerate(CONVERSATIONS)
         for turn, question in enumerate(conversation)
     ]
-    sources = write_sources(tmp_path_factory.mktemp("chat"), **awkward_tables(), questions=questions)
+    return write_sources(tmp_path_factory.mktemp("chat"), **awkward_tables(), questions=questions)
+
+
+@pytest.fixture(scope="module", params=[{}, CLUSTER_SETTINGS], ids=["small", "as on a cluster"])
+def answers(request, spark, sources):
     with session_settings(spark, request.param):
         rows = answer_questions(spark, sources).collect()
-    assert len(rows) == len(questions)
+    assert len(rows) == sum(map(len, CONVERSATIONS))
     return {row.question: row for row in rows}
 
 
@@ -69,7 +76,9 @@ def test_ownership_means_columns_unless_whole_tables_are_asked_for(answers, trut
     general = answers["What percentage of tables are owned?"]
     assert general.value == known["column_owned_pct"]
     assert general.what.startswith("Column-level ownership")
-    assert answers["In how many tables do ALL columns have a steward?"].value == known["fully_owned_pct"]
+    assert answers[
+        "In how many tables do ALL columns have a steward?"
+    ].value == known["fully_owned_pct"]
 
 
 def test_follow_ups_narrow_the_previous_result(answers, truth):
@@ -99,3 +108,15 @@ def test_nothing_is_made_up_for_unknown_tables_or_topics(answers):
     assert (unknown.table_count, unknown.what, unknown.fix) == (0, "No table matches.", None)
     for question in ("Will it rain tomorrow?", None):
         assert (answers[question].measure, answers[question].table_count) == (None, None)
+
+
+def test_the_evidence_names_every_table_behind_an_answer(spark, sources, answers, truth):
+    evidence = answer_evidence(spark, sources).collect()
+
+    def listed(question):
+        return [row for row in evidence if row.selection == answers[question].selection]
+
+    for question, answer in answers.items():
+        assert sum(row.matching_columns for row in listed(question)) == (answer.column_count or 0)
+    named = Counter(row.logical_table_key for row in listed("Which tables are non-compliant?"))
+    assert named == Counter(table["logical_table_key"] for table in truth("non_compliant_tables"))

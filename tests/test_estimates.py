@@ -32,7 +32,9 @@ def about_as_many_as(rows, field):
 def test_cardinalities_are_within_five_percent(spark, folder):
     fields = ("logical_table_key", "column_id", "column_name", "data_steward")
     cleaned = expected(folder, "cleaned_records").select(["place", "system_name", *fields])
-    systems = grouped((row for row in rows_of(cleaned) if row["place"]), lambda row: row["system_name"])
+    systems = grouped(
+        (row for row in rows_of(cleaned) if row["place"]), lambda row: row["system_name"]
+    )
     estimates = insights.approx_catalog_cardinalities(spark, folder).collect()
     assert {row[0]: row[1:] for row in estimates} == {
         system: (len(rows), *(about_as_many_as(rows, field) for field in fields))
@@ -45,12 +47,19 @@ def test_changed_tables_are_within_five_percent(spark, folder):
     days = grouped(upserts, lambda row: row["changed_at"].astimezone(timezone.utc).date())
 
     def tables(last, span):
-        rows = [row for day in days if timedelta(0) <= last - day < timedelta(span) for row in days[day]]
+        rows = [
+            row for day in days if timedelta(0) <= last - day < timedelta(span) for row in days[day]
+        ]
         return about_as_many_as(rows, "logical_table_key")
 
     estimates = insights.approx_changed_tables(spark, folder).collect()
     assert {row[0]: row[1:] for row in estimates} == {
-        day: (len(rows), tables(day, 1), tables(day, 7), tables(day, 9999)) for day, rows in days.items()
+        day: (
+            len(rows),
+            tables(day, 1),
+            tables(day, 7),
+            tables(day, 9999),
+        ) for day, rows in days.items()
     }
 
 

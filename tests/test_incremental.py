@@ -5,7 +5,8 @@ import pytest
 from stewardry.operators import gold, silver
 from stewardry.plans import changes, refresh
 from stewardry.plans.incremental import catch_up, merge_updates
-from stewardry.sources.warehouse import Table, Warehouse
+from stewardry.sources.stored_table import Table
+from stewardry.sources.warehouse import Warehouse
 from tests.catalogs import as_frame, awkward_tables, record, update, write_sources
 from tests.support import assert_same_rows, expected, stopping_at
 
@@ -69,7 +70,11 @@ def test_only_touched_tables_are_written_until_the_standard_moves(spark, tmp_pat
     dropped = apply("drop", update(1, 1, record(0), is_deleted=True))
     assert dropped == {"b": True, "c": True, "d": True, "e": False}
     assert warehouse.table_summary.written_by("drop").count() == 1
-    assert apply("move", update(2, 2, record(1, table_name="c"))) == {"c": True, "d": False, "e": True}
+    assert apply("move", update(2, 2, record(1, table_name="c"))) == {
+        "c": True,
+        "d": False,
+        "e": True,
+    }
     assert_consistent(warehouse)
 
 

@@ -12,13 +12,18 @@ from stewardry.plans import models
 from stewardry.plans.layers import open_layers
 from stewardry.rules import GOVERNANCE_FIELDS
 from stewardry.sources.warehouse import Warehouse
-from tests.catalogs import as_frame, record, write_sources
+from tests.catalogs import as_frame, record, update, write_sources
 from tests.support import assert_same_rows, expected, rows_of
 
 # Each job with its task and the columns that hold its suggestion and its certainty.
 LABEL_JOBS = [
     (models.pii_flag_prediction, models.PII_TASK, "predicted_pii", "pii_probability"),
-    (models.classification_suggestions, models.CLASSIFICATION_TASK, "suggested_classification", "confidence"),
+    (
+        models.classification_suggestions,
+        models.CLASSIFICATION_TASK,
+        "suggested_classification",
+        "confidence",
+    ),
     (models.subdomain_suggestions, models.SUBDOMAIN_TASK, "suggested_subdomain", "confidence"),
 ]
 
@@ -29,23 +34,36 @@ def lookup_accuracy(rows, task):
         if row["split"] == "train":
             for key in {row[task.baseline_key], None}:
                 votes[key][row[task.label]] += 1
-    usual = {key: min(sorted(count), key=lambda label: -count[label]) for key, count in votes.items()}
+    usual = {
+        key: min(sorted(count), key=lambda label: -count[label]) for key, count in votes.items()
+    }
     tests = [row for row in rows if row["split"] == "test"]
-    return np.mean([usual.get(row[task.baseline_key], usual[None]) == row[task.label] for row in tests])
+    return np.mean(
+        [usual.get(row[task.baseline_key], usual[None]) == row[task.label] for row in tests]
+    )
 
 
 @pytest.mark.parametrize(("job", "task", "suggestion", "certainty"), LABEL_JOBS)
-def test_models_beat_a_lookup_on_held_out_rows(spark, data_dir, tmp_path, job, task, suggestion, certainty):
+def test_models_beat_a_lookup_on_held_out_rows(
+    spark, data_dir, tmp_path, job, task, suggestion, certainty
+):
     folder = str(data_dir / "sf0.01")
-    silver = {(r["table_id"], r["column_id"]): r for r in rows_of(expected(folder, "silver_columns"))}
-    rows = [silver.pop((r["table_id"], r["column_id"])) | r for r in rows_of(job(spark, folder, root=tmp_path))]
+    silver = {
+        (r["table_id"], r["column_id"]): r for r in rows_of(expected(folder, "silver_columns"))
+    }
+    rows = [
+        silver.pop((r["table_id"], r["column_id"])) | r
+        for r in rows_of(job(spark, folder, root=tmp_path))
+    ]
     assert not silver
     assert all((row["split"] == "unlabelled") == (row[task.label] is None) for row in rows)
     assert all(0 <= row[certainty] <= 1 for row in rows)
 
     splits = Counter(row["split"] for row in rows)
     assert 0.15 <= splits["test"] / (splits["test"] + splits["train"]) <= 0.25
-    accuracy = np.mean([row[suggestion] == row[task.label] for row in rows if row["split"] == "test"])
+    accuracy = np.mean(
+        [row[suggestion] == row[task.label] for row in rows if row["split"] == "test"]
+    )
     assert accuracy >= lookup_accuracy(rows, task)
 
     card = registry.model_card(Warehouse.open(spark, root=tmp_path), task).read().first()
@@ -77,7 +95,10 @@ def test_held_out_labels_do_not_shape_the_model(spark, sample):
 
 
 def test_a_stored_model_finds_hidden_risks_and_scores_new_records(spark, tmp_path):
-    known = [record(n, column_name="email" if n % 2 else "amount", pii_flag=str(n % 2)) for n in range(60)]
+    known = [
+        record(n, column_name="email" if n % 2 else "amount", pii_flag=str(n % 2))
+        for n in range(60)
+    ]
     unmarked = {"column_name": "work_email", "column_desc": None, "pii_flag": "N/A"}
     new = [record(100, **unmarked, security_classification=None), record(101, **unmarked)]
     sources = write_sources(tmp_path / "in", raw_metadata=known + new)
@@ -89,9 +110,32 @@ def test_a_stored_model_finds_hidden_risks_and_scores_new_records(spark, tmp_pat
     assert model.suggest(later).first().suggestion == "true"
 
 
+def test_edits_are_screened_by_one_stored_model(spark, tmp_path):
+    names = ("amount", "email")
+    known = [record(n, column_name=names[n % 2], pii_flag=str(n % 2)) for n in range(60)]
+    unmarked = {"pii_flag": None, "security_classification": None}
+    edits = [
+        update(1, 1, record(100, column_name="amount", **unmarked)),
+        *[update(2, 2, record(100, column_name="work_email", **unmarked))] * 2,
+        update(3, 1, record(101, column_name="net_amount", column_desc=None, **unmarked)),
+        update(4, 1, record(102, column_name="email"), is_deleted=True),
+        update(5, 1, record(103, column_name="email", table_id=None)),
+    ]
+    sources = write_sources(tmp_path / "in", raw_metadata=known, metadata_updates=edits)
+    for _ in range(2):
+        screened = models.edit_pii_screening(spark, sources, root=tmp_path).collect()
+        assert sorted(
+            (row.update_id, row.hidden_risk) for row in screened
+        ) == [(2, True), (3, False)]
+    card = registry.model_card(Warehouse.open(spark, root=tmp_path), models.PII_TASK)
+    assert len(card.history()) == 1
+
+
 def test_labels_beyond_the_classifier_are_still_suggested(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(labels, "MODEL_LABELS", 3)
-    records = [record(n, term_name=f"term {n % 20}", term_subdomain=f"area {n % 20}") for n in range(300)]
+    records = [
+        record(n, term_name=f"term {n % 20}", term_subdomain=f"area {n % 20}") for n in range(300)
+    ]
     suggested = models.subdomain_suggestions(spark, write_sources(tmp_path, raw_metadata=records))
     assert suggested.where("suggested_subdomain = term_subdomain").count() == 300
 
@@ -118,7 +162,9 @@ def test_tables_lie_in_the_segment_with_the_nearest_mean(spark, data_dir, tmp_pa
 @pytest.mark.parametrize("size", [0, 1])
 def test_fewer_tables_than_segments_are_no_error(spark, tmp_path, size):
     sources = write_sources(tmp_path, raw_metadata=[record()] * size)
-    assert [row.segment for row in models.table_gap_segments(spark, sources).collect()] == [0] * size
+    assert [
+        row.segment for row in models.table_gap_segments(spark, sources).collect()
+    ] == [0] * size
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -37,7 +37,12 @@ def test_a_run_that_stops_again_and_again_ends_like_an_unbroken_one(spark, awkwa
     def run():
         return refresh.daily_metadata_refresh(spark, awkward, root=tmp_path, run_id="2026-03-06")
 
-    for table in ("raw_metadata", "ingestion_log", "silver_table_profile", "table_governance_summary"):
+    for table in (
+        "raw_metadata",
+        "ingestion_log",
+        "silver_table_profile",
+        "table_governance_summary",
+    ):
         with stopping_at(table, after_write=True):
             run()
     assert_same_rows(run(), expected(awkward, "daily_metadata_refresh"))
@@ -61,7 +66,9 @@ def test_the_extract_may_be_one_workbook_but_not_a_broken_one(spark, tmp_path):
     content = catalogs.workbook_file([record(1), record(2, data_steward=None)])
     (tmp_path / "catalog 1.xlsx").write_bytes(content)
     warehouse = refresh.refresh(spark, tmp_path / "catalog 1.xlsx", root=tmp_path)
-    assert warehouse.log.read().select("source_file", "record_count").collect() == [("catalog 1.xlsx", 2)]
+    assert warehouse.log.read().select(
+        "source_file", "record_count"
+    ).collect() == [("catalog 1.xlsx", 2)]
 
     # The cut-off workbook is made up for the test.
     (tmp_path / "cut.xlsx").write_bytes(content[:200])
@@ -103,6 +110,7 @@ def test_a_drilldown_pushes_its_key_into_the_scan(spark, awkward, built):
 def test_stored_tables_can_be_queried_in_sql(spark, awkward, built):
     assert "column_governance_detail" in register_views(built)
     low = spark.sql(
-        "SELECT count(*) AS low_tables FROM table_governance_summary_logical WHERE maturity_tier = 'Low'"
+        "SELECT count(*) AS low_tables FROM table_governance_summary_logical"
+        " WHERE maturity_tier = 'Low'"
     )
     assert_same_rows(low, expected(awkward, "low_maturity_count"))

@@ -54,7 +54,14 @@ def test_missing_steward_and_certification_are_flagged(spark):
 
 
 def test_tiers_begin_at_their_thresholds(spark):
-    tiers = {100.0: "High", 90.0: "High", 89.99: "Medium", 50.0: "Medium", 49.99: "Low", None: "Low"}
+    tiers = {
+        100.0: "High",
+        90.0: "High",
+        89.99: "Medium",
+        50.0: "Medium",
+        49.99: "Low",
+        None: "Low",
+    }
     scores = spark.createDataFrame([(score,) for score in tiers], "table_completeness_pct double")
     assert dict(gold.with_tier(scores).collect()) == tiers
 

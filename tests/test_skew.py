@@ -27,7 +27,9 @@ def tasks_holding(frame, condition):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, how):
     rows = rows.withColumn("key", F.nullif("key", F.lit(20)))
-    lookup = spark.createDataFrame([(None, "a"), (None, "b"), (3, "c"), (99, "d")], "key long, name string")
+    lookup = spark.createDataFrame(
+        [(None, "a"), (None, "b"), (3, "c"), (99, "d")], "key long, name string"
+    )
     joined = join_lookup(rows, lookup, ["key"], ["id"], how)
     plain = rows.join(lookup, rows.key.eqNullSafe(lookup.key), how).drop(lookup.key)
     assert_same_rows(joined, plain)
@@ -42,7 +44,7 @@ def test_numbering_equals_a_global_row_number(rows):
 
 @pytest.mark.parametrize("kept", ["true", "id < 50 OR id > 550"])
 def test_walking_slices_equals_one_window_per_key(rows, kept):
-    value = F.col("value")
+    value, seldom = F.col("value"), F.when(F.col("id") % 197 == 1, F.hash("id"))
     sliced = slice_if_skewed(rows, ["key"], ["id"])
     assert sliced.where("key = 20").select("_slice").distinct().count() > 2
     walked = walk(
@@ -52,7 +54,7 @@ def test_walking_slices_equals_one_window_per_key(rows, kept):
         previous={"before": value},
         following={"after": value},
         running_count={"positives": value > 0},
-        running_max={"peak": F.when(F.col("id") % 97 == 1, F.col("id"))},
+        latest={"last_seen": seldom},
     )
     window = Window.partitionBy("key").orderBy("id")
     plain = rows.where(kept).withColumns(
@@ -60,7 +62,7 @@ def test_walking_slices_equals_one_window_per_key(rows, kept):
             "before": F.lag(value).over(window),
             "after": F.lead(value).over(window),
             "positives": F.count_if(value > 0).over(window),
-            "peak": F.max(F.when(F.col("id") % 97 == 1, F.col("id"))).over(window),
+            "last_seen": F.last(seldom, ignorenulls=True).over(window),
         }
     )
     assert_same_rows(walked.select(*plain.columns), plain)

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from stewardry.jobs import JOBS
-from stewardry.sources.warehouse import Table, Warehouse
+from stewardry.sources.stored_table import Table
+from stewardry.sources.warehouse import Warehouse
 from stewardry.streaming.runner import Pace
 from stewardry.streaming.uploads import stream_bronze_ingest
 from tests import catalogs
@@ -26,7 +27,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_a_crash_do_not_change_the_result(spark, awkward, tmp_path, monkeypatch, name):
+def test_shuffled_batches_and_a_crash_do_not_change_the_result(
+    spark, awkward, tmp_path, monkeypatch, name
+):
     monkeypatch.setattr(Table, "COMPACTION_SHARE", 1.5)
     source, first_written = STREAMS[name]
     tables = awkward_tables()
@@ -73,7 +76,11 @@ def test_each_upload_is_loaded_and_logged_once_across_a_crash(spark, tmp_path):
     with stopping_at("ingestion_log", skip=1):
         run()
     log = run().collect()
-    loaded = {"first sheet.XLSX": 150, "second.csv": 180, "third.JsonL": files[2]["content"].count(b"\n")}
+    loaded = {
+        "first sheet.XLSX": 150,
+        "second.csv": 180,
+        "third.JsonL": files[2]["content"].count(b"\n"),
+    }
     wanted = {**loaded, **{f"empty {copy}.csv": 0 for copy in range(8)}}
     assert sorted(row[:2] for row in log) == sorted(wanted.items())
     assert all(row.ingested_at for row in log)

@@ -14,7 +14,7 @@ from stewardry.sources import landing, records
 from stewardry.sources.warehouse import Warehouse
 from tests import catalogs
 from tests.catalogs import as_frame, inline_cell, record, upload, workbook, write_sources
-from tests.support import assert_same_rows, expected, rows_of
+from tests.support import assert_same_rows, expected, rows_of, session_settings
 
 WRITERS = {"xlsx": catalogs.workbook_file, "csv": catalogs.csv_file, "jsonl": catalogs.json_file}
 TEXTS = ['"', '""', "a,b", 'say "x", \\', " pad ", "l1\nl2", "l1\r\nl2", "\r", "N/A", "名\x85 😀"]
@@ -35,21 +35,51 @@ def parse(spark, name, content):
 @pytest.mark.parametrize("ending", WRITERS)
 def test_records_come_back_exactly_as_written(spark, ending):
     texts = [*TEXTS, 'long "text",\n' * 30_000]
-    written = [record(n, column_desc=text, certification_level=text) for n, text in enumerate(texts)]
+    written = [
+        record(n, column_desc=text, certification_level=text) for n, text in enumerate(texts)
+    ]
     written += [written[0], record(0, column_id=None)]
     files = as_frame(spark, "landing_files", [upload(f"a.{ending}", WRITERS[ending](written))])
     assert_same_rows(records.accepted(landing.read_records(files)).drop("source_file"), written)
 
 
+@pytest.mark.parametrize("ending", WRITERS)
+def test_an_extract_may_be_a_folder_of_parts(spark, tmp_path, ending):
+    written = [record(number, column_desc=text) for number, text in enumerate(TEXTS)]
+    extract = tmp_path / f"catalog.{ending}"
+    extract.mkdir()
+    for part in (0, 1):
+        (extract / f"part-{part}").write_bytes(WRITERS[ending](written[part::2]))
+    assert_same_rows(landing.read_extract(spark, f"{extract}/"), written)
+
+
+def test_one_large_json_extract_is_split_among_tasks(spark, tmp_path):
+    written = [record(number) for number in range(100)]
+    (tmp_path / "catalog.jsonl").write_bytes(catalogs.json_file(written))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        extract = landing.read_extract(spark, tmp_path / "catalog.jsonl")
+        assert extract.rdd.getNumPartitions() > 4
+        assert_same_rows(extract, written)
+
+
 def test_csv_fields_are_found_by_their_first_exact_header(spark):
-    content = b'\xef\xbb\xbf\n"table_id",extra,column_id,table_id,Location\r\n\r\nT,x,"",U,L\nT\ru,,C,,'
+    header = b'\xef\xbb\xbf\n"table_id",extra,column_id,table_id,Location\r\n'
+    content = header + b'\r\nT,x,"",U,L\nT\ru,,C,,'
     accepted, reasons = parse(spark, "a.CSV", content)
     assert_same_rows(accepted, [{"table_id": "T"}, {"column_id": "C", "table_id": "T\ru"}])
     assert reasons == []
 
 
 def test_a_malformed_csv_record_costs_only_itself(spark):
-    lines = [b"column_id,table_id", b"short", b"a,b,c", b'"x"y,b', b"\xff,b", b'5" disk,T', b'C,"cut']
+    lines = [
+        b"column_id,table_id",
+        b"short",
+        b"a,b,c",
+        b'"x"y,b',
+        b"\xff,b",
+        b'5" disk,T',
+        b'C,"cut',
+    ]
     accepted, reasons = parse(spark, "a.csv", b"\n".join(lines))
     assert accepted == [{"column_id": '5" disk', "table_id": "T"}]
     assert Counter(reasons) == {
@@ -81,7 +111,10 @@ def test_a_json_line_must_be_exactly_one_object(spark):
 
 def test_workbook_cells_of_every_kind_become_text(spark):
     names = ("pii_flag", "total_record_count", "column_name", "extra", "pii_flag", "column_desc")
-    shared = ["<si><r><t>rich </t></r><r><t>text</t></r><rPh><t>hint</t></rPh></si>", "<si><t/></si>"]
+    shared = [
+        "<si><r><t>rich </t></r><r><t>text</t></r><rPh><t>hint</t></rPh></si>",
+        "<si><t/></si>",
+    ]
     rows = [
         "".join(map(inline_cell, names)) + inline_cell("table_id", "AB1"),
         '<c t="b"><v>1</v></c><c><v>12</v></c><c t="s"><v>0</v></c>' + inline_cell("no", "E2"),
@@ -113,7 +146,9 @@ def test_an_unreadable_workbook_gives_no_rows_and_one_reason(spark, content):
 
 
 def _csv_records(content):
-    header, *rows = [*filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), "")))] or [[]]
+    header, *rows = [
+        *filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), "")))
+    ] or [[]]
     for row in rows:
         if len(row) == len(header):
             yield {name: cell or None for name, cell in reversed(list(zip(header, row)))}
@@ -126,14 +161,21 @@ def _json_records(content):
         except ValueError:
             continue
         if isinstance(value, dict):
-            yield {k: v if v is None or isinstance(v, str) else json.dumps(v) for k, v in value.items()}
+            yield {
+                k: v if v is None or isinstance(v, str) else json.dumps(v) for k, v in value.items()
+            }
 
 
 @pytest.mark.parametrize(
     ("job", "ending", "read"),
-    [(ingest.bronze_ingest_csv, ".csv", _csv_records), (ingest.bronze_ingest_json, ".jsonl", _json_records)],
+    [
+        (ingest.bronze_ingest_csv, ".csv", _csv_records),
+        (ingest.bronze_ingest_json, ".jsonl", _json_records),
+    ],
 )
-def test_given_text_files_read_as_the_standard_library_reads_them(spark, data_dir, job, ending, read):
+def test_given_text_files_read_as_the_standard_library_reads_them(
+    spark, data_dir, job, ending, read
+):
     folder = data_dir / "sf0.1"
     wanted = [
         {"source_file": file["source_file"], **{field: row.get(field) for field in RECORD_FIELDS}}
@@ -161,7 +203,9 @@ def test_a_load_replaces_bronze_quarantines_and_logs_each_file(spark, tmp_path):
         ("broken.xlsx", 0): 2,
     }
     assert len({row.ingested_at for row in log}) == 2
-    assert [row.source_file for row in warehouse.rejected_uploads.read().collect()] == ["broken.xlsx"]
+    assert [
+        row.source_file for row in warehouse.rejected_uploads.read().collect()
+    ] == ["broken.xlsx"]
 
 
 def test_uploads_of_all_formats_give_the_gold_of_their_records(spark, tmp_path):
@@ -171,9 +215,14 @@ def test_uploads_of_all_formats_give_the_gold_of_their_records(spark, tmp_path):
     ]
     parts = {"xlsx": raw[:200], "csv": raw[150:350], "jsonl": raw[300:]}
     files = [upload(f"a.{ending}", WRITERS[ending](rows)) for ending, rows in parts.items()]
-    files += [upload("again.csv", files[1]["content"]), upload("a.txt", catalogs.csv_file([record(-1)]))]
+    files += [
+        upload("again.csv", files[1]["content"]),
+        upload("a.txt", catalogs.csv_file([record(-1)])),
+    ]
     sources = write_sources(tmp_path, raw_metadata=raw, landing_files=files)
-    assert_same_rows(ingest.landing_to_gold(spark, sources), expected(sources, "table_governance_summary"))
+    assert_same_rows(
+        ingest.landing_to_gold(spark, sources), expected(sources, "table_governance_summary")
+    )
 
 
 def test_no_uploads_give_no_tables(spark, empty):

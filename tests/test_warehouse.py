@@ -4,14 +4,18 @@ from pathlib import Path
 
 import pytest
 
-from stewardry.sources.scratch import materialize, scratch_path
-from stewardry.sources.warehouse import Table, Warehouse
+from stewardry.session import side_by_side
+from stewardry.sources import folders
+from stewardry.sources.scratch import materialize, scratch_path, temporary_scratch
+from stewardry.sources.stored_table import Table
+from stewardry.sources.views import publish_views
+from stewardry.sources.warehouse import UPSERT_KEYS, Warehouse
 from tests.support import session_settings
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "a warehouse")).table("gold", "things", ["key"])
+    return Table(spark, str(tmp_path / "a warehouse"), "gold", "things", ["key"])
 
 
 def rows(spark, **values):
@@ -41,7 +45,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 def test_files_without_a_success_marker_do_not_count(spark, table):
     table.overwrite(rows(spark, a=1))
-    unmarked = rows(spark, b=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = rows(spark, b=2).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
     unmarked.parquet(f"{table.path}/00000002-full-stopped-0")
     assert not table.has("stopped")
     assert table.read().collect() == [("a", 1)]
@@ -61,12 +67,54 @@ def test_upserts_apply_in_order(spark, table, monkeypatch, compaction_share):
     table.upsert(changes(spark, ("a", 0, True), ("b", 3, False), (None, 3, False)), "two")
     table.upsert(changes(spark, ("c", 9, False)), "one")
 
-    reopened = Warehouse(spark, str(Path(table.path).parents[1])).table("gold", "things", ["key"])
+    reopened = Table(spark, str(Path(table.path).parents[1]), "gold", "things", ["key"])
     assert dict(reopened.read().collect()) == {"b": 3, "c": 1, None: 3}
     assert dict(reopened.read("one").collect()) == {"a": 2, "c": 1, None: 2}
     assert dict(reopened.read_as_loaded().collect()) == {"a": 1, "b": 1, "c": 1}
     assert reopened.changes_since("load").count() == 3
-    assert bool(reopened.superseded()) == (compaction_share == 0)
+    assert len(reopened.current_paths()) == (1 if compaction_share == 0 else 3)
+
+
+def test_a_table_works_on_without_its_superseded_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(Table, "COMPACTION_SHARE", 1000)
+    monkeypatch.setattr(Table, "COMPACTION_COUNT", 3)
+    table.overwrite(rows(spark, a=0), "earlier")
+    table.overwrite(rows(spark, a=1), "load")
+    for key in "bcde":
+        table.upsert(changes(spark, (key, 2, False)), key)
+
+    kept = [write for write in table.history() if write.path not in table.superseded()]
+    assert {write.label for write in kept} == {"load", "d", "e"}
+    assert len(table.superseded(keep="c")) == 1
+    monkeypatch.setattr(table, "history", lambda: list(kept))
+    assert dict(table.read().collect()) == {"a": 1, "b": 2, "c": 2, "d": 2, "e": 2}
+    assert table.read_as_loaded().collect() == [("a", 1)]
+    assert table.changes_since("d").collect() == [("e", 2, False)]
+    assert table.changes_since("load") is None
+
+
+def test_a_run_that_a_later_one_has_overtaken_cannot_resume(spark, table):
+    table.overwrite(rows(spark, a=1), "monday")
+    table.overwrite(rows(spark, a=2), "tuesday")
+    with pytest.raises(RuntimeError, match="cannot resume"):
+        table.overwrite(rows(spark, a=1), "monday")
+
+
+def test_published_views_keep_their_version_until_published_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "COMPACTION_SHARE", 1000)
+    monkeypatch.setitem(UPSERT_KEYS, "things", ["key"])
+    warehouse = Warehouse(spark, str(tmp_path / "a warehouse"))
+    things = warehouse.table("gold", "things")
+    things.overwrite(rows(spark, a=1, b=1))
+    for value in (1, 2):
+        warehouse.log.append(rows(spark, load=value))
+    assert publish_views(warehouse, "dev_") == ["dev_bronze.ingestion_log", "dev_gold.things"]
+    assert spark.table("dev_bronze.ingestion_log").count() == 2
+
+    things.upsert(changes(spark, ("a", 2, False), ("b", 0, True)))
+    assert sorted(spark.newSession().table("dev_gold.things").collect()) == [("a", 1), ("b", 1)]
+    publish_views(warehouse, "dev_")
+    assert spark.newSession().table("dev_gold.things").collect() == [("a", 2)]
 
 
 def test_changes_are_unknown_across_an_overwrite(spark, table):
@@ -91,3 +139,13 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
     ), session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         assert scratch_path(spark) != scratch_path(spark)
         assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_block_removes_only_the_scratch_tables_that_it_made(spark):
+    earlier = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        made = [materialize(earlier), *side_by_side(spark, lambda: materialize(earlier))]
+        files = [file for table in made for file in table.inputFiles()]
+        assert all(folders.exists(spark, file) for file in files)
+    assert not any(folders.exists(spark, file) for file in files)
+    assert earlier.count() == 3
