@@ -1,22 +1,15 @@
-"""The cell texts of a workbook's first sheet. This runs inside Spark tasks, once per file.
-
-An .xlsx file is a zip archive of XML parts (ECMA-376), which Spark has no function to open.
-"""
+"""The cell texts in a block of a sheet's XML. This runs inside Spark tasks, once per block."""
 
 from __future__ import annotations
 
-import io
-import posixpath
 import re
-import zipfile
-import zlib
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterator, Mapping
+from functools import reduce
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
-BLOCK_SCHEMA = pa.schema(
+SCHEMA = pa.schema(
     {
         "source_file": pa.string(),
         "header": pa.list_(pa.string()),
@@ -25,113 +18,61 @@ BLOCK_SCHEMA = pa.schema(
     }
 )
 
-_ROWS_PER_BLOCK = 2_000
-
-# The format's own limit on the width of a sheet.
-_MOST_COLUMNS = 16_384
-
 # How the format writes a control character, or the underscore of text that looks like this.
 _ESCAPE = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
-_UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
-
-def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
-    """The paths of the parts that a part links to, by link id and by kind."""
-    folder, name = posixpath.split(part)
-    links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-    paths = {}
-    for link in links:
-        path = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        paths[link.attrib["Id"]] = paths[posixpath.basename(link.get("Type", ""))] = path
-    return paths
-
-
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
-
 
-def _text(holder: ElementTree.Element) -> str:
+def text_of(holder: ElementTree.Element) -> str:
     """The value under a cell or shared string, without formulas and pronunciation hints."""
-    pieces = []
+    text = ""
     for element in holder:
         tag = element.tag.rpartition("}")[2]
-        if tag in ("v", "t"):
-            pieces.append(_ESCAPE.sub(lambda code: chr(int(code[1], 16)), element.text or ""))
+        if tag in ("v", "t") and element.text:
+            text += _ESCAPE.sub(lambda code: chr(int(code[1], 16)), element.text)
         elif tag in ("is", "r"):
-            pieces.append(_text(element))
-    return "".join(pieces)
+            text += text_of(element)
+    return text
 
 
-def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+def _column_number(letters: str) -> int:
+    if len(letters) > 3:
+        raise ValueError(f"no such column: {letters}")
+    return reduce(lambda number, letter: number * 26 + int(letter, 36) - 9, letters, 0)
+
+
+def _cells(row: ElementTree.Element, shared: Mapping[int, str]) -> list[str | None]:
     """The texts of a row up to its last filled cell; missing and empty cells are None."""
     cells: dict[int, str] = {}
     column = 0
     for cell in row:
-        if letters := cell.get("r", "").rstrip("0123456789"):
-            column = 0
-            for letter in letters:
-                column = column * 26 + int(letter, 36) - 9
-        else:
-            column += 1
-        if column > _MOST_COLUMNS:
-            raise ValueError(f"no such column: {letters}")
-        if text := _text(cell):
+        column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+        if text := text_of(cell):
             kind = cell.get("t")
             if kind == "s":
                 text = shared[int(text)]
             elif kind == "b":
                 text = "true" if text in ("1", "true") else "false"
             cells[column] = text
-    return [cells.get(place + 1) for place in range(max(cells, default=0))]
-
-
-def _first_sheet(content: bytes) -> Iterator[list[str | None]]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book = _related_parts(archive, "")["officeDocument"]
-        parts = _related_parts(archive, book)
-        sheet = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")[0]
-        link = [value for name, value in sheet.attrib.items() if name.endswith("}id")][0]
-        shared = []
-        if parts.get("sharedStrings") in archive.namelist():
-            shared = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
-        for row in _elements(archive, parts[link], "row"):
-            yield _row_cells(row, shared)
+    return [cells.get(place + 1) or None for place in range(max(cells, default=0))]
 
 
-def _block(name: str, **values) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{"source_file": name, **values}], BLOCK_SCHEMA)
-
-
-def _blocks(name: str, content: bytes, with_rows: bool) -> list[pa.RecordBatch]:
-    """A file is read to its end before any row is released: a broken file gives no rows."""
+def _parse(xml: str, shared: Mapping[int, str]) -> dict:
+    # A block lacks the sheet's closing tags, so the parser is never closed.
+    parser = ElementTree.XMLPullParser()
     try:
-        sheet = _first_sheet(content)
-        header = next(sheet, [])
-        filled = (cells for cells in sheet if with_rows and any(cells))
-        blocks = []
-        while rows := list(islice(filled, _ROWS_PER_BLOCK)):
-            blocks.append(_block(name, header=header, rows=rows))
-        return blocks or [_block(name, header=header, rows=[])]
-    except _UNREADABLE as error:
-        return [_block(name, reason=f"unreadable workbook: {error!r}")]
-
-
-def read_blocks(files: Iterator[pa.RecordBatch], with_rows: bool) -> Iterator[pa.RecordBatch]:
-    """For each file, its header with blocks of its non-empty rows, or why it is unreadable."""
-    for batch in files:
-        for name, content in zip(batch["source_file"], batch["content"]):
-            yield from _blocks(name.as_py(), content.as_py(), with_rows)
+        parser.feed(xml)
+        ended = (element for _, element in parser.read_events())
+        rows = [_cells(row, shared) for row in ended if row.tag.endswith("row")]
+    except (ElementTree.ParseError, LookupError, ValueError) as error:
+        return {"reason": f"unreadable workbook cells: {error!r}"}
+    return {"header": rows[0] if rows else [], "rows": [row for row in rows[1:] if any(row)]}
+
+
+def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, its header and non-empty rows, or why it is unreadable."""
+    for batch in batches:
+        for place in range(len(batch)):
+            (block,) = batch.slice(place, 1).to_pylist()
+            if not block["reason"]:
+                block |= _parse(block["xml"], dict(block["shared"]))
+            yield pa.RecordBatch.from_pylist([block], SCHEMA)

@@ -1,7 +1,7 @@
 """Uploaded Excel workbooks: the first sheet of each, read by its header row.
 
-Files are dealt out over the cluster and unzipped there. A sheet cannot be split, but the format
-limits it to about a million rows.
+Files are dealt out over the cluster, unzipped and cut into blocks of rows. The blocks are dealt out
+again for parsing, which is most of the work, so one large workbook does not hold up the load.
 """
 
 from __future__ import annotations
@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stewardry.sources import sheet_cells
+from stewardry.sources import sheet_blocks, sheet_cells
 from stewardry.sources.records import as_records, field_places, in_declared_order, spread
 
 # The only Python that runs in tasks travels with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sheet_blocks)
 cloudpickle.register_pickle_by_value(sheet_cells)
 
 
 def _blocks(files: DataFrame, with_rows: bool) -> DataFrame:
-    return spread(files.select("source_file", "content"), "source_file").mapInArrow(
-        partial(sheet_cells.read_blocks, with_rows=with_rows),
-        from_arrow_schema(sheet_cells.BLOCK_SCHEMA),
+    """Per block of each file, its `header` and `rows`, or the `reason` why it has none."""
+    blocks = spread(files.select("source_file", "content"), "source_file").mapInArrow(
+        partial(sheet_blocks.cut_files, with_rows=with_rows), from_arrow_schema(sheet_blocks.SCHEMA)
+    )
+    return spread(blocks, "source_file", "block").mapInArrow(
+        sheet_cells.parse_blocks, from_arrow_schema(sheet_cells.SCHEMA)
     )
 
 

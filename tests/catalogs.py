@@ -127,7 +127,7 @@ def inline_cell(text, place=""):
     return f'<c{address} t="inlineStr"><is><t>{escaped}</t></is></c>'
 
 
-def workbook(sheet_rows, shared=()):
+def workbook(sheet_rows, shared=(), encoding="utf-8"):
     """An .xlsx file from the XML of its rows' cells. The first sheet is not in the first part."""
     formats = "http://schemas.openxmlformats.org"
     main = f"{formats}/spreadsheetml/2006/main"
@@ -142,7 +142,7 @@ def workbook(sheet_rows, shared=()):
         return f'<Relationships xmlns="{package}">{entries}</Relationships>'
 
     def sheet(rows):
-        body = "".join(f"<row>{cells}</row>" for cells in rows)
+        body = "".join(f"<row>{cells}</row>" if cells else "<row/>" for cells in rows)
         return f'<worksheet xmlns="{main}"><sheetData>{body}</sheetData></worksheet>'
 
     parts = {
@@ -158,7 +158,7 @@ def workbook(sheet_rows, shared=()):
         ),
         "xl/sharedStrings.xml": f'<sst xmlns="{main}">{"".join(shared)}</sst>',
         "xl/worksheets/sheet1.xml": sheet([inline_cell("column_id"), inline_cell("a note")]),
-        "xl/worksheets/sheet2.xml": sheet(sheet_rows),
+        "xl/worksheets/sheet2.xml": sheet(sheet_rows).encode(encoding),
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -3,14 +3,18 @@
 import csv
 import io
 import json
+import random
+import zipfile
 from collections import Counter
+from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stewardry.plans import ingest
 from stewardry.schema import RECORD_FIELDS
-from stewardry.sources import landing, records
+from stewardry.sources import landing, records, sheet_blocks
 from stewardry.sources.warehouse import Warehouse
 from tests import catalogs
 from tests.catalogs import as_frame, inline_cell, record, upload, workbook, write_sources
@@ -43,6 +47,38 @@ def test_records_come_back_exactly_as_written(spark, ending):
     assert_same_rows(records.accepted(landing.read_records(files)).drop("source_file"), written)
 
 
+def test_random_texts_and_field_orders_come_back_in_every_format(spark):
+    rng = random.Random(11)
+    pieces = [*'",\n\r\t \\<>&{}[]:aé名😀\x85\u2028\ufeff', "\r\n", '""', "</row>", 't="s"><v>9']
+    files, wanted = [], []
+    for number, ending in enumerate(list(WRITERS) * 20):
+        fields = rng.sample(RECORD_FIELDS, rng.randint(1, len(RECORD_FIELDS)))
+        written = [
+            {field: "".join(rng.choices(pieces, k=rng.randint(1, 6))) for field in fields}
+            for _ in range(rng.randrange(12))
+        ]
+        name = f"{number}.{ending}"
+        layout = () if ending == "jsonl" else (fields,)
+        files.append(upload(name, WRITERS[ending](written, *layout)))
+        wanted += [{"source_file": name, **dict.fromkeys(RECORD_FIELDS), **row} for row in written]
+    parsed = landing.read_records(as_frame(spark, "landing_files", files))
+    assert_same_rows(records.accepted(parsed), wanted)
+
+
+def test_randomly_damaged_files_never_fail_the_load_or_harm_sound_ones(spark):
+    rng = random.Random(5)
+    written = [record(number, column_desc=text) for number, text in enumerate(TEXTS)]
+    files = [upload(f"sound.{ending}", write(written)) for ending, write in WRITERS.items()]
+    for number, sound in enumerate(files * 300):
+        content = bytearray(sound["content"])
+        start = rng.randrange(len(content))
+        content[start : start + rng.choice([1, 1, 2, 40])] = rng.randbytes(rng.choice([1, 1, 2]))
+        files.append(upload(f"{number} {sound['source_file']}", bytes(content)))
+    parsed = records.accepted(landing.read_records(as_frame(spark, "landing_files", files)))
+    loaded = Counter(row["source_file"] for row in rows_of(parsed))
+    assert [loaded[f"sound.{ending}"] for ending in WRITERS] == [len(written)] * len(WRITERS)
+
+
 @pytest.mark.parametrize("ending", WRITERS)
 def test_an_extract_may_be_a_folder_of_parts(spark, tmp_path, ending):
     written = [record(number, column_desc=text) for number, text in enumerate(TEXTS)]
@@ -129,15 +165,43 @@ def test_workbook_cells_of_every_kind_become_text(spark):
     assert reasons == []
 
 
+def shared_cell(index):
+    return f'<c t="s"><v>{index}</v></c>'
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16"])
+def test_one_large_workbook_is_parsed_by_many_tasks(spark, monkeypatch, encoding):
+    monkeypatch.setattr(sheet_blocks, "BLOCK_SIZE", 500)
+    ids = [f"名{number}" for number in range(300)]
+    shared = [f"<si><t>{text}</t></si>" for text in (*ids, "")]
+    lookalike = '<c t="inlineStr"><is><t><![CDATA[' + "</row>" * 200 + "]]></t></is></c>"
+    rows = [
+        inline_cell("column_id") + inline_cell("table_id"),
+        *(shared_cell(index) + shared_cell(len(ids)) for index in range(len(ids))),
+        lookalike,
+    ]
+    files = as_frame(spark, "landing_files", [upload("a.xlsx", workbook(rows, shared, encoding))])
+    parsed = landing.read_records(files).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.column_id for row in parsed) == sorted([*ids, "</row>" * 200])
+    assert {(row.table_id, row.reason) for row in parsed} == {(None, None)}
+    assert len({row.task for row in parsed}) > 4
+
+
+def test_an_empty_first_row_is_a_header_without_names(spark):
+    assert parse(spark, "a.xlsx", workbook(["", inline_cell("column_id")])) == ([{}], [])
+    assert parse(spark, "a.xlsx", workbook([])) == ([], [])
+
+
 @pytest.mark.parametrize(
     "content",
     [
         b"",
         catalogs.workbook_file([record()])[:-40],
-        workbook([inline_cell("column_id"), *[inline_cell("C")] * 5_000, "<c>"]),
-        workbook([inline_cell("column_id"), '<c t="s"><v>7</v></c>']),
+        workbook([inline_cell("column_id"), *[inline_cell("C")] * 50_000, "<c>"]),
+        workbook([inline_cell("column_id"), *[inline_cell("C")] * 50_000, shared_cell(7)]),
+        workbook([inline_cell("column_id"), inline_cell("C", "ZZZZZZ2")]),
     ],
-    ids=["empty", "cut off", "broken at its end", "missing shared text"],
+    ids=["empty", "cut off", "broken at its end", "missing shared text", "no such column"],
 )
 def test_an_unreadable_workbook_gives_no_rows_and_one_reason(spark, content):
     accepted, (reason,) = parse(spark, "a.xlsx", content)
@@ -154,6 +218,33 @@ def _csv_records(content):
             yield {name: cell or None for name, cell in reversed(list(zip(header, row)))}
 
 
+def _workbook_records(content):
+    def texts(element, tag):
+        return "".join(part.text or "" for part in element.iterfind(f".//{{*}}{tag}"))
+
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except zipfile.BadZipFile:
+        return
+    strings, sheet = (
+        ElementTree.fromstring(archive.read(f"xl/{part}.xml"))
+        for part in ("sharedStrings", "worksheets/sheet1")
+    )
+    spelt = {"s": [texts(item, "t") for item in strings], "b": ["false", "true"]}
+
+    def value(cell):
+        stored = texts(cell, "v") + texts(cell, "t")
+        return spelt[cell.get("t")][int(stored)] if cell.get("t") in spelt else stored
+
+    header, *rows = (
+        {cell.get("r").rstrip("0123456789"): value(cell) for cell in row}
+        for row in sheet.iterfind(".//{*}row")
+    )
+    for row in rows:
+        if any(row.values()):
+            yield {name: row.get(letters) or None for letters, name in reversed(header.items())}
+
+
 def _json_records(content):
     for line in content.split(b"\n"):
         try:
@@ -169,11 +260,12 @@ def _json_records(content):
 @pytest.mark.parametrize(
     ("job", "ending", "read"),
     [
+        (ingest.bronze_ingest_workbooks, ".xlsx", _workbook_records),
         (ingest.bronze_ingest_csv, ".csv", _csv_records),
         (ingest.bronze_ingest_json, ".jsonl", _json_records),
     ],
 )
-def test_given_text_files_read_as_the_standard_library_reads_them(
+def test_given_files_read_as_the_standard_library_reads_them(
     spark, data_dir, job, ending, read
 ):
     folder = data_dir / "sf0.1"
