@@ -20,7 +20,7 @@ from stewardry.sources.warehouse import TARGETS, Warehouse
 from stewardry.streaming.runner import Pace
 
 # The options of every job that stores tables.
-_BUILD_OPTIONS = ("root", "target", "run_id", "rules")
+_BUILD_OPTIONS = ("root", "target", "run_id", "rules", "resume")
 
 # The parameters of single jobs, each with its type and meaning.
 _JOB_OPTIONS = {
@@ -114,7 +114,10 @@ def _parser() -> argparse.ArgumentParser:
     build, output, stored = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     build.add_argument("--root", help="the folder that holds the warehouse of each target")
     build.add_argument("--target", choices=TARGETS, help="the environment; dev by default")
-    build.add_argument("--run-id", help="give a stopped run's id to resume it")
+    build.add_argument("--run-id", help="names the run; repeating it skips what is finished")
+    build.add_argument(
+        "--resume", action="store_const", const=True, help="finish a stopped refresh, if any"
+    )
     build.add_argument("--rules", type=_rules_file, help="a JSON file of fields and thresholds")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--show", type=int, default=20, help="how many rows to print otherwise")

@@ -8,18 +8,22 @@ component analysis", ICDE 2020).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.operators.skew import join_lookup
 from stewardry.sources.scratch import materialize_counting, materialize_measuring
 
 
-def _new_names(edges: DataFrame, seed: str) -> DataFrame:
+def _ranked(node: str, pass_number: int) -> Column:
+    """A node in this pass's order. The first goes by name: stars around their smallest collapse."""
+    rank = F.xxhash64(node, F.lit(str(pass_number))) if pass_number else F.lit(0)
+    return F.struct(rank.alias("rank"), F.col(node).alias("name"))
+
+
+def _new_names(edges: DataFrame, pass_number: int) -> DataFrame:
     """Each `node` with its `degree`, and the `component` that it joins in this pass."""
-    lowest = F.least(
-        *(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in ("a", "b"))
-    )
+    lowest = F.least(_ranked("a", pass_number), _ranked("b", pass_number))
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
         .groupBy("node")
@@ -46,8 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[tuple[DataFrame, int]] = []
     edges, edge_count = materialize_counting(edges)
     while edge_count:
-        chosen = _new_names(edges, seed=f"pass {len(passes)}")
-        chosen, max_degree = materialize_measuring(chosen, F.max("degree"))
+        chosen, max_degree = materialize_measuring(_new_names(edges, len(passes)), F.max("degree"))
         names = chosen.drop("degree")
         passes.append((names, max_degree))
         edges, edge_count = materialize_counting(_contract(edges, names, max_degree))

@@ -99,6 +99,7 @@ def _routes_of_locations(seeds: DataFrame, relays: DataFrame, most_per_key: int)
     strides that double in length, so a long chain of moves takes logarithmically many passes.
     """
     relays, relay_count = materialize_counting(relays)
+    most_per_key = min(most_per_key, relay_count)
     routes, improved = materialize_counting(seeds.withColumn("is_new", F.lit(True)))
     strides, stride_count, length = _first_strides(relays), relay_count, 1
     shortcuts: list[DataFrame] = []

@@ -8,10 +8,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.functions.aggregates import total
 from stewardry.operators import gold, loads, silver
 from stewardry.rules import OFFICIAL_RULES, Rules
 from stewardry.schema import TABLE_KEY
+from stewardry.session import side_by_side
 from stewardry.sources.stored_table import new_label
+from stewardry.sources.tables import read_table
 from stewardry.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -42,9 +45,18 @@ class Build:
         root: str | None = None,
         run_id: str | None = None,
         rules: Rules = OFFICIAL_RULES,
+        resume: bool = False,
     ) -> Build:
-        """A run over the warehouse at `<root>/<target>`; these are the options of every job."""
-        return cls(Warehouse.open(spark, target, root), rules, run_id or new_label())
+        """A run over the warehouse at `<root>/<target>`; these are the options of every job.
+
+        With `resume`, it takes the id of the warehouse's unfinished refresh, if there is one.
+        """
+        warehouse = Warehouse.open(spark, target, root)
+        if resume:
+            run_id = run_id or warehouse.unfinished_run()
+        build = cls(warehouse, rules, run_id or new_label())
+        logger.info("run %s on %s", build.run_id, warehouse.path)
+        return build
 
     def store_bronze(self, extract: DataFrame) -> None:
         """Land the extract unchanged."""
@@ -61,14 +73,18 @@ class Build:
         raw = self.warehouse.bronze.read() if raw is None else raw
         self.warehouse.silver.overwrite(with_load_time(silver.to_silver(raw)), self.run_id)
 
+    def ensure_silver(self, source_dir: str) -> None:
+        """Store Silver straight from the extract, unless the warehouse already has it."""
+        if not self.warehouse.silver.exists():
+            self.store_silver(read_table(self.warehouse.spark, source_dir, "raw_metadata"))
+
     def report_counts(self) -> None:
         """Say how this run's logged records compare with Silver's. A gap is not a failure."""
-        logged = self.warehouse.log.written_by(self.run_id).agg(F.sum("record_count")).scalar()
-        kept, logged = self.warehouse.silver.read().agg(F.count("*")).select("*", logged).first()
-        level = logging.INFO if kept == (logged or 0) else logging.WARNING
-        logger.log(
-            level, "run %s logged %d records; Silver holds %d", self.run_id, logged or 0, kept
-        )
+        in_log = self.warehouse.log.written_by(self.run_id).agg(total("record_count"))
+        in_silver = self.warehouse.silver.written_by(self.run_id).agg(F.count("*"))
+        logged, kept = in_log.select("*", in_silver.scalar()).first()
+        level = logging.INFO if kept == logged else logging.WARNING
+        logger.log(level, "run %s logged %d records; Silver holds %d", self.run_id, logged, kept)
 
     def store_profile(self) -> None:
         """Profile the tables of stored Silver."""
@@ -99,8 +115,7 @@ class Build:
     def silver_layer(self) -> None:
         """Rebuild both Silver tables from stored Bronze."""
         self.store_silver()
-        self.report_counts()
-        self.store_profile()
+        side_by_side(self.warehouse.spark, self.report_counts, self.store_profile)
 
     def gold_layer(self) -> None:
         """Rebuild the three Gold tables from stored Silver."""

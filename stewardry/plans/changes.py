@@ -23,12 +23,6 @@ def _updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "metadata_updates")
 
 
-def ensure_silver(build: Build, source_dir: str) -> None:
-    """Store Silver from the extract, unless the warehouse already has it."""
-    if not build.warehouse.silver.exists():
-        build.store_silver(read_table(build.warehouse.spark, source_dir, "raw_metadata"))
-
-
 def merged_silver(warehouse: Warehouse) -> DataFrame:
     """Stored Silver with the `last_update_id` of each record, null where no edit has touched it."""
     stored = warehouse.silver.read()
@@ -40,7 +34,7 @@ def merged_silver(warehouse: Warehouse) -> DataFrame:
 def silver_merge_updates(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Merge inserts, replacements and deletes into stored Silver instead of reloading it."""
     build = Build.start(spark, **options)
-    ensure_silver(build, source_dir)
+    build.ensure_silver(source_dir)
     merge_updates(build.warehouse, _updates(spark, source_dir), f"{build.run_id}.edits")
     return merged_silver(build.warehouse)
 
@@ -49,7 +43,7 @@ def gold_incremental_refresh(spark: SparkSession, source_dir: str, **options) ->
     """Merge the edits, and update the stored table summary to what a full rebuild would give."""
     build = Build.start(spark, **options)
     warehouse = build.warehouse
-    ensure_silver(build, source_dir)
+    build.ensure_silver(source_dir)
     if not warehouse.table_summary.exists():
         records = warehouse.silver.read()
         scores = gold.score_tables(records, build.rules)

@@ -18,7 +18,7 @@ def ingestion_history(spark: SparkSession, folder: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The newest logged count against Bronze and Silver, with the reasons for removed records."""
     layers = open_layers(spark, folder)
-    return validation.reconcile_layers(open_log(spark, folder), layers.bronze, layers.column_ids)
+    return validation.reconcile_layers(open_log(spark, folder), layers.bronze, layers.extracted_ids)
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +78,8 @@ def grain_comparison(spark: SparkSession, folder: str, rules: Rules = OFFICIAL_R
 def tier1_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Null and blank values in the structural fields, before and after cleaning."""
     layers = open_layers(spark, folder)
-    return validation.structural_integrity({"bronze": layers.bronze, "silver": layers.silver})
+    stages = {"bronze": layers.bronze, "silver": layers.extracted_silver}
+    return validation.structural_integrity(stages)
 
 
 def tier2_missing_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +92,7 @@ def rule_counts_by_layer(
 ) -> DataFrame:
     """The governance rules on Bronze and on Silver, to show what cleaning changes."""
     layers = open_layers(spark, folder)
-    return validation.rule_counts(layers.bronze, layers.silver, rules)
+    return validation.rule_counts(layers.bronze, layers.extracted_silver, rules)
 
 
 def score_distribution(

@@ -14,7 +14,7 @@ from stewardry.plans.build import Build
 from stewardry.plans.layers import StoredLayers, open_layers
 from stewardry.schema import COLUMN_KEY, TABLE_KEY
 from stewardry.session import side_by_side
-from stewardry.sources.tables import read_table
+from stewardry.sources.scratch import temporary_scratch
 from stewardry.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 20
@@ -99,14 +99,17 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
             )
         )
 
-    return stack(side_by_side(warehouse.spark, *(partial(publish, name) for name in datasets)))
+    with temporary_scratch(warehouse.spark):
+        return stack(side_by_side(warehouse.spark, *(partial(publish, name) for name in datasets)))
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Publish the dashboard, building Gold from the extract first if the warehouse has none."""
+    """Store all dashboard datasets from one Gold build, which is made first if there is none."""
     build = Build.start(spark, **options)
-    if not (build.warehouse.table_summary.exists() and build.warehouse.column_detail.exists()):
-        build.store_silver(read_table(spark, source_dir, "raw_metadata"))
+    warehouse = build.warehouse
+    if not (warehouse.table_summary.exists() and warehouse.column_detail.exists()):
+        build.ensure_silver(source_dir)
+        build = Build(warehouse, build.rules, warehouse.silver.last_label())
         side_by_side(spark, build.store_profile, build.store_column_detail)
         build.store_table_summary()
-    return publish_dashboard(build.warehouse)
+    return publish_dashboard(warehouse)

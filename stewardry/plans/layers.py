@@ -17,7 +17,7 @@ from stewardry.schema import COLUMN_KEY, RECORD_FIELDS, SILVER_FIELDS, TABLE_IDE
 from stewardry.sources import folders
 from stewardry.sources.scratch import materialize
 from stewardry.sources.stored_table import Table
-from stewardry.sources.tables import read_table
+from stewardry.sources.tables import read_table, table_path
 from stewardry.sources.warehouse import Warehouse
 
 
@@ -43,6 +43,11 @@ class Layers:
         """The ids of Silver's records, which take a far narrower shuffle than Silver itself."""
         return silver.registered_ids(self.bronze)
 
+    @cached_property
+    def extracted_ids(self) -> DataFrame:
+        """The ids of `extracted_silver`."""
+        return self.column_ids
+
     @cached_property
     def structure(self) -> DataFrame:
         """Each key's width against the catalog's standard."""
@@ -97,6 +102,10 @@ class StoredLayers(Layers):
     def column_ids(self) -> DataFrame:
         return self.silver.select(*COLUMN_KEY)
 
+    @cached_property
+    def extracted_ids(self) -> DataFrame:
+        return self.extracted_silver.select(*COLUMN_KEY)
+
     @cached_property
     def structure(self) -> DataFrame:
         return self._read(self._warehouse.profile).select(TABLE_KEY, *silver.STRUCTURE_FIELDS)
@@ -121,7 +130,9 @@ def open_layers(spark: SparkSession, folder: str, rules: Rules = OFFICIAL_RULES)
     """The stored layers of the warehouse in the folder, or else those of its extract."""
     if folders.exists(spark, folders.child(folder, "gold")):
         return StoredLayers(Warehouse(spark, folder))
-    return Layers(read_table(spark, folder, "raw_metadata"), rules)
+    if folders.exists(spark, table_path(folder, "raw_metadata")):
+        return Layers(read_table(spark, folder, "raw_metadata"), rules)
+    raise FileNotFoundError(f"{folder} holds neither a warehouse with Gold tables nor an extract")
 
 
 def open_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The nightly refresh, and jobs that build the warehouse up to one table and return it.
 
 All take the folder of the source tables, and the options of `Build.start`: `target`, `root`,
-`run_id` and `rules`.
+`run_id`, `rules` and `resume`.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from stewardry.operators import silver, validation
 from stewardry.operators.grouping import stack
 from stewardry.plans.build import Build
 from stewardry.schema import SILVER_FIELDS
+from stewardry.session import side_by_side
 from stewardry.sources import folders
 from stewardry.sources.landing import read_extract
+from stewardry.sources.scratch import scratch_path
 from stewardry.sources.tables import read_table, table_path
 from stewardry.sources.warehouse import Warehouse
 
@@ -86,19 +88,20 @@ def daily_metadata_refresh(
     return inventory(build.warehouse)
 
 
-def refresh_resume_after_stop(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """A restart drill: stop a refresh in the middle of Gold, then finish it under the same run id.
+def refresh_resume_after_stop(
+    spark: SparkSession, source_dir: str, root: str | None = None, **options
+) -> DataFrame:
+    """A restart drill: stop a refresh in the middle of Gold, then resume it from what is stored.
 
     Returns the database summary with the log's size and count, which a restart must not change.
     """
-    extract_path = table_path(source_dir, "raw_metadata")
-    stopped = Build.start(spark, **options)
+    extract_path, root = table_path(source_dir, "raw_metadata"), root or scratch_path(spark)
+    stopped = Build.start(spark, root=root, **options)
     land(stopped, extract_path)
     stopped.silver_layer()
     stopped.store_column_detail()
 
-    warehouse = Warehouse(spark, stopped.warehouse.path)
-    _run(Build(warehouse, stopped.rules, stopped.run_id), extract_path)
+    warehouse = refresh(spark, extract_path, root=root, **{**options, "resume": True})
     log = warehouse.log.read()
     return warehouse.database_summary.read().withColumns(
         {
@@ -187,8 +190,7 @@ def grain_reconciliation(spark: SparkSession, source_dir: str, **options) -> Dat
     """Build all four Gold tables, and check that their stored totals agree."""
     build = start_from_silver(spark, source_dir, **options)
     build.store_profile()
-    build.gold_layer()
-    build.store_table_id_summary()
+    side_by_side(spark, build.gold_layer, build.store_table_id_summary)
     stored = build.warehouse
     grains = (
         stored.column_detail,

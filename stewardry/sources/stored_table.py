@@ -8,6 +8,7 @@ takes each label once. Nothing is deleted here. A table has one writer at a time
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Sequence
@@ -65,11 +66,10 @@ class Table:
     def history(self) -> list[Write]:
         """The finished writes, oldest first."""
         markers = folders.matching(self.spark, self.path, "*/_SUCCESS")
-        names = (re.fullmatch(_FOLDER, marker.split("/")[-2]) for marker in markers)
         return sorted(
-            Write(int(name[1]), name[2], name[3], folders.child(self.path, name[0]))
-            for name in names
-            if name
+            Write(int(name[1]), name[2], name[3], path)
+            for path in map(posixpath.dirname, markers)
+            if (name := re.fullmatch(_FOLDER, posixpath.basename(path)))
         )
 
     def exists(self) -> bool:
@@ -173,14 +173,14 @@ class Table:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
         number = max((write.number for write in self.history()), default=0) + 1
-        attempt = uuid.uuid4().hex[:8]
-        path = folders.child(self.path, f"{number:08d}-{kind}-{label}-{attempt}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._schemas[path] = rows.schema
+        name = f"{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folders.child(self.path, name))
+        self._schemas[name] = rows.schema
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
         reader = self.spark.read
-        if schema := self._schemas.get(writes[-1].path):
+        if schema := self._schemas.get(posixpath.basename(writes[-1].path)):
             reader = reader.schema(schema)
         return reader.parquet(*(write.path for write in writes))
 

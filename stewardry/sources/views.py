@@ -34,8 +34,11 @@ def register_views(warehouse: Warehouse) -> list[str]:
 
 def _scan_statement(table: Table) -> str:
     """The SQL that reads a table which has no pending upserts."""
-    current = folders.any_of(posixpath.basename(path) for path in table.current_paths())
-    files = f"parquet.{_quoted(folders.child(table.path, current))}"
+    path, *appended = table.current_paths()
+    if appended:
+        names = map(posixpath.basename, (path, *appended))
+        path = folders.child(posixpath.dirname(path), folders.any_of(names))
+    files = f"parquet.{_quoted(path)}"
     if DELETED not in table.read(with_deleted=True).columns:
         return f"SELECT * FROM {files}"
     return f"SELECT * EXCEPT ({DELETED}) FROM {files} WHERE {DELETED} IS NOT TRUE"

@@ -80,6 +80,11 @@ class Warehouse:
         """The label of the last run that got as far as the table summary. Reports read that one."""
         return self.table_summary.last_label()
 
+    def unfinished_run(self) -> str | None:
+        """The id of the refresh that last replaced Bronze, if it stopped before the end of Gold."""
+        run_id = self.bronze.last_label("full")
+        return None if self.database_summary.has(run_id) else run_id
+
     def superseded(self) -> list[str]:
         """The folders of all tables that neither a job nor a report needs any more."""
         published = self.published_build()

@@ -18,7 +18,7 @@ from stewardry.operators import edits, gold
 from stewardry.operators.dashboard import share_without
 from stewardry.operators.grouping import stack
 from stewardry.plans.build import Build
-from stewardry.plans.changes import ensure_silver, merged_silver
+from stewardry.plans.changes import merged_silver
 from stewardry.plans.incremental import merge_updates
 from stewardry.plans.layers import layers_for
 from stewardry.rules import FLAG_COUNTS, FLAGS
@@ -37,7 +37,7 @@ def stream_silver_upsert(
 ) -> DataFrame:
     """Merge each batch of edits into stored Silver. The table itself is the only state."""
     build = Build.start(spark, **options)
-    ensure_silver(build, source_dir)
+    build.ensure_silver(source_dir)
     merge = partial(merge_updates, build.warehouse)
     run_stream(_feed(spark, source_dir, pace), build.warehouse, "silver_upsert", merge, pace)
     return merged_silver(build.warehouse)
@@ -119,7 +119,7 @@ def stream_regression_alerts(
     The stored alerts are the only state: a redelivered edit is known by the alerts it has raised.
     """
     build = Build.start(spark, **options)
-    ensure_silver(build, source_dir)
+    build.ensure_silver(source_dir)
     stored = build.warehouse.table("alerts", "emptied_fields")
 
     def regressions(gaps: DataFrame) -> DataFrame:

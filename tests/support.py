@@ -17,6 +17,7 @@ from stewardry.sources.stored_table import Table
 CLUSTER_SETTINGS = {
     HOT_KEY_SETTING: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.crossJoin.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -69,6 +70,12 @@ def assert_same_rows(actual, wanted):
     }
 
 
+def plan_of(result):
+    """The physical plan that computing the result ends up with, as text."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 class Stopped(Exception):
     """Stands for a crash of the job."""
 

@@ -3,12 +3,12 @@
 import pytest
 
 from stewardry.operators import gold, silver
-from stewardry.plans import changes, refresh
+from stewardry.plans import changes, checks, dashboard, refresh
 from stewardry.plans.incremental import catch_up, merge_updates
 from stewardry.sources.stored_table import Table
 from stewardry.sources.warehouse import Warehouse
 from tests.catalogs import as_frame, awkward_tables, record, update, write_sources
-from tests.support import assert_same_rows, expected, stopping_at
+from tests.support import assert_same_rows, expected, rows_of, stopping_at
 
 
 @pytest.fixture
@@ -39,6 +39,18 @@ def test_overlapping_feeds_in_any_order_keep_every_table_current(spark, awkward,
     assert_same_rows(warehouse.table_summary.read(), expected(awkward, "gold_incremental_refresh"))
     assert_consistent(warehouse)
 
+    reconciled = checks.layer_reconciliation(spark, warehouse.path).first()
+    (as_loaded,) = rows_of(expected(awkward, "layer_reconciliation"))
+    assert reconciled.duplicate_count == as_loaded["duplicate_count"]
+
+
+def test_a_first_dashboard_is_built_on_the_merged_edits(spark, tmp_path):
+    edits = [update(1, 1, record(2))]
+    sources = write_sources(tmp_path / "in", raw_metadata=[record(1)], metadata_updates=edits)
+    changes.silver_merge_updates(spark, sources, root=tmp_path)
+    datasets = dashboard.dashboard_refresh(spark, sources, root=tmp_path)
+    assert datasets.where("dataset = 'exec_summary'").first().check_total == 2
+
 
 def test_a_stopped_or_repeated_run_changes_nothing(spark, awkward, tmp_path):
     with stopping_at("table_governance_summary", skip=1):

@@ -8,7 +8,7 @@ from stewardry.sources.views import register_views
 from stewardry.sources.warehouse import Warehouse
 from tests import catalogs
 from tests.catalogs import record, write_sources
-from tests.support import assert_same_rows, expected, stopping_at
+from tests.support import assert_same_rows, expected, plan_of, stopping_at
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,11 @@ def test_reports_keep_to_the_last_published_build_while_a_refresh_is_unfinished(
     assert dashboard.exec_summary(spark, warehouse.path).first().total_columns == 1
     assert dashboard.column_drilldown(spark, warehouse.path).count() == 1
 
+    refresh.daily_metadata_refresh(spark, tuesday, root=tmp_path, resume=True)
+    assert dashboard.exec_summary(spark, warehouse.path).first().total_columns == 2
+    assert sorted(row.record_count for row in warehouse.log.read().collect()) == [1, 2]
+    assert warehouse.unfinished_run() is None
+
 
 def test_the_extract_may_be_one_workbook_but_not_a_broken_one(spark, tmp_path):
     content = catalogs.workbook_file([record(1), record(2, data_steward=None)])
@@ -99,11 +104,16 @@ def test_a_report_on_a_warehouse_takes_its_other_input_from_the_sources(spark, a
     assert_same_rows(diff, expected(awkward, "snapshot_diff"))
 
 
+def test_a_report_on_the_wrong_folder_says_so(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="neither a warehouse"):
+        dashboard.exec_summary(spark, str(tmp_path))
+
+
 def test_a_drilldown_pushes_its_key_into_the_scan(spark, awkward, built):
     key = "crm.archive.core.moved_3"
     drilldown = dashboard.column_drilldown(spark, built.path, key)
     assert sorted(row.column_name for row in drilldown.collect()) == ["a", "b", "c"]
-    assert "EqualTo(logical_table_key" in drilldown._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(logical_table_key" in plan_of(drilldown)
     assert dashboard.column_drilldown(spark, built.path, key.upper()).isEmpty()
 
 
