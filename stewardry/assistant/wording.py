@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.functions.windows import Latest
 from stewardry.operators.ordering import slice_if_skewed, walk
 from stewardry.schema import TABLE_KEY
 
@@ -94,7 +95,7 @@ def interpret(questions: DataFrame) -> DataFrame:
     names_anything = F.coalesce(*(F.col(name).cast("string") for name in REQUEST)).isNotNull()
     selection = F.to_json(F.struct(*FILTERS), {"ignoreNullFields": "true"})
     return (
-        walk(turns, conversation, order, latest=said)
+        walk(turns, conversation, order, **{name: Latest(said[name]) for name in REQUEST})
         .withColumns({name: F.nullif(name, cleared[name]) for name in REQUEST})
         .withColumn("measure", F.coalesce("measure", F.when(names_anything, "count")))
         .withColumn("selection", F.when(F.isnotnull("measure"), selection))

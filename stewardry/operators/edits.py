@@ -6,7 +6,7 @@ by id, so neither lateness nor redelivery affects a result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.scoring import (
@@ -74,29 +74,37 @@ def snapshot_diff(
     silver: DataFrame, updates: DataFrame, rules: Rules = OFFICIAL_RULES
 ) -> DataFrame:
     """The column records that the edits add, remove or change. An undone edit leaves no row."""
-    score = row_score(filled_count(rules), rules).alias("score")
-    record = F.struct(*SILVER_FIELDS, score)
-    before = silver.select(*COLUMN_KEY, record.alias("before"))
-    after = deciding_edits(updates).select(
-        *COLUMN_KEY, F.when(~F.col("is_deleted"), record).alias("after")
-    )
+
+    def scored(records: DataFrame, exists: Column) -> DataFrame:
+        score = row_score(filled_count(rules), rules)
+        return records.withColumns({"score": score, "exists": exists})
+
+    before = scored(silver, F.lit(True)).alias("before")
+    after = scored(deciding_edits(updates), ~F.col("is_deleted")).alias("after")
+    existed, exists = F.isnotnull("before.exists"), F.col("after.exists")
     differing = (
-        F.when(~F.equal_null(f"before.{field}", f"after.{field}"), field) for field in RECORD_FIELDS
+        F.expr(f"if(before.{field} <=> after.{field}, NULL, '{field}')")
+        for field in RECORD_FIELDS
+        if field not in COLUMN_KEY
+    )
+    change_type = (
+        F.when(exists & ~existed, "added")
+        .when(existed & ~exists, "removed")
+        .when(F.col("changed_fields") != "", "changed")
     )
-    existed, exists = F.isnotnull("before"), F.isnotnull("after")
-    change_type = F.when(~existed, "added").when(~exists, "removed").otherwise("changed")
     return (
         after.join(before, COLUMN_KEY, "left")
-        .where(~F.equal_null("before", "after"))
+        .withColumn("changed_fields", F.when(existed & exists, F.concat_ws(",", *differing)))
         .select(
             *COLUMN_KEY,
             change_type.alias("change_type"),
-            F.when(existed & exists, F.concat_ws(",", *differing)).alias("changed_fields"),
+            "changed_fields",
             F.col(f"before.{TABLE_KEY}").alias("key_before"),
-            F.col(f"after.{TABLE_KEY}").alias("key_after"),
+            F.when(exists, F.col(f"after.{TABLE_KEY}")).alias("key_after"),
             F.col("before.score").alias("completeness_before"),
-            F.col("after.score").alias("completeness_after"),
+            F.when(exists, F.col("after.score")).alias("completeness_after"),
         )
+        .where("change_type IS NOT NULL")
     )
 
 

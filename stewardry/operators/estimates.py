@@ -98,9 +98,8 @@ def changed_tables(updates: DataFrame) -> DataFrame:
     calendar = Window.orderBy(F.unix_date("change_date"))
 
     def since(start: int) -> Column:
-        return F.hll_sketch_estimate(
-            F.hll_union_agg("tables").over(calendar.rangeBetween(start, 0))
-        )
+        merged = F.hll_union_agg("tables").over(calendar.rangeBetween(start, 0))
+        return F.hll_sketch_estimate(merged)
 
     return days.select(
         "change_date",

@@ -27,8 +27,11 @@ def smallest_per_key(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]
     Where all fields take part in the order, this beats `first_per_key`: the rows of a key are
     compared with its running minimum and not sorted.
     """
-    smallest = F.min(F.expr(f"struct({', '.join(fields)})")).alias("_smallest")
-    return rows.groupBy(*keys).agg(smallest).select("_smallest.*", *keys)
+    # Taking the keys out of the struct makes Spark pack it once, up front. It then moves as one
+    # block of bytes and is not copied field by field at every step.
+    packed = rows.selectExpr(f"struct({', '.join((*fields, *keys))}) AS row")
+    smallest = packed.groupBy(*(f"row.{key}" for key in keys)).agg(F.min("row").alias("row"))
+    return smallest.selectExpr(*(f"row.{field}" for field in fields), *keys)
 
 
 def commonest(

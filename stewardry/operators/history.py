@@ -11,6 +11,7 @@ from stewardry.functions.aggregates import totals
 from stewardry.functions.clock import SECOND, micros_between, next_refresh_date
 from stewardry.functions.rounding import quotient
 from stewardry.functions.scoring import filled_count, row_score, unlabeled_pii
+from stewardry.functions.windows import Following, Previous, RunningCount
 from stewardry.operators.dashboard import kpi_parts, kpis
 from stewardry.operators.edits import EDIT_ORDER, accepted_edits
 from stewardry.operators.gold import TALLY_FIELDS, contributions, with_table_score
@@ -48,8 +49,8 @@ def column_versions(
         _states(silver, updates, [*audited, score]),
         COLUMN_KEY,
         EDIT_ORDER,
-        following={"valid_to": F.col("changed_at")},
-        running_count={"version_no": is_version},
+        valid_to=Following(F.col("changed_at")),
+        version_no=RunningCount(is_version),
     )
     return walked.where(is_version).select(
         *COLUMN_KEY,
@@ -79,15 +80,16 @@ def pii_episodes(silver: DataFrame, updates: DataFrame) -> DataFrame:
     # A compliant Silver record neither opens nor closes anything.
     states = _states(silver.where(unlabeled_pii()), updates, values).withColumn("status", status)
     is_open = F.col("status") == "open"
-    turns = walk(states, COLUMN_KEY, EDIT_ORDER, previous={"was_open": is_open}).where(
+    turns = walk(states, COLUMN_KEY, EDIT_ORDER, was_open=Previous(is_open)).where(
         is_open != F.col("was_open").eqNullSafe(True)
     )
     walked = walk(
         turns,
         COLUMN_KEY,
         EDIT_ORDER,
-        following={"closed_at": F.col("changed_at"), "outcome": F.col("status")},
-        running_count={"episode_no": is_open},
+        closed_at=Following(F.col("changed_at")),
+        outcome=Following(F.col("status")),
+        episode_no=RunningCount(is_open),
     )
     return walked.where(is_open).select(
         *COLUMN_KEY,
@@ -126,9 +128,8 @@ def kpi_trend(silver: DataFrame, updates: DataFrame, rules: Rules = OFFICIAL_RUL
     changes of those scores add up to the KPIs. Every window holds one row per night at most.
     A null date stands for the extract.
     """
-    edits = accepted_edits(updates).withColumn(
-        "refresh_date", next_refresh_date(F.col("changed_at"))
-    )
+    first_seen = next_refresh_date(F.col("changed_at"))
+    edits = accepted_edits(updates).withColumn("refresh_date", first_seen)
     moves = F.stack(F.lit(2), "comes", F.lit(1), "goes", F.lit(-1)).alias("refresh_date", "sign")
     table_moves = (
         _validity(silver, edits, rules)

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.operators.components import connected_components
-from stewardry.operators.grouping import commonest, stack
+from stewardry.operators.grouping import commonest
+from stewardry.operators.routes import routes_of_locations, routes_of_tables
 from stewardry.operators.skew import join_lookup, largest_group
 from stewardry.schema import TABLE_KEY
-from stewardry.sources.scratch import materialize, materialize_counting, materialize_measuring
+from stewardry.sources.scratch import materialize, materialize_counting
 
 # What sources report for a table that has no location yet.
 UNASSIGNED_LOCATION = "/lake/_unassigned"
@@ -53,79 +54,6 @@ def alias_clusters(silver: DataFrame, placeholder: str = UNASSIGNED_LOCATION) ->
     return clustered.drop("component", "columns")
 
 
-def _longer(hops: Column | int) -> Column:
-    """The `route` to a stewarded table, seen from some hops further away."""
-    return F.struct((F.col("route.hops") + hops).alias("hops"), "route.nearest").alias("route")
-
-
-def _routes_of_tables(placements: DataFrame, routes: DataFrame, most_per_key: int) -> DataFrame:
-    """Each table's best route, given those of its locations. Routes order by hops, then by key."""
-    offers = join_lookup(placements, routes, ["location"], [TABLE_KEY], "inner", most_per_key)
-    return offers.groupBy(TABLE_KEY).agg(F.min(_longer(1)).alias("route"))
-
-
-def _both_ways(rows: DataFrame, middle: str, side: str, names: tuple[str, str]) -> DataFrame:
-    """For each `middle` with exactly two rows, their two values of `side`, in both orders."""
-    return (
-        rows.groupBy(middle)
-        .agg(F.min(side).alias("one"), F.max(side).alias("two"), F.count("*").alias("sides"))
-        .where("sides = 2")
-        .select(middle, F.stack(F.lit(2), "one", "two", "two", "one").alias(*names))
-    )
-
-
-def _first_strides(relays: DataFrame) -> DataFrame:
-    """The links of chains: locations that join exactly two relays, and relays that join two such.
-
-    A stride leads from a `location` `via` a table to an `end`, where the `onward` table goes on.
-    """
-    joints = _both_ways(relays, "location", TABLE_KEY, ("via", "onward"))
-    bridges = _both_ways(joints, "via", "location", ("location", "end"))
-    return bridges.join(joints.withColumnRenamed("location", "end"), ["end", "via"])
-
-
-def _doubled(strides: DataFrame) -> DataFrame:
-    """Each stride joined to the one that continues it; there is at most one."""
-    second = strides.select("location", "via", "end", "onward").toDF("end", "onward", "to", "then")
-    return strides.join(second, ["end", "onward"]).select(
-        "location", "via", F.col("to").alias("end"), F.col("then").alias("onward")
-    )
-
-
-def _routes_of_locations(seeds: DataFrame, relays: DataFrame, most_per_key: int) -> DataFrame:
-    """The best `route` of every location that the seed locations reach through relay tables.
-
-    Each pass offers the routes that have just improved to the neighbouring locations, and along
-    strides that double in length, so a long chain of moves takes logarithmically many passes.
-    """
-    relays, relay_count = materialize_counting(relays)
-    most_per_key = min(most_per_key, relay_count)
-    routes, improved = materialize_counting(seeds.withColumn("is_new", F.lit(True)))
-    strides, stride_count, length = _first_strides(relays), relay_count, 1
-    shortcuts: list[DataFrame] = []
-    while improved and relay_count:
-        # A ring never runs out of strides, but no route is longer than there are relays.
-        if stride_count and length < relay_count:
-            strides, stride_count = materialize_counting(_doubled(strides))
-            length *= 2
-            shortcuts.append(strides.select("location", "end", F.lit(length).alias("length")))
-        news = routes.where("is_new").select("location", "route")
-        reached = _routes_of_tables(relays, news, most_per_key)
-        near = join_lookup(relays, reached, [TABLE_KEY], ["location"], "inner", most_per_key)
-        # At most two strides of each length leave a location, so this join has no hot key.
-        far = stack(shortcuts).join(news, "location")
-        offers = near.select("location", "route").union(far.select("end", _longer(F.col("length"))))
-        known = routes.withColumn("is_new", F.lit(False))
-        routes, improved = materialize_measuring(
-            known.unionByName(offers.withColumn("is_new", F.lit(True)))
-            .groupBy("location")
-            .agg(F.min(F.struct("route", "is_new")).alias("best"))
-            .select("location", "best.*"),
-            F.count_if("is_new"),
-        )
-    return routes.drop("is_new")
-
-
 def _placements_with_contacts(silver: DataFrame, placeholder: str) -> DataFrame:
     """Each placement with the `contact_steward` of its table, null for a table without any."""
     records, size = materialize_counting(
@@ -163,11 +91,11 @@ def nearest_stewarded(silver: DataFrame, placeholder: str = UNASSIGNED_LOCATION)
 
     spanning = placed.groupBy(TABLE_KEY).count().where("count > 1")
     relays = join_lookup(placed, spanning, [TABLE_KEY], ["location"], "left_semi", most_per_key)
-    routes = _routes_of_locations(_seeds(placements), relays, most_per_key)
+    routes = routes_of_locations(_seeds(placements), relays, most_per_key)
     return (
         orphans.select(TABLE_KEY)
         .distinct()
-        .join(_routes_of_tables(placed, routes, most_per_key), TABLE_KEY, "left")
+        .join(routes_of_tables(placed, routes, most_per_key), TABLE_KEY, "left")
         .select(
             TABLE_KEY,
             "route.hops",

@@ -8,11 +8,12 @@ sample, and every later pass and retry must see the same ones.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stewardry.functions.windows import SlicedFunction
 from stewardry.operators.skew import hot_keys
 from stewardry.sources.scratch import materialize
 
@@ -22,11 +23,8 @@ _SLICE = "_slice"
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows with a leading `position` that counts from 1 in the given total order."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(
-        ordered.withColumns(
-            {_SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-        )
-    )
+    places = {_SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = materialize(ordered.withColumns(places))
     earlier = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
     shifts = (
@@ -52,66 +50,27 @@ def slice_if_skewed(
 
 
 def walk(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    previous: Mapping[str, Column] | None = None,
-    following: Mapping[str, Column] | None = None,
-    running_count: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: SlicedFunction
 ) -> DataFrame:
-    """Add columns that depend on the other rows of the same non-null key, taken in a total order.
+    """Add each function, over the rows of the same non-null key in a total order, as a column.
 
-    Each argument maps new column names to expressions: the value on the `previous` or `following`
-    row, the `running_count` of rows that meet a condition, or the `latest` value that is not null.
     `rows` comes from `slice_if_skewed` and may have been filtered or walked since.
     """
-    previous, following = previous or {}, following or {}
-    running_count, latest = running_count or {}, latest or {}
-    is_sliced = _SLICE in rows.columns
-    part = [_SLICE, *keys] if is_sliced else list(keys)
-    in_order = Window.partitionBy(*part).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = {
-        **{name: F.lag(value).over(in_order) for name, value in previous.items()},
-        **{name: F.lead(value).over(in_order) for name, value in following.items()},
-        **{name: F.count_if(value).over(so_far) for name, value in running_count.items()},
-        **{name: F.last(value, ignorenulls=True).over(so_far) for name, value in latest.items()},
-    }
-    if not is_sliced:
-        return rows.withColumns(within)
-
-    place = F.struct(*order)
-    parts = rows.groupBy(*part).agg(
-        *(F.max_by(value, place).alias(name) for name, value in previous.items()),
-        *(F.min_by(value, place).alias(name) for name, value in following.items()),
-        *(F.count_if(value).alias(name) for name, value in running_count.items()),
-        *(
-            F.max_by(value, F.when(value.isNotNull(), place)).alias(name)
-            for name, value in latest.items()
-        ),
-    )
-    by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(
-        *(F.lag(name).over(by_slice).alias(name) for name in previous),
-        *(F.lead(name).over(by_slice).alias(name) for name in following),
-        *(F.sum(name).over(earlier).alias(name) for name in running_count),
-        *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest),
+    if _SLICE not in rows.columns:
+        whole_key = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: each.within(whole_key) for name, each in functions.items()})
+
+    part, place = [_SLICE, *keys], F.struct(*order)
+    summaries = rows.groupBy(*part).agg(
+        *(each.summary(place).alias(name) for name, each in functions.items())
     )
-    carries = _border_parts(parts, keys).select(*part, carried.alias("_carry"))
-
-    carry = F.col("_carry")
-    is_first = F.lag(F.lit(False), default=True).over(in_order)
-    is_last = F.lead(F.lit(False), default=True).over(in_order)
-    across = {
-        **{name: F.when(is_first, carry[name]).otherwise(within[name]) for name in previous},
-        **{name: F.when(is_last, carry[name]).otherwise(within[name]) for name in following},
-        **{name: F.zeroifnull(carry[name]) + within[name] for name in running_count},
-        **{name: F.coalesce(within[name], carry[name]) for name in latest},
-    }
-    return rows.join(F.broadcast(carries), part, "left").withColumns(across).drop("_carry")
+    slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    carried = (each.carry(F.col(name), slices).alias(name) for name, each in functions.items())
+    carries = _border_parts(summaries, keys).select(*part, F.struct(*carried).alias("_carry"))
+
+    carry, one_slice = F.col("_carry"), Window.partitionBy(*part).orderBy(*order)
+    results = {name: each.across(carry[name], one_slice) for name, each in functions.items()}
+    return rows.join(F.broadcast(carries), part, "left").withColumns(results).drop("_carry")
 
 
 def _border_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,6 +17,9 @@ from stewardry.schema import RECORD_FIELDS, TABLE_NAMES
 HIGH_MINS = (75, 80, 85, 90, 95)
 MEDIUM_MINS = (40, 50, 60, 70)
 
+# A rule set takes at most 26 rows of five numbers, so this many stay under 15 MB.
+_MOST_BROADCAST_RULE_SETS = 10_000
+
 # Centres are kept as integers of this many units per percent, that is to four decimals.
 _CENTRE_UNITS = 10_000
 
@@ -35,6 +38,8 @@ def rescore(silver: DataFrame, rule_sets: DataFrame, official: Rules = OFFICIAL_
         .withColumn("field", F.explode(fields))
         .select(*settings, (F.array_position(declared, F.col("field")) - 1).alias("place"))
     )
+    if rule_sets.count() <= _MOST_BROADCAST_RULE_SETS:
+        scored = F.broadcast(scored)
 
     width = F.count("*")
     official_score = mean_row_score(sum(map(F.count, official.scored_fields)), width, official)

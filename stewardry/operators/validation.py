@@ -49,10 +49,9 @@ def reconcile_layers(log: DataFrame, bronze: DataFrame, silver: DataFrame) -> Da
     """
     newest = log.where(F.col("ingested_at") == log.agg(F.max("ingested_at")).scalar())
     logged, landed, kept = F.col("logged_count"), F.col("bronze_count"), F.col("silver_count")
+    without_ids = F.count_if(~has_ids())
     return (
-        bronze.agg(
-            F.count("*").alias("bronze_count"), F.count_if(~has_ids()).alias("null_id_count")
-        )
+        bronze.agg(F.count("*").alias("bronze_count"), without_ids.alias("null_id_count"))
         .withColumn("logged_count", newest.distinct().agg(F.sum("record_count")).scalar())
         .withColumn("silver_count", silver.agg(F.count("*")).scalar())
         .select(

@@ -94,9 +94,9 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
         if not stored.has(layers.build):
             stored.overwrite(dataset(tables), layers.build)
         return stored.read(layers.build).agg(
-            F.lit(name).alias("dataset"), F.count("*").alias("row_count"), check.alias(
-                "check_total"
-            )
+            F.lit(name).alias("dataset"),
+            F.count("*").alias("row_count"),
+            check.alias("check_total"),
         )
 
     with temporary_scratch(warehouse.spark):

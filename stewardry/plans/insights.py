@@ -74,17 +74,15 @@ def critical_element_gaps(
 
 def unknown_database_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The likely database name, and so the right key, of each record that has none."""
-    columns = open_layers(spark, folder).silver_for_reuse(
-        *COLUMN_KEY, *TABLE_IDENTITY, "database_id"
-    )
+    layers = open_layers(spark, folder)
+    columns = layers.silver_for_reuse(*COLUMN_KEY, *TABLE_IDENTITY, "database_id")
     return remediation.database_repairs(columns)
 
 
 def steward_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """A likely steward for each unowned column, from its table or else its schema."""
-    columns = open_layers(spark, folder).silver_for_reuse(
-        *COLUMN_KEY, *TABLE_IDENTITY, "data_steward"
-    )
+    layers = open_layers(spark, folder)
+    columns = layers.silver_for_reuse(*COLUMN_KEY, *TABLE_IDENTITY, "data_steward")
     return remediation.steward_suggestions(columns)
 
 

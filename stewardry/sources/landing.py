@@ -71,9 +71,8 @@ def read_records(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFram
 
 def read_headers(files: DataFrame) -> DataFrame:
     """The `header` of every workbook and CSV file."""
-    return stack(
-        [_READERS[name].read_headers(of_formats(files, [name])) for name in ("xlsx", "csv")]
-    )
+    with_header = ("xlsx", "csv")
+    return stack([_READERS[name].read_headers(of_formats(files, [name])) for name in with_header])
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:

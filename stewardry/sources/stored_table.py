@@ -51,7 +51,8 @@ def _in_effect(history: list[Write], as_of: str | None = None) -> list[Write]:
 class Table:
     """The table at `<root>/<layer>/<name>`. Only a table with a key takes upserts."""
 
-    # Upserts are folded into the table once they reach this share of its size, or this number.
+    # A table is rewritten once its pending upserts reach this share of its size, or once this
+    # many writes have been added to it, so that a long-running stream does not slow its readers.
     COMPACTION_SHARE = 0.25
     COMPACTION_COUNT = 200
 
@@ -128,6 +129,8 @@ class Table:
         """Add rows of the table's schema."""
         if not (label and self.has(label)):
             self._write("append", rows, label or new_label())
+        if len(self.current_paths()) > self.COMPACTION_COUNT:
+            self._compact()
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> None:
         """Insert, replace or, where `_deleted` is true, delete rows; at most one per key.
@@ -140,13 +143,12 @@ class Table:
             self._write("changes" if self.exists() else "full", changes, label or new_label())
         base, *later = (folders.size_in_bytes(self.spark, path) for path in self.current_paths())
         if len(later) >= self.COMPACTION_COUNT or sum(later) > self.COMPACTION_SHARE * base:
-            self.compact()
+            self._compact()
 
-    def compact(self) -> None:
-        """Fold pending upserts into the table, so that reading it takes no join."""
-        last = self.history()[-1]
-        if last.kind == "changes":
-            self._write("compacted", self.read(with_deleted=True), last.label)
+    def settle(self) -> None:
+        """Fold any pending upserts into the table, so that reading it takes no join."""
+        if self.history()[-1].kind == "changes":
+            self._compact()
 
     def current_paths(self) -> list[str]:
         """The folders that make up the table now."""
@@ -169,6 +171,9 @@ class Table:
         number = _in_effect(history, label)[-1].number
         return any(write.kind == "full" and write.number > number for write in history)
 
+    def _compact(self) -> None:
+        self._write("compacted", self.read(with_deleted=True), self.last_label())
+
     def _write(self, kind: str, rows: DataFrame, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")

@@ -52,7 +52,7 @@ def publish_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
     """
     spark, views = warehouse.spark, []
     for table in warehouse.tables():
-        table.compact()
+        table.settle()
         schema, statement = f"{prefix}{table.layer}", _scan_statement(table)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}")
         for name in _names(table):

@@ -83,9 +83,8 @@ def stream_system_kpis(
             return
         counted_up_to = figures.last_label()
         changes = edits.change_set(batch, flags.read(counted_up_to, with_deleted=True))
-        flags.upsert(
-            gold.with_flags(changes).select(*remembered, *edits.APPLIED_EDIT, DELETED), label
-        )
+        changes = gold.with_flags(changes).select(*remembered, *edits.APPLIED_EDIT, DELETED)
+        flags.upsert(changes, label)
         applied = flags.written_by(label)
         entering = applied.where(~F.col(DELETED))
         leaving = flags.read(counted_up_to).join(applied, COLUMN_KEY, "left_semi")

@@ -76,9 +76,8 @@ def test_ownership_means_columns_unless_whole_tables_are_asked_for(answers, trut
     general = answers["What percentage of tables are owned?"]
     assert general.value == known["column_owned_pct"]
     assert general.what.startswith("Column-level ownership")
-    assert answers[
-        "In how many tables do ALL columns have a steward?"
-    ].value == known["fully_owned_pct"]
+    strict = answers["In how many tables do ALL columns have a steward?"]
+    assert strict.value == known["fully_owned_pct"]
 
 
 def test_follow_ups_narrow_the_previous_result(answers, truth):

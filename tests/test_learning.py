@@ -124,9 +124,8 @@ def test_edits_are_screened_by_one_stored_model(spark, tmp_path):
     sources = write_sources(tmp_path / "in", raw_metadata=known, metadata_updates=edits)
     for _ in range(2):
         screened = models.edit_pii_screening(spark, sources, root=tmp_path).collect()
-        assert sorted(
-            (row.update_id, row.hidden_risk) for row in screened
-        ) == [(2, True), (3, False)]
+        risks = sorted((row.update_id, row.hidden_risk) for row in screened)
+        assert risks == [(2, True), (3, False)]
     card = registry.model_card(Warehouse.open(spark, root=tmp_path), models.PII_TASK)
     assert len(card.history()) == 1
 
@@ -162,9 +161,8 @@ def test_tables_lie_in_the_segment_with_the_nearest_mean(spark, data_dir, tmp_pa
 @pytest.mark.parametrize("size", [0, 1])
 def test_fewer_tables_than_segments_are_no_error(spark, tmp_path, size):
     sources = write_sources(tmp_path, raw_metadata=[record()] * size)
-    assert [
-        row.segment for row in models.table_gap_segments(spark, sources).collect()
-    ] == [0] * size
+    tables = models.table_gap_segments(spark, sources).collect()
+    assert [row.segment for row in tables] == [0] * size
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -27,9 +27,8 @@ def scanned_fields(result):
 
 
 def test_column_scores_take_one_shuffle_that_duplicates_do_not_reach(spark, sample):
-    plan = final_plan(
-        gold.column_detail(silver.to_silver(read_table(spark, sample, "raw_metadata")))
-    )
+    raw = read_table(spark, sample, "raw_metadata")
+    plan = final_plan(gold.column_detail(silver.to_silver(raw)))
     _, before_shuffle = plan.split("Exchange ")
     assert "partial_min" in before_shuffle
     assert "PushedFilters: [IsNotNull(column_id), IsNotNull(table_id)]" in before_shuffle

@@ -71,9 +71,8 @@ def test_the_extract_may_be_one_workbook_but_not_a_broken_one(spark, tmp_path):
     content = catalogs.workbook_file([record(1), record(2, data_steward=None)])
     (tmp_path / "catalog 1.xlsx").write_bytes(content)
     warehouse = refresh.refresh(spark, tmp_path / "catalog 1.xlsx", root=tmp_path)
-    assert warehouse.log.read().select(
-        "source_file", "record_count"
-    ).collect() == [("catalog 1.xlsx", 2)]
+    logged = warehouse.log.read().select("source_file", "record_count")
+    assert logged.collect() == [("catalog 1.xlsx", 2)]
 
     # The cut-off workbook is made up for the test.
     (tmp_path / "cut.xlsx").write_bytes(content[:200])

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stewardry.functions.windows import Following, Latest, Previous, RunningCount
 from stewardry.operators.ordering import numbered, slice_if_skewed, walk
 from stewardry.operators.skew import join_lookup
 from tests.support import assert_same_rows
@@ -51,10 +52,10 @@ def test_walking_slices_equals_one_window_per_key(rows, kept):
         sliced.where(kept),
         ["key"],
         ["id"],
-        previous={"before": value},
-        following={"after": value},
-        running_count={"positives": value > 0},
-        latest={"last_seen": seldom},
+        before=Previous(value),
+        after=Following(value),
+        positives=RunningCount(value > 0),
+        last_seen=Latest(seldom),
     )
     window = Window.partitionBy("key").orderBy("id")
     plain = rows.where(kept).withColumns(

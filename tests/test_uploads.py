@@ -295,9 +295,8 @@ def test_a_load_replaces_bronze_quarantines_and_logs_each_file(spark, tmp_path):
         ("broken.xlsx", 0): 2,
     }
     assert len({row.ingested_at for row in log}) == 2
-    assert [
-        row.source_file for row in warehouse.rejected_uploads.read().collect()
-    ] == ["broken.xlsx"]
+    set_aside = warehouse.rejected_uploads.read().collect()
+    assert [row.source_file for row in set_aside] == ["broken.xlsx"]
 
 
 def test_uploads_of_all_formats_give_the_gold_of_their_records(spark, tmp_path):

@@ -59,6 +59,15 @@ def test_a_label_is_written_once(spark, table):
     assert sorted(table.read().collect()) == [("first", 1), ("second", 1)]
 
 
+def test_many_appends_are_gathered_into_one_folder(spark, table, monkeypatch):
+    monkeypatch.setattr(Table, "COMPACTION_COUNT", 2)
+    for label in "abccd":
+        table.append(rows(spark, **{label: 1}), label)
+    assert len(table.current_paths()) == 2
+    assert sorted(row.key for row in table.read().collect()) == list("abcd")
+    assert table.written_by("c").collect() == [("c", 1)]
+
+
 @pytest.mark.parametrize("compaction_share", [0, 1000])
 def test_upserts_apply_in_order(spark, table, monkeypatch, compaction_share):
     monkeypatch.setattr(Table, "COMPACTION_SHARE", compaction_share)
