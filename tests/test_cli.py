@@ -26,9 +26,11 @@ def test_refresh_then_report_then_sql(spark, tmp_path, capsys):
     assert capsys.readouterr().out == ""
 
 
-def test_every_job_is_listed(capsys):
+def test_every_job_is_listed_and_documented(capsys, pytestconfig):
     main(["list"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+    guide = (pytestconfig.rootpath / "docs" / "jobs.md").read_text("utf-8")
+    assert set(JOBS) <= set(guide.split("`"))
 
 
 @pytest.mark.parametrize(
