@@ -5,12 +5,12 @@ They cut lineage and outlive any executor, which cached blocks do not.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +21,13 @@ _made: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. A one-machine session may use its own, which ends with it."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stewardry-"))
-    return context.getCheckpointDir()
+    return SparkFiles.getRootDirectory()
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -45,11 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Materialize the rows and work out an aggregate of them in the same pass."""
+def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple:
+    """The materialized rows, followed by aggregates of them from the same pass."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, measure.alias("measure")))
-    return stored, seen.get["measure"]
+    named = {f"measure_{place}": measure for place, measure in enumerate(measures)}
+    stored = materialize(rows.observe(seen, *(each.alias(name) for name, each in named.items())))
+    values = seen.get
+    return stored, *(values[name] for name in named)
 
 
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -58,12 +60,17 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that the block materializes when it ends; nothing may read them later."""
-    made: list[str] = []
+def temporary_scratch(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """Remove the tables that the block materializes when it ends; nothing may read them later.
+
+    With `keep_last`, the last one is the block's result and passes to the enclosing block.
+    """
+    outer, made = _made.get([]), []
     token = _made.set(made)
     try:
         yield
+        if keep_last:
+            outer.append(made.pop())
     finally:
         _made.reset(token)
         for path in made:
