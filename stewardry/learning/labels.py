@@ -1,29 +1,29 @@
 """Learning a missing label of a column record from its names and descriptions.
 
-Words are hashed into a vector of fixed width, so a model has the same size for any catalog and
-scoring takes no shuffle.
+The clues of a record are the words and numbers of each text, each text as a whole, and the flags.
+Every clue votes for the label that it mostly came with in training, the more strongly the more
+often and more reliably it did. The model is a table of these votes and is applied by a join, so it
+holds any number of names and labels.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.functions.aggregates import leader, total, totals
-from stewardry.operators.skew import join_lookup
+from stewardry.functions.aggregates import leader, total
+from stewardry.operators.lookup import Lookup
 from stewardry.schema import COLUMN_KEY
-from stewardry.sources.scratch import cached, materialize
 
-# The classifier covers this many of the commonest labels. Any others are suggested from a table.
-MODEL_LABELS = 128
+# A clue's reliability is the share of its rows that have its label, as if this many more had not.
+_DOUBT = 2
+# A vote is the reliability to this power, so that one sure clue outweighs many vague ones.
+_SHARPNESS = 16
+# The baseline key's vote counts this many times.
+_KEY_WEIGHT = 8
 
-_VECTOR_WIDTH = 1 << 14
 _TEST_ONE_IN = 5
 
 
@@ -51,106 +51,80 @@ class LabelTask:
         is_test = F.pmod(F.xxhash64(*COLUMN_KEY), F.lit(_TEST_ONE_IN)) == 0
         return F.when(F.isnull(self.label), "unlabelled").when(is_test, "test").otherwise("train")
 
-    def with_features(self, records: DataFrame) -> DataFrame:
-        """Add `features`: each text's words, and the flags and the baseline key as a whole."""
-        words = (
-            F.regexp_replace(F.concat_ws("", F.lit(" "), F.lower(field)), r"\P{L}+", f" {index}:")
-            for index, field in enumerate(self.texts)
+    def key_clue(self) -> Column:
+        """The hash of the baseline key as a whole."""
+        return _whole(self.baseline_key)
+
+    def clues(self) -> Column:
+        """The hashes of a record's distinct clues. Null counts as empty."""
+        wholes = [_whole(field) for field in self.texts]
+        if self.flags:
+            flags = F.to_json(F.struct(*self.flags))
+            wholes += [F.xxhash64(flags), F.xxhash64(flags, self.key_clue())]
+        return F.array_distinct(
+            F.concat(F.array_compact(F.array(*wholes)), *map(_words, self.texts))
         )
-        wholes = (
-            F.concat_ws("", F.lit(f"{field}="), F.col(field).cast("string"))
-            for field in (self.baseline_key, *self.flags)
-        )
-        tokens = F.concat(F.split(F.ltrim(F.concat(*words)), " "), F.array(*wholes))
-        hashing = HashingTF(numFeatures=_VECTOR_WIDTH, binary=True)
-        hashing.setInputCol("tokens").setOutputCol("features")
-        return hashing.transform(records.withColumn("tokens", tokens))
+
+
+def _whole(field: str) -> Column:
+    return F.when(F.col(field) != "", F.xxhash64(F.lit(f"{field}="), field))
+
+
+def _words(field: str) -> Column:
+    words = F.regexp_extract_all(F.lower(F.coalesce(field, F.lit(""))), F.lit(r"\p{L}+|\p{N}+"), 0)
+    return F.transform(words, lambda word: F.xxhash64(F.lit(field), word))
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """A trained task: its commonest labels, a classifier over them, and a table for the others."""
+    """A trained task: each `clue` with its `label` and `vote`, and the commonest label."""
 
     task: LabelTask
-    labels: list[str]
-    classifier: Model | None
-    rare_labels: DataFrame | None
+    votes: Lookup
+    usual_label: str | None
+    usual_share: float | None
 
     def suggest(self, records: DataFrame) -> DataFrame:
-        """Add the `suggestion`, as text, and the `confidence` in it; null if nothing was learnt."""
-        if self.classifier is None:
-            only = F.lit(self.labels[0] if self.labels else None).cast("string")
-            certain = F.when(only.isNotNull(), 1.0)
-            return records.withColumns({"suggestion": only, "confidence": certain})
-        confidence = F.array_max("chances")
-        likeliest = F.array_position("chances", confidence).cast("int")
-        suggested = (
-            self.classifier.transform(self.task.with_features(records))
-            .withColumn("chances", vector_to_array(F.col("probability")))
-            .select(
-                *records.columns,
-                F.element_at(F.lit(self.labels), likeliest).alias("suggestion"),
-                confidence.alias("confidence"),
-            )
+        """Add the `suggestion`, as text, and the `confidence` in it; null if nothing was learnt.
+
+        The confidence is how often the best clue for the suggestion was right in training. A record
+        without a known clue gets the commonest label.
+        """
+        clues = records.select(*COLUMN_KEY, F.explode(self.task.clues()).alias("clue"))
+        elected = (
+            self.votes.join_to(clues, ["clue"], COLUMN_KEY)
+            .groupBy(*COLUMN_KEY, "label")
+            .agg(F.sum("vote").alias("votes"), F.max("share").alias("share"))
+            .groupBy(*COLUMN_KEY)
+            .agg(F.min(F.struct(F.negative("votes"), "label", "share")).alias("winner"))
         )
-        if self.rare_labels is None:
-            return suggested
-        key = [self.task.baseline_key]
-        return join_lookup(suggested, self.rare_labels, key, COLUMN_KEY, probe=records).select(
+        return records.join(elected, COLUMN_KEY, "left").select(
             *records.columns,
-            F.coalesce("rare_label", "suggestion").alias("suggestion"),
-            F.coalesce("rare_share", "confidence").alias("confidence"),
+            F.coalesce("winner.label", F.lit(self.usual_label)).alias("suggestion"),
+            F.coalesce("winner.share", F.lit(self.usual_share)).alias("confidence"),
         )
 
 
 def train(task: LabelTask, records: DataFrame) -> LabelModel:
-    """Learn the task from the records of its `train` split.
-
-    Names and descriptions repeat across a catalog, so equal examples are learnt once, weighted.
-    """
-    examples = materialize(
-        records.where(task.split() == "train")
-        .groupBy(*task.texts, *task.flags, task.label_text.alias("known"))
-        .agg(F.count("*").alias("weight"))
+    """Learn the task from the records of its `train` split."""
+    examples = records.where(task.split() == "train").withColumn("label", task.label_text)
+    commonest = (leader("label", "count"), F.max("count") / F.sum("count"))
+    usual_label, usual_share = examples.groupBy("label").count().agg(*commonest).first()
+    reliability = F.max("count") / (F.sum("count") + _DOUBT)
+    # Votes are integers, so that their sums do not depend on the order of adding.
+    vote = (
+        F.ceil(reliability**_SHARPNESS * 1e12) * F.when(F.col("is_key"), _KEY_WEIGHT).otherwise(1)
     )
-    commonest = examples.groupBy("known").agg(*totals("weight")).orderBy(F.desc("weight"), "known")
-    labels = [row["known"] for row in commonest.take(MODEL_LABELS + 1)]
-    if len(labels) < 2:
-        return LabelModel(task, labels, None, None)
-    covered = labels[:MODEL_LABELS]
-    rare_labels = None if covered == labels else _rare_labels(task, examples, covered)
-    return LabelModel(task, covered, _fit(task, examples, covered), rare_labels)
-
-
-def _fit(task: LabelTask, examples: DataFrame, labels: list[str]) -> Model:
-    """A classifier that gives the `probability` of each label.
-
-    Two labels get a logistic regression, whose probabilities can be read as such. More labels get
-    naive Bayes, which takes a single pass; its confidence ranks suggestions but runs high.
-    """
-    index = (F.array_position(F.lit(labels), F.col("known")) - 1).cast("double")
-    featured = task.with_features(examples.withColumn("label", index).where("label >= 0"))
-    instances = featured.select("label", "weight", "features")
-    columns = {"weightCol": "weight", "predictionCol": "", "rawPredictionCol": ""}
-    if len(labels) > 2:
-        return NaiveBayes(smoothing=0.1, **columns).fit(instances)
-    with cached(instances):
-        return LogisticRegression(maxIter=10, regParam=0.05, **columns).fit(instances)
-
-
-def _rare_labels(task: LabelTask, examples: DataFrame, covered: list[str]) -> DataFrame:
-    """The baseline keys whose commonest label the classifier does not cover."""
-    return (
-        examples.where(F.isnotnull(task.baseline_key))
-        .groupBy(task.baseline_key, "known")
-        .agg(*totals("weight"))
-        .groupBy(task.baseline_key)
-        .agg(
-            leader("known", "weight").alias("rare_label"),
-            (F.max("weight") / F.sum("weight")).alias("rare_share"),
-        )
-        .where(~F.col("rare_label").isin(covered))
+    share = (F.max("count") + _DOUBT * (usual_share or 0)) / (F.sum("count") + _DOUBT)
+    votes = (
+        examples.withColumn("key_clue", task.key_clue())
+        .select("label", "key_clue", F.explode(task.clues()).alias("clue"))
+        .groupBy("clue", F.equal_null("clue", "key_clue").alias("is_key"), "label")
+        .count()
+        .groupBy("clue", "is_key")
+        .agg(leader("label", "count").alias("label"), vote.alias("vote"), share.alias("share"))
     )
+    return LabelModel(task, Lookup.of(votes.drop("is_key")), usual_label, usual_share)
 
 
 def accuracy(model: LabelModel, suggested: DataFrame) -> DataFrame:
@@ -167,7 +141,7 @@ def accuracy(model: LabelModel, suggested: DataFrame) -> DataFrame:
         F.count_if(is_test & (F.col("suggestion") == task.label_text)).alias("hits"),
     )
     usual = F.min(F.struct(F.negative("train_rows"), "known", "test_rows"))["test_rows"]
-    overall = total(F.when(F.col("known").isin(model.labels[:1]), F.col("test_rows")))
+    overall = total(F.when(F.col("known") == F.lit(model.usual_label), F.col("test_rows")))
     is_seen = F.isnotnull(task.baseline_key) & (F.max("train_rows") > 0)
     by_key = by_label.groupBy(task.baseline_key).agg(
         *(F.sum(name).alias(name) for name in ("train_rows", "test_rows", "hits")),

@@ -2,54 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.learning.labels import LabelModel, LabelTask
-from stewardry.sources import folders
+from stewardry.operators.lookup import Lookup
 from stewardry.sources.stored_table import Table, new_label
 from stewardry.sources.warehouse import Warehouse
 
-_RARE_LABELS = "rare_labels"
-
 
 def model_card(warehouse: Warehouse, task: LabelTask) -> Table:
     """The one-row table that describes the task's current model."""
     return warehouse.table("models", task.label)
 
 
-def _read(spark: SparkSession, task: LabelTask, labels: list[str], path: str) -> LabelModel:
-    classifier, rare_labels = None, None
-    for kind in (LogisticRegressionModel, NaiveBayesModel):
-        if folders.exists(spark, part := folders.child(path, kind.__name__)):
-            classifier = kind.load(part)
-    if folders.exists(spark, part := folders.child(path, _RARE_LABELS)):
-        rare_labels = spark.read.parquet(part)
-    return LabelModel(task, labels, classifier, rare_labels)
-
-
-def save(warehouse: Warehouse, model: LabelModel) -> tuple[LabelModel, str]:
-    """Write the model to a new folder, where it is not in use until published.
-
-    Returns the model as read back, which no longer holds on to its training data, and its path.
-    """
-    path = folders.child(warehouse.path, "model_files", model.task.label, new_label())
-    if model.classifier is not None:
-        model.classifier.save(folders.child(path, type(model.classifier).__name__))
-    if model.rare_labels is not None:
-        model.rare_labels.write.parquet(folders.child(path, _RARE_LABELS))
-    return _read(warehouse.spark, model.task, model.labels, path), path
+def _votes(warehouse: Warehouse, task: LabelTask) -> Table:
+    return warehouse.table("models", f"{task.label}_votes")
 
 
-def publish(warehouse: Warehouse, model: LabelModel, path: str, accuracy: DataFrame) -> None:
-    """Make the saved model the task's current one."""
-    labels = F.lit(model.labels).cast("array<string>")
-    card = accuracy.withColumns({"labels": labels, "path": F.lit(path)})
-    model_card(warehouse, model.task).overwrite(card)
+def publish(warehouse: Warehouse, model: LabelModel, accuracy: DataFrame) -> None:
+    """Store the model. It becomes the task's current one once its card is written."""
+    version = new_label()
+    _votes(warehouse, model.task).overwrite(model.votes.rows, version)
+    facts = {
+        "votes_bytes": F.lit(model.votes.size).cast("bigint"),
+        "usual_label": F.lit(model.usual_label).cast("string"),
+        "usual_share": F.lit(model.usual_share).cast("double"),
+    }
+    model_card(warehouse, model.task).overwrite(accuracy.withColumns(facts), version)
 
 
 def load(warehouse: Warehouse, task: LabelTask) -> LabelModel:
     """The task's current model."""
-    card = model_card(warehouse, task).read().first()
-    return _read(warehouse.spark, task, card["labels"], card["path"])
+    version = model_card(warehouse, task).last_label()
+    card = model_card(warehouse, task).read(version).first()
+    votes = Lookup(_votes(warehouse, task).read(version), card["votes_bytes"])
+    return LabelModel(task, votes, card["usual_label"], card["usual_share"])

@@ -13,8 +13,9 @@ from stewardry.sources.scratch import materialize, materialize_counting
 
 SEGMENTS = 5
 
-# k-means can end with an empty segment; it is then started again from other centres.
-_STARTS = 5
+# k-means is started again from other centres if it does not settle, or leaves a segment empty.
+_STARTS = 20
+_PASSES = 1000
 
 
 def _shares(tables: DataFrame) -> list[str]:
@@ -24,10 +25,11 @@ def _shares(tables: DataFrame) -> list[str]:
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     for seed in range(_STARTS):
         kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed)
-        model = kmeans.setMaxIter(100).setTol(0.005).fit(points)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-            break
-    return model
+        model = kmeans.setMaxIter(_PASSES).setTol(0.005).fit(points)
+        has_settled = model.summary.numIter < _PASSES
+        if has_settled and all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            return model
+    raise RuntimeError(f"no {segments} segments settled in {_STARTS} starts; ask for fewer")
 
 
 def gap_segments(

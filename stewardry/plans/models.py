@@ -47,9 +47,9 @@ def _learn(build: Build, source_dir: str, task: LabelTask, *context: str) -> Dat
     kept = (*COLUMN_KEY, task.label, task.baseline_key, *context, "suggestion", "confidence")
     with temporary_scratch(warehouse.spark):
         records = layers_for(warehouse, source_dir).silver_for_reuse(*task.fields, *context)
-        model, path = registry.save(warehouse, labels.train(task, records))
+        model = labels.train(task, records)
         stored.overwrite(model.suggest(records).select(*kept, task.split().alias("split")))
-    registry.publish(warehouse, model, path, labels.accuracy(model, stored.read()))
+        registry.publish(warehouse, model, labels.accuracy(model, stored.read()))
     card = registry.model_card(warehouse, task).read().first()
     logger.info(
         "%s: accuracy %s on %d test rows, baseline %s",

@@ -10,12 +10,14 @@ import pyarrow as pa
 import pytest
 
 from stewardry.definitions import definition
+from stewardry.operators.lookup import BROADCAST_SETTING
 from stewardry.operators.skew import HOT_KEY_SETTING
 from stewardry.sources.stored_table import Table
 
 # These make small data take the paths of large data, in a session that is not on UTC.
 CLUSTER_SETTINGS = {
     HOT_KEY_SETTING: "5",
+    BROADCAST_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.crossJoin.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

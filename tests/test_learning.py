@@ -130,13 +130,31 @@ def test_edits_are_screened_by_one_stored_model(spark, tmp_path):
     assert len(card.history()) == 1
 
 
-def test_labels_beyond_the_classifier_are_still_suggested(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(labels, "MODEL_LABELS", 3)
+def test_hundreds_of_labels_are_learnt_without_the_baseline_key(spark, tmp_path):
     records = [
-        record(n, term_name=f"term {n % 20}", term_subdomain=f"area {n % 20}") for n in range(300)
+        record(n, column_name=f"field_{n % 300}", term_subdomain=f"area {n % 300}")
+        for n in range(3000)
     ]
     suggested = models.subdomain_suggestions(spark, write_sources(tmp_path, raw_metadata=records))
-    assert suggested.where("suggested_subdomain = term_subdomain").count() == 300
+    assert suggested.where("suggested_subdomain = term_subdomain").count() == 3000
+
+
+@pytest.mark.parametrize("task", [task for _, task, _, _ in LABEL_JOBS], ids=lambda task: task.label)
+@pytest.mark.parametrize("noise", [0, 3])
+def test_a_model_keeps_up_with_the_lookup_on_thousands_of_names(spark, task, noise):
+    """Each of 5,000 names has ten rows and one label, but for `noise` in ten that get any."""
+    name, choices = F.col("id") % 5000, 2 if task is models.PII_TASK else 7
+    is_noise = F.pmod(F.hash("id", F.lit(1)), 10) < noise
+    fields = {field: F.lit("same") for field in task.fields} | {
+        "column_id": F.col("id").cast("string"),
+        "column_name": F.format_string("field_%d_%d", name % 70, F.floor(name / 70)),
+        "term_name": F.format_string("Term %d", name),
+        task.label: F.pmod(F.hash(F.when(is_noise, F.col("id")).otherwise(name)), choices),
+    }
+    records = spark.range(50_000, numPartitions=4).withColumns(fields)
+    model = labels.train(task, records)
+    card = labels.accuracy(model, model.suggest(records).withColumn("split", task.split())).first()
+    assert card.test_accuracy >= card.baseline_accuracy - 0.02
 
 
 def test_tables_lie_in_the_segment_with_the_nearest_mean(spark, data_dir, tmp_path):
