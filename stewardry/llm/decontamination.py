@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.llm.phrase_index import build_index, find_phrases
-from stewardry.llm.tables import DOCUMENT_KEY, Lookup, intermediate_tables, join_documents, once, without
+from stewardry.llm.tables import DOCUMENT_KEY, intermediate_tables, join_documents, once, without
 from stewardry.llm.words import alphanumeric_words
+from stewardry.operators.lookup import Lookup
 from stewardry.sources.scratch import materialize
 
 

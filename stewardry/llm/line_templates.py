@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.llm.tables import DOCUMENT_KEY, Lookup, intermediate_tables, join_documents, keyed, once
+from stewardry.llm.tables import DOCUMENT_KEY, intermediate_tables, join_documents, keyed, once
 from stewardry.llm.words import spaced_words
+from stewardry.operators.lookup import Lookup
 from stewardry.sources.scratch import materialize
 
 WILDCARD = "<*>"

@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from stewardry.llm import arrays, blocks, minhash
 from stewardry.llm.minhash import Similarity
-from stewardry.llm.tables import DOCUMENT_KEY, Lookup, intermediate_tables, keyed, without
+from stewardry.llm.tables import DOCUMENT_KEY, intermediate_tables, keyed, without
 from stewardry.llm.words import text_sizes, text_slices
 from stewardry.operators.components import connected_components
+from stewardry.operators.lookup import Lookup
 from stewardry.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 # These bound the work of one task and never change the result. A longer posting list becomes a

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.llm.tables import DOCUMENT_KEY, Lookup, join_documents, keyed
+from stewardry.llm.tables import DOCUMENT_KEY, join_documents, keyed
 from stewardry.llm.words import alphanumeric_words
+from stewardry.operators.lookup import Lookup
 from stewardry.sources.scratch import materialize
 
 # No word is empty, so the empty term can mark the end of each document.

@@ -6,23 +6,18 @@ a hash of the text, so null ids, repeated rows and repeated ids all get the resu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stewardry.operators.skew import join_lookup
-from stewardry.sources.scratch import materialize_measuring, temporary_scratch
+from stewardry.operators.lookup import join_null_safe
+from stewardry.sources.scratch import temporary_scratch
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
-BROADCAST_SETTING = "spark.stewardry.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 << 20
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -52,15 +47,9 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_right_{key}" for key in keys}
-    on = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
-
-
 def join_documents(left: DataFrame, right: DataFrame, how: str, *more_keys: str) -> DataFrame:
     """Join on the document key. Both sides grow with the corpus, so neither is broadcast."""
-    return _join_null_safe(left, right.hint("merge"), [*DOCUMENT_KEY, *more_keys], how)
+    return join_null_safe(left, right.hint("merge"), [*DOCUMENT_KEY, *more_keys], how)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -74,45 +63,6 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
-    inner = F.lit(0)
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        inner = F.octet_length(value) + 8
-    elif isinstance(kind, T.StructType):
-        inner = sum(_bytes_in_memory(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, T.ArrayType):
-        start = F.lit(16).cast("long")
-        inner = F.aggregate(value, start, lambda so_far, each: so_far + _bytes_in_memory(each, kind.elementType))
-    return F.coalesce(inner, F.lit(0)) + 8
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """A stored table with few rows per key, whose measured size decides how it is joined."""
-
-    rows: DataFrame
-    size: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Lookup:
-        size = F.sum(_bytes_in_memory(F.struct(*rows.columns), rows.schema))
-        stored, total = materialize_measuring(rows, size)
-        return cls(stored, total or 0)
-
-    def select(self, *columns: Column | str) -> Lookup:
-        """Some of its columns; the size stays a valid bound."""
-        return Lookup(self.rows.select(*columns), self.size)
-
-    def join_to(
-        self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-    ) -> DataFrame:
-        """Broadcast if small, else shuffle with hot keys salted by `spread_by`. Null matches null."""
-        limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        if self.size <= int(limit):
-            return _join_null_safe(rows, F.broadcast(self.rows), keys, how)
-        return join_lookup(rows, self.rows, keys, spread_by, how)
-
-
 def draw_ids(rows: DataFrame, count: int) -> DataFrame:
     """At most `count` rows, chosen repeatably by a hash of their `doc_id`."""
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)

@@ -1,7 +1,6 @@
 import pytest
 
 from stewardry.llm import blocks
-from stewardry.llm.tables import BROADCAST_SETTING
 from tests.support import CLUSTER_SETTINGS, session_settings
 
 
@@ -9,6 +8,6 @@ from tests.support import CLUSTER_SETTINGS, session_settings
 def as_if_large(spark, monkeypatch):
     """Make a few rows take many batches, blocks and shards, and salted joins for broadcasts."""
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 3000)
-    settings = {BROADCAST_SETTING: "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "23"}
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "23"}
     with session_settings(spark, {**CLUSTER_SETTINGS, **settings}):
         yield
