@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stewardry.operators.grouping import stack
 from stewardry.operators.skew import join_lookup
 from stewardry.schema import TABLE_KEY
-from stewardry.sources.scratch import materialize_counting, materialize_measuring
+from stewardry.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 
 def _longer(hops: Column | int) -> Column:
@@ -36,12 +36,22 @@ def _both_ways(rows: DataFrame, middle: str, side: str, names: tuple[str, str])
     )
 
 
-def _first_strides(relays: DataFrame) -> DataFrame:
-    """The links of chains: locations that join exactly two relays, and relays that join two such.
+def _first_strides(relays: DataFrame, most_per_key: int) -> DataFrame:
+    """The steps of chains: links between locations that each have exactly two links.
 
-    A stride leads from a `location` `via` a table to an `end`, where the `onward` table goes on.
+    All relays between the same two shared locations are one link. A stride leads from a `location`
+    `via` a link to an `end`, where the `onward` link goes on.
     """
-    joints = _both_ways(relays, "location", TABLE_KEY, ("via", "onward"))
+    shared = relays.groupBy("location").count().where("count > 1")
+    links = (
+        join_lookup(relays, shared, ["location"], [TABLE_KEY], "left_semi", most_per_key)
+        .groupBy(TABLE_KEY)
+        .agg(F.array(F.min("location"), F.max("location")).alias("link"), F.count("*").alias("ends"))
+        .where("ends = 2")
+        .select("link", F.explode("link").alias("location"))
+        .distinct()
+    )
+    joints = materialize(_both_ways(links, "location", "link", ("via", "onward")))
     bridges = _both_ways(joints, "via", "location", ("location", "end"))
     return bridges.join(joints.withColumnRenamed("location", "end"), ["end", "via"])
 
@@ -63,7 +73,7 @@ def routes_of_locations(seeds: DataFrame, relays: DataFrame, most_per_key: int)
     relays, relay_count = materialize_counting(relays)
     most_per_key = min(most_per_key, relay_count)
     routes, improved = materialize_counting(seeds.withColumn("is_new", F.lit(True)))
-    strides, stride_count, length = _first_strides(relays), relay_count, 1
+    strides, stride_count, length = _first_strides(relays, most_per_key), relay_count, 1
     shortcuts: list[DataFrame] = []
     while improved and relay_count:
         # A ring never runs out of strides, but no route is longer than there are relays.

@@ -39,7 +39,11 @@ def rescore(silver: DataFrame, rule_sets: DataFrame, official: Rules = OFFICIAL_
         .select(*settings, (F.array_position(declared, F.col("field")) - 1).alias("place"))
     )
     if rule_sets.count() <= _MOST_BROADCAST_RULE_SETS:
-        scored = F.broadcast(scored)
+        scored, slices = F.broadcast(scored.withColumn("slice", F.lit(0))), 1
+    else:
+        # There are only 26 fields to join by, so the tables are cut into slices as well.
+        slices = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        scored = scored.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
 
     width = F.count("*")
     official_score = mean_row_score(sum(map(F.count, official.scored_fields)), width, official)
@@ -52,13 +56,14 @@ def rescore(silver: DataFrame, rule_sets: DataFrame, official: Rules = OFFICIAL_
             width.alias("width"),
             official_tier.alias("official_tier"),
         )
-        .select(*table, F.posexplode("values").alias("place", "filled"))
+        .withColumn("slice", F.pmod(F.hash(*TABLE_NAMES), slices))
+        .select(*table, "slice", F.posexplode("values").alias("place", "filled"))
     )
 
     score = percentage(F.sum("filled"), F.col("width") * F.col("field_count"), 2)
     tier = maturity_tier(F.col("table_completeness_pct"), F.col("high_min"), F.col("medium_min"))
     return (
-        filled.join(scored, "place")
+        filled.join(scored, ["place", "slice"])
         .groupBy(*table, *settings)
         .agg(score.alias("table_completeness_pct"))
         .withColumn("maturity_tier", tier)
@@ -72,9 +77,9 @@ def rescore(silver: DataFrame, rule_sets: DataFrame, official: Rules = OFFICIAL_
 
 
 def sweep_thresholds(
-    tables: DataFrame, high_mins: Sequence[
-        int
-    ] = HIGH_MINS, medium_mins: Sequence[int] = MEDIUM_MINS
+    tables: DataFrame,
+    high_mins: Sequence[int] = HIGH_MINS,
+    medium_mins: Sequence[int] = MEDIUM_MINS,
 ) -> DataFrame:
     """Tier counts for each pair of thresholds, from one count per threshold."""
     score = F.col("table_completeness_pct")
