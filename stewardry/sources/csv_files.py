@@ -7,23 +7,28 @@ are then dealt out, so one large file does not hold up the load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.operators.skew import join_lookup
+from stewardry.sources.csv_lines import join_quoted_lines
 from stewardry.sources.records import (
     as_records,
     as_utf8,
     bytewise,
     field_places,
     in_declared_order,
+    read_lines,
     spread,
 )
+from stewardry.sources.scratch import materialize_counting
 
 # All repeats are possessive: a match never backtracks, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UP_TO_SEPARATOR = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf"(?:{_QUOTED})?+{_UP_TO_SEPARATOR}"
 _RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_HEADER = rf"\A(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 _CELL = rf'\G({_QUOTED}|[^",][^,]*+|),'
 
 
@@ -45,30 +50,51 @@ def _value(cell: Column) -> Column:
     return F.when(~cell.isin("", '""'), _unquoted(cell))
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    first = F.make_valid_utf8(as_utf8(F.get("records", 0)))
-    return files.select("source_file", _records("content").alias("records")).withColumn(
-        "header", F.transform(_cells(first), _unquoted)
-    )
+def _names(header: Column) -> Column:
+    return F.transform(_cells(F.make_valid_utf8(header)), _unquoted)
+
+
+def _layout() -> list[Column]:
+    """Where the `header` puts the declared fields, and how many it has in all."""
+    return [field_places(F.col("header")).alias("places"), F.array_size("header").alias("width")]
 
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Each file's `header` names; null for an empty file."""
-    return _with_header(files).select("source_file", "header")
+    first = files.select("source_file", F.regexp_extract(bytewise("content"), _HEADER, 1).alias("raw"))
+    names = F.when(F.col("raw") != "", _names(as_utf8("raw")))
+    return first.select("source_file", names.alias("header"))
 
 
 def read_records(files: DataFrame) -> DataFrame:
     """The records after each file's header. One of another width than the header is rejected."""
-    bodies = _with_header(files).select(
-        "source_file",
-        field_places(F.col("header")).alias("places"),
-        F.array_size("header").alias("width"),
-        "records",
+    bodies = (
+        files.select("source_file", _records("content").alias("records"))
+        .withColumn("header", _names(as_utf8(F.get("records", 0))))
+        .select("source_file", *_layout(), "records")
     )
     body = F.slice("records", 2, F.array_size("records"))
     records = bodies.select(
         "source_file", "places", "width", F.posexplode(body).alias("line", "raw")
     )
+    return _parse(spread(records, "source_file", "line").withColumn("text", as_utf8("raw")))
+
+
+def read_path(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The records of a file of any size, or of a folder's files with such names."""
+    records, count = materialize_counting(join_quoted_lines(read_lines(spark, path, names)))
+    headers = (
+        records.groupBy("path")
+        .agg(F.min(F.struct("place", "text")).alias("first"))
+        .withColumn("header", _names(F.col("first.text")))
+        .select("path", F.col("first.place").alias("header_place"), *_layout())
+    )
+    with_header = join_lookup(records, headers, ["path"], ["place"], "inner", count)
+    return _parse(with_header.where("place != header_place"))
+
+
+def _parse(records: DataFrame) -> DataFrame:
+    """The fields of each record's `text`, given its file's `_layout`."""
     reason = (
         F.when(~F.is_valid_utf8("text"), "invalid encoding")
         .when(F.array_size("written") == 0, "invalid quoting")
@@ -77,9 +103,7 @@ def read_records(files: DataFrame) -> DataFrame:
         .when(F.array_size("written") > F.col("width"), "too many fields")
     )
     parsed = (
-        spread(records, "source_file", "line")
-        .withColumn("text", as_utf8("raw"))
-        .withColumn("written", _cells(F.col("text")))
+        records.withColumn("written", _cells(F.col("text")))
         .withColumn("reason", reason)
         .withColumn("values", F.transform(in_declared_order("written", "places"), _value))
     )

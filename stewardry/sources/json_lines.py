@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.schema import BRONZE_SCHEMA
-from stewardry.sources.records import as_records, as_utf8, bytewise, spread
+from stewardry.sources.records import as_records, as_utf8, bytewise, read_lines, spread
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -23,10 +23,9 @@ def read_records(files: DataFrame) -> DataFrame:
     return _parse(spread(lines, "source_file", "line").withColumn("text", as_utf8("raw")))
 
 
-def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a file or folder of any size, which Spark splits among tasks as it reads."""
-    lines = spark.read.text(path, lineSep="\n")
-    return _parse(lines.selectExpr("_metadata.file_name AS source_file", "value AS text"))
+def read_path(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The records of a file of any size, or of a folder's files with such names."""
+    return _parse(read_lines(spark, path, names))
 
 
 def _parse(lines: DataFrame) -> DataFrame:

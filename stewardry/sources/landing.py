@@ -27,9 +27,9 @@ def _as_uploads(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """A file, or the files of a folder, as `source_file`, `modified_at` and `content`."""
-    return _as_uploads(spark.read.format("binaryFile").load(str(path)))
+def read_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """A file, or a folder's files with such names, as `source_file`, `modified_at` and `content`."""
+    return _as_uploads(spark.read.format("binaryFile").load(str(path), pathGlobFilter=names))
 
 
 def read_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,6 +69,22 @@ def read_records(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFram
     return stack([_READERS[name].read_records(of_formats(files, [name])) for name in formats])
 
 
+def _read_path(spark: SparkSession, path: str, ending: str, names: str = "*") -> DataFrame:
+    """The records of files on disk. Only a workbook has to be read in one piece."""
+    if ending == "xlsx":
+        return workbooks.read_records(read_files(spark, path, names))
+    return _READERS[ending].read_path(spark, path, names)
+
+
+def read_uploaded_records(spark: SparkSession, source_dir: str, formats: Sequence[str]) -> DataFrame:
+    """The accepted and rejected records of the uploads of the given formats."""
+    folder = folders.child(source_dir, _LANDING)
+    if not folders.exists(spark, folder):
+        return read_records(read_table(spark, source_dir, _LANDING), formats)
+    any_case = {name: "".join(f"[{letter}{letter.upper()}]" for letter in name) for name in formats}
+    return stack([_read_path(spark, folder, name, f"*.{any_case[name]}") for name in formats])
+
+
 def read_headers(files: DataFrame) -> DataFrame:
     """The `header` of every workbook and CSV file."""
     with_header = ("xlsx", "csv")
@@ -85,10 +101,7 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     ending = path.rpartition(".")[2].lower()
     if ending not in FORMATS:
         return spark.read.schema(BRONZE_SCHEMA).parquet(path)
-    if ending == "jsonl":
-        records = json_lines.read_path(spark, path)
-    else:
-        records = _READERS[ending].read_records(read_files(spark, path))
+    records = _read_path(spark, path, ending)
     failure = F.raise_error(F.concat_ws(": ", "source_file", "reason", "raw_record"))
     is_sound = F.when(F.isnull("reason"), True).otherwise(failure)
     return records.where(is_sound).select(*RECORD_FIELDS)

@@ -6,7 +6,7 @@ the 26 text fields, and, for what it could not accept, a `reason` and the `raw_r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.schema import RECORD_FIELDS
@@ -22,6 +22,20 @@ def bytewise(content: Column | str) -> Column:
     return F.regexp_replace(text, r"\A\xEF\xBB\xBF", "")
 
 
+def read_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The `source_file` and `text` of each line of a file, or of a folder's files with such names.
+
+    Spark splits files of any size among tasks. Each line has the `path` and `split` that it is from.
+    """
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path, lineSep="\n", pathGlobFilter=names).select(
+        name.alias("source_file"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("text"),
+    )
+
+
 def as_utf8(piece: Column | str) -> Column:
     """A piece of `bytewise` text as the text that its bytes encode; it may be invalid."""
     return F.encode(piece, _BYTEWISE).cast("string")

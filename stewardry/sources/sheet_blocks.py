@@ -1,8 +1,8 @@
 """A workbook's first sheet, cut into blocks. This runs inside Spark tasks, once per file.
 
 An .xlsx file is a zip archive of XML parts (ECMA-376), which Spark has no function to open. A
-block can be parsed on its own: it holds the sheet up to its header, some later rows, and the
-shared strings that they use.
+block can be parsed on its own: it holds the sheet up to its header, some later rows, the closing
+tags, and the shared strings that the rows may use.
 """
 
 from __future__ import annotations
@@ -13,29 +13,25 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from xml.etree import ElementTree
 from xml.parsers import expat
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
-from stewardry.sources.sheet_cells import text_of
-
-SCHEMA = pa.schema(
-    {
-        "source_file": pa.string(),
-        "block": pa.int32(),
-        "xml": pa.string(),
-        "shared": pa.map_(pa.int32(), pa.string()),
-        "reason": pa.string(),
-    }
-)
+from stewardry.sources.sheet_cells import SCHEMA, parse_block, text_of, unreadable
 
 # About how many characters of XML make a block.
 BLOCK_SIZE = 1 << 20
 
-_ROW_END = re.compile(r"</(?:\w+:)?row\s*>|<(?:\w+:)?row\b[^>]*/>")
-_SHARED_CELL = re.compile(r"""t=["']s["'][^<>]*>\s*<(?:\w+:)?v>\s*(\d+)""")
+# Comments, CDATA sections and instructions are matched too, to step over look-alikes inside them.
+_ROW_END = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:]]>|\Z)|\?.*?(?:\?>|\Z)"
+    r"|(?P<row>/(?:\w+:)?row\s*>|(?:\w+:)?row\b[^>]*/>))",
+    re.DOTALL,
+)
+_INTEGER_VALUE = re.compile(r"<(?:\w+:)?v\b[^>]*>\s*(\d{1,9})")
 
 _UNREADABLE = (
     BadZipFile,
@@ -76,6 +72,12 @@ def _first_sheet(archive: ZipFile) -> tuple[str, list[str]]:
     return parts[link], shared
 
 
+def _row_end(xml: str, least: int) -> int | None:
+    """Where the first row ends that reaches beyond `least` characters."""
+    ends = (match.end() for match in _ROW_END.finditer(xml) if match["row"])
+    return next((end for end in ends if end > least), None)
+
+
 def _pieces(archive: ZipFile, part: str) -> Iterator[str]:
     """The sheet's XML up to the end of its header, and then the rest, cut at the ends of rows."""
     with archive.open(part) as stream:
@@ -84,45 +86,44 @@ def _pieces(archive: ZipFile, part: str) -> Iterator[str]:
         pending, least = "", 0
         while more := text.read(BLOCK_SIZE):
             pending += more
-            # Inside a comment or CDATA section, what looks like the end of a row is not one.
-            while (end := _ROW_END.search(pending, least)) and "<!" not in pending[: end.end()]:
-                yield pending[: end.end()]
-                pending, least = pending[end.end() :], BLOCK_SIZE
+            while len(pending) > least and (end := _row_end(pending, least)):
+                yield pending[:end]
+                pending, least = pending[end:], BLOCK_SIZE
         yield from [pending] if least else [pending, ""]
 
 
 def _used(xml: str, shared: list[str]) -> dict[int, str]:
-    return {index: shared[index] for index in map(int, set(_SHARED_CELL.findall(xml)))}
+    numbers = map(int, set(_INTEGER_VALUE.findall(xml)))
+    return {number: shared[number] for number in numbers if number < len(shared)}
 
 
-def _check(pieces: Iterator[str], shared: list[str]) -> None:
-    """Raise unless the sheet is well-formed to its end and all its shared strings exist."""
-    parser = expat.ParserCreate(namespace_separator=" ")
-    for piece in pieces:
-        parser.Parse(piece)
-        _used(piece, shared)
-    parser.Parse("", True)
+def _closing_tags(header: str) -> str:
+    """What closes the elements that are still open after the header."""
+    parser, names = expat.ParserCreate(), []
+    parser.StartElementHandler = lambda name, _: names.append(name)
+    parser.EndElementHandler = lambda _: names.pop()
+    parser.Parse(header)
+    return "".join(f"</{name}>" for name in reversed(names))
 
 
-def _blocks(content: bytes, with_rows: bool) -> Iterator[dict]:
-    """The whole file is checked before any block is released, so a broken one gives no rows."""
+def _blocks(content: bytes) -> Iterator[dict]:
     try:
         archive = ZipFile(io.BytesIO(content))
         part, shared = _first_sheet(archive)
-        _check(_pieces(archive, part), shared)
+        pieces = _pieces(archive, part)
+        header = next(pieces)
+        for number, (rows, following) in enumerate(pairwise(chain(pieces, [None]))):
+            xml = header + rows + ("" if following is None else _closing_tags(header))
+            block = {"xml": xml, "shared": _used(xml, shared)}
+            yield block if number else parse_block(**block)
     except _UNREADABLE as error:
-        yield {"reason": f"unreadable workbook: {type(error).__name__}: {error}"}
-        return
-    pieces = _pieces(archive, part)
-    header = next(pieces)
-    for number, rows in enumerate(pieces if with_rows else [""]):
-        xml = header + rows
-        yield {"block": number, "xml": xml, "shared": _used(xml, shared)}
+        yield unreadable(error)
 
 
-def cut_files(batches: Iterator[pa.RecordBatch], with_rows: bool) -> Iterator[pa.RecordBatch]:
-    """For each file, its blocks or why it is unreadable. Without rows, one block has the header."""
+def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's blocks. The first, which is all that most files have, is parsed right away."""
     for batch in batches:
         for name, content in zip(batch["source_file"], batch["content"]):
-            for block in _blocks(content.as_py(), with_rows):
-                yield pa.RecordBatch.from_pylist([{"source_file": name.as_py(), **block}], SCHEMA)
+            for number, block in enumerate(_blocks(content.as_py())):
+                block |= {"source_file": name.as_py(), "block": number}
+                yield pa.RecordBatch.from_pylist([block], SCHEMA)

@@ -9,9 +9,13 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
+# A block has its `xml` and `shared` strings until it is parsed, and then the other fields.
 SCHEMA = pa.schema(
     {
         "source_file": pa.string(),
+        "block": pa.int32(),
+        "xml": pa.string(),
+        "shared": pa.map_(pa.int32(), pa.string()),
         "header": pa.list_(pa.string()),
         "rows": pa.list_(pa.list_(pa.string())),
         "reason": pa.string(),
@@ -56,23 +60,24 @@ def _cells(row: ElementTree.Element, shared: Mapping[int, str]) -> list[str | No
     return [cells.get(place + 1) or None for place in range(max(cells, default=0))]
 
 
-def _parse(xml: str, shared: Mapping[int, str]) -> dict:
-    # A block lacks the sheet's closing tags, so the parser is never closed.
-    parser = ElementTree.XMLPullParser()
+def unreadable(error: Exception) -> dict:
+    """A block that gives the reason why its file is rejected."""
+    return {"reason": f"unreadable workbook: {type(error).__name__}: {error}"}
+
+
+def parse_block(xml: str, shared: Mapping[int, str]) -> dict:
+    """The block's header and non-empty rows, or why it is unreadable."""
     try:
-        parser.feed(xml)
-        ended = (element for _, element in parser.read_events())
-        rows = [_cells(row, shared) for row in ended if row.tag.endswith("row")]
+        rows = [_cells(row, shared) for row in ElementTree.fromstring(xml).iterfind(".//{*}row")]
     except (ElementTree.ParseError, LookupError, ValueError) as error:
-        return {"reason": f"unreadable workbook cells: {error!r}"}
+        return unreadable(error)
     return {"header": rows[0] if rows else [], "rows": [row for row in rows[1:] if any(row)]}
 
 
 def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, its header and non-empty rows, or why it is unreadable."""
+    """Parse each of the blocks."""
     for batch in batches:
         for place in range(len(batch)):
             (block,) = batch.slice(place, 1).to_pylist()
-            if not block["reason"]:
-                block |= _parse(block["xml"], dict(block["shared"]))
+            block |= parse_block(block.pop("xml"), dict(block.pop("shared")))
             yield pa.RecordBatch.from_pylist([block], SCHEMA)

@@ -1,45 +1,54 @@
 """Uploaded Excel workbooks: the first sheet of each, read by its header row.
 
-Files are dealt out over the cluster, unzipped and cut into blocks of rows. The blocks are dealt out
-again for parsing, which is most of the work, so one large workbook does not hold up the load.
+Files are dealt out over the cluster, unzipped and cut into blocks of rows. Blocks after a file's
+first are dealt out again for parsing, which is most of the work, so one large workbook does not hold
+up the load. A file is readable only if all its blocks are, so its size never changes the outcome.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stewardry.operators.skew import join_lookup
 from stewardry.sources import sheet_blocks, sheet_cells
 from stewardry.sources.records import as_records, field_places, in_declared_order, spread
+from stewardry.sources.scratch import materialize, materialize_measuring
 
-# The only Python that runs in tasks travels with them, so executors need not have this package.
+# The Python that runs in tasks travels with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sheet_blocks)
 cloudpickle.register_pickle_by_value(sheet_cells)
 
 
-def _blocks(files: DataFrame, with_rows: bool) -> DataFrame:
-    """Per block of each file, its `header` and `rows`, or the `reason` why it has none."""
-    blocks = spread(files.select("source_file", "content"), "source_file").mapInArrow(
-        partial(sheet_blocks.cut_files, with_rows=with_rows), from_arrow_schema(sheet_blocks.SCHEMA)
-    )
-    return spread(blocks, "source_file", "block").mapInArrow(
-        sheet_cells.parse_blocks, from_arrow_schema(sheet_cells.SCHEMA)
+def _blocks(files: DataFrame, *unneeded: str) -> DataFrame:
+    """The parsed blocks of the readable files, and one with the `reason` for each of the others."""
+    schema = from_arrow_schema(sheet_cells.SCHEMA)
+    dealt = spread(files.select("source_file", "content"), "source_file")
+    cut, waiting = materialize_measuring(
+        dealt.mapInArrow(sheet_blocks.cut_files, schema).drop(*unneeded), F.count("xml")
     )
+    if not waiting:
+        return cut
+    later = spread(cut.where("xml IS NOT NULL"), "source_file", "block")
+    parsed = materialize(later.mapInArrow(sheet_cells.parse_blocks, schema).drop(*unneeded))
+    blocks = cut.where("xml IS NULL").union(parsed)
+    faults = blocks.where("reason IS NOT NULL").groupBy("source_file")
+    first_faults = faults.agg(F.min("block").alias("first_fault"))
+    judged = join_lookup(blocks, first_faults, ["source_file"], ["block"], "left", waiting + 2)
+    return judged.where("first_fault IS NULL OR block = first_fault")
 
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Each file's `header` names; null for an unreadable workbook."""
-    return _blocks(files, with_rows=False).select("source_file", "header")
+    return _blocks(files, "rows").where("block = 0 OR reason IS NOT NULL").select("source_file", "header")
 
 
 def read_records(files: DataFrame) -> DataFrame:
     """The non-empty rows after each header, and one rejected row per unreadable workbook."""
     parsed = (
-        _blocks(files, with_rows=True)
+        _blocks(files)
         .withColumn("places", field_places(F.col("header")))
         .withColumn("cells", F.explode_outer("rows"))
         .where("cells IS NOT NULL OR reason IS NOT NULL")

@@ -89,13 +89,21 @@ def test_an_extract_may_be_a_folder_of_parts(spark, tmp_path, ending):
     assert_same_rows(landing.read_extract(spark, f"{extract}/"), written)
 
 
-def test_one_large_json_extract_is_split_among_tasks(spark, tmp_path):
-    written = [record(number) for number in range(100)]
-    (tmp_path / "catalog.jsonl").write_bytes(catalogs.json_file(written))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        extract = landing.read_extract(spark, tmp_path / "catalog.jsonl")
-        assert extract.rdd.getNumPartitions() > 4
-        assert_same_rows(extract, written)
+@pytest.mark.parametrize("ending", ["csv", "jsonl"])
+def test_one_large_extract_is_split_among_tasks_even_inside_quotes(spark, tmp_path, ending):
+    texts = [*TEXTS, "a,b\n\n" * 3000, '"\n",\n' * 2000]
+    written = [record(n, column_id=texts[n % 12], column_desc=texts[n % 11]) for n in range(60)]
+    path = tmp_path / f"catalog.{ending}"
+    path.write_bytes(b"\xef\xbb\xbf" + WRITERS[ending](written))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        assert records.read_lines(spark, str(path)).rdd.getNumPartitions() > 20
+        assert_same_rows(landing.read_extract(spark, path), written)
+
+
+def test_a_quote_inside_a_field_of_an_extract_opens_nothing(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'\ncolumn_id,table_id\n5" disk,T\n\r\n6" disk,"U\n""V"\nC,W')
+    ids = landing.read_extract(spark, tmp_path / "a.csv").select("column_id", "table_id").collect()
+    assert sorted(ids) == [('5" disk', "T"), ('6" disk', 'U\n"V'), ("C", "W")]
 
 
 def test_csv_fields_are_found_by_their_first_exact_header(spark):
@@ -176,11 +184,14 @@ def test_one_large_workbook_is_parsed_by_many_tasks(spark, monkeypatch, encoding
     shared = [f"<si><t>{text}</t></si>" for text in (*ids, "")]
     lookalike = '<c t="inlineStr"><is><t><![CDATA[' + "</row>" * 200 + "]]></t></is></c>"
     rows = [
-        inline_cell("column_id") + inline_cell("table_id"),
-        *(shared_cell(index) + shared_cell(len(ids)) for index in range(len(ids))),
+        inline_cell("column_id") + "<!-- </row> -->" + inline_cell("table_id"),
         lookalike,
+        *(shared_cell(index) + shared_cell(len(ids)) for index in range(len(ids))),
     ]
-    files = as_frame(spark, "landing_files", [upload("a.xlsx", workbook(rows, shared, encoding))])
+    uploaded = [upload("a.xlsx", workbook(rows, shared, encoding))]
+    first, *later = sheet_blocks.cut_files(catalogs.as_table("landing_files", uploaded).to_batches())
+    assert first["xml"].null_count == 1 and len(later) > 20
+    files = as_frame(spark, "landing_files", uploaded)
     parsed = landing.read_records(files).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.column_id for row in parsed) == sorted([*ids, "</row>" * 200])
     assert {(row.table_id, row.reason) for row in parsed} == {(None, None)}
@@ -200,13 +211,16 @@ def test_an_empty_first_row_is_a_header_without_names(spark):
         workbook([inline_cell("column_id"), *[inline_cell("C")] * 50_000, "<c>"]),
         workbook([inline_cell("column_id"), *[inline_cell("C")] * 50_000, shared_cell(7)]),
         workbook([inline_cell("column_id"), inline_cell("C", "ZZZZZZ2")]),
+        workbook([inline_cell("column_id"), *[inline_cell("C")] * 50_000, inline_cell("C", "ZZZZ9")]),
     ],
-    ids=["empty", "cut off", "broken at its end", "missing shared text", "no such column"],
+    ids=["empty", "cut off", "broken at its end", "missing shared text", "no such column", "late address"],
 )
-def test_an_unreadable_workbook_gives_no_rows_and_one_reason(spark, content):
+def test_an_unreadable_workbook_gives_no_rows_no_header_and_one_reason(spark, content):
     accepted, (reason,) = parse(spark, "a.xlsx", content)
     assert accepted == []
     assert reason.startswith("unreadable workbook")
+    files = as_frame(spark, "landing_files", [upload("a.xlsx", content)])
+    assert landing.read_headers(files).collect() == [("a.xlsx", None)]
 
 
 def _csv_records(content):
