@@ -4,6 +4,9 @@ Spark's own overwrite deletes a table before it has the replacement, and its app
 when a job is repeated. So every write goes to a new numbered folder and counts only once Spark has
 marked it with `_SUCCESS`. It carries the label of the run or micro-batch that made it, and a table
 takes each label once. Nothing is deleted here. A table has one writer at a time.
+
+Large tables of column records are bucketed by their key, so that only the changes are shuffled when
+the two meet.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stewardry.operators.grouping import first_per_key, stack, without_keys
-from stewardry.schema import DELETED
-from stewardry.sources import folders
+from stewardry.schema import COLUMN_KEY, DELETED, REGISTRATION_KEY
+from stewardry.sources import buckets, folders
 
 _LABEL = r"[A-Za-z0-9_.-]+"
-_FOLDER = rf"(\d+)-(full|compacted|append|changes)-({_LABEL})-[0-9a-f]+"
+_FOLDER = rf"(\d+)-(full|compacted|append|gathered|changes)-({_LABEL})-[0-9a-f]+(?:_(\d+))?"
+_WHOLE = ("full", "compacted")
 
 
 class Write(NamedTuple):
@@ -33,6 +38,7 @@ class Write(NamedTuple):
     kind: str
     label: str
     path: str
+    buckets: int
 
 
 def new_label() -> str:
@@ -41,18 +47,23 @@ def new_label() -> str:
 
 
 def _in_effect(history: list[Write], as_of: str | None = None) -> list[Write]:
-    """Of the writes up to a label, the last that holds the whole table and those after it."""
+    """Of the writes up to a label, those whose rows no later one has taken over."""
     ends = [place for place, write in enumerate(history, 1) if as_of in (None, write.label)]
-    writes = history[: max(ends, default=0)]
-    whole = [place for place, write in enumerate(writes) if write.kind in ("full", "compacted")]
-    return writes[max(whole, default=0) :]
+    writes: list[Write] = []
+    for write in history[: max(ends, default=0)]:
+        if write.kind in _WHOLE:
+            writes = []
+        elif write.kind == "gathered":
+            writes = [earlier for earlier in writes if earlier.kind != "append"]
+        writes.append(write)
+    return writes
 
 
 class Table:
     """The table at `<root>/<layer>/<name>`. Only a table with a key takes upserts."""
 
-    # A table is rewritten once its pending upserts reach this share of its size, or once this
-    # many writes have been added to it, so that a long-running stream does not slow its readers.
+    # So that a long-running stream does not slow its readers, a table is rewritten once its pending
+    # upserts reach this share of its size or this count. Appends are only gathered with each other.
     COMPACTION_SHARE = 0.25
     COMPACTION_COUNT = 200
 
@@ -62,13 +73,15 @@ class Table:
         self.name = name
         self.key = list(key)
         self.path = folders.child(root, layer, name)
+        self._holds_columns = self.key in (COLUMN_KEY, REGISTRATION_KEY)
         self._schemas: dict[str, StructType] = {}
+        self._size_of = cache(partial(folders.size_in_bytes, spark))
 
     def history(self) -> list[Write]:
         """The finished writes, oldest first."""
         markers = folders.matching(self.spark, self.path, "*/_SUCCESS")
         return sorted(
-            Write(int(name[1]), name[2], name[3], path)
+            Write(int(name[1]), name[2], name[3], path, int(name[4] or 1))
             for path in map(posixpath.dirname, markers)
             if (name := re.fullmatch(_FOLDER, posixpath.basename(path)))
         )
@@ -94,7 +107,13 @@ class Table:
         rows = self._scan([write for write in writes if write.kind != "changes"])
         if change_sets := [write for write in writes if write.kind == "changes"]:
             changes = self._net_changes(change_sets)
-            rows = stack([without_keys(rows, changes, self.key), changes])
+            # Ids are never null, and only a plain equality can use the buckets.
+            untouched = (
+                rows.join(changes, self.key, "left_anti").select(*rows.columns)
+                if self._holds_columns
+                else without_keys(rows, changes, self.key)
+            )
+            rows = stack([untouched, changes])
         if with_deleted or DELETED not in rows.columns:
             return rows
         return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
@@ -129,8 +148,9 @@ class Table:
         """Add rows of the table's schema."""
         if not (label and self.has(label)):
             self._write("append", rows, label or new_label())
-        if len(self.current_paths()) > self.COMPACTION_COUNT:
-            self._compact()
+        recent = [write for write in _in_effect(self.history()) if write.kind == "append"]
+        if len(recent) > self.COMPACTION_COUNT:
+            self._write("gathered", self._scan(recent), self.last_label())
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> None:
         """Insert, replace or, where `_deleted` is true, delete rows; at most one per key.
@@ -141,7 +161,7 @@ class Table:
             raise ValueError(f"{self.path} has no key to match changes by")
         if not (label and self.has(label)):
             self._write("changes" if self.exists() else "full", changes, label or new_label())
-        base, *later = (folders.size_in_bytes(self.spark, path) for path in self.current_paths())
+        base, *later = map(self._size_of, self.current_paths())
         if len(later) >= self.COMPACTION_COUNT or sum(later) > self.COMPACTION_SHARE * base:
             self._compact()
 
@@ -180,14 +200,22 @@ class Table:
         number = max((write.number for write in self.history()), default=0) + 1
         name = f"{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folders.child(self.path, name))
+        if self._holds_columns and kind in _WHOLE and (count := buckets.count_for(rows)) > 1:
+            name += f"_{count}"
+            buckets.write(rows.sparkSession, writer, folders.child(self.path, name), self.key, count)
+        else:
+            writer.parquet(folders.child(self.path, name))
         self._schemas[name] = rows.schema
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        reader = self.spark.read
-        if schema := self._schemas.get(posixpath.basename(writes[-1].path)):
-            reader = reader.schema(schema)
-        return reader.parquet(*(write.path for write in writes))
+        """The rows of the writes, under the schema of the last."""
+        last = writes[-1]
+        name = posixpath.basename(last.path)
+        if name not in self._schemas:
+            self._schemas[name] = self.spark.read.parquet(last.path).schema
+        if last.buckets > 1:
+            return buckets.read(self.spark, self._schemas[name], last.path, self.key, last.buckets)
+        return self.spark.read.schema(self._schemas[name]).parquet(*(write.path for write in writes))
 
     def _net_changes(self, change_sets: Sequence[Write]) -> DataFrame:
         changes = self._scan(change_sets)

@@ -6,9 +6,12 @@ import pytest
 
 from stewardry.jobs import JOBS
 from stewardry.operators import gold, silver
-from stewardry.plans import refresh
+from stewardry.plans import changes, refresh
+from stewardry.sources import buckets
+from stewardry.sources.stored_table import Table
 from stewardry.sources.tables import read_table
-from tests.support import plan_of, session_settings
+from stewardry.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, expected, plan_of, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -45,3 +48,17 @@ def test_reports_read_only_the_fields_that_they_need(spark, sample, tmp_path):
     low_tables = JOBS["low_maturity_count"](spark, str(tmp_path / "dev"))
     assert scanned_fields(low_tables) == {"maturity_tier"}
     assert "EqualTo(maturity_tier,Low)" in final_plan(low_tables)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_large_stored_silver_is_not_shuffled_when_read_after_a_merge(
+    spark, sample, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 1000)
+    monkeypatch.setattr(Table, "COMPACTION_SHARE", 1000)
+    root = tmp_path / "the team's lake"
+    changes.silver_merge_updates(spark, sample, root=root)
+    merged = changes.merged_silver(Warehouse.open(spark, root=root))
+    above_base, scan, _ = final_plan(merged).partition("Bucketed: true")
+    assert scan and "SortMergeJoin" in above_base and "Exchange" not in above_base
+    assert_same_rows(merged, expected(sample, "silver_merge_updates"))

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from stewardry.jobs import JOBS
+from stewardry.sources import buckets
 from stewardry.sources.stored_table import Table
 from stewardry.sources.warehouse import Warehouse
 from stewardry.streaming.runner import Pace
@@ -31,6 +32,7 @@ def test_shuffled_batches_and_a_crash_do_not_change_the_result(
     spark, awkward, tmp_path, monkeypatch, name
 ):
     monkeypatch.setattr(Table, "COMPACTION_SHARE", 1.5)
+    monkeypatch.setattr(buckets, "count_for", lambda rows: 2)
     source, first_written = STREAMS[name]
     tables = awkward_tables()
     arriving = tables.pop(source)

@@ -68,6 +68,14 @@ def test_many_appends_are_gathered_into_one_folder(spark, table, monkeypatch):
     assert table.written_by("c").collect() == [("c", 1)]
 
 
+def test_appends_never_rewrite_the_base_or_what_was_gathered_before(spark, table, monkeypatch):
+    monkeypatch.setattr(Table, "COMPACTION_COUNT", 1)
+    table.overwrite(spark.range(100, numPartitions=1))
+    for _ in range(4):
+        table.append(spark.range(1, numPartitions=1))
+    assert [spark.read.parquet(path).count() for path in table.current_paths()] == [100, 2, 2]
+
+
 @pytest.mark.parametrize("compaction_share", [0, 1000])
 def test_upserts_apply_in_order(spark, table, monkeypatch, compaction_share):
     monkeypatch.setattr(Table, "COMPACTION_SHARE", compaction_share)
