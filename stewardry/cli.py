@@ -20,7 +20,7 @@ from stewardry.sources.warehouse import TARGETS, Warehouse
 from stewardry.streaming.runner import Pace
 
 # The options of every job that stores tables.
-_BUILD_OPTIONS = ("root", "target", "run_id", "rules", "resume")
+_BUILD_OPTIONS = ("root", "target", "run_id", "rules", "resume", "view_prefix")
 
 # The parameters of single jobs, each with its type and meaning.
 _JOB_OPTIONS = {
@@ -119,6 +119,9 @@ def _parser() -> argparse.ArgumentParser:
         "--resume", action="store_const", const=True, help="finish a stopped refresh, if any"
     )
     build.add_argument("--rules", type=_rules_file, help="a JSON file of fields and thresholds")
+    build.add_argument(
+        "--view-prefix", help="goes before the schema names that a refresh publishes"
+    )
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--show", type=int, default=20, help="how many rows to print otherwise")
     stored.add_argument("warehouse", help="a built warehouse: <root>/<target>")

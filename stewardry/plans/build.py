@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from stewardry.functions.aggregates import total
 from stewardry.operators import gold, loads, silver
 from stewardry.rules import OFFICIAL_RULES, Rules
-from stewardry.schema import TABLE_KEY
+from stewardry.schema import STREAMED, TABLE_KEY
 from stewardry.session import side_by_side
+from stewardry.sources.scratch import is_scratch
 from stewardry.sources.stored_table import new_label
 from stewardry.sources.tables import read_table
+from stewardry.sources.views import publish_views
 from stewardry.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,6 +38,7 @@ class Build:
     warehouse: Warehouse
     rules: Rules = OFFICIAL_RULES
     run_id: str = field(default_factory=new_label)
+    view_prefix: str | None = None
 
     @classmethod
     def start(
@@ -46,27 +49,33 @@ class Build:
         run_id: str | None = None,
         rules: Rules = OFFICIAL_RULES,
         resume: bool = False,
+        view_prefix: str | None = None,
     ) -> Build:
         """A run over the warehouse at `<root>/<target>`; these are the options of every job.
 
         With `resume`, it takes the id of the warehouse's unfinished refresh, if there is one.
+        A refresh publishes its tables as `<view_prefix><layer>.<table>`. By default `prod` has no
+        prefix, `dev` has `dev_`, and a warehouse in scratch space is not published.
         """
         warehouse = Warehouse.open(spark, target, root)
         if resume:
             run_id = run_id or warehouse.unfinished_run()
-        build = cls(warehouse, rules, run_id or new_label())
+        if view_prefix is None and not is_scratch(spark, warehouse.path):
+            view_prefix = "" if target == "prod" else f"{target}_"
+        build = cls(warehouse, rules, run_id or new_label(), view_prefix)
         logger.info("run %s on %s", build.run_id, warehouse.path)
         return build
 
-    def store_bronze(self, extract: DataFrame) -> None:
-        """Land the extract unchanged."""
-        self.warehouse.bronze.overwrite(extract, self.run_id)
+    def store_bronze(self, extract: DataFrame, source_file: str) -> None:
+        """Land the extract unchanged, with its name on each record as uploads have theirs."""
+        named = extract.select(F.lit(source_file).alias("source_file"), "*")
+        self.warehouse.bronze.overwrite(named, self.run_id)
 
     def log_load(self, source_file: str) -> None:
         """Log stored Bronze as one file. Counting it reads only Parquet footers."""
         count = self.warehouse.bronze.read().agg(F.count("*").alias("record_count"))
         entry = loads.log_entries(count.withColumn("source_file", F.lit(source_file)))
-        self.warehouse.log.append(entry, self.run_id)
+        self.warehouse.log.append(entry.withColumn(STREAMED, F.lit(False)), self.run_id)
 
     def store_silver(self, raw: DataFrame | None = None) -> None:
         """Clean and deduplicate stored Bronze, or the given raw records."""
@@ -100,6 +109,7 @@ class Build:
         """Roll stored Silver up by logical table, with the stored profile's structural check."""
         scores = gold.score_tables(self.warehouse.silver.read(), self.rules)
         summary = gold.table_summary(scores, self.warehouse.profile.read())
+        self.warehouse.record_rules(self.run_id, self.rules)
         self.warehouse.table_summary.overwrite(summary, self.run_id)
 
     def store_table_id_summary(self) -> None:
@@ -122,3 +132,10 @@ class Build:
         self.store_column_detail()
         self.store_table_summary()
         self.store_database_summary()
+
+    def rebuild_and_publish(self) -> None:
+        """Rebuild Silver and Gold from stored Bronze, and point the catalog's names at this run."""
+        self.silver_layer()
+        self.gold_layer()
+        if self.view_prefix is not None:
+            publish_views(self.warehouse, self.view_prefix, written_by=self.run_id)

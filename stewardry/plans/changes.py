@@ -43,11 +43,13 @@ def gold_incremental_refresh(spark: SparkSession, source_dir: str, **options) ->
     """Merge the edits, and update the stored table summary to what a full rebuild would give."""
     build = Build.start(spark, **options)
     warehouse = build.warehouse
+    warehouse.require_rules(build.rules)
     build.ensure_silver(source_dir)
     if not warehouse.table_summary.exists():
         records = warehouse.silver.read()
         scores = gold.score_tables(records, build.rules)
         summary = gold.table_summary(scores, materialize(silver.table_structure(records)))
+        warehouse.record_rules(warehouse.silver.last_label(), build.rules)
         warehouse.table_summary.overwrite(summary, warehouse.silver.last_label())
     merge_updates(warehouse, _updates(spark, source_dir), f"{build.run_id}.edits")
     catch_up(warehouse, build.rules)

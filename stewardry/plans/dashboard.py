@@ -104,10 +104,11 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Store all dashboard datasets from one Gold build, which is made first if there is none."""
+    """Store all dashboard datasets from one Gold build, which is made or completed first."""
     build = Build.start(spark, **options)
     warehouse = build.warehouse
-    if not (warehouse.table_summary.exists() and warehouse.column_detail.exists()):
+    if not warehouse.column_detail.has(warehouse.published_build()):
+        warehouse.require_rules(build.rules)
         build.ensure_silver(source_dir)
         build = Build(warehouse, build.rules, warehouse.silver.last_label())
         side_by_side(spark, build.store_profile, build.store_column_detail)

@@ -49,6 +49,7 @@ def catch_up(warehouse: Warehouse, rules: Rules = OFFICIAL_RULES) -> None:
             build.store_profile()
             build.gold_layer()
         else:
+            warehouse.require_rules(rules)
             with temporary_scratch(warehouse.spark):
                 _apply(build, warehouse.silver.read(seen), changes)
     if warehouse.database_summary.exists():
@@ -72,8 +73,9 @@ def _apply(build: Build, before: DataFrame, changes: DataFrame) -> None:
     warehouse, rules, label = build.warehouse, build.rules, build.run_id
     touched = materialize(_touched_keys(before, changes))
     all_keys = before.select(TABLE_KEY).union(changes.select(TABLE_KEY))
-    records = join_lookup(
-        warehouse.silver.read(label), touched, [TABLE_KEY], COLUMN_KEY, "left_semi", probe=all_keys
+    current = warehouse.silver.read(label)
+    records = materialize(
+        join_lookup(current, touched, [TABLE_KEY], COLUMN_KEY, "left_semi", probe=all_keys)
     )
     widths = silver.table_widths(records)
     scores = materialize(gold.score_tables(records, rules).join(widths, TABLE_KEY))
@@ -100,4 +102,6 @@ def _apply(build: Build, before: DataFrame, changes: DataFrame) -> None:
         warehouse.column_detail.upsert(scored.select(*gold.DETAIL_FIELDS, DELETED), label)
     if warehouse.profile.exists():
         update(warehouse.profile, silver.profile_tables(records))
+    if standard_has_moved:
+        warehouse.record_rules(label, rules)
     update(warehouse.table_summary, scores)

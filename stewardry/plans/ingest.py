@@ -8,36 +8,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stewardry.operators import loads
 from stewardry.plans.build import Build
+from stewardry.schema import STREAMED
 from stewardry.sources import landing, records
-from stewardry.sources.scratch import cached
+from stewardry.sources.scratch import cached, temporary_scratch
 from stewardry.sources.stored_table import Table
 from stewardry.sources.tables import table_path
 from stewardry.sources.warehouse import Warehouse
 
 
 def load_uploads(
-    warehouse: Warehouse,
-    files: DataFrame,
-    label: str,
-    formats: Sequence[str] = landing.FORMATS,
-    append: bool = False,
+    warehouse: Warehouse, files: DataFrame, parsed: DataFrame, label: str, streamed: bool = False
 ) -> None:
-    """Parse files once into Bronze and the quarantine, then log each file with its record count."""
-    store = Table.append if append else Table.overwrite
-    with cached(landing.read_records(files, formats)) as parsed:
+    """Store the files' parsed records in Bronze and the quarantine, and log each file's count.
+
+    A stream appends to both tables; a batch load replaces them.
+    """
+    store = Table.append if streamed else Table.overwrite
+    with cached(parsed):
         store(warehouse.bronze, records.accepted(parsed), label)
         store(warehouse.rejected_uploads, records.rejected(parsed), label)
-    files_read = landing.of_formats(files, formats)
-    counts = loads.records_per_file(files_read, warehouse.bronze.written_by(label))
-    warehouse.log.append(loads.log_entries(counts), label)
+    counts = loads.records_per_file(files, warehouse.bronze.written_by(label))
+    warehouse.log.append(loads.log_entries(counts).withColumn(STREAMED, F.lit(streamed)), label)
 
 
 def _ingest(spark: SparkSession, source_dir: str, formats: Sequence[str], **options) -> Build:
     build = Build.start(spark, **options)
-    load_uploads(build.warehouse, landing.read_uploads(spark, source_dir), build.run_id, formats)
+    files = landing.of_formats(landing.read_uploads(spark, source_dir), formats)
+    with temporary_scratch(spark):
+        parsed = landing.read_uploaded_records(spark, source_dir, formats)
+        load_uploads(build.warehouse, files, parsed, build.run_id)
     return build
 
 
@@ -61,8 +64,7 @@ def landing_to_gold(
 ) -> DataFrame:
     """Load all uploads, deduplicate across them, publish Gold, and return the table summary."""
     build = _ingest(spark, source_dir, landing.FORMATS, target=target, **options)
-    build.silver_layer()
-    build.gold_layer()
+    build.rebuild_and_publish()
     return build.warehouse.table_summary.read()
 
 

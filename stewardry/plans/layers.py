@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stewardry.operators import gold, silver
 from stewardry.rules import OFFICIAL_RULES, Rules
-from stewardry.schema import COLUMN_KEY, RECORD_FIELDS, SILVER_FIELDS, TABLE_IDENTITY, TABLE_KEY
+from stewardry.schema import (
+    COLUMN_KEY,
+    RECORD_FIELDS,
+    SILVER_FIELDS,
+    STREAMED,
+    TABLE_IDENTITY,
+    TABLE_KEY,
+)
 from stewardry.sources import folders
 from stewardry.sources.scratch import materialize
 from stewardry.sources.stored_table import Table
@@ -72,11 +79,18 @@ class Layers:
         """Some fields of Silver, in a form that is cheap to scan several times."""
         return materialize(self.silver.select(*fields))
 
+    def gold_for_reuse(self) -> tuple[DataFrame, DataFrame]:
+        """The table scores and the column detail, in a form that is cheap to scan several times."""
+        records = self.silver_for_reuse(*SILVER_FIELDS)
+        tables = materialize(gold.score_tables(records, self.rules))
+        return tables, gold.column_detail(records, self.rules)
+
 
 class StoredLayers(Layers):
     """The layers of a warehouse, all as its last published table summary saw them.
 
-    A refresh that is still running, or has failed midway, is therefore not visible.
+    A refresh that is still running, or has failed midway, is therefore not visible. A table that
+    the build left out is derived from its Silver, and never taken from another build.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -86,6 +100,10 @@ class StoredLayers(Layers):
     def _read(self, table: Table) -> DataFrame:
         return table.read(self.build if table.has(self.build) else None)
 
+    @cached_property
+    def rules(self) -> Rules:
+        return self._warehouse.published_rules() or OFFICIAL_RULES
+
     @cached_property
     def bronze(self) -> DataFrame:
         return self._read(self._warehouse.bronze).select(*RECORD_FIELDS)
@@ -108,10 +126,14 @@ class StoredLayers(Layers):
 
     @cached_property
     def structure(self) -> DataFrame:
+        if not self._warehouse.profile.has(self.build):
+            return silver.table_structure(self.silver)
         return self._read(self._warehouse.profile).select(TABLE_KEY, *silver.STRUCTURE_FIELDS)
 
     @cached_property
     def column_detail(self) -> DataFrame:
+        if not self._warehouse.column_detail.has(self.build):
+            return gold.column_detail(self.silver, self.rules)
         return self._read(self._warehouse.column_detail)
 
     @cached_property
@@ -125,20 +147,29 @@ class StoredLayers(Layers):
     def silver_for_reuse(self, *fields: str) -> DataFrame:
         return self.silver.select(*fields)
 
+    def gold_for_reuse(self) -> tuple[DataFrame, DataFrame]:
+        return self.table_scores, self.column_detail
+
 
-def open_layers(spark: SparkSession, folder: str, rules: Rules = OFFICIAL_RULES) -> Layers:
-    """The stored layers of the warehouse in the folder, or else those of its extract."""
+def open_layers(spark: SparkSession, folder: str, rules: Rules | None = None) -> Layers:
+    """The stored layers of the warehouse in the folder, or else those of its extract.
+
+    A report that scores by `rules` of its own needs a warehouse that was built with the same.
+    """
     if folders.exists(spark, folders.child(folder, "gold")):
-        return StoredLayers(Warehouse(spark, folder))
+        warehouse = Warehouse(spark, folder)
+        if rules:
+            warehouse.require_rules(rules)
+        return StoredLayers(warehouse)
     if folders.exists(spark, table_path(folder, "raw_metadata")):
-        return Layers(read_table(spark, folder, "raw_metadata"), rules)
+        return Layers(read_table(spark, folder, "raw_metadata"), rules or OFFICIAL_RULES)
     raise FileNotFoundError(f"{folder} holds neither a warehouse with Gold tables nor an extract")
 
 
 def open_log(spark: SparkSession, folder: str) -> DataFrame:
     """The ingestion log of the warehouse in the folder, or else the source table of that name."""
     if folders.exists(spark, folders.child(folder, "bronze")):
-        return Warehouse(spark, folder).log.read()
+        return Warehouse(spark, folder).log.read().drop(STREAMED)
     return read_table(spark, folder, "ingestion_log")
 
 

@@ -1,7 +1,7 @@
 """The nightly refresh, and jobs that build the warehouse up to one table and return it.
 
 All take the folder of the source tables, and the options of `Build.start`: `target`, `root`,
-`run_id`, `rules` and `resume`.
+`run_id`, `rules`, `resume` and `view_prefix`.
 """
 
 from __future__ import annotations
@@ -15,19 +15,33 @@ from stewardry.functions.aggregates import total
 from stewardry.operators import silver, validation
 from stewardry.operators.grouping import stack
 from stewardry.plans.build import Build
-from stewardry.schema import SILVER_FIELDS
+from stewardry.plans.ingest import landing_to_gold
+from stewardry.schema import RECORD_FIELDS, SILVER_FIELDS, STREAMED
 from stewardry.session import side_by_side
 from stewardry.sources import folders
 from stewardry.sources.landing import read_extract
-from stewardry.sources.scratch import scratch_path
+from stewardry.sources.scratch import materialize, scratch_path, temporary_scratch
+from stewardry.sources.stored_table import new_label
 from stewardry.sources.tables import read_table, table_path
 from stewardry.sources.warehouse import Warehouse
 
+# The tables that a refresh replaces. A rollup has a field that counts the columns behind each row.
+_REFRESHED = {
+    ("bronze", "raw_metadata"): None,
+    ("silver", "silver_metadata_columns"): None,
+    ("silver", "silver_table_profile"): "column_count",
+    ("gold", "column_governance_detail"): None,
+    ("gold", "table_governance_summary"): "total_columns",
+    ("gold", "database_governance_summary"): "total_columns",
+}
+
 
 def land(build: Build, extract_path: str) -> None:
     """Replace Bronze with an extract and log the load."""
-    build.store_bronze(read_extract(build.warehouse.spark, extract_path))
-    build.log_load(posixpath.basename(str(extract_path).rstrip("/")))
+    spark, name = build.warehouse.spark, posixpath.basename(str(extract_path).rstrip("/"))
+    with temporary_scratch(spark):
+        build.store_bronze(read_extract(spark, extract_path), name)
+    build.log_load(name)
 
 
 def refresh(spark: SparkSession, extract_path: str, target: str = "dev", **options) -> Warehouse:
@@ -42,8 +56,7 @@ def refresh(spark: SparkSession, extract_path: str, target: str = "dev", **optio
 
 def _run(build: Build, extract_path: str) -> None:
     land(build, extract_path)
-    build.silver_layer()
-    build.gold_layer()
+    build.rebuild_and_publish()
 
 
 def _adopt_log(warehouse: Warehouse, source_dir: str) -> None:
@@ -51,31 +64,24 @@ def _adopt_log(warehouse: Warehouse, source_dir: str) -> None:
     spark = warehouse.spark
     has_earlier_loads = folders.exists(spark, table_path(source_dir, "ingestion_log"))
     if has_earlier_loads and not warehouse.log.exists():
-        warehouse.log.append(read_table(spark, source_dir, "ingestion_log"))
+        earlier = read_table(spark, source_dir, "ingestion_log")
+        warehouse.log.append(earlier.withColumn(STREAMED, F.lit(False)))
+
+
+def _size(rows: DataFrame, layer: str, name: str) -> DataFrame:
+    counter = _REFRESHED.get((layer, name))
+    return rows.agg(
+        F.lit(layer).alias("layer"),
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        (total(counter) if counter else F.lit(None).cast("bigint")).alias("column_total"),
+    )
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """The rows of each refreshed table and, for the rollups, the columns that they account for."""
-    column_counts = {
-        warehouse.bronze: None,
-        warehouse.log: None,
-        warehouse.silver: None,
-        warehouse.profile: "column_count",
-        warehouse.column_detail: None,
-        warehouse.table_summary: "total_columns",
-        warehouse.database_summary: "total_columns",
-    }
-    return stack(
-        [
-            table.read().agg(
-                F.lit(table.layer).alias("layer"),
-                F.lit(table.name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                (total(count) if count else F.lit(None).cast("bigint")).alias("column_total"),
-            )
-            for table, count in column_counts.items()
-        ]
-    )
+    tables = [warehouse.log, *(warehouse.table(*name) for name in _REFRESHED)]
+    return stack([_size(table.read(), table.layer, table.name) for table in tables])
 
 
 def daily_metadata_refresh(
@@ -111,11 +117,34 @@ def refresh_resume_after_stop(
     )
 
 
+def refresh_published_tables(
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    view_prefix: str = "drill_",
+    **options,
+) -> DataFrame:
+    """A publishing drill: refresh from the extract, then from the uploads, and query by name.
+
+    Returns what a reader who knows only the catalog's names finds after each of the two nights.
+    """
+    options = {**options, "root": root or scratch_path(spark), "view_prefix": view_prefix}
+    run_id, seen = options.pop("run_id", None) or new_label(), []
+    for night, job in enumerate((daily_metadata_refresh, landing_to_gold), 1):
+        job(spark, source_dir, run_id=f"{run_id}.{night}", **options)
+        sizes = [
+            _size(spark.table(f"{view_prefix}{layer}.{name}"), layer, name)
+            for layer, name in _REFRESHED
+        ]
+        seen.append(materialize(stack(sizes).select(F.lit(night).alias("night"), "*")))
+    return stack(seen)
+
+
 def bronze_records(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Land the extract in Bronze, every record as delivered, and log the load."""
     build = Build.start(spark, **options)
     land(build, table_path(source_dir, "raw_metadata"))
-    return build.warehouse.bronze.read()
+    return build.warehouse.bronze.read().select(*RECORD_FIELDS)
 
 
 def ingestion_log(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -123,7 +152,7 @@ def ingestion_log(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     build = Build.start(spark, **options)
     _adopt_log(build.warehouse, source_dir)
     land(build, table_path(source_dir, "raw_metadata"))
-    return build.warehouse.log.read().orderBy(F.desc("ingested_at"), "source_file")
+    return build.warehouse.log.read().drop(STREAMED).orderBy(F.desc("ingested_at"), "source_file")
 
 
 def rejected_records(spark: SparkSession, source_dir: str, **options) -> DataFrame:

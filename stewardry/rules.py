@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from stewardry.schema import RECORD_FIELDS
@@ -91,5 +91,9 @@ class Rules:
         """Rules from a JSON object; settings that it leaves out keep their official values."""
         return cls(**json.loads(text))
 
+    def to_json(self) -> str:
+        """The JSON object that `from_json` takes."""
+        return json.dumps(asdict(self))
+
 
 OFFICIAL_RULES = Rules()

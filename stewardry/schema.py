@@ -49,6 +49,9 @@ SILVER_FIELDS = (*RECORD_FIELDS, TABLE_KEY)
 # The column that marks a row of a change set as a delete.
 DELETED = "_deleted"
 
+# The column that marks the log entries of the stream of uploads.
+STREAMED = "_streamed"
+
 # Bronze keeps every field as text: inferred types would turn blanks and typos into values.
 BRONZE_SCHEMA = ", ".join(f"{field} string" for field in RECORD_FIELDS)
 
@@ -65,5 +68,6 @@ SOURCE_SCHEMAS = {
         "rule_set_id bigint, rule_set_name string, scored_fields array<string>, "
         "high_min double, medium_min double"
     ),
-    "questions": "conversation_id bigint, turn int, question string",
+    "questions": "question_id bigint, conversation_id bigint, turn int, question string",
+    "question_terms": "phrase string, role string, meaning string",
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -42,3 +43,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under the path."""
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    system, location = locate(spark, path)
+    with closing(system.create(location)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()

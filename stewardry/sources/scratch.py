@@ -30,10 +30,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return SparkFiles.getRootDirectory()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"stewardry-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path. One application's paths share a parent, so that they expire together."""
-    application = f"stewardry-{spark.sparkContext.applicationId}"
-    return folders.child(_shared_folder(spark), application, uuid.uuid4().hex)
+    return folders.child(_shared_folder(spark), _application_folder(spark), uuid.uuid4().hex)
+
+
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies under one that `scratch_path` gave."""
+    return f"/{_application_folder(spark)}/" in path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

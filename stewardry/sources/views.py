@@ -44,14 +44,19 @@ def _scan_statement(table: Table) -> str:
     return f"SELECT * EXCEPT ({DELETED}) FROM {files} WHERE {DELETED} IS NOT TRUE"
 
 
-def publish_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
+def publish_views(
+    warehouse: Warehouse, prefix: str = "", written_by: str | None = None
+) -> list[str]:
     """Point `<prefix><layer>.<table>` in the session's catalog at each table as it is now.
 
     With a shared metastore, other sessions and BI tools then query the tables by name. They keep
-    seeing this version until the views are published again. Returns the views' names.
+    seeing this version until the views are published again. `written_by` narrows this to the
+    tables of one run. Returns the views' names.
     """
     spark, views = warehouse.spark, []
     for table in warehouse.tables():
+        if written_by and not table.has(written_by):
+            continue
         table.settle()
         schema, statement = f"{prefix}{table.layer}", _scan_statement(table)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}")

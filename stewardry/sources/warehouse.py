@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from stewardry.rules import Rules
 from stewardry.schema import COLUMN_KEY, REGISTRATION_KEY, TABLE_IDENTITY, TABLE_KEY
 from stewardry.sources import folders
 from stewardry.sources.scratch import scratch_path
@@ -80,6 +81,26 @@ class Warehouse:
         """The label of the last run that got as far as the table summary. Reports read that one."""
         return self.table_summary.last_label()
 
+    def _rules_path(self, label: str | None) -> str:
+        return folders.child(self.path, "rules", f"{label}.json")
+
+    def record_rules(self, label: str, rules: Rules) -> None:
+        """Note the rules by which the table summary is about to be rebuilt under this label."""
+        if not self.table_summary.has(label):
+            folders.write_text(self.spark, self._rules_path(label), rules.to_json())
+
+    def published_rules(self) -> Rules | None:
+        """The rules by which the table summary was scored, if there is one."""
+        path = self._rules_path(self.table_summary.last_label("full"))
+        if not folders.exists(self.spark, path):
+            return None
+        return Rules.from_json(folders.read_text(self.spark, path))
+
+    def require_rules(self, rules: Rules) -> None:
+        """Refuse rules whose scores would not agree with the stored ones."""
+        if (published := self.published_rules()) not in (None, rules):
+            raise ValueError(f"{self.path} was built with other rules: {published.to_json()}")
+
     def unfinished_run(self) -> str | None:
         """The id of the refresh that last replaced Bronze, if it stopped before the end of Gold."""
         run_id = self.bronze.last_label("full")

@@ -67,18 +67,25 @@ def stream_system_kpis(
     """Keep each system's ownership, certification and PII figures current.
 
     A narrow table remembers each column's system and flags. A batch adds its records to the
-    figures and takes out those that they replace, so the catalog is never aggregated again.
+    figures and takes out those that they replace, so the catalog is aggregated only when a
+    refresh has loaded a new one.
     """
     warehouse = Build.start(spark, **options).warehouse
     flags = warehouse.table("silver", "live_column_flags")
     figures = warehouse.table("gold", "live_system_kpis")
     remembered = (*COLUMN_KEY, "system_name", *FLAGS)
-    if not figures.exists():
-        start = gold.with_flags(layers_for(warehouse, source_dir).extracted_silver)
-        flags.overwrite(start.select(*remembered), "extract")
-        figures.overwrite(_system_kpis(_system_counts(flags.read(), 1)), "extract")
 
-    def update(batch: DataFrame, label: str) -> None:
+    def start_from_latest_load() -> str:
+        load = warehouse.silver.last_label("full") or "extract"
+        if flags.last_label("full") != load:
+            start = gold.with_flags(layers_for(warehouse, source_dir).extracted_silver)
+            flags.overwrite(start.select(*remembered), load)
+        if flags.last_label() == load:
+            figures.overwrite(_system_kpis(_system_counts(flags.read(), 1)), load)
+        return load
+
+    def update(batch: DataFrame, batch_label: str) -> None:
+        label = f"{start_from_latest_load()}.{batch_label}"
         if figures.has(label):
             return
         counted_up_to = figures.last_label()
@@ -91,6 +98,7 @@ def stream_system_kpis(
         counts = [figures.read(), _system_counts(entering, 1), _system_counts(leaving, -1)]
         figures.overwrite(_system_kpis(stack(counts)), label)
 
+    start_from_latest_load()
     run_stream(_feed(spark, source_dir, pace), warehouse, "system_kpis", update, pace)
     risk = F.col("pii_non_compliant_count").alias("unlabeled_risk")
     return figures.read().select("system_name", "total_columns", risk, "owned_pct", "certified_pct")

@@ -10,8 +10,8 @@ from stewardry.operators import gold, silver
 from stewardry.operators.grouping import smallest_per_key, stack, with_keys
 from stewardry.plans.build import Build
 from stewardry.plans.ingest import load_uploads
-from stewardry.schema import DELETED, RECORD_FIELDS, SOURCE_SCHEMAS, TABLE_IDENTITY
-from stewardry.sources.landing import stream_uploads
+from stewardry.schema import DELETED, RECORD_FIELDS, SOURCE_SCHEMAS, STREAMED, TABLE_IDENTITY
+from stewardry.sources.landing import of_formats, read_records, stream_uploads
 from stewardry.sources.scratch import cached
 from stewardry.sources.stored_table import Table
 from stewardry.sources.tables import stream_table
@@ -21,17 +21,20 @@ from stewardry.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream
 def stream_bronze_ingest(
     spark: SparkSession, source_dir: str, pace: Pace = CATCH_UP, **options
 ) -> DataFrame:
-    """Append each arriving upload's records to Bronze and log the file once. Returns the log."""
+    """Append each arriving upload's records to Bronze and log the file once.
+
+    Returns the log entries of these files, without those of the refreshes.
+    """
     warehouse = Build.start(spark, **options).warehouse
 
     def load(files: DataFrame, label: str) -> None:
         with cached(files):
-            load_uploads(warehouse, files, label, append=True)
+            load_uploads(warehouse, of_formats(files), read_records(files), label, streamed=True)
 
     arriving = stream_uploads(spark, source_dir, pace.files_per_batch)
     run_stream(arriving, warehouse, "uploads", load, pace)
-    log = read_or_empty(warehouse.log, SOURCE_SCHEMAS["ingestion_log"])
-    return log.select("source_file", "record_count", "ingested_at")
+    log = read_or_empty(warehouse.log, f"{SOURCE_SCHEMAS['ingestion_log']}, {STREAMED} boolean")
+    return log.where(STREAMED).select("source_file", "record_count", "ingested_at")
 
 
 def _new_winners(batch: DataFrame, winners: Table) -> DataFrame:
@@ -39,7 +42,7 @@ def _new_winners(batch: DataFrame, winners: Table) -> DataFrame:
     if not winners.exists():
         return silver.winning_registrations(batch)
     arrivals = silver.registrations(batch)
-    holders = with_keys(winners.read(), arrivals.select(*winners.key).distinct(), winners.key)
+    holders = winners.read().join(arrivals.select(*winners.key).distinct(), winners.key, "semi")
     # A holder is not marked and so sorts before an arrival that merely repeats it.
     contest = stack([holders, arrivals.withColumn("is_new", F.lit(True))])
     best = smallest_per_key(contest, winners.key, [*RECORD_FIELDS, "is_new"])
