@@ -2,148 +2,184 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stewardry.assistant.selections import selected_tables
-from stewardry.assistant.wording import interpret
-from stewardry.functions.aggregates import leader, tier_counts, totals
+from stewardry.assistant.selections import affected_columns, affected_kinds, selected_tables, with_selection
+from stewardry.assistant.wording import QUESTION
+from stewardry.functions.aggregates import tier_counts
 from stewardry.functions.rounding import mean_table_score, percentage
+from stewardry.operators.grouping import stack
 from stewardry.operators.skew import join_lookup
 from stewardry.rules import FLAGS, REMEDIES, Remedy
-from stewardry.schema import TABLE_KEY
-from stewardry.sources.scratch import materialize_counting
+from stewardry.schema import COLUMN_KEY, TABLE_IDENTITY, TABLE_KEY
+from stewardry.sources.scratch import materialize, materialize_counting
 
-# For each measure, the sentence that reports it and the figures that fill the sentence.
+# How many columns a sentence names. The evidence has them all.
+NAMED_COLUMNS = 10
+
+# For each subject and measure, the sentence that reports it and the figures that fill the sentence.
+_OWNERSHIP = (
+    "Column-level ownership is %s%%, over %d column(s) in %d table(s).",
+    ("value", "column_count", "table_count"),
+)
 _SENTENCES = {
-    "count": (
-        "%d tables with %d columns match; %s has the most, %d.",
-        ("table_count", "column_count", "top_table_key", "top_table_columns"),
-    ),
-    "largest": (
-        "Of %d tables, %s is the largest, with %d columns.",
-        ("table_count", "top_table_key", "top_table_columns"),
+    ("tables", "count"): (
+        "%d table(s) match: %d High, %d Medium and %d Low. The largest is %s.",
+        ("table_count", "high_tables", "medium_tables", "low_tables", "top_table_key"),
     ),
-    "distribution": (
-        "%d tables are High, %d Medium and %d Low.",
-        ("high_tables", "medium_tables", "low_tables"),
+    ("columns", "count"): ("%d column(s) in %d table(s) match.", ("column_count", "table_count")),
+    ("tables", "completeness"): (
+        "%d table(s) are %s%% complete on average.", ("table_count", "value")
     ),
-    "completeness": (
-        "The average completeness of %d tables is %s%%.",
-        ("table_count", "completeness_pct"),
+    ("columns", "completeness"): (
+        "%d column(s) are %s%% complete on average.", ("column_count", "value")
     ),
-    "owned": (
-        "Column-level ownership is %s%%, over %d columns in %d tables.",
-        ("owned_pct", "column_count", "table_count"),
+    ("tables", "ownership"): _OWNERSHIP,
+    ("columns", "ownership"): _OWNERSHIP,
+    ("tables", "largest"): (
+        "%s is the largest, with %d column(s).", ("top_table_key", "column_count")
     ),
-    "fully_owned": (
-        "In %s%% of %d tables, every column has a steward.",
-        ("fully_owned_pct", "table_count"),
-    ),
-    "certified": (
-        "%s%% of %d columns in %d tables are certified.",
-        ("certified_pct", "column_count", "table_count"),
+    ("columns", "largest"): (
+        "%s has the most such columns, %d.", ("top_table_key", "column_count")
     ),
+    ("tables", "lowest"): ("%s is the least complete, at %s%%.", ("top_table_key", "value")),
+    ("columns", "lowest"): ("The least complete columns score %s%%.", ("value",)),
 }
 
-# The measures that come down to one figure.
-_VALUES = {
-    "largest": "top_table_columns",
-    "completeness": "completeness_pct",
-    "owned": "owned_pct",
-    "fully_owned": "fully_owned_pct",
-    "certified": "certified_pct",
-}
+_INCOMPLETE = Remedy(
+    why="Missing descriptions, stewards and labels keep tables out of the High tier.",
+    fix="fill in the missing governance fields",
+)
 
-_ADVICE = {
-    **REMEDIES,
-    "unknown_database": Remedy(
-        why="A table without a database cannot be told from its namesakes in other databases.",
-        fix="record the database name in the source",
-    ),
-    "incomplete": Remedy(
-        why="Missing descriptions, stewards and labels keep tables out of the High tier.",
-        fix="fill in the missing governance fields",
-    ),
-}
+
+def _column_sum(amount: str) -> Column:
+    """The sum over all matching columns of an SQL expression of their `kind`."""
+    return F.expr(f"sum(aggregate(matching, 0L, (so_far, kind) -> so_far + kind.count * {amount}))")
 
 
 def _figures(selected: DataFrame) -> DataFrame:
-    """All that can be said about each selection."""
-    tables, columns = F.count("*"), F.sum("matching_columns")
+    """All that can be said about each selection, and its table with most matching columns as `top`."""
+    columns = _column_sum("1")
+    size = F.expr("-aggregate(matching, 0L, (so_far, kind) -> so_far + kind.count)").alias("size")
+    millionths = _column_sum("bigint(round(kind.row_completeness_pct * 1e6))")
     return selected.groupBy("selection").agg(
-        tables.alias("table_count"),
+        F.count("*").alias("table_count"),
         columns.alias("column_count"),
-        leader(TABLE_KEY, "matching_columns").alias("top_table_key"),
-        F.max("matching_columns").alias("top_table_columns"),
-        mean_table_score().alias("completeness_pct"),
-        percentage(columns - F.sum("unowned_columns"), columns, 2).alias("owned_pct"),
-        percentage(columns - F.sum("uncertified_columns"), columns, 2).alias("certified_pct"),
-        percentage(F.count_if("is_fully_owned"), tables).alias("fully_owned_pct"),
+        F.min(F.struct(size, *TABLE_IDENTITY, "subject", "asks_about", "matching")).alias("top"),
+        mean_table_score().alias("table_score"),
+        F.min("table_completeness_pct").alias("lowest_table_score"),
+        F.round(F.round(millionths / columns / 1e6, 5), 2).alias("column_score"),
         *tier_counts(),
-        *totals(*(f"{flag}_columns" for flag in FLAGS)),
+        *(_column_sum(f"int(kind.{flag})").alias(f"{flag}_columns") for flag in FLAGS),
+    )
+
+
+def _column_names(figures: DataFrame, detail: DataFrame) -> DataFrame:
+    """Per selection, the first affected columns of its top table, and a mark if it has more."""
+    columns = affected_columns(figures.select("selection", "top.*"), detail)
+    name = F.coalesce(F.nullif("column_name", F.lit("")), "column_id")
+    place = F.row_number().over(Window.partitionBy("selection").orderBy(name))
+    entry = F.when(F.col("place") > NAMED_COLUMNS, "and more").otherwise(name).alias("entry")
+    return (
+        columns.withColumn("place", place)
+        .where(F.col("place") <= NAMED_COLUMNS + 1)
+        .groupBy("selection")
+        .agg(F.sort_array(F.collect_list(F.struct("place", entry)))["entry"].alias("column_names"))
+    )
+
+
+def _value() -> Column:
+    """The one figure that a question asks for."""
+    measure, of_tables, columns = F.col("measure"), F.col("subject") == "tables", F.col(
+        "column_count"
+    )
+    return (
+        F.when((measure == "count") & of_tables, F.col("table_count"))
+        .when(measure == "count", columns)
+        .when(columns == 0, None)
+        .when(measure == "largest", columns)
+        .when(measure == "ownership", percentage(columns - F.col("unowned_columns"), columns, 2))
+        .when(~of_tables, F.col("column_score"))
+        .when(measure == "lowest", F.col("lowest_table_score"))
+        .otherwise(F.col("table_score"))
     )
 
 
 def _what() -> Column:
-    measure = F.col("measure")
-    what = F.when(measure.isNull(), "This question cannot be answered from the governance tables.")
-    what = what.when(F.isnull("table_count"), "No table matches.")
-    for name, (sentence, figures) in _SENTENCES.items():
-        what = what.when(measure == name, F.format_string(sentence, *figures))
-    return what
-
-
-def _advice() -> dict[str, Column]:
-    """When each piece of advice applies: the problem was asked about, and it occurs."""
-    measure = F.col("measure")
-    also_asked_by = {"unowned": ["owned", "fully_owned"], "uncertified": ["certified"]}
-    applies = {
-        flag: (F.col(flag) | F.col("any_violation") | measure.isin(also_asked_by.get(flag, [])))
-        & (F.col(f"{flag}_columns") > 0)
-        for flag in FLAGS
-    }
-    is_about_scores = measure.isin("completeness", "distribution") | F.isnotnull("tier")
-    return {
-        **applies,
-        "unknown_database": F.col("unknown_database") & (F.col("table_count") > 0),
-        "incomplete": is_about_scores & (F.col("high_tables") < F.col("table_count")),
-    }
+    what = (
+        F.when(~F.col("understood"), "This question cannot be answered from the governance tables.")
+        .when(F.isnull("selection"), "This question is not clear. Please ask it in other words.")
+        .when(F.col("table_count") == 0, F.format_string("No %s match.", "subject"))
+    )
+    for (subject, measure), (sentence, figures) in _SENTENCES.items():
+        is_asked = (F.col("subject") == subject) & (F.col("measure") == measure)
+        what = what.when(is_asked, F.format_string(sentence, *figures))
+    names = F.format_string(
+        "Columns in %s: %s.", "top_table_key", F.array_join("column_names", ", ")
+    )
+    return F.concat_ws(" ", what, F.when(F.isnotnull("column_names"), names))
+
+
+def _advice() -> list[tuple[Column, Remedy]]:
+    """When each piece of advice applies: its problem occurs, and no other was asked about."""
+    is_open = F.size("asks_about") == 0
+    is_asked = {flag: F.array_contains("asks_about", flag) for flag in FLAGS}
+    is_asked["unowned"] |= F.col("measure") == "ownership"
+    is_general = is_open & (F.col("measure") != "ownership")
+    advice = [
+        ((is_general | is_asked[flag]) & (F.col(f"{flag}_columns") > 0), remedy)
+        for flag, remedy in REMEDIES.items()
+    ]
+    return [*advice, (is_general & (F.col("high_tables") < F.col("table_count")), _INCOMPLETE)]
 
 
-def answer(questions: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """Answer rows of `conversation_id`, `turn` and `question`.
+def answer(readings: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
+    """Answer the questions that `wording.read_questions` has read; decline those it could not.
 
-    A bare table name is answered over all tables of that name, with their number. A general
-    question about ownership gets the official figure, the share of columns with a steward.
+    A bare table name is answered over all tables of that name, with their number. A question about
+    ownership gets the official figure, the share of columns with a steward.
     """
-    requests, request_count = materialize_counting(interpret(questions))
-    figures = _figures(selected_tables(requests, summary, detail))
-    turn = ["conversation_id", "turn"]
-    answered = join_lookup(requests, figures, ["selection"], turn, most_per_key=request_count)
-
-    measure = F.col("measure")
-    value = F.coalesce(*(F.when(measure == name, F.col(one)) for name, one in _VALUES.items()))
-    counts = (
-        F.when(measure.isNotNull(), F.zeroifnull(count)).alias(count)
+    requests, request_count = materialize_counting(with_selection(readings))
+    figures = materialize(_figures(selected_tables(requests, summary, detail)))
+    named = figures.join(_column_names(figures, detail), "selection", "left")
+    counts = {
+        count: F.when(F.isnotnull("selection"), F.zeroifnull(count))
         for count in ("table_count", "column_count")
-    )
-    advice = [(applies, _ADVICE[name]) for name, applies in _advice().items()]
+    }
+    advice = _advice()
     why = F.concat_ws(" ", *(F.when(applies, remedy.why) for applies, remedy in advice))
     fix = F.concat_ws("; ", *(F.when(applies, remedy.fix) for applies, remedy in advice))
-    return answered.select(
-        *questions.columns,
-        measure,
-        "selection",
-        value.alias("value"),
-        *counts,
-        "top_table_key",
-        _what().alias("what"),
-        F.nullif(why, F.lit("")).alias("why"),
-        F.nullif(fix, F.lit("")).alias("fix"),
+    return (
+        join_lookup(requests, named, ["selection"], ["question_id"], "left", request_count)
+        .withColumns({**counts, "top_table_key": F.col("top")[TABLE_KEY]})
+        .withColumn("value", _value())
+        .select(
+            *QUESTION,
+            "subject",
+            "measure",
+            "selection",
+            "value",
+            *counts,
+            "top_table_key",
+            _what().alias("what"),
+            F.nullif(why, F.lit("")).alias("why"),
+            F.nullif(fix, F.lit("")).alias("fix"),
+        )
     )
 
 
-def evidence(questions: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """Every table behind the answers to these questions, listed under the answers' `selection`."""
-    return selected_tables(interpret(questions), summary, detail)
+def evidence(readings: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
+    """What lies behind the answers, listed under their `selection`.
+
+    There is a row for every affected column. A table that is selected without any, say for its
+    tier, has one row without a column.
+    """
+    selected = materialize(selected_tables(with_selection(readings), summary, detail))
+    rows = stack(
+        [affected_columns(selected, detail), selected.where(F.size(affected_kinds()) == 0)]
+    )
+    table = (*TABLE_IDENTITY, "table_completeness_pct", "maturity_tier")
+    return rows.select(
+        "selection", *table, *COLUMN_KEY, "column_name", "row_completeness_pct", *FLAGS
+    )

@@ -1,90 +1,182 @@
 """The tables and columns that a question is about.
 
-Questions with equal filters share one `selection`, which is worked out once. The vocabulary allows
-a bounded number of selections per part of the catalog, so the work follows the number of tables
-and not tables times questions.
+A question's `selection` is the steps of its thread so far, each of which narrows the result of the
+one before. Equal selections are worked out once, and each meets only the tables in the narrowest
+part of the catalog that it names. A table carries its columns as a few `kinds`, one per score and
+set of broken rules, so its width does not matter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stewardry.assistant.wording import FILTERS, SCOPES
+from stewardry.assistant import conditions
+from stewardry.assistant.wording import NAME_FIELDS, QUESTION_ORDER
 from stewardry.functions.aggregates import array_total
-from stewardry.operators.skew import join_lookup
-from stewardry.rules import FLAGS
-from stewardry.schema import TABLE_IDENTITY, TABLE_KEY, TABLE_NAMES
-from stewardry.sources.scratch import materialize_counting
+from stewardry.operators.grouping import first_per_key
+from stewardry.operators.lookup import Lookup
+from stewardry.rules import FLAG_COUNTS, FLAGS
+from stewardry.schema import COLUMN_KEY, TABLE_IDENTITY, TABLE_KEY, TABLE_NAMES
+from stewardry.sources.records import spread
+from stewardry.sources.scratch import materialize
 
-# Each flag is one bit of a number that stands for a combination of flags.
-_BITS = {flag: 1 << place for place, flag in enumerate(FLAGS)}
+# The measures that pick one table, to which follow-ups then refer.
+PICKS = ("largest", "lowest")
+MEASURES = ("count", "completeness", "ownership", *PICKS)
 
+_KIND = (*FLAGS, "row_completeness_pct")
 
-def _combination() -> Column:
-    return sum(F.col(flag).cast("int") * bit for flag, bit in _BITS.items())
+
+def with_selection(readings: DataFrame) -> DataFrame:
+    """Add each question's `steps`, and spell them out as its `selection`: null if any is unclear.
+
+    `asks_about` lists the rules whose violations the steps select.
+    """
+    signed = F.col("signed")
+    is_known = F.col("subject").isin("tables", "columns") & F.col("measure").isin(*MEASURES)
+    pick = F.when(F.col("measure").isin(*PICKS), F.col("measure"))
+    step = F.struct("subject", conditions.clauses(signed).alias("clauses"), pick.alias("pick"))
+    text = F.concat_ws(" ", pick, "subject", F.nullif("conditions", F.lit("")))
+    thread = Window.partitionBy(F.coalesce("thread", "question_id")).orderBy(*QUESTION_ORDER)
+    is_clear = F.bool_and(F.col("understood") & is_known & conditions.is_clear(signed)).over(thread)
+    asked = F.flatten(F.flatten("steps.clauses"))
+    return (
+        readings.withColumn("signed", conditions.signed(F.col("conditions")))
+        .select(
+            *readings.columns,
+            F.collect_list(step).over(thread).alias("steps"),
+            F.when(
+                is_clear, F.array_join(F.collect_list(text).over(thread), " / ")
+            ).alias("selection"),
+        )
+        .withColumn(
+            "asks_about",
+            F.filter(
+                F.lit(list(FLAGS)),
+                lambda flag: F.arrays_overlap(
+                    asked, F.array(F.concat(F.lit("+"), flag), F.lit("+non_compliant"))
+                ),
+            ),
+        )
+    )
+
+
+def _scopes() -> Column:
+    """The names of the narrowest clause that only names places, before any pick; else the catalog."""
+    all_clauses = F.flatten(F.col("up_to_pick")["clauses"])
+
+    def naming(field: str) -> Column:
+        named = F.filter(
+            all_clauses, lambda clause: F.forall(clause, lambda x: x.startswith(f"+{field}="))
+        )
+        return F.get(named, 0)
+
+    narrowest = F.coalesce(*map(naming, NAME_FIELDS), F.array(F.lit("+")))
+    return F.array_distinct(F.transform(narrowest, lambda name: F.substr(name, F.lit(2))))
 
 
 def _tables(summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """Each table's score and tier, and its number of `columns` with each combination of flags."""
-    per_combination = (F.count_if(F.col("flags") == flags) for flags in range(1 << len(FLAGS)))
-    counts = (
-        detail.select(F.struct(*TABLE_NAMES).alias("names"), _combination().alias("flags"))
-        .groupBy("names")
-        .agg(F.array(*per_combination).alias("columns"))
+    """Each table's score, tier, `facts`, broken `rules` and `kinds` of columns."""
+    rules = conditions.broken_rules({flag: F.col(flag) for flag in FLAGS})
+    kinds = (
+        detail.groupBy(*TABLE_NAMES, *_KIND)
+        .count()
+        .groupBy(F.struct(*TABLE_NAMES).alias("names"))
+        .agg(F.collect_list(F.struct(*_KIND, "count", rules.alias("rules"))).alias("kinds"))
     )
-    is_fully_owned = (F.col("unowned_count") == 0).alias("is_fully_owned")
-    return summary.join(counts, F.struct(*TABLE_NAMES) == F.col("names")).select(
-        *TABLE_IDENTITY, "table_completeness_pct", "maturity_tier", is_fully_owned, "columns"
+    flags = {flag: F.col(count) > 0 for flag, count in zip(FLAGS, FLAG_COUNTS)}
+    return summary.join(kinds, F.struct(*TABLE_NAMES) == F.col("names")).select(
+        *TABLE_IDENTITY,
+        "table_completeness_pct",
+        "maturity_tier",
+        conditions.table_facts().alias("facts"),
+        conditions.broken_rules(flags).alias("rules"),
+        "kinds",
     )
 
 
-def _in_scopes(tables: DataFrame) -> DataFrame:
-    """Each table once for every `scope` that it lies in: its key, name, system and the catalog."""
-    named = (F.concat(F.lit(f"{scope}="), field) for scope, field in SCOPES.items())
-    return tables.withColumn("scope", F.explode(F.array(*named, F.lit("")))).dropna(subset="scope")
+def _after(left: Column, step: Column) -> Column:
+    """The kinds of columns that a step leaves. A table that stays has all its columns again."""
 
+    def are_met(rules: Column, score: Column) -> Column:
+        return conditions.are_met(step["clauses"], F.col("facts"), rules, score)
 
-def _columns_with(wanted: Column) -> Column:
-    """How many of a table's columns have all the wanted flags and, if that is asked, any at all."""
+    of_columns = F.filter(left, lambda kind: are_met(kind["rules"], kind["row_completeness_pct"]))
+    stays = (F.size(left) > 0) & are_met(F.col("rules"), F.col("table_completeness_pct"))
+    of_table = F.when(stays, F.col("kinds")).otherwise(F.slice(left, 1, 0))
+    return F.when(step["subject"] == "columns", of_columns).otherwise(of_table)
 
-    def qualifies(_: Column, flags: Column) -> Column:
-        return (flags.bitwiseAND(wanted) == wanted) & ((flags > 0) | ~F.col("any_violation"))
 
-    return array_total(F.filter("columns", qualifies))
+def _picked(candidates: DataFrame) -> DataFrame:
+    """The table that each selection picks, ties to the smallest key, after its remaining steps."""
+    step, lowest_column = F.element_at("up_to_pick", -1), F.array_max(
+        "matching.row_completeness_pct"
+    )
+    is_largest, is_of_tables = step["pick"] == "largest", step["subject"] == "tables"
+    standing = (
+        F.when(is_largest, -array_total(F.col("matching.count")))
+        .when(is_of_tables, F.col("table_completeness_pct"))
+        .otherwise(lowest_column)
+    )
+    start = F.filter(
+        "matching", lambda kind: is_largest | is_of_tables | (
+            kind["row_completeness_pct"] == lowest_column
+        )
+    )
+    winners = first_per_key(candidates, ["selection"], [standing, *TABLE_IDENTITY])
+    return winners.withColumn("matching", F.aggregate("after_pick", start, _after))
 
 
 def selected_tables(requests: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """One row per `selection` of the requests and table in it, with its `matching_columns`.
-
-    For each rule, `<flag>_columns` counts those among them that break it.
-    """
-    tables, table_count = materialize_counting(_tables(summary, detail))
-    narrowest = F.coalesce(*(F.concat(F.lit(f"{scope}="), scope) for scope in SCOPES), F.lit(""))
+    """One row per `selection` of the requests and table in it, with the `matching` kinds."""
+    has_pick = F.transform("steps", lambda step: step["pick"].isNotNull())
+    count = F.size("steps")
+    end = F.coalesce(F.nullif(F.array_position(has_pick, True).cast("int"), F.lit(0)), count)
     selections = (
         requests.where("selection IS NOT NULL")
-        .select("selection", *FILTERS, narrowest.alias("scope"), _combination().alias("wanted"))
-        .distinct()
-    )
-    found = join_lookup(
-        _in_scopes(tables), selections, ["scope"], [TABLE_KEY], "inner", table_count
-    )
-    for setting, field in {**SCOPES, "tier": "maturity_tier"}.items():
-        found = found.where(F.isnull(setting) | (F.col(setting) == F.col(field)))
-    wanted = F.col("wanted")
-    broken = (
-        _columns_with(wanted.bitwiseOR(bit)).alias(f"{flag}_columns") for flag, bit in _BITS.items()
-    )
-    return (
-        found.where(~F.col("unknown_database") | F.isnull("database_name"))
+        .dropDuplicates(["selection"])
         .select(
             "selection",
-            *TABLE_IDENTITY,
-            "table_completeness_pct",
-            "maturity_tier",
-            "is_fully_owned",
-            _columns_with(wanted).alias("matching_columns"),
-            *broken,
+            "subject",
+            "asks_about",
+            F.slice("steps", 1, end).alias("up_to_pick"),
+            F.slice("steps", end + 1, count).alias("after_pick"),
         )
-        .where("matching_columns > 0")
+        .withColumn("picks", F.element_at("up_to_pick", -1)["pick"].isNotNull())
+        .withColumn("scope", F.explode(_scopes()))
+    )
+    scopes = F.explode(F.array_append(F.array_compact(conditions.name_facts()), ""))
+    tables = spread(materialize(_tables(summary, detail)), TABLE_KEY).withColumn("scope", scopes)
+    # Exploding an array of one keeps Spark from working the steps out again for the filter.
+    matching = F.explode(F.array(F.aggregate("up_to_pick", F.col("kinds"), _after)))
+    found = (
+        Lookup.of(selections)
+        .join_to(tables, ["scope"], [TABLE_KEY])
+        .withColumn("matching", matching)
+        .where("size(matching) > 0")
     )
+    picked = _picked(found.where("picks")).where("size(matching) > 0")
+    table = (*TABLE_IDENTITY, "table_completeness_pct", "maturity_tier")
+    return (
+        found.where("NOT picks")
+        .union(picked)
+        .select("selection", "subject", "asks_about", *table, "matching")
+    )
+
+
+def affected_kinds() -> Column:
+    """Of a selected table, the columns asked for, or those that break a rule that is asked about."""
+    return F.filter(
+        "matching",
+        lambda kind: (
+            F.col("subject") == "columns"
+        ) | F.arrays_overlap(kind["rules"], "asks_about"),
+    )
+
+
+def affected_columns(selected: DataFrame, detail: DataFrame) -> DataFrame:
+    """Each of the selected tables' rows once for every column of its `affected_kinds`."""
+    kinds = selected.select("*", F.inline(affected_kinds())).drop("matching", "count", "rules")
+    columns = detail.select(*TABLE_NAMES, *COLUMN_KEY, "column_name", *_KIND)
+    return Lookup.of(kinds).join_to(columns, [*TABLE_NAMES, *_KIND], COLUMN_KEY)

@@ -1,104 +1,131 @@
 """What a question asks for, read off its words.
 
-A question is reduced to a measure and some filters. A follow-up keeps whatever it does not itself
-name from the earlier questions of its thread, so it narrows the previous result.
+Every word must be part of a phrase of the term mapping, or name something in the catalog. A
+question with any other word is not understood: leaving that word out would answer a different
+question.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.functions.windows import Latest
+from stewardry.functions.windows import Latest, Previous
 from stewardry.operators.ordering import slice_if_skewed, walk
+from stewardry.operators.skew import join_lookup
 from stewardry.schema import TABLE_KEY
+from stewardry.sources.scratch import materialize_counting
 
-_LACKS = r"\b(no|not|without|missing|lack\w*)( an?| any)?"
-_EVERY_COLUMN = r"\b(all|every)( of)?( their| its)? columns?"
-
-# The words for each measure. The first that matches applies.
-MEASURES = {
-    "largest": r"\b(largest|biggest|widest|most columns)\b",
-    "distribution": r"\b(distribution|breakdown|(per|each|by) (maturity|tier))\b",
-    "fully_owned": rf"\bfully (owned|stewarded)\b|{_EVERY_COLUMN} .*(owned|steward)",
-    "owned": r"(?<!not )\b(owned|stewarded|ownership)\b",
-    "certified": r"(?<!not )\bcertified\b",
-    "completeness": r"\b(complete|completeness|score)\b",
-    "count": r"\b(how many|number of|count|which|list|show)\b",
-}
-
-# The words for each problem that a question can be narrowed to.
-PROBLEMS = {
-    "pii_non_compliant": r"\b(pii|personal data|unlabell?ed)\b",
-    "unowned": rf"\bunowned\b|{_LACKS} (data )?(steward|owne[rd])",
-    "uncertified": rf"\buncertified\b|{_LACKS} certifi",
-    "any_violation": r"(?<!pii )\b(non-?compliant|violations?|break\w* (a|any) rule)\b",
-    "unknown_database": rf"(\bunknown|{_LACKS}) database",
-}
-
-# The filters that name a part of the catalog, narrowest first, and the field that each one tests.
-SCOPES = {"scope_key": TABLE_KEY, "scope_name": "table_name", "scope_system": "system_name"}
-
-# All that a question is reduced to.
-FILTERS = [*SCOPES, "tier", *PROBLEMS]
-REQUEST = ["measure", *FILTERS]
-
-_FOLLOW_UP = r"^\W*(and|only|just|now|(what|how) about)\b|\b(those|these|them|they)\b"
-_TIER = r"\b(high|medium|low)\b"
-_NAME = r"""("[^"]+"|'[^']+'|[\w-]+)"""
-_KEY = r"""("[^"]*\.[^"]*\.[^"]*"|'[^']*\.[^']*\.[^']*'|(?<![\w-])[\w-]++(?:\.[\w-]*){2,}[\w-])"""
-_SCOPE_PATTERNS = {
-    "scope_key": f"(?U){_KEY}",
-    "scope_name": rf"(?iU)\b(?:named|called) {_NAME}",
-    "scope_system": rf"(?iU)\b(?:in|for|of|from|about)(?: the)? system {_NAME}",
-}
-
-
-def _first_match(text: Column, patterns: Mapping[str, str]) -> Column:
-    return F.coalesce(*(F.when(text.rlike(pattern), name) for name, pattern in patterns.items()))
-
-
-def _stated(questions: DataFrame) -> DataFrame:
-    """What each question itself names; null where it is silent."""
-    stated = questions.withColumn("words", F.col("question"))
-    for scope, pattern in _SCOPE_PATTERNS.items():
-        name = F.regexp_replace(F.regexp_extract("words", pattern, 1), r"""\A["']|["']\z""", "")
-        # A table may be called "low" or "pii", so names are cut out before words are read.
-        rest = F.regexp_replace("words", pattern, ",")
-        stated = stated.withColumns({scope: F.nullif(name, F.lit("")), "words": rest})
-    words = F.col("words")
-    return stated.withColumn("words", F.lower(words)).select(
-        *questions.columns,
-        *SCOPES,
-        _first_match(words, MEASURES).alias("measure"),
-        F.nullif(F.initcap(F.regexp_extract(words, _TIER, 1)), F.lit("")).alias("tier"),
-        *(F.when(words.rlike(pattern), True).alias(name) for name, pattern in PROBLEMS.items()),
-        words.rlike(_FOLLOW_UP).eqNullSafe(True).alias("is_follow_up"),
+# The fields whose values a question may name. A word that fits several means the first.
+NAME_FIELDS = (TABLE_KEY, "table_name", "database_name", "system_name")
+
+QUESTION = ("question_id", "conversation_id", "turn", "question")
+QUESTION_ORDER = ("turn", "question_id")
+READING = ("previous_id", "subject", "measure", "conditions")
+
+# The mapping is kept by hand and becomes part of the plan. A longer one is refused.
+MOST_TERMS = 10_000
+
+_LIMIT = " ([0-9]+)%"
+
+
+def _mapping(terms: DataFrame) -> dict[str, dict[str, str]]:
+    rows = terms.take(MOST_TERMS + 1)
+    if len(rows) > MOST_TERMS:
+        raise ValueError(f"the term mapping has over {MOST_TERMS} phrases")
+    return {row.phrase: {"role": row.role, "meaning": row.meaning} for row in rows if row.phrase}
+
+
+def _pieces(mapping: dict[str, dict[str, str]]) -> Column:
+    """The question cut from the left into the longest phrases, and single words between them."""
+    bare = F.regexp_replace("question", r'(?<!\S)[?!.,"]++|(?<![?!.,"])[?!.,"]++(?!\S)', "")
+    phrases = (
+        re.escape(phrase) + (f"(?:{_LIMIT})?" if mapping[phrase]["role"] == "comparison" else "")
+        for phrase in sorted(mapping, key=len, reverse=True)
+    )
+    piece = f"(?iu)(?:{'|'.join([*phrases, '[^ ]+'])})(?![^ ])"
+    return F.regexp_extract_all(F.regexp_replace(bare, r"\s+", " "), F.lit(piece), 0)
+
+
+def _term(mapping: dict[str, dict[str, str]]) -> Column:
+    """The role and meaning of a `piece`; null if it is no phrase. A comparison needs its limit."""
+    known = F.from_json(
+        F.lit(json.dumps(mapping)), "map<string, struct<role string, meaning string>>"
+    )
+    phrase, limit = F.lower("piece"), F.regexp_extract("piece", rf"{_LIMIT}\z", 1)
+    term = F.coalesce(known[phrase], known[F.regexp_replace(phrase, rf"{_LIMIT}\z", "")])
+    limited = term.withField("meaning", F.concat(term["meaning"], F.nullif(limit, F.lit(""))))
+    return F.when(term["role"] == "comparison", limited).otherwise(term)
+
+
+def _names(tables: DataFrame) -> DataFrame:
+    """Each name in the catalog as a `piece`, with the condition that it stands for as its `term`."""
+    field = F.lit(list(NAME_FIELDS))[F.min("field")]
+    term = F.struct(F.lit("name").alias("role"), F.concat_ws("=", field, "piece").alias("meaning"))
+    names = tables.select(F.posexplode(F.array(*NAME_FIELDS)).alias("field", "piece"))
+    return names.groupBy("piece").agg(term.alias("term"))
+
+
+def _stated(questions: DataFrame, terms: DataFrame, tables: DataFrame) -> DataFrame:
+    """What each question itself says, and whether it `is_sound` and `follows` up on another."""
+    mapping = _mapping(terms)
+    pieces, count = materialize_counting(
+        questions.select(*QUESTION, F.posexplode_outer(_pieces(mapping)).alias("place", "piece"))
+        .withColumn("term", _term(mapping))
+    )
+    is_other = F.isnull("term") & F.isnotnull("piece")
+    others = pieces.where(is_other).drop("term")
+    named = join_lookup(others, _names(tables), ["piece"], ["question_id"], "left", count)
+    part = F.when(~F.col("term.role").eqNullSafe("filler"), F.struct("place", "term.*"))
+    parts = (
+        pieces.where(~is_other)
+        .unionByName(named)
+        .groupBy(*QUESTION)
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    )
+
+    def meanings(*roles: str) -> Column:
+        return F.filter("parts", lambda each: each["role"].isin(*roles))["meaning"]
+
+    is_sound = (F.size("parts") > 0) & F.forall("parts", lambda each: each["meaning"].isNotNull())
+    return parts.select(
+        *QUESTION,
+        is_sound.alias("is_sound"),
+        (F.size(meanings("follow_up")) > 0).alias("follows"),
+        F.get(meanings("subject"), 0).alias("subject"),
+        F.try_element_at(meanings("measure"), F.lit(-1)).alias("measure"),
+        F.array_join(
+            meanings("name", "comparison", "condition", "operator"), " "
+        ).alias("conditions"),
     )
 
 
-def interpret(questions: DataFrame) -> DataFrame:
-    """Add the `REQUEST` columns to rows of `conversation_id`, `turn` and `question`.
+def read_questions(questions: DataFrame, terms: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each question with whether it is `understood` and, if so, its READING and `thread`.
 
-    `selection` spells out the filters that are set, as JSON. It is null, like the measure, if the
-    question and its thread hold no known word at all.
+    A follow-up is understood only if the question before it is, and keeps that one's subject and
+    measure unless it names its own. A thread is a question and its follow-ups, under its id.
     """
-    # A question that starts a thread clears whatever it does not name, and a follow-up leaves it
-    # null. So the latest value in the conversation is the one that applies.
-    cleared = {name: F.lit(False if name in PROBLEMS else "") for name in REQUEST}
-    starts_thread = ~F.col("is_follow_up")
-    said = {name: F.coalesce(name, F.when(starts_thread, cleared[name])) for name in REQUEST}
-    conversation, order = ["conversation_id"], ["turn"]
-    turns = slice_if_skewed(_stated(questions), conversation, order, probe=questions)
-    names_anything = F.coalesce(*(F.col(name).cast("string") for name in REQUEST)).isNotNull()
-    selection = F.to_json(F.struct(*FILTERS), {"ignoreNullFields": "true"})
-    return (
-        walk(turns, conversation, order, **{name: Latest(said[name]) for name in REQUEST})
-        .withColumns({name: F.nullif(name, cleared[name]) for name in REQUEST})
-        .withColumn("measure", F.coalesce("measure", F.when(names_anything, "count")))
-        .withColumn("selection", F.when(F.isnotnull("measure"), selection))
-        .fillna(False, list(PROBLEMS))
-        .select(*questions.columns, *REQUEST, "selection")
+    conversation, starts = ["conversation_id"], ~F.col("follows")
+    turns = slice_if_skewed(
+        _stated(questions, terms, tables), conversation, QUESTION_ORDER, questions
+    )
+    walked = walk(
+        turns,
+        conversation,
+        QUESTION_ORDER,
+        understood=Latest(F.when(starts | ~F.col("is_sound"), F.col("is_sound"))),
+        thread=Latest(F.when(starts, F.col("question_id"))),
+        previous_id=Previous(F.col("question_id")),
+        subject=Latest(F.coalesce("subject", F.when(starts, "tables"))),
+        measure=Latest(F.coalesce("measure", F.when(starts, "count"))),
+    )
+    understood = F.col("understood").eqNullSafe(True)
+    return walked.withColumn("previous_id", F.when(~starts, F.col("previous_id"))).select(
+        *QUESTION,
+        understood.alias("understood"),
+        *(F.when(understood, F.col(name)).alias(name) for name in (*READING, "thread")),
     )

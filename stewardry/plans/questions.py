@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.assistant import answers
+from stewardry.assistant import answers, wording
 from stewardry.functions.rounding import mean_table_score, percentage
 from stewardry.operators import dashboard, findings, gold
 from stewardry.plans.layers import open_layers
@@ -137,15 +137,34 @@ def unknown_database_finding(spark: SparkSession, folder: str) -> DataFrame:
     return findings.unknown_databases(open_layers(spark, folder).table_scores)
 
 
-def answer_questions(spark: SparkSession, folder: str, source_dir: str | None = None) -> DataFrame:
+def _readings(spark: SparkSession, source_dir: str, tables: DataFrame) -> DataFrame:
+    asked, terms = (read_table(spark, source_dir, name) for name in ("questions", "question_terms"))
+    return wording.read_questions(asked, terms, tables)
+
+
+def assistant_question_readings(
+    spark: SparkSession, folder: str, source_dir: str | None = None
+) -> DataFrame:
+    """How the assistant reads each of the `questions`, or that it must decline it."""
+    readings = _readings(spark, source_dir or folder, open_layers(spark, folder).table_scores)
+    return readings.select("question_id", "understood", *wording.READING)
+
+
+def _consulted(spark: SparkSession, folder: str, source_dir: str | None) -> tuple[DataFrame, ...]:
+    """The readings of the questions, and the two Gold tables that answer them."""
+    tables, columns = open_layers(spark, folder).gold_for_reuse()
+    return _readings(spark, source_dir or folder, tables), tables, columns
+
+
+def assistant_free_text_answers(
+    spark: SparkSession, folder: str, source_dir: str | None = None
+) -> DataFrame:
     """Answer the plain-language `questions` and their follow-ups, with what, why and fix."""
-    layers = open_layers(spark, folder)
-    questions = read_table(spark, source_dir or folder, "questions")
-    return answers.answer(questions, layers.table_scores, layers.column_detail)
+    return answers.answer(*_consulted(spark, folder, source_dir))
 
 
-def answer_evidence(spark: SparkSession, folder: str, source_dir: str | None = None) -> DataFrame:
-    """Every table behind the answers to the `questions`, so that a reader can act on them."""
-    layers = open_layers(spark, folder)
-    questions = read_table(spark, source_dir or folder, "questions")
-    return answers.evidence(questions, layers.table_scores, layers.column_detail)
+def assistant_answer_evidence(
+    spark: SparkSession, folder: str, source_dir: str | None = None
+) -> DataFrame:
+    """Every table and column behind the answers to the `questions`, for a reader to act on."""
+    return answers.evidence(*_consulted(spark, folder, source_dir))

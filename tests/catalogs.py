@@ -40,7 +40,13 @@ SCHEMAS = {
         "high_min": pa.float64(),
         "medium_min": pa.float64(),
     },
-    "questions": {"conversation_id": pa.int64(), "turn": pa.int32(), "question": _TEXT},
+    "questions": {
+        "question_id": pa.int64(),
+        "conversation_id": pa.int64(),
+        "turn": pa.int32(),
+        "question": _TEXT,
+    },
+    "question_terms": {"phrase": _TEXT, "role": _TEXT, "meaning": _TEXT},
 }
 
 

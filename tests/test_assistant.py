@@ -1,121 +1,160 @@
-"""Plain-language questions against the SQL definitions."""
+"""Plain-language questions, against answers worked out by hand. The chat turns are made up."""
 
-from collections import Counter
+import re
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
-from stewardry.plans.questions import answer_evidence, answer_questions
-from tests.catalogs import awkward_tables, write_sources
-from tests.support import CLUSTER_SETTINGS, expected, rows_of, session_settings
+from stewardry.assistant.wording import NAME_FIELDS
+from stewardry.plans import questions
+from tests.catalogs import record, write_sources
+from tests.support import CLUSTER_SETTINGS, assert_same_rows, expected, session_settings
 
-KEY = "crm.archive.core.moved_3"
+NO_STEWARD, NO_LEVEL = {"data_steward": None}, {"certification_level": None}
+BARE_PII = {"pii_flag": "true", "security_classification": None}
+UNDESCRIBED = {"column_desc": None, "table_desc": None}
 
-# These chat turns are made up for the tests.
+# The scores are 100, 77.78, 33.33 and 83.33, so the tiers are High, Medium, Low and Medium.
+TABLES = {
+    "crm.sales.core.orders": {"id": {}, "total": {}},
+    "crm.sales.raw.orders": {"id": {}, "email": NO_STEWARD | BARE_PII, "note": NO_STEWARD | NO_LEVEL},
+    "erp.hr.core.people": {"name": NO_STEWARD | NO_LEVEL | UNDESCRIBED},
+    "erp.hr.core.teams": {"lead": NO_LEVEL},
+}
+
+# Conversations, with the figure that each question asks for; None if it must be declined.
 CONVERSATIONS = [
+    [("How many tables have no PII violations?", 3)],
+    [("How many tables are not High maturity?", 3), ("How many of those are in erp?", 2)],
+    [("HOW MANY tables are Low or Medium?", 3), ("Which of them aren't certified?", 3)],
+    [("Count the High and Low tables.", 2)],
+    [("How many tables are compliant?", 1)],
+    [("How complete is the orders table?", 88.9), ("And its steward coverage?", 60)],
+    [("Which table has the lowest completeness?", 33.33), ("List its fields.", 1)],
     [
-        "How many Low maturity tables are there?",
-        "How many of those have unlabeled PII?",
-        "Only in system crm.",
-        "What about the Medium ones?",
-        "What is the average completeness?",
-        "How many PII non-compliant columns are there?",
-        "And without a steward?",
+        ("Which table has the most columns?", 3),
+        ("Show its columns.", 3),
+        ("Only those that score below 100%.", 2),
+        ("What about those that are certified?", 1),
+        ("Which tables are they in?", 1),
+        ("How complete are their columns?", 77.78),
     ],
-    ["What is the maturity distribution?"],
-    ["Which table has the most columns?"],
-    ["What percentage of tables are owned?"],
-    ["In how many tables do ALL columns have a steward?"],
-    ["Which tables are non-compliant?"],
-    ["Which tables have no database?"],
-    ["How many tables are named transactions?"],
-    [f"Which columns of {KEY} are not owned?"],
-    ["How complete is the table called 'low pii'?"],
-    ["Will it rain tomorrow?", None],
+    [('Which columns of "crm.sales.raw.orders" are unowned?', 2)],
+    [("Which tables in crm or erp have unowned columns?", 2)],
+    [("Which columns of orders score at least 100% or are uncertified?", 4)],
+    [("Which column is the least complete?", 33.33)],
+    [("List the tables in hr that score above 90%.", 0)],
+    [("How many people live in Paris?", None), ("How many of them?", None), ("Count tables", 4)],
+    [("Which tables are not High or Low?", None), ("How complete are they?", None)],
+    [("Show them.", None), (None, None), ("Thanks!", None), ("Count tables below", None)],
 ]
 
 
+def given(folder, name):
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
 @pytest.fixture(scope="module")
-def sources(tmp_path_factory):
-    questions = [
-        {"conversation_id": number, "turn": turn, "question": question}
+def sources(tmp_path_factory, sample):
+    names = ("system_name", "database_name", "schema_name", "table_name")
+    records = [
+        record(f"{key}.{column}", column_name=column, **dict(zip(names, key.split("."))), **gaps)
+        for key, columns in TABLES.items()
+        for column, gaps in columns.items()
+    ]
+    asked = [
+        {"question_id": 100 * number - turn, "conversation_id": number, "turn": turn, "question": text}
         for number, conversation in enumerate(CONVERSATIONS)
-        for turn, question in enumerate(conversation)
+        for turn, (text, _) in enumerate(conversation)
     ]
-    return write_sources(tmp_path_factory.mktemp("chat"), **awkward_tables(), questions=questions)
+    folder, terms = tmp_path_factory.mktemp("chat"), given(sample, "question_terms")
+    return write_sources(folder, raw_metadata=records, questions=asked, question_terms=terms)
 
 
-@pytest.fixture(scope="module", params=[{}, CLUSTER_SETTINGS], ids=["small", "as on a cluster"])
-def answers(request, spark, sources):
-    with session_settings(spark, request.param):
-        rows = answer_questions(spark, sources).collect()
+@pytest.fixture(scope="module")
+def answers(spark, sources):
+    with session_settings(spark, CLUSTER_SETTINGS):
+        rows = questions.assistant_free_text_answers(spark, sources).collect()
     assert len(rows) == sum(map(len, CONVERSATIONS))
     return {row.question: row for row in rows}
 
 
-@pytest.fixture(scope="module")
-def truth(awkward):
-    return lambda name: rows_of(expected(awkward, name))
-
-
-def test_the_standard_questions_get_the_true_answers(answers, truth):
-    (known,) = truth("assistant_benchmark_answers")
-    assert answers["How many Low maturity tables are there?"].table_count == known["low_tables"]
-    assert answers["What is the average completeness?"].value == known["avg_completeness_pct"]
-    assert answers["How many tables are named transactions?"].table_count == known["named_tables"]
-    violations = answers["How many PII non-compliant columns are there?"]
-    assert violations.column_count == known["pii_non_compliant_columns"]
-    largest = answers["Which table has the most columns?"]
-    assert largest.top_table_key == known["largest_table_key"]
-    assert largest.value == known["largest_table_columns"]
-    tiers = "{high_tables} tables are High, {medium_tables} Medium and {low_tables} Low."
-    assert answers["What is the maturity distribution?"].what == tiers.format(**known)
-
-
-def test_ownership_means_columns_unless_whole_tables_are_asked_for(answers, truth):
-    (known,) = truth("ownership_metrics")
-    general = answers["What percentage of tables are owned?"]
-    assert general.value == known["column_owned_pct"]
-    assert general.what.startswith("Column-level ownership")
-    strict = answers["In how many tables do ALL columns have a steward?"]
-    assert strict.value == known["fully_owned_pct"]
-
-
-def test_follow_ups_narrow_the_previous_result(answers, truth):
-    risky = [table for table in truth("table_scores") if table["pii_non_compliant_count"]]
-    tiers = [table["maturity_tier"] for table in risky]
-    in_crm = [table["maturity_tier"] for table in risky if table["system_name"] == "crm"]
-    assert answers["How many of those have unlabeled PII?"].table_count == tiers.count("Low")
-    assert answers["Only in system crm."].table_count == in_crm.count("Low")
-    assert answers["What about the Medium ones?"].table_count == in_crm.count("Medium") > 0
-    both = [row for row in truth("scored_columns") if row["pii_non_compliant"] and row["unowned"]]
-    assert answers["And without a steward?"].column_count == len(both) > 0
-
-
-def test_a_problem_comes_with_what_why_and_fix(answers, truth):
-    unowned = answers[f"Which columns of {KEY} are not owned?"]
-    assert (unowned.column_count, unowned.fix) == (3, "assign a steward")
-    assert KEY in unowned.what and unowned.why
-    anything = answers["Which tables are non-compliant?"]
-    assert anything.table_count == len(truth("non_compliant_tables"))
-    assert anything.fix.count(";") == 2
-    (known,) = truth("unknown_database_finding")
-    assert answers["Which tables have no database?"].column_count == known["column_count"]
-
-
-def test_nothing_is_made_up_for_unknown_tables_or_topics(answers):
-    unknown = answers["How complete is the table called 'low pii'?"]
-    assert (unknown.table_count, unknown.what, unknown.fix) == (0, "No table matches.", None)
-    for question in ("Will it rain tomorrow?", None):
-        assert (answers[question].measure, answers[question].table_count) == (None, None)
-
-
-def test_the_evidence_names_every_table_behind_an_answer(spark, sources, answers, truth):
-    evidence = answer_evidence(spark, sources).collect()
-
-    def listed(question):
-        return [row for row in evidence if row.selection == answers[question].selection]
-
-    for question, answer in answers.items():
-        assert sum(row.matching_columns for row in listed(question)) == (answer.column_count or 0)
-    named = Counter(row.logical_table_key for row in listed("Which tables are non-compliant?"))
-    assert named == Counter(table["logical_table_key"] for table in truth("non_compliant_tables"))
+def test_every_question_gets_its_figure_or_is_declined(answers):
+    assert {text: row.value for text, row in answers.items()} == dict(sum(CONVERSATIONS, []))
+    assert answers["How many people live in Paris?"].what.startswith("This question cannot")
+    assert answers["Which tables are not High or Low?"].what.startswith("This question is not clear")
+
+
+def test_answers_name_tables_and_columns_and_say_why_and_how_to_fix(answers):
+    lowest = answers["Which table has the lowest completeness?"]
+    assert lowest.what == "erp.hr.core.people is the least complete, at 33.33%."
+    assert answers["How complete is the orders table?"].what.startswith("2 table(s) are 88.9%")
+    assert answers["Show its columns."].what.endswith("crm.sales.raw.orders: email, id, note.")
+    unowned = answers['Which columns of "crm.sales.raw.orders" are unowned?']
+    assert unowned.what.endswith(": email, note.") and "steward" in unowned.why
+    assert unowned.fix == "assign a steward"
+    assert answers["How many tables are compliant?"].fix is None
+
+
+def test_the_evidence_has_a_row_per_affected_column(spark, sources, answers):
+    evidence = questions.assistant_answer_evidence(spark, sources).collect()
+
+    def listed(answer):
+        rows = (row for row in evidence if row.selection == answer.selection)
+        return sorted((row.logical_table_key, row.column_name) for row in rows)
+
+    for answer in answers.values():
+        assert len(dict(listed(answer))) == (answer.table_count or 0)
+        assert answer.subject != "columns" or len(listed(answer)) == answer.column_count
+    assert listed(answers["How many tables are compliant?"]) == [("crm.sales.core.orders", None)]
+    assert listed(answers["Which tables in crm or erp have unowned columns?"]) == [
+        ("crm.sales.raw.orders", "email"),
+        ("crm.sales.raw.orders", "note"),
+        ("erp.hr.core.people", "name"),
+    ]
+
+
+def parts_of(question, terms, names):
+    """The roles and meanings of a question, read word by word; None if any word is unknown."""
+    words = [word.strip('?!.,"') for word in re.split(r"[ \t-\r]", question or "")]
+    words, parts = [word for word in words if word], []
+    while words:
+        phrases = (" ".join(words[:count]).lower() for count in range(len(words), 0, -1))
+        phrase = next((phrase for phrase in phrases if phrase in terms), "")
+        role, meaning = terms.get(phrase, ("condition", names.get(words[0])))
+        del words[: phrase.count(" ") + 1]
+        if role == "comparison":
+            limit = words and re.fullmatch("([0-9]+)%", words.pop(0))
+            role, meaning = "condition", limit and meaning + limit[1]
+        if not meaning:
+            return None
+        parts += [(role, meaning)] * (role != "filler")
+    return parts
+
+
+def test_the_sample_questions_are_read_as_word_by_word(spark, data_dir):
+    folder = data_dir / "sf0.01"
+    terms = {row["phrase"]: (row["role"], row["meaning"]) for row in given(folder, "question_terms")}
+    tables = expected(folder, "table_scores").to_pylist()
+    names = {row[field]: f"{field}={row[field]}" for field in NAME_FIELDS[::-1] for row in tables}
+    asked = sorted(
+        (row["conversation_id"], row["turn"], row["question_id"], row["question"])
+        for row in given(folder, "questions")
+    )
+    fresh, wanted = {"understood": True, "question_id": None, "subject": "tables", "measure": "count"}, []
+    for _, conversation in groupby(asked, lambda row: row[0]):
+        reading = {"understood": False}
+        for *_, question_id, question in conversation:
+            parts = parts_of(question, terms, names)
+            base = reading if parts and "follow_up" in dict(parts) else fresh
+            reading = {"question_id": question_id, "understood": bool(parts) and base["understood"]}
+            reading |= dict.fromkeys(("previous_id", "subject", "measure", "conditions"))
+            if reading["understood"]:
+                reading["previous_id"] = base["question_id"]
+                reading["subject"] = dict(parts[::-1]).get("subject", base["subject"])
+                reading["measure"] = dict(parts).get("measure", base["measure"])
+                stated = (meaning for role, meaning in parts if role in ("condition", "operator"))
+                reading["conditions"] = " ".join(stated)
+            wanted.append(reading)
+    assert_same_rows(questions.assistant_question_readings(spark, str(folder)), wanted)
