@@ -26,6 +26,7 @@ REJECT_FROM = 0.7
 _SUSPECT_FROM = 0.25
 # Until labels say otherwise, one word that is surely toxic makes a document so.
 _DEFAULT_WEIGHTS = (-5.0, 4.0, 3.0, 0.0)
+_BYTES_AT_ONCE = 2 << 20
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _VERDICT = pa.struct({"score": pa.float64(), "spans": pa.list_(_SPAN)})
 
@@ -51,8 +52,8 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def _calibrated(tagger: Tagger, texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Move the score's weights from their defaults as far as the documents' labels call for."""
-    words = tagged_words(texts)
-    summaries = _summaries(tagger.marginals(words), words.bounds)
+    parts = (tagged_words(texts[rows]) for rows in text_slices(texts, _BYTES_AT_ONCE))
+    summaries = np.vstack([_summaries(tagger.marginals(words), words.bounds) for words in parts])
 
     def loss(shift: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = summaries @ (shift + _DEFAULT_WEIGHTS)
@@ -111,7 +112,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def verdicts(texts: pa.Array) -> pa.Array:
-        parts = [judge(model, texts[rows]) for rows in text_slices(texts, 2 << 20)]
+        parts = [judge(model, texts[rows]) for rows in text_slices(texts, _BYTES_AT_ONCE)]
         return pa.chunked_array(parts, _VERDICT).combine_chunks()
 
     return verdicts(text.cast("string"))

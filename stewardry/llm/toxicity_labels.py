@@ -14,6 +14,7 @@ import pyarrow as pa
 
 from stewardry.llm import arrays, minhash
 from stewardry.llm.toxicity_crf import tagged_words, word_features
+from stewardry.llm.words import text_slices
 
 _MIN_PRECISION = 0.85
 # A word that is harmless once may be a cue when a document has it this many times.
@@ -25,10 +26,13 @@ _PASSAGE_WORDS = 8
 
 def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """The texts that resemble no earlier one of their label. Copies would make any word a cue."""
-    signatures = minhash.signatures(*minhash.shingle_sets(texts, 2), 16) + toxic[:, None]
+    signatures = (
+        minhash.signatures(*minhash.shingle_sets(texts[rows], 2), 16) + toxic[rows, None]
+        for rows in text_slices(texts, 1 << 20)
+    )
     first_with: dict[int, int] = {}
     kept = []
-    for text, signature in enumerate(signatures.tolist()):
+    for text, signature in enumerate(row for part in signatures for row in part.tolist()):
         shared = Counter(first_with[value] for value in signature if value in first_with)
         if max(shared.values(), default=0) < 6:
             kept.append(text)
@@ -52,22 +56,32 @@ def _stands_out(in_toxic: np.ndarray, in_clean: np.ndarray, n_toxic: int, n_clea
     return is_cue
 
 
+def _recurring_features(hashes: np.ndarray, word_counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The features numbered from 1, with 0 for all that occur only once, and how many numbers."""
+    features, count = np.zeros(hashes.shape, np.int32), 1
+    for numbered, of_kind in zip(features, hashes):
+        distinct = arrays.group_hashes(of_kind)
+        recurs = distinct.reduce(np.add, word_counts) > 1
+        numbered[:] = distinct.spread(np.where(recurs, count - 1 + np.cumsum(recurs), 0))
+        count += np.count_nonzero(recurs)
+    return features, count
+
+
 def _has_cue(numbers: np.ndarray, hashes: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Whether each word has a cue, given `word_features`, its document and the documents' labels.
 
     Toxic documents that have a cue are set aside and the search is repeated, so that rarer cues
     stand out among those left.
     """
-    distinct = arrays.group_hashes(hashes.ravel())
-    features, count = distinct.numbers().reshape(hashes.shape), len(distinct.keys)
+    features, count = _recurring_features(hashes, np.bincount(numbers))
     in_clean, in_toxic = np.zeros((len(_REPEATS), count), np.int64), []
     for of_kind in features:
-        pairs = np.sort(of_kind[numbers] << 32 | documents)
+        pairs = np.sort(of_kind.astype(np.int64)[numbers] << 32 | documents)
         runs = arrays.run_bounds(pairs)
         (found, where), times = np.divmod(pairs[runs[:-1]], 1 << 32), np.diff(runs)
         for counts, least in zip(in_clean, _REPEATS):
             counts += np.bincount(found[~toxic[where] & (times >= least)], minlength=count)
-        in_toxic.append(np.stack([found, where, times], dtype=np.int32)[:, toxic[where]])
+        in_toxic.append(np.stack([found, where, times], dtype=np.int32)[:, toxic[where] & (found > 0)])
 
     is_cue, left = np.zeros(count, bool), np.hstack(in_toxic)
     while True:
