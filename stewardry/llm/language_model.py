@@ -149,7 +149,9 @@ def _with_weights(model: Model, counted: blocks.Answered) -> Model:
         ratio = estimate / lower
         histogram = (
             tokens.where(bucket > 0)
-            .groupBy(bucket.alias("bucket"), F.rint(F.log2(ratio) * _BINS_PER_DOUBLING).alias("bin"))
+            .groupBy(
+                bucket.alias("bucket"), F.rint(F.log2(ratio) * _BINS_PER_DOUBLING).alias("bin")
+            )
             .count()
             .toArrow()
             .sort_by([("bucket", "ascending"), ("bin", "ascending")])
@@ -187,7 +189,8 @@ def score_documents(
     Tokens are the lower-cased words between white space, and one end. Each row gets its `doc_id`,
     whether it was `held_out` of training, `n_tokens`, `n_known` (seen in training), `score` (its
     log10 probability) and `base_score` (the same under single tokens with a half added to each
-    count). One training document in `delete_one_in`, by a hash of its id, serves to fit the weights.
+    count). One training document in `delete_one_in`, by a hash of its id, serves to fit the
+    weights.
 
     A null text is empty: its only token is the end. Rows for which `training` is null are held out.
     Repeated rows are counted and scored each time, and so are null ids. Without training rows all

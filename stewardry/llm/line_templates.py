@@ -108,15 +108,22 @@ def _seeds(shapes: DataFrame, rules: TemplateRules) -> Lookup:
         .select("leaf", "standing")
         .distinct()
     )
-    seeds = shapes.withColumn("standing", _standing()).join(elected.hint("merge"), ["leaf", "standing"])
+    seeds = (
+        shapes.withColumn("standing", _standing()).join(elected.hint("merge"), ["leaf", "standing"])
+    )
     return Lookup.of(
-        seeds.select("leaf", "standing", F.col("shape").alias("template"), F.col("tokens").alias("seed"))
+        seeds.select(
+            "leaf", "standing", F.col("shape").alias("template"), F.col("tokens").alias("seed")
+        )
     )
 
 
 def _standing() -> Column:
     """Orders the shapes of a leaf by their number of lines, and equally frequent ones by hash."""
-    return F.col("n_lines").cast("decimal(16)") * F.lit(str(2**64)).cast("decimal(20)") + F.col("shape")
+    return (
+        F.col("n_lines").cast("decimal(16)") * F.lit(str(2**64)).cast("decimal(20)")
+        + F.col("shape")
+    )
 
 
 def _members(shapes: DataFrame, rules: TemplateRules) -> Lookup:
@@ -163,7 +170,9 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
         seeds = tree.shapes.select("leaf", F.col("shape").alias("template"), "tokens")
         pattern = F.transform(
             "tokens",
-            lambda token, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(token),
+            lambda token, place: F.when(
+                F.array_contains("places", place), WILDCARD
+            ).otherwise(token),
         )
         return materialize(
             tree.recurring.rows.join(seeds, ["leaf", "template"])

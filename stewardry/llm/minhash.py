@@ -19,8 +19,9 @@ class Similarity:
     """When two texts are near copies, and how they are searched for.
 
     They are if their sets of lower-cased shingles of `shingle_words` words have a Jaccard
-    similarity of at least `threshold`. With signatures of this many `coordinates`, a pair exactly at
-    the threshold is missed with a probability of at most `miss_rate`, and closer ones far less often.
+    similarity of at least `threshold`. With signatures of this many `coordinates`, a pair exactly
+    at the threshold is missed with a probability of at most `miss_rate`, and closer ones far less
+    often.
     """
 
     shingle_words: int = 5

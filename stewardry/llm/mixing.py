@@ -85,4 +85,6 @@ def mix_sources(docs: DataFrame, rates: Lookup, seed: int = 0) -> DataFrame:
     taken = count_copies(docs, rates, seed).where("copies > 0")
     copy = F.explode(F.sequence(F.lit(0), F.col("copies").cast("int") - 1))
     copies = taken.select("document", copy.alias("copy"))
-    return copies.select(F.col("document").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    return copies.select(
+        F.col("document").withField("copy", F.col("copy")).alias("row")
+    ).select("row.*")

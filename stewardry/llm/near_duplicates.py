@@ -96,7 +96,9 @@ def _merge_lists(min_collisions: int, batches: Batches) -> Batches:
         firsts = minhash.colliding_groups(postings["list"].to_numpy(), sketches, min_collisions)
         in_company = np.bincount(firsts)[firsts] > 1
         doc_ids = postings["doc_id"].to_numpy()
-        yield pa.record_batch({"circle": doc_ids[firsts[in_company]], "doc_id": doc_ids[in_company]})
+        yield pa.record_batch(
+            {"circle": doc_ids[firsts[in_company]], "doc_id": doc_ids[in_company]}
+        )
 
 
 def _circles(signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -106,13 +108,17 @@ def _circles(signed: DataFrame, similarity: Similarity) -> DataFrame:
             F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")
         )
         packed, n_sets = materialize_measuring(
-            blocks.into_blocks(distinct, _signature_block, _SIGNATURE_BLOCK), F.sum(F.size("doc_ids"))
+            blocks.into_blocks(
+                distinct, _signature_block, _SIGNATURE_BLOCK
+            ), F.sum(F.size("doc_ids"))
         )
         n_postings = (n_sets or 0) * similarity.coordinates
         counted = blocks.combine_by_key(packed, _coordinate_values, np.add, n_postings)
         postings = materialize(counted.map(partial(_prefix_postings, similarity), _POSTINGS))
 
-        lists = postings.groupBy("list").agg(F.count("*").alias("n"), F.min("doc_id").alias("circle"))
+        lists = (
+            postings.groupBy("list").agg(F.count("*").alias("n"), F.min("doc_id").alias("circle"))
+        )
         long_lists = Lookup.of(lists.where(F.col("n") > LONGEST_LIST).drop("n"))
         merge = partial(_merge_lists, similarity.min_collisions())
         filtered = (
@@ -205,7 +211,9 @@ def _components(texts: DataFrame, circles: DataFrame, similarity: Similarity) ->
     large = Lookup.of(sizes.where("n_blocks > 1"))
     components = materialize(connected_components(_links_within_blocks(members, large, similarity)))
     if large.size:
-        more, count = materialize_counting(_links_across_blocks(members, large, components, similarity))
+        more, count = materialize_counting(
+            _links_across_blocks(members, large, components, similarity)
+        )
         if count:
             return materialize(connected_components(more.union(components)))
     return components
@@ -225,7 +233,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     takes_part = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     fields = ", ".join(f"{name} long" for name in (*DOCUMENT_KEY, "n_shingles", *_FINGERPRINT))
     with intermediate_tables(docs.sparkSession):
-        signed = materialize(texts.mapInArrow(partial(_sign, similarity), f"{fields}, signature binary"))
+        signed = materialize(
+            texts.mapInArrow(partial(_sign, similarity), f"{fields}, signature binary")
+        )
         components = _components(texts, _circles(signed.where(takes_part), similarity), similarity)
         names = Lookup.of(components.groupBy("component").agg(F.min("node").alias("smallest")))
         groups = Lookup.of(

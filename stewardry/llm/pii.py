@@ -28,11 +28,15 @@ _ESSENTIALS = {
     "phone": ("[0-9]", 7),
 }
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+    )
 )
 
 
-def learn_from_corpus(docs: DataFrame, max_documents: int = 1000, max_bytes: int = 4 << 20) -> Network:
+def learn_from_corpus(
+    docs: DataFrame, max_documents: int = 1000, max_bytes: int = 4 << 20
+) -> Network:
     """Train a network without hand-made labels, on at most this many documents and bytes of text.
 
     An empty corpus gives a network that knows only the built-in spellings. With spans that someone
@@ -43,7 +47,9 @@ def learn_from_corpus(docs: DataFrame, max_documents: int = 1000, max_bytes: int
 
 
 def _decoded(texts: pa.Array) -> list[str]:
-    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    return [
+        (text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()
+    ]
 
 
 def _reconciled(text: str, tagged: list[Span]) -> list[tuple]:

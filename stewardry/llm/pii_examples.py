@@ -62,7 +62,11 @@ def bootstrap_examples(texts: Sequence[str], count: int = 12_000, seed: int = 0)
             done = max(done, end)
         prose += text[done:].split()
     # Words with a digit or @ that stand alone; in company they may be a number in another spelling.
-    marked = {place for place, word in enumerate(prose) if not word.isalpha() and re.search("[0-9@]", word)}
+    marked = {
+        place
+        for place, word in enumerate(prose)
+        if not word.isalpha() and re.search("[0-9@]", word)
+    }
     unusual = [prose[place] for place in sorted(marked) if not {place - 1, place + 1} & marked]
 
     chance, examples = random.Random(seed), []

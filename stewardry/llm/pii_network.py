@@ -32,7 +32,10 @@ ALPHABET = (
     "",
 )
 _SYMBOLS = np.array(
-    [next((n for n, each in enumerate(ALPHABET) if chr(code) in each), len(ALPHABET) - 1) for code in range(129)],
+    [
+        next((n for n, each in enumerate(ALPHABET) if chr(code) in each), len(ALPHABET) - 1)
+        for code in range(129)
+    ],
     np.uint8,
 )
 
@@ -142,7 +145,9 @@ def tag_texts(network: Network, texts: Sequence[str]) -> list[list[Span]]:
     groups = np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE))
     scores = np.hstack([_window_scores(network, group) for group in groups])
 
-    in_text = np.repeat([True, False] * len(texts), np.stack([sizes, rooms - sizes], axis=1).ravel())
+    in_text = np.repeat(
+        [True, False] * len(texts), np.stack([sizes, rooms - sizes], axis=1).ravel()
+    )
     tags = best_tags(scores, network.transitions, in_text)
     runs = arrays.run_bounds(tags)
     spans: list[list[Span]] = [[] for _ in texts]

@@ -38,7 +38,9 @@ def _is_phone(value: str) -> bool:
 # Per kind: characters of which a match needs one, the pattern, and the test that a match must pass.
 # An alternative outside the group steps over a run in which no match can start, to stay linear.
 _PATTERNS = {
-    "email": ("@", r"([A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+", bool),
+    "email": (
+        "@", r"([A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+", bool
+    ),
     "ip": ("0123456789", r"([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+)|[0-9]+", _is_address),
     "card": ("0123456789", r"([0-9](?:[ -]?[0-9])+)", _is_card),
     "phone": ("+", r"(\+[0-9][ ().0-9-]+[0-9])", _is_phone),

@@ -68,7 +68,9 @@ def _through_time(network: Network, steps: Step, by_hidden: np.ndarray) -> np.nd
     return by_gate
 
 
-def loss_and_slopes(network: Network, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Network]:
+def loss_and_slopes(
+    network: Network, symbols: np.ndarray, tags: np.ndarray
+) -> tuple[float, Network]:
     """The loss on windows, given by step and window, and its slope for every weight."""
     both_ways = np.stack([symbols, symbols[::-1]], axis=1)
     steps = Step(*map(np.stack, zip(*run_lstms(network, both_ways))))
@@ -106,7 +108,9 @@ def _one_sequence(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_network(
-    examples: Sequence[Example], units: int = 8, embedding_size: int = 7, steps: int = 400, seed: int = 0
+    examples: Sequence[
+        Example
+    ], units: int = 8, embedding_size: int = 7, steps: int = 400, seed: int = 0
 ) -> Network:
     """Train on texts and their spans, for `steps` batches of windows. The result is repeatable.
 
@@ -118,11 +122,17 @@ def fit_network(
     network = new_network(units, embedding_size, random)
     means, squares = ([np.zeros_like(each) for each in network] for _ in range(2))
     for step in range(1, steps + 1):
-        centres = np.append(random.choice(tagged, _BATCH // 2), random.choice(len(tags), _BATCH // 2))
-        places = np.clip(centres - _WINDOW // 2, 0, len(tags) - _WINDOW) + np.arange(_WINDOW)[:, None]
+        centres = np.append(
+            random.choice(tagged, _BATCH // 2), random.choice(len(tags), _BATCH // 2)
+        )
+        places = (
+            np.clip(centres - _WINDOW // 2, 0, len(tags) - _WINDOW) + np.arange(_WINDOW)[:, None]
+        )
         _, slopes = loss_and_slopes(network, symbols[places], tags[places])
         length = max(np.sqrt(sum(np.square(each).sum() for each in slopes)), _BATCH)
-        rate = 0.02 * min(1, 2 * (1 - step / (steps + 1))) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        rate = 0.02 * min(
+            1, 2 * (1 - step / (steps + 1))
+        ) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope / length - mean)
             square += 0.01 * (np.square(slope / length) - square)

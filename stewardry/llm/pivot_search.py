@@ -73,7 +73,9 @@ def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
     return pivots
 
 
-def build_pivot_table(vectors: DataFrame, n_pivots: int = 32, sample_rows: int = 1024) -> PivotTable:
+def build_pivot_table(
+    vectors: DataFrame, n_pivots: int = 32, sample_rows: int = 1024
+) -> PivotTable:
     """Index every row's `vec_id` and integer `vector`, with pivots picked from `sample_rows` rows.
 
     Rows with a null id, vector or component take no part. Other columns are ignored.

@@ -71,12 +71,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of four fifths of the corpus."""
     scores, model = score_documents(read_corpus_table(spark, folder, "documents"), ~is_held_out(5))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def lines_without_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines whose template recurs across documents."""
-    cleaned = drop_recurring_lines(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    cleaned = drop_recurring_lines(
+        read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    )
     return cleaned.select("document.doc_id", "n_lines", "n_dropped", "document.text")
 
 

@@ -1,7 +1,8 @@
 """Intermediate tables, joins and samples that the corpus operators share.
 
 Documents are rows with a `doc_id` and a `text`. Results find their way back to them by the id and
-a hash of the text, so null ids, repeated rows and repeated ids all get the result of their own text.
+a hash of the text, so null ids, repeated rows and repeated ids all get the result of their own
+text.
 """
 
 from __future__ import annotations

@@ -86,7 +86,9 @@ def build_trees(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             yield row, tree
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(lambda batches: _batches(planted(batches)), from_arrow_schema(TREE_SCHEMA))
+    return texts.mapInArrow(
+        lambda batches: _batches(planted(batches)), from_arrow_schema(TREE_SCHEMA)
+    )
 
 
 def _edited(rows: Iterable[dict], segmenter: Segmenter) -> Iterator[tuple[dict, TokenTree]]:
@@ -119,7 +121,9 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer: Tokenizer) -> Dat
     for an unknown document, are ignored, and so are other columns.
     """
     changes = edits.select(
-        F.col("doc_id").cast("long"), *(F.col(name).cast(kind) for name, kind in _EDIT_TYPES.items())
+        F.col("doc_id").cast("long"), *(
+            F.col(name).cast(kind) for name, kind in _EDIT_TYPES.items()
+        )
     ).dropna(subset=["doc_id", "edit_id", "offset"])
 
     def edited(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, TokenTree]]:

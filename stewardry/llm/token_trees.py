@@ -53,7 +53,9 @@ class Segmenter:
     def count(self, segment: str) -> int:
         if len(segment) <= _LONG_SEGMENT:
             return len(self.encoding.encode_ordinary(segment))
-        return sum(self._count_merged(piece.encode()) for piece in regex.findall(PRE_TOKEN, segment))
+        return sum(
+            self._count_merged(piece.encode()) for piece in regex.findall(PRE_TOKEN, segment)
+        )
 
     def _count_merged(self, piece: bytes) -> int:
         """The tokens of one pre-token: neighbours merge by lowest rank, leftmost first."""

@@ -78,7 +78,9 @@ def learn_from_documents(
     tagged, make the model from `fit_tagger` instead.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
-    drawn = (draw_ids(known.where(F.col("toxic") == label), documents_per_label) for label in (0, 1))
+    drawn = (
+        draw_ids(known.where(F.col("toxic") == label), documents_per_label) for label in (0, 1)
+    )
     sample = fetch_sample(docs, DataFrame.union(*drawn), max_bytes)
     texts, toxic = sample["text"], sample["toxic"].to_numpy() == 1
     tagger = fit_tagger(*tag_passages(texts, toxic, max_words))
@@ -105,9 +107,9 @@ def judge(model: ToxicityModel, texts: pa.Array) -> pa.StructArray:
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """A struct of the text's `score` and the `spans` of its toxic words, in code points.
 
-    The score is the chance that the text is toxic, going by the marginal probabilities of its words.
-    A span is a run of words that are more likely toxic than not. Null and texts without words
-    score 0.
+    The score is the chance that the text is toxic, going by the marginal probabilities of its
+    words. A span is a run of words that are more likely toxic than not. Null and texts without
+    words score 0.
     """
 
     @F.arrow_udf(from_arrow_type(_VERDICT))
@@ -118,7 +120,9 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     return verdicts(text.cast("string"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM
+) -> DataFrame:
     """The rows, with all their columns, whose `text` scores below `reject_from`.
 
     Each row is judged by its text alone, so repeated rows stay or go together.

@@ -76,7 +76,9 @@ class Chain:
     def after(self, values: np.ndarray) -> np.ndarray:
         return np.roll(values, -1) * self.has_after
 
-    def forward_backward(self, scores: np.ndarray, transition: float) -> tuple[np.ndarray, np.ndarray]:
+    def forward_backward(
+        self, scores: np.ndarray, transition: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each word's odds of being toxic given the words up to it, and its marginal probability."""
         odds, stay = np.exp(np.minimum(scores, 100)), np.exp(np.clip(transition, -100, 100))
         forward = odds * _messages(odds * self.has_after, stay)

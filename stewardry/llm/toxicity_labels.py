@@ -40,7 +40,9 @@ def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return np.array(kept, np.int64)
 
 
-def _stands_out(in_toxic: np.ndarray, in_clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+def _stands_out(
+    in_toxic: np.ndarray, in_clean: np.ndarray, n_toxic: int, n_clean: int
+) -> np.ndarray:
     """Which features are cues, given in how many of the toxic and clean documents each is."""
     factorials = np.append(0, np.cumsum(np.log(np.arange(1, n_toxic + n_clean + 1))))
 
@@ -67,7 +69,9 @@ def _recurring_features(hashes: np.ndarray, word_counts: np.ndarray) -> tuple[np
     return features, count
 
 
-def _has_cue(numbers: np.ndarray, hashes: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _has_cue(
+    numbers: np.ndarray, hashes: np.ndarray, documents: np.ndarray, toxic: np.ndarray
+) -> np.ndarray:
     """Whether each word has a cue, given `word_features`, its document and the documents' labels.
 
     Toxic documents that have a cue are set aside and the search is repeated, so that rarer cues
@@ -81,21 +85,27 @@ def _has_cue(numbers: np.ndarray, hashes: np.ndarray, documents: np.ndarray, tox
         (found, where), times = np.divmod(pairs[runs[:-1]], 1 << 32), np.diff(runs)
         for counts, least in zip(in_clean, _REPEATS):
             counts += np.bincount(found[~toxic[where] & (times >= least)], minlength=count)
-        in_toxic.append(np.stack([found, where, times], dtype=np.int32)[:, toxic[where] & (found > 0)])
+        in_toxic.append(
+            np.stack([found, where, times], dtype=np.int32)[:, toxic[where] & (found > 0)]
+        )
 
     is_cue, left = np.zeros(count, bool), np.hstack(in_toxic)
     while True:
         found, where, times = left
         sizes = (np.count_nonzero(np.bincount(where)), np.count_nonzero(~toxic))
         for counts, least in zip(in_clean, _REPEATS):
-            is_cue |= _stands_out(np.bincount(found[times >= least], minlength=count), counts, *sizes)
+            is_cue |= _stands_out(
+                np.bincount(found[times >= least], minlength=count), counts, *sizes
+            )
         explained = np.isin(where, where[is_cue[found]])
         if not explained.any():
             return is_cue[features].any(axis=0)[numbers]
         left = left[:, ~explained]
 
 
-def tag_passages(texts: pa.Array, toxic: np.ndarray, max_words: int) -> tuple[list[str], np.ndarray]:
+def tag_passages(
+    texts: pa.Array, toxic: np.ndarray, max_words: int
+) -> tuple[list[str], np.ndarray]:
     """Short passages of the texts, `max_words` in all at most, and a tag for each of their words.
 
     Up to a third are drawn from the passages with a cue, the others from clean documents.

@@ -31,7 +31,9 @@ def spaced_words(text: Column) -> Column:
 
 def alphanumeric_words(text: Column) -> Column:
     """The lower-cased runs of ASCII letters and digits and of all that is not ASCII."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(
+        F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase
+    )
     return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
 
 
@@ -53,7 +55,9 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     # The trailing spaces let `hash_spans` read eight bytes at any word.
     data = b" ".join([b"", *encoded, b" " * 8])
-    in_word = np.frombuffer(data.translate(bytes(code not in separators for code in range(256))), bool)
+    in_word = np.frombuffer(
+        data.translate(bytes(code not in separators for code in range(256))), bool
+    )
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
     text_starts = 1 + bounds_of(np.array([len(text) + 1 for text in encoded], np.int64))

@@ -6,7 +6,9 @@ import re
 import pyarrow as pa
 
 # Names that the operators use for their own columns.
-CLASHING = ("document", "text_hash", "words", "n_words", "position", "line", "block", "rate", "score")
+CLASHING = (
+    "document", "text_hash", "words", "n_words", "position", "line", "block", "rate", "score"
+)
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï code ÉTÉ 日本語 😀 İ", "a\x00b\x1fc", "x" * 30_000]
 

@@ -47,6 +47,8 @@ def test_windows_have_equal_hashes_exactly_if_they_are_equal(values, width):
 
 
 def test_a_group_that_spans_batches_is_handed_over_whole():
-    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3])]
+    batches = [
+        pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3])
+    ]
     tables = arrays.whole_groups(batches, "key")
     assert [table["key"].to_pylist() for table in tables] == [[1], [2, 2, 2], [3]]

@@ -69,8 +69,13 @@ def test_phrases_match_exactly_or_within_the_slop_and_without_python(spark):
             for phrase in phrases
             for start in range(len(words))
             if words[start] == phrase[0]
-            and all(word in words[max(at - slop, 0) : at + slop + 1] for at, word in enumerate(phrase, start))
+            and all(
+                word in words[max(at - slop, 0) : at + slop + 1]
+                for at, word in enumerate(phrase, start)
+            )
         }
-        found = find_phrases(index, table, slop).selectExpr("doc_id", "start", "array_join(words, ' ')")
+        found = (
+            find_phrases(index, table, slop).selectExpr("doc_id", "start", "array_join(words, ' ')")
+        )
         assert tuples(found) == in_order(wanted)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(found))

@@ -18,13 +18,17 @@ def trigrams(text):
 def stock_phrases(seed):
     """A text in which the words before say much about the next."""
     chance = random.Random(seed)
-    return " ".join(word for _ in range(12) for word in prose(chance.randrange(40), 4, vocabulary=60))
+    return " ".join(
+        word for _ in range(12) for word in prose(chance.randrange(40), 4, vocabulary=60)
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_scores_are_those_of_counting_in_one_place_and_beat_single_words(spark):
     rows = with_odd_rows([stock_phrases(seed).capitalize() for seed in range(120)])
-    scores, model = score_documents(documents(spark, rows), F.col("doc_id") % 4 != 0, delete_one_in=2)
+    scores, model = score_documents(
+        documents(spark, rows), F.col("doc_id") % 4 != 0, delete_one_in=2
+    )
 
     training = [gram for doc_id, text in rows if doc_id and doc_id % 4 for gram in trigrams(text)]
     counts = Counter(gram[cut:] for gram in training for cut in range(3))

@@ -33,11 +33,15 @@ ROWS = [(doc_id, "\n".join(line for line, _ in lines)) for doc_id, lines in PAGE
 
 def cleaned(spark, **options):
     result = drop_recurring_lines(documents(spark, ROWS), RULES, **options)
-    return tuples(result, "document.doc_id", "document.text", "n_lines", "n_dropped", "document.line")
+    return tuples(
+        result, "document.doc_id", "document.text", "n_lines", "n_dropped", "document.line"
+    )
 
 
 def wanted(spared=()):
-    rows = [(doc_id, text, 0 if text is None else text.count("\n") + 1, 0) for doc_id, text in ODD_ROWS]
+    rows = [
+        (doc_id, text, 0 if text is None else text.count("\n") + 1, 0) for doc_id, text in ODD_ROWS
+    ]
     for doc_id, lines in PAGES:
         kept = [line for line, recurs in lines if not recurs or doc_id in spared]
         rows.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))

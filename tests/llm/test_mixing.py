@@ -10,7 +10,11 @@ from tests.llm.corpora import ODD_TEXTS, documents, in_order, tuples
 
 def draw(doc_id):
     """The number from 0 to 1 that an id gets under seed 0, by the hash function that Spark uses."""
-    return xxh64_intdigest(struct.pack("<i", 0), xxh64_intdigest(struct.pack("<q", doc_id), 42)) / 2**64
+    return (
+        xxh64_intdigest(
+            struct.pack("<i", 0), xxh64_intdigest(struct.pack("<q", doc_id), 42)
+        ) / 2**64
+    )
 
 
 def plan(spark, sizes, weights=(3, 1, 2), **options):
@@ -41,7 +45,9 @@ def test_the_mix_comes_near_its_targets_however_the_rows_are_partitioned(spark):
     mixed = mixing.mix_sources(docs, rates)
     found = tuples(mixed, "source", "doc_id", "copy", "rate")
     assert mixed.columns == [*docs.columns, "copy"]
-    assert found == tuples(mixing.mix_sources(docs.repartition(5), rates), "source", "doc_id", "copy", "rate")
+    assert found == tuples(
+        mixing.mix_sources(docs.repartition(5), rates), "source", "doc_id", "copy", "rate"
+    )
     # Source "a" is full at twice its 2,012 words, and the other two share the rest as 1 to 2.
     wanted_rates = {"a": 2, "b": 19_988 / 3 / 14_000, None: 19_988 * 2 / 3 / 8000}
     assert dict(tuples(rates.rows, "source", "rate")) == pytest.approx(wanted_rates)

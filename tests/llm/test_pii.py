@@ -45,18 +45,27 @@ def test_the_slopes_are_those_of_the_loss():
     for name, slope in slopes._asdict().items():
         nudge = random.normal(0, 1e-7, slope.shape)
         nudged = network._replace(**{name: getattr(network, name) + nudge})
-        assert loss_and_slopes(nudged, symbols, tags)[0] - loss == pytest.approx((slope * nudge).sum(), rel=1e-3)
+        assert loss_and_slopes(nudged, symbols, tags)[0] - loss == pytest.approx(
+            (slope * nudge).sum(), rel=1e-3
+        )
 
 
 def test_decoding_finds_the_best_of_all_paths():
     random = np.random.default_rng(0)
     paths = np.pad(list(itertools.product(range(5), repeat=6)), ((0, 0), (1, 1)))
     for _ in range(60):
-        scores, transitions = random.normal(-2, 2, (4, 6)), random.normal(0, 1, (5, 5)) + 2 * np.eye(5)
+        scores, transitions = (
+            random.normal(-2, 2, (4, 6)), random.normal(0, 1, (5, 5)) + 2 * np.eye(5)
+        )
         allowed = random.random(6) < 0.9
         with_outside = np.pad(np.where(allowed, scores, -np.inf), ((1, 0), (1, 1)))
-        totals = with_outside[paths, range(8)].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
-        assert best_tags(scores, transitions, allowed).tolist() == paths[totals.argmax()][1:-1].tolist()
+        totals = (
+            with_outside[paths, range(8)].sum(axis=1)
+            + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        )
+        assert best_tags(
+            scores, transitions, allowed
+        ).tolist() == paths[totals.argmax()][1:-1].tolist()
 
 
 def test_held_out_examples_are_tagged_exactly(network):
@@ -77,7 +86,9 @@ def test_the_network_adds_to_the_patterns_in_whole_texts(spark, network):
     texts = [ending, ending, " ".join(prose(5, 150_000)) + ending, *ODD_TEXTS]
     docs = documents(spark, list(enumerate(texts)))
     for text, spans in tuples(docs, "text", personal_data(F.col("text"), network)):
-        found = [(span["kind"], text[span["start"] : span["end"]], span["by_pattern"]) for span in spans]
+        found = [
+            (span["kind"], text[span["start"] : span["end"]], span["by_pattern"]) for span in spans
+        ]
         wanted = [
             ("email", "jo@example.org", True),
             ("email", "jo [at] example [dot] org", False),

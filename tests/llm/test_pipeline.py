@@ -26,7 +26,11 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         return " ".join([*prose(seed, 100), *more])
 
     item = " ".join(prose(-1000, 20))
-    clean = {doc_id: text(doc_id) for doc_id in range(60)} | dict(enumerate(ODD_TEXTS, 60)) | {None: text(99)}
+    clean = (
+        {doc_id: text(doc_id) for doc_id in range(60)}
+        | dict(enumerate(ODD_TEXTS, 60))
+        | {None: text(99)}
+    )
     toxic = {doc_id: text(doc_id, "grumbler", "you", "grumbler") for doc_id in range(100, 130)}
     with_footer = {doc_id: f"{clean[doc_id]}\n{FOOTER}" for doc_id in range(20)}
     unwanted = {200: FOOTER, 201: clean[5], 202: text(30, "again"), 203: text(203, item)}

@@ -28,26 +28,39 @@ def test_the_result_is_that_of_looking_up_every_window(spark):
     passage = prose(1, 200)
     lists = [passage] * 20 + [[word.upper() for word in passage], prose(2, 60) * 3]
     for seed, length in enumerate((49, 50, 51, 120)):
-        lists += [prose(seed + copy, 7 * copy % 40) + prose(10 + seed, length) + [f"end{copy}"] for copy in (100, 210)]
-    lists += [["ha"] * count for count in (49, 70, 4000)] + [["a", "b"] * 40, ["b", "a"] * 30 + ["c"]]
+        lists += [
+            prose(seed + copy, 7 * copy % 40) + prose(10 + seed, length) + [f"end{copy}"]
+            for copy in (100, 210)
+        ]
+    lists += (
+        [["ha"] * count for count in (49, 70, 4000)] + [["a", "b"] * 40, ["b", "a"] * 30 + ["c"]]
+    )
     lists += [prose(seed, 300, vocabulary=2) + prose(3, 55, vocabulary=2) for seed in range(20, 30)]
     rows = with_odd_rows([" \n"[number % 2].join(words) for number, words in enumerate(lists)])
     rows.append((rows[0][0], " ".join(prose(4, 80))))
-    assert tuples(remove_repeated_passages(documents(spark, rows))) == in_order(by_brute_force(rows, 50))
+    assert tuples(
+        remove_repeated_passages(documents(spark, rows))
+    ) == in_order(by_brute_force(rows, 50))
 
 
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples(remove_repeated_passages(documents(spark, []))) == []
 
 
-@pytest.mark.parametrize(("alphabet", "width", "rounds"), [(1, 50, 4), (2, 12, 4), (3, 1, 2), (4, 50, 9), (999, 50, 4)])
+@pytest.mark.parametrize(
+    ("alphabet", "width", "rounds"), [(1, 50, 4), (2, 12, 4), (3, 1, 2), (4, 50, 9), (999, 50, 4)]
+)
 def test_equal_windows_get_the_same_anchor_in_any_surroundings(alphabet, width, rounds):
     random, anchor_of = np.random.default_rng(0), {}
     passages = [random.integers(0, alphabet, 70) for _ in range(5)]
     for _ in range(60):
-        words = np.concatenate([passages[at][random.integers(15) :] for at in random.integers(0, 5, 4)])
+        words = np.concatenate(
+            [passages[at][random.integers(15) :] for at in random.integers(0, 5, 4)]
+        )
         starts = np.arange(len(words) - width + 1)
-        for start, anchor in zip(starts, window_anchors(arrays.mix(words.astype(np.uint64)), starts, width, rounds)):
+        for start, anchor in zip(
+            starts, window_anchors(arrays.mix(words.astype(np.uint64)), starts, width, rounds)
+        ):
             assert anchor_of.setdefault(words[start : start + width].tobytes(), anchor) == anchor
 
 

@@ -51,8 +51,12 @@ def test_long_runs_without_a_seam_are_counted_alike(tokenizer, count):
 def test_stored_trees_follow_batches_of_odd_and_repeated_edits(spark, tokenizer, count):
     rows = [*with_odd_rows(["left alone"]), (100, "Hello world"), (101, None), (102, "hot")]
     schema = "doc_id long, edit_id long, offset long, deleted long, inserted string"
-    first = [(100, 2, 0, 5, "Bye"), (100, 1, 99, 0, "!"), (100, 1, 99, 0, "!"), (101, 1, -5, None, "new")]
-    first += [(100, None, 0, 9, ""), (100, 3, None, 9, ""), (None, 1, 0, 9, ""), (999, 1, 0, 0, "x")]
+    first = [
+        (100, 2, 0, 5, "Bye"), (100, 1, 99, 0, "!"), (100, 1, 99, 0, "!"), (101, 1, -5, None, "new")
+    ]
+    first += [
+        (100, None, 0, 9, ""), (100, 3, None, 9, ""), (None, 1, 0, 9, ""), (999, 1, 0, 0, "x")
+    ]
     second = [*first, (100, 4, 3, 6, None), *((102, number, 0, 0, "a ") for number in range(500))]
 
     trees = build_trees(documents(spark, rows), tokenizer)
@@ -66,5 +70,7 @@ def test_stored_trees_follow_batches_of_odd_and_repeated_edits(spark, tokenizer,
 
 
 def test_empty_tables_give_no_rows(spark, tokenizer):
-    edits = spark.createDataFrame([], "doc_id long, edit_id int, offset int, deleted int, inserted string")
+    edits = spark.createDataFrame(
+        [], "doc_id long, edit_id int, offset int, deleted int, inserted string"
+    )
     assert tuples(apply_edits(build_trees(documents(spark, []), tokenizer), edits, tokenizer)) == []

@@ -20,7 +20,9 @@ def test_marginals_are_those_of_summing_over_all_taggings():
     wanted = []
     for text in scores.reshape(-1, 6):
         taggings = np.array(list(itertools.product((0, 1), repeat=6)))
-        weights = np.exp(taggings @ text + transition * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+        weights = np.exp(
+            taggings @ text + transition * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1)
+        )
         wanted += list(weights @ taggings / weights.sum())
     assert Chain(bounds).forward_backward(scores, transition)[1] == pytest.approx(wanted)
 
@@ -35,18 +37,24 @@ def test_a_strong_transition_carries_over_a_long_text():
 
 def test_tagged_words_teach_spans_that_depend_on_context():
     texts, tags = [], []
-    for seed, (phrase, toxic) in zip(range(300), itertools.cycle([("dim bulb", 1), ("dim light", 0), ("new bulb", 0)])):
+    for seed, (phrase, toxic) in zip(
+        range(300), itertools.cycle([("dim bulb", 1), ("dim light", 0), ("new bulb", 0)])
+    ):
         texts.append(" ".join([*prose(seed, 3), phrase, *prose(-seed, 3)]))
         tags += [0, 0, 0, toxic, toxic, 0, 0, 0]
     model = ToxicityModel(fit_tagger(texts, tags))
-    rude, polite = judge(model, pa.array(["Été 😀, DIM bulb!", "a dim light, a new bulb"])).to_pylist()
+    rude, polite = (
+        judge(model, pa.array(["Été 😀, DIM bulb!", "a dim light, a new bulb"])).to_pylist()
+    )
     assert rude["spans"] == [{"start": 7, "end": 15}] and rude["score"] > 0.7
     assert polite["spans"] == [] and polite["score"] < 0.1
 
 
 def post(number):
     """Every fourth has a few words of one stem, with endings that other posts lack."""
-    words = prose(number, 80) + [f"grumb{ending}" for ending in prose(-number, 3) if number % 4 == 0]
+    words = (
+        prose(number, 80) + [f"grumb{ending}" for ending in prose(-number, 3) if number % 4 == 0]
+    )
     random.Random(number).shuffle(words)
     return " ".join(words)
 
@@ -54,12 +62,18 @@ def post(number):
 @pytest.mark.usefixtures("as_if_large")
 def test_document_labels_teach_a_stem_that_is_found_in_unseen_texts(spark):
     rows = with_odd_rows([post(number) for number in range(200)])
-    labels = [(doc_id, int("grumb" in (text or ""))) for doc_id, text in rows] + [(5, None), (10**6, 1)]
-    model = learn_from_documents(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    labels = (
+        [(doc_id, int("grumb" in (text or ""))) for doc_id, text in rows] + [(5, None), (10**6, 1)]
+    )
+    model = learn_from_documents(
+        documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
 
     long_text = " ".join(prose(1, 60_000))
     unseen = [*map(post, range(200, 260)), *ODD_TEXTS, long_text, f"{long_text} {post(400)}"]
-    verdicts = documents(spark, list(enumerate(unseen))).withColumn("verdict", toxicity(F.col("text"), model))
+    verdicts = documents(spark, list(enumerate(unseen))).withColumn(
+        "verdict", toxicity(F.col("text"), model)
+    )
     for text, verdict in tuples(verdicts, "text", "verdict"):
         assert 0 <= verdict["score"] <= 1
         assert (verdict["score"] >= 0.7) == ("grumb" in (text or ""))
