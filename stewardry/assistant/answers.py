@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stewardry.assistant.selections import affected_columns, affected_kinds, selected_tables, with_selection
+from stewardry.assistant.selections import (
+    affected_columns,
+    affected_kinds,
+    selected_tables,
+    with_selection,
+)
 from stewardry.assistant.wording import QUESTION
 from stewardry.functions.aggregates import tier_counts
 from stewardry.functions.rounding import mean_table_score, percentage
@@ -59,7 +64,7 @@ def _column_sum(amount: str) -> Column:
 
 
 def _figures(selected: DataFrame) -> DataFrame:
-    """All that can be said about each selection, and its table with most matching columns as `top`."""
+    """Each selection's figures, and its table with the most matching columns as `top`."""
     columns = _column_sum("1")
     size = F.expr("-aggregate(matching, 0L, (so_far, kind) -> so_far + kind.count)").alias("size")
     millionths = _column_sum("bigint(round(kind.row_completeness_pct * 1e6))")

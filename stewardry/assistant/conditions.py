@@ -1,7 +1,8 @@
 """The conditions of a question as clauses, and whether a table or column meets them.
 
 All clauses must hold, and a clause holds if any of its alternatives does. An alternative is a fact
-or a score limit, with `+` before it or, negated, with `-`: `+maturity_tier=Low`, `-unowned`, `+<60`.
+or a score limit, with `+` before it or, negated, with `-`: `+maturity_tier=Low`, `-unowned`,
+`+<60`.
 """
 
 from __future__ import annotations
@@ -72,7 +73,10 @@ def are_met(all_clauses: Column, facts: Column, rules: Column, score: Column) ->
         fact = F.substr(alternative, F.lit(2))
         excess = F.round(score - F.ltrim(fact, F.lit("<>=")).try_cast("double"), 6)
         is_true = (
-            F.when(~F.left(fact, F.lit(1)).isin("<", ">"), F.array_contains(F.concat(rules, facts), fact))
+            F.when(
+                ~F.left(fact, F.lit(1)).isin("<", ">"),
+                F.array_contains(F.concat(rules, facts), fact),
+            )
             .when(excess == 0, fact.contains("="))
             .otherwise((excess > 0) == fact.startswith(">"))
         )

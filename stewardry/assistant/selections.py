@@ -63,7 +63,7 @@ def with_selection(readings: DataFrame) -> DataFrame:
 
 
 def _scopes() -> Column:
-    """The names of the narrowest clause that only names places, before any pick; else the catalog."""
+    """The narrowest clause before any pick that holds only names; else the whole catalog."""
     all_clauses = F.flatten(F.col("up_to_pick")["clauses"])
 
     def naming(field: str) -> Column:
@@ -110,7 +110,7 @@ def _after(left: Column, step: Column) -> Column:
 
 def _picked(candidates: DataFrame) -> DataFrame:
     """The table that each selection picks, ties to the smallest key, after its remaining steps."""
-    step, lowest_column = F.element_at("up_to_pick", -1), F.array_max(
+    step, lowest_column = F.element_at("up_to_pick", -1), F.array_min(
         "matching.row_completeness_pct"
     )
     is_largest, is_of_tables = step["pick"] == "largest", step["subject"] == "tables"
@@ -166,7 +166,7 @@ def selected_tables(requests: DataFrame, summary: DataFrame, detail: DataFrame)
 
 
 def affected_kinds() -> Column:
-    """Of a selected table, the columns asked for, or those that break a rule that is asked about."""
+    """A selected table's columns that are asked for, or that break a rule asked about."""
     return F.filter(
         "matching",
         lambda kind: (

@@ -62,7 +62,7 @@ def _term(mapping: dict[str, dict[str, str]]) -> Column:
 
 
 def _names(tables: DataFrame) -> DataFrame:
-    """Each name in the catalog as a `piece`, with the condition that it stands for as its `term`."""
+    """Each name in the catalog as a `piece`, with its condition as the `term`."""
     field = F.lit(list(NAME_FIELDS))[F.min("field")]
     term = F.struct(F.lit("name").alias("role"), F.concat_ws("=", field, "piece").alias("meaning"))
     names = tables.select(F.posexplode(F.array(*NAME_FIELDS)).alias("field", "piece"))

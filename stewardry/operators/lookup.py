@@ -31,7 +31,9 @@ def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
         inner = sum(_bytes_in_memory(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, T.ArrayType):
         start = F.lit(16).cast("long")
-        inner = F.aggregate(value, start, lambda so_far, each: so_far + _bytes_in_memory(each, kind.elementType))
+        inner = F.aggregate(
+            value, start, lambda so_far, each: so_far + _bytes_in_memory(each, kind.elementType)
+        )
     return F.coalesce(inner, F.lit(0)) + 8
 
 

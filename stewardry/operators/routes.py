@@ -46,7 +46,9 @@ def _first_strides(relays: DataFrame, most_per_key: int) -> DataFrame:
     links = (
         join_lookup(relays, shared, ["location"], [TABLE_KEY], "left_semi", most_per_key)
         .groupBy(TABLE_KEY)
-        .agg(F.array(F.min("location"), F.max("location")).alias("link"), F.count("*").alias("ends"))
+        .agg(
+            F.array(F.min("location"), F.max("location")).alias("link"), F.count("*").alias("ends")
+        )
         .where("ends = 2")
         .select("link", F.explode("link").alias("location"))
         .distinct()

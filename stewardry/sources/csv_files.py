@@ -61,7 +61,9 @@ def _layout() -> list[Column]:
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Each file's `header` names; null for an empty file."""
-    first = files.select("source_file", F.regexp_extract(bytewise("content"), _HEADER, 1).alias("raw"))
+    first = files.select(
+        "source_file", F.regexp_extract(bytewise("content"), _HEADER, 1).alias("raw")
+    )
     names = F.when(F.col("raw") != "", _names(as_utf8("raw")))
     return first.select("source_file", names.alias("header"))
 

@@ -1,8 +1,9 @@
 """CSV records from the lines of files that many tasks have read.
 
 A task that starts in the middle of a file cannot know whether it is inside a quoted field. But each
-line either leaves that state alone, flips it, or settles it whatever it was. Those effects are summed
-up per split, carried along the file's splits, and then followed line by line within each split.
+line either leaves that state alone, flips it, or settles it whatever it was. Those effects are
+summed up per split, carried along the file's splits, and then followed line by line within each
+split.
 """
 
 from __future__ import annotations

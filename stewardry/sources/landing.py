@@ -76,7 +76,9 @@ def _read_path(spark: SparkSession, path: str, ending: str, names: str = "*") ->
     return _READERS[ending].read_path(spark, path, names)
 
 
-def read_uploaded_records(spark: SparkSession, source_dir: str, formats: Sequence[str]) -> DataFrame:
+def read_uploaded_records(
+    spark: SparkSession, source_dir: str, formats: Sequence[str]
+) -> DataFrame:
     """The accepted and rejected records of the uploads of the given formats."""
     folder = folders.child(source_dir, _LANDING)
     if not folders.exists(spark, folder):

@@ -25,7 +25,8 @@ def bytewise(content: Column | str) -> Column:
 def read_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
     """The `source_file` and `text` of each line of a file, or of a folder's files with such names.
 
-    Spark splits files of any size among tasks. Each line has the `path` and `split` that it is from.
+    Spark splits files of any size among tasks. Each line has the `path` and `split` that it is
+    from.
     """
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return spark.read.text(path, lineSep="\n", pathGlobFilter=names).select(

@@ -202,7 +202,9 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self._holds_columns and kind in _WHOLE and (count := buckets.count_for(rows)) > 1:
             name += f"_{count}"
-            buckets.write(rows.sparkSession, writer, folders.child(self.path, name), self.key, count)
+            buckets.write(
+                rows.sparkSession, writer, folders.child(self.path, name), self.key, count
+            )
         else:
             writer.parquet(folders.child(self.path, name))
         self._schemas[name] = rows.schema
@@ -215,7 +217,9 @@ class Table:
             self._schemas[name] = self.spark.read.parquet(last.path).schema
         if last.buckets > 1:
             return buckets.read(self.spark, self._schemas[name], last.path, self.key, last.buckets)
-        return self.spark.read.schema(self._schemas[name]).parquet(*(write.path for write in writes))
+        return (
+            self.spark.read.schema(self._schemas[name]).parquet(*(write.path for write in writes))
+        )
 
     def _net_changes(self, change_sets: Sequence[Write]) -> DataFrame:
         changes = self._scan(change_sets)

@@ -1,8 +1,9 @@
 """Uploaded Excel workbooks: the first sheet of each, read by its header row.
 
 Files are dealt out over the cluster, unzipped and cut into blocks of rows. Blocks after a file's
-first are dealt out again for parsing, which is most of the work, so one large workbook does not hold
-up the load. A file is readable only if all its blocks are, so its size never changes the outcome.
+first are dealt out again for parsing, which is most of the work, so one large workbook does not
+hold up the load. A file is readable only if all its blocks are, so its size never changes the
+outcome.
 """
 
 from __future__ import annotations
@@ -42,7 +43,11 @@ def _blocks(files: DataFrame, *unneeded: str) -> DataFrame:
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Each file's `header` names; null for an unreadable workbook."""
-    return _blocks(files, "rows").where("block = 0 OR reason IS NOT NULL").select("source_file", "header")
+    return (
+        _blocks(files, "rows")
+        .where("block = 0 OR reason IS NOT NULL")
+        .select("source_file", "header")
+    )
 
 
 def read_records(files: DataFrame) -> DataFrame:

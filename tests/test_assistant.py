@@ -18,7 +18,9 @@ UNDESCRIBED = {"column_desc": None, "table_desc": None}
 # The scores are 100, 77.78, 33.33 and 83.33, so the tiers are High, Medium, Low and Medium.
 TABLES = {
     "crm.sales.core.orders": {"id": {}, "total": {}},
-    "crm.sales.raw.orders": {"id": {}, "email": NO_STEWARD | BARE_PII, "note": NO_STEWARD | NO_LEVEL},
+    "crm.sales.raw.orders": {
+        "id": {}, "email": NO_STEWARD | BARE_PII, "note": NO_STEWARD | NO_LEVEL
+    },
     "erp.hr.core.people": {"name": NO_STEWARD | NO_LEVEL | UNDESCRIBED},
     "erp.hr.core.teams": {"lead": NO_LEVEL},
 }
@@ -44,6 +46,7 @@ CONVERSATIONS = [
     [("Which tables in crm or erp have unowned columns?", 2)],
     [("Which columns of orders score at least 100% or are uncertified?", 4)],
     [("Which column is the least complete?", 33.33)],
+    [("Which column of orders is the least complete?", 66.67), ("How many are they?", 2)],
     [("List the tables in hr that score above 90%.", 0)],
     [("How many people live in Paris?", None), ("How many of them?", None), ("Count tables", 4)],
     [("Which tables are not High or Low?", None), ("How complete are they?", None)],
@@ -64,7 +67,12 @@ def sources(tmp_path_factory, sample):
         for column, gaps in columns.items()
     ]
     asked = [
-        {"question_id": 100 * number - turn, "conversation_id": number, "turn": turn, "question": text}
+        {
+            "question_id": 100 * number - turn,
+            "conversation_id": number,
+            "turn": turn,
+            "question": text,
+        }
         for number, conversation in enumerate(CONVERSATIONS)
         for turn, (text, _) in enumerate(conversation)
     ]
@@ -83,7 +91,9 @@ def answers(spark, sources):
 def test_every_question_gets_its_figure_or_is_declined(answers):
     assert {text: row.value for text, row in answers.items()} == dict(sum(CONVERSATIONS, []))
     assert answers["How many people live in Paris?"].what.startswith("This question cannot")
-    assert answers["Which tables are not High or Low?"].what.startswith("This question is not clear")
+    assert answers[
+        "Which tables are not High or Low?"
+    ].what.startswith("This question is not clear")
 
 
 def test_answers_name_tables_and_columns_and_say_why_and_how_to_fix(answers):
@@ -135,14 +145,18 @@ def parts_of(question, terms, names):
 
 def test_the_sample_questions_are_read_as_word_by_word(spark, data_dir):
     folder = data_dir / "sf0.01"
-    terms = {row["phrase"]: (row["role"], row["meaning"]) for row in given(folder, "question_terms")}
+    terms = {
+        row["phrase"]: (row["role"], row["meaning"]) for row in given(folder, "question_terms")
+    }
     tables = expected(folder, "table_scores").to_pylist()
     names = {row[field]: f"{field}={row[field]}" for field in NAME_FIELDS[::-1] for row in tables}
     asked = sorted(
         (row["conversation_id"], row["turn"], row["question_id"], row["question"])
         for row in given(folder, "questions")
     )
-    fresh, wanted = {"understood": True, "question_id": None, "subject": "tables", "measure": "count"}, []
+    fresh, wanted = {
+        "understood": True, "question_id": None, "subject": "tables", "measure": "count"
+    }, []
     for _, conversation in groupby(asked, lambda row: row[0]):
         reading = {"understood": False}
         for *_, question_id, question in conversation:

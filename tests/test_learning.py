@@ -139,7 +139,9 @@ def test_hundreds_of_labels_are_learnt_without_the_baseline_key(spark, tmp_path)
     assert suggested.where("suggested_subdomain = term_subdomain").count() == 3000
 
 
-@pytest.mark.parametrize("task", [task for _, task, _, _ in LABEL_JOBS], ids=lambda task: task.label)
+@pytest.mark.parametrize(
+    "task", [task for _, task, _, _ in LABEL_JOBS], ids=lambda task: task.label
+)
 @pytest.mark.parametrize("noise", [0, 3])
 def test_a_model_keeps_up_with_the_lookup_on_thousands_of_names(spark, task, noise):
     """Each of 5,000 names has ten rows and one label, but for `noise` in ten that get any."""

@@ -51,13 +51,17 @@ def test_long_chains_are_followed_to_their_end_in_few_passes(spark, linked, name
 
 def test_a_chain_with_two_tables_per_link_takes_few_passes(spark, tmp_path):
     records = [record(0, table_name="start", location="/0")] + [
-        record(f"{name}{hop}-{end}", table_name=f"{name}{hop}", location=f"/{end}", data_steward=None)
+        record(
+            f"{name}{hop}-{end}", table_name=f"{name}{hop}", location=f"/{end}", data_steward=None
+        )
         for hop in range(1, 257)
         for name in "ab"
         for end in (hop - 1, hop)
     ]
     sources = write_sources(tmp_path, raw_metadata=records)
-    with patch.object(routes, "materialize_measuring", wraps=scratch.materialize_measuring) as passes:
+    with patch.object(
+        routes, "materialize_measuring", wraps=scratch.materialize_measuring
+    ) as passes:
         found = JOBS["nearest_stewarded_table"](spark, sources).collect()
     assert {row.logical_table_key: row.hops for row in found} == {
         f"crm.sales.core.{name}{hop}": hop for hop in range(1, 257) for name in "ab"

@@ -189,7 +189,9 @@ def test_one_large_workbook_is_parsed_by_many_tasks(spark, monkeypatch, encoding
         *(shared_cell(index) + shared_cell(len(ids)) for index in range(len(ids))),
     ]
     uploaded = [upload("a.xlsx", workbook(rows, shared, encoding))]
-    first, *later = sheet_blocks.cut_files(catalogs.as_table("landing_files", uploaded).to_batches())
+    first, *later = sheet_blocks.cut_files(
+        catalogs.as_table("landing_files", uploaded).to_batches()
+    )
     assert first["xml"].null_count == 1 and len(later) > 20
     files = as_frame(spark, "landing_files", uploaded)
     parsed = landing.read_records(files).withColumn("task", F.spark_partition_id()).collect()
@@ -211,9 +213,18 @@ def test_an_empty_first_row_is_a_header_without_names(spark):
         workbook([inline_cell("column_id"), *[inline_cell("C")] * 50_000, "<c>"]),
         workbook([inline_cell("column_id"), *[inline_cell("C")] * 50_000, shared_cell(7)]),
         workbook([inline_cell("column_id"), inline_cell("C", "ZZZZZZ2")]),
-        workbook([inline_cell("column_id"), *[inline_cell("C")] * 50_000, inline_cell("C", "ZZZZ9")]),
+        workbook(
+            [inline_cell("column_id"), *[inline_cell("C")] * 50_000, inline_cell("C", "ZZZZ9")]
+        ),
+    ],
+    ids=[
+        "empty",
+        "cut off",
+        "broken at its end",
+        "missing shared text",
+        "no such column",
+        "late address",
     ],
-    ids=["empty", "cut off", "broken at its end", "missing shared text", "no such column", "late address"],
 )
 def test_an_unreadable_workbook_gives_no_rows_no_header_and_one_reason(spark, content):
     accepted, (reason,) = parse(spark, "a.xlsx", content)

@@ -26,7 +26,9 @@ def plain(value):
 def check(spark, tmp_path):
     def check_job(name, wanted, columns="*", **tables):
         result = JOBS[name](spark, write_sources(tmp_path, **tables)).select(*columns.split())
-        assert Counter(tuple(map(plain, row.values())) for row in rows_of(result)) == Counter(wanted)
+        assert Counter(
+            tuple(map(plain, row.values())) for row in rows_of(result)
+        ) == Counter(wanted)
 
     return check_job
 
@@ -50,14 +52,18 @@ def test_history_orders_ties_by_id_and_ends_a_version_at_a_delete(check):
         (3, 3, 1, 2, False, "C", 100),
         (4, 4, 3, None, True, "Team A", 100),
     ]
-    columns = "version_no update_id valid_from valid_to is_current data_steward row_completeness_pct"
+    columns = (
+        "version_no update_id valid_from valid_to is_current data_steward row_completeness_pct"
+    )
     check("column_history", wanted, columns, raw_metadata=[record(1)], metadata_updates=edits)
 
 
 def test_episodes_run_over_consecutive_violations_and_say_how_they_ended(check):
     states = [BARE_PII, {"pii_flag": "true"}, BARE_PII, {**BARE_PII, "pii_flag": "?"}, BARE_PII]
     edits = [update(hour, hour, record(1, **state)) for hour, state in enumerate(states, 1)]
-    edits += [update(6, 5, record(1, **BARE_PII), is_deleted=True), update(7, 7, record(1, **BARE_PII))]
+    edits += [
+        update(6, 5, record(1, **BARE_PII), is_deleted=True), update(7, 7, record(1, **BARE_PII))
+    ]
     wanted = [
         (1, None, 2, "classified", None),
         (2, 3, 4, "unflagged", 3600),
@@ -65,7 +71,13 @@ def test_episodes_run_over_consecutive_violations_and_say_how_they_ended(check):
         (4, 7, None, "open", None),
     ]
     columns = "episode_no opened_at closed_at outcome open_seconds"
-    check("pii_violation_episodes", wanted, columns, raw_metadata=records(BARE_PII), metadata_updates=edits)
+    check(
+        "pii_violation_episodes",
+        wanted,
+        columns,
+        raw_metadata=records(BARE_PII),
+        metadata_updates=edits,
+    )
 
 
 def test_the_diff_leaves_out_edits_that_were_undone_or_only_respelt(check):
@@ -78,7 +90,16 @@ def test_the_diff_leaves_out_edits_that_were_undone_or_only_respelt(check):
         update(6, 1, record(5), is_deleted=True),
     ]
     wanted = [
-        ("T1", "C1", "changed", "data_steward,table_name", ORDERS, "crm.sales.core.moved", 100, 83.33),
+        (
+            "T1",
+            "C1",
+            "changed",
+            "data_steward,table_name",
+            ORDERS,
+            "crm.sales.core.moved",
+            100,
+            83.33,
+        ),
         ("T2", "C2", "removed", None, ORDERS, None, 100, None),
         ("T4", "C4", "added", None, None, ORDERS, None, 50),
     ]
@@ -118,7 +139,9 @@ def test_the_trend_counts_an_edit_at_the_hour_of_a_refresh_and_follows_the_clock
 
 
 @pytest.mark.parametrize("most_broadcast", [0, 10])
-def test_rule_sets_count_each_known_field_once_and_include_their_limits(check, monkeypatch, most_broadcast):
+def test_rule_sets_count_each_known_field_once_and_include_their_limits(
+    check, monkeypatch, most_broadcast
+):
     monkeypatch.setattr(tuning, "_MOST_BROADCAST_RULE_SETS", most_broadcast)
     settings = [
         (1, ["pii_flag", "data_steward", "data_steward", None, "Location"], 50, 50),
@@ -135,9 +158,16 @@ def test_rule_sets_count_each_known_field_once_and_include_their_limits(check, m
 
 
 def test_lookups_prefer_keys_and_never_pick_among_namesakes(check):
-    raw = records({}, {"schema_name": "raw", **HALF}, {"table_name": ORDERS}, {"table_name": "one", **BARE_PII})
+    raw = records(
+        {},
+        {"schema_name": "raw", **HALF},
+        {"table_name": ORDERS},
+        {"table_name": "one", **BARE_PII},
+    )
     references = [f" {ORDERS} ", "orders", "one", "ORDERS", "\torders", "", None]
-    lookups = [{"lookup_id": n, "asked_at": START, "table_ref": each} for n, each in enumerate(references)]
+    lookups = [
+        {"lookup_id": n, "asked_at": START, "table_ref": each} for n, each in enumerate(references)
+    ]
     wanted = [
         (0, "key", 1, ORDERS, 1, 0, 0),
         (1, "name", 2, None, 2, 0, 1),
@@ -165,7 +195,9 @@ def test_a_table_counts_under_its_greatest_domain_or_under_none(check):
 
 
 def test_the_hierarchy_merges_null_names_with_their_placeholders(check):
-    raw = records({"database_name": None}, {"database_name": "unknown_database", "schema_name": "raw", **HALF})
+    raw = records(
+        {"database_name": None}, {"database_name": "unknown_database", "schema_name": "raw", **HALF}
+    )
     both, database = (2, 2, 75, 50, 50, 0), ("crm", "unknown_database")
     wanted = [
         ("catalog", None, None, None, *both),
@@ -179,12 +211,22 @@ def test_the_hierarchy_merges_null_names_with_their_placeholders(check):
 
 def test_attribute_conflicts_ignore_blanks_and_break_ties_by_code_point(check):
     descriptions = ("a", "Z", "a", "Z", "é", "", None)
-    raw = records(*({"table_desc": text} for text in descriptions), {"table_desc": None, "location": "/x"})
+    raw = records(
+        *({"table_desc": text} for text in descriptions), {"table_desc": None, "location": "/x"}
+    )
     check("table_attribute_conflicts", [(ORDERS, "table_desc", 3, "Z", 2, 3)], raw_metadata=raw)
 
 
 def test_an_id_with_several_names_prefers_the_smallest_of_the_commonest(check):
-    pairs = [("D1", "sales"), ("D1", "Sales"), ("D1", None), ("D2", "hr"), ("D2", ""), ("", "x"), ("", "y")]
+    pairs = [
+        ("D1", "sales"),
+        ("D1", "Sales"),
+        ("D1", None),
+        ("D2", "hr"),
+        ("D2", ""),
+        ("", "x"),
+        ("", "y"),
+    ]
     raw = records(*({"database_id": key, "database_name": name} for key, name in pairs))
     wanted = [("database", "D1", "Sales", 1, True), ("database", "D1", "sales", 1, False)]
     check("hierarchy_id_conflicts", wanted, raw_metadata=raw)
@@ -194,15 +236,29 @@ def test_missing_labels_of_a_term_never_conflict(check):
     labels = [
         *(("Email", "Public", "1"), ("Email", "internal", None)),
         *(("Name", None, "true"), ("Name", None, "false")),
-        *(("Order", "Public", "0"), ("Order", None, None), (None, "Public", "1"), (None, None, "0")),
+        *(
+            ("Order", "Public", "0"),
+            ("Order", None, None),
+            (None, "Public", "1"),
+            (None, None, "0"),
+        ),
     ]
-    raw = records(*(dict(zip(("term_name", "security_classification", "pii_flag"), each)) for each in labels))
+    raw = records(
+        *(dict(zip(("term_name", "security_classification", "pii_flag"), each)) for each in labels)
+    )
     wanted = [("Email", 2, 2, "Internal", 1, 0), ("Name", 2, 0, None, 1, 1)]
     check("term_label_conflicts", wanted, raw_metadata=raw)
 
 
 def test_a_missing_database_is_repaired_only_from_real_names(check):
-    pairs = [("D1", None), ("", None), ("D1", "b"), ("D1", "a"), ("", "c"), *[("D1", "unknown_database")] * 2]
+    pairs = [
+        ("D1", None),
+        ("", None),
+        ("D1", "b"),
+        ("D1", "a"),
+        ("", "c"),
+        *[("D1", "unknown_database")] * 2,
+    ]
     raw = records(*({"database_id": key, "database_name": name} for key, name in pairs))
     wanted = [("C1", "a", 1, "crm.a.core.orders"), ("C2", None, 0, None)]
     columns = "column_id proposed_database_name support_count repaired_key"
@@ -214,6 +270,13 @@ def test_stewards_are_suggested_from_the_table_then_from_a_fully_named_schema(ch
         *(("sales", "a", None), ("sales", "b", None), (None, "b", None)),
         *(("sales", "a", "Y"), ("sales", "a", "X"), ("sales", "c", "Y"), (None, "c", "Z")),
     ]
-    raw = records(*(dict(zip(("database_name", "table_name", "data_steward"), each)) for each in placed))
+    raw = records(
+        *(dict(zip(("database_name", "table_name", "data_steward"), each)) for each in placed)
+    )
     wanted = [("C1", "X", "table", 1), ("C2", "Y", "schema", 2), ("C3", None, "none", 0)]
-    check("steward_suggestions", wanted, "column_id suggested_steward basis support_count", raw_metadata=raw)
+    check(
+        "steward_suggestions",
+        wanted,
+        "column_id suggested_steward basis support_count",
+        raw_metadata=raw,
+    )
