@@ -42,7 +42,7 @@ WORD_FIELDS = {
 
 
 def pack_words(hashes: np.ndarray, bounds: np.ndarray) -> Block:
-    """Sequences of word hashes as WORD_FIELDS: each hash once, and short codes for frequent ones."""
+    """Sequences of word hashes as WORD_FIELDS: each hash once, and a short code per word."""
     groups = arrays.group_hashes(hashes)
     by_frequency = np.argsort(-groups.sizes(), kind="stable")
     codes = np.empty_like(by_frequency)
@@ -142,7 +142,7 @@ class Answered:
     tally: int
 
     def map(self, use: Callable[[Block, np.ndarray], dict], schema: pa.Schema) -> DataFrame:
-        """The columns that `use` makes of each block and the answers to its keys, in their order."""
+        """The columns that `use` makes of each block and the answer to each of its keys."""
         question = self.question
 
         def answered(blocks: pa.Table, replies: pa.Table) -> pa.Table:

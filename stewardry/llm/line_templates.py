@@ -44,7 +44,7 @@ class TemplateRules:
 
 @dataclass(frozen=True)
 class _Tree:
-    """A parsed corpus. A `shape` is the hash of a masked line; a seed's shape names its template."""
+    """A parsed corpus. A `shape` is the hash of a masked line; a seed's names its template."""
 
     lines: DataFrame
     shapes: DataFrame
@@ -127,7 +127,7 @@ def _standing() -> Column:
 
 
 def _members(shapes: DataFrame, rules: TemplateRules) -> Lookup:
-    """The shapes that are like a seed, with the best one's `template` and the places that `vary`."""
+    """The shapes like a seed, with the best one's `template` and the places that `vary`."""
     pairs = F.zip_with("tokens", "seed", lambda own, seed: own != seed)
     varying = F.array_compact(F.transform(pairs, lambda differs, place: F.when(differs, place)))
     compared = F.size("tokens") - rules.leading_tokens

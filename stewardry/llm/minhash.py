@@ -44,7 +44,7 @@ class Similarity:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct shingles, and their bounds. A shorter text is one shingle."""
+    """Each text's distinct shingle hashes, and their bounds. A shorter text is one shingle."""
     words = split_words(texts, lower=True)
     sizes = np.diff(words.bounds)
     lacking = np.where(sizes > 0, np.maximum(width - sizes, 0), 0)

@@ -56,7 +56,7 @@ def build_index(docs: DataFrame, only_for: DataFrame | None = None) -> PhraseInd
 
 
 def _rarest_terms(index: PhraseIndex, phrases: DataFrame, count: int) -> Lookup:
-    """Per phrase, `term_0`, `offset_0` and so on from the rarest up; none if a term never occurs."""
+    """Per phrase, `term_0`, `offset_0` and so on, rarest first; none if a term never occurs."""
     frequencies = Lookup.of(index.postings.groupBy("term").count())
     terms = phrases.select("phrase", F.posexplode("words").alias("offset", "word")).select(
         "phrase", "offset", F.xxhash64("word").alias("term")

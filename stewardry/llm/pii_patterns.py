@@ -48,7 +48,7 @@ _PATTERNS = {
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """Kind by kind, the leftmost matches that do not overlap; those that fail their test are dropped."""
+    """Kind by kind, the leftmost matches that do not overlap, less those that fail their test."""
     return [
         Span(kind, *match.span())
         for kind, (needed, pattern, passes) in _PATTERNS.items()

@@ -40,7 +40,7 @@ class ToxicityModel:
 
 
 def _summaries(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text: 1, and logarithms of its expected toxic words, the evidence for any, and its words."""
+    """Per text: 1, and the logs of its expected toxic words, their evidence, and its length."""
     suspect = np.where(marginals >= _SUSPECT_FROM, np.minimum(marginals, 1 - 1e-9), 0)
     sums = (arrays.reduce_each(np.add, each, bounds) for each in (suspect, -np.log1p(-suspect)))
     return np.stack([np.ones(len(bounds) - 1), *np.log1p([*sums, np.diff(bounds)])], axis=1)

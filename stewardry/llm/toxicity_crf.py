@@ -79,7 +79,7 @@ class Chain:
     def forward_backward(
         self, scores: np.ndarray, transition: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's odds of being toxic given the words up to it, and its marginal probability."""
+        """Each word's toxic odds given the words up to it, and its marginal probability."""
         odds, stay = np.exp(np.minimum(scores, 100)), np.exp(np.clip(transition, -100, 100))
         forward = odds * _messages(odds * self.has_after, stay)
         both = forward * _messages((odds * self.has_before)[::-1], stay)[::-1]
