@@ -57,7 +57,7 @@ class Lookup:
     def join_to(
         self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Broadcast if small, else shuffle with hot keys salted by `spread_by`. Null matches null."""
+        """Broadcast if small, else salt hot keys by `spread_by`. Null matches null."""
         limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         if self.size <= int(limit):
             return join_null_safe(rows, F.broadcast(self.rows), keys, how)

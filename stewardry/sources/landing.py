@@ -28,7 +28,7 @@ def _as_uploads(binary_files: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """A file, or a folder's files with such names, as `source_file`, `modified_at` and `content`."""
+    """A file, or a folder's files so named, as `source_file`, `modified_at` and `content`."""
     return _as_uploads(spark.read.format("binaryFile").load(str(path), pathGlobFilter=names))
 
 
