@@ -10,7 +10,7 @@ CLASHING = (
     "document", "text_hash", "words", "n_words", "position", "line", "block", "rate", "score"
 )
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï code ÉTÉ 日本語 😀 İ", "a\x00b\x1fc", "x" * 30_000]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï\xa0code ÉTÉ 日本語 😀 İ", "a\x00b\x1fc", "x" * 30_000]
 
 
 def prose(seed, count, vocabulary=5000):

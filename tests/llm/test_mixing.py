@@ -48,8 +48,8 @@ def test_the_mix_comes_near_its_targets_however_the_rows_are_partitioned(spark):
     assert found == tuples(
         mixing.mix_sources(docs.repartition(5), rates), "source", "doc_id", "copy", "rate"
     )
-    # Source "a" is full at twice its 2,012 words, and the other two share the rest as 1 to 2.
-    wanted_rates = {"a": 2, "b": 19_988 / 3 / 14_000, None: 19_988 * 2 / 3 / 8000}
+    # Source "a" is full at twice its 2,011 words, and the other two share the rest as 1 to 2.
+    wanted_rates = {"a": 2, "b": 19_989 / 3 / 14_000, None: 19_989 * 2 / 3 / 8000}
     assert dict(tuples(rates.rows, "source", "rate")) == pytest.approx(wanted_rates)
     assert found == in_order(
         (source, doc_id, copy, "extra")
@@ -57,4 +57,4 @@ def test_the_mix_comes_near_its_targets_however_the_rows_are_partitioned(spark):
         for copy in range(2)
         if copy + draw(doc_id or 0) < wanted_rates[source]
     )
-    assert 4 * len(found) == pytest.approx(24_012, rel=0.03)
+    assert 4 * len(found) == pytest.approx(24_011, rel=0.03)
