@@ -5,6 +5,9 @@ bounded size. A block combines its own values per key and sends them, as one bin
 to the shards that own the keys. A shard combines what it gets and replies to each block in the
 order asked, so that the keys need not travel back. A hot key thus costs one entry per block, and
 shards stay of one size because their number follows the corpus.
+
+Code that runs in tasks must import this module's functions by name: the module as a whole cannot
+travel to executors that lack the package.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stewardry.llm import arrays
+from stewardry.llm.words import text_slices
 from stewardry.sources.scratch import materialize_measuring
 
 BLOCK_BYTES = 4 << 20
@@ -41,6 +45,11 @@ WORD_FIELDS = {
 }
 
 
+def block_slices(texts: pa.Array) -> Iterator[slice]:
+    """The texts of each block that a batch makes."""
+    return text_slices(texts, BLOCK_BYTES)
+
+
 def pack_words(hashes: np.ndarray, bounds: np.ndarray) -> Block:
     """Sequences of word hashes as WORD_FIELDS: each hash once, and a short code per word."""
     groups = arrays.group_hashes(hashes)

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.llm import arrays, blocks
+from stewardry.llm.blocks import block_slices, pack_words, word_bounds, word_hashes
 from stewardry.llm.tables import intermediate_tables
-from stewardry.llm.words import split_words, text_slices
+from stewardry.llm.words import split_words
 from stewardry.sources.scratch import materialize, materialize_measuring
 
 # What a document is used for. A deleted one is counted too, and also serves to fit the weights.
@@ -60,14 +61,14 @@ def _make_blocks(batch: pa.RecordBatch) -> Iterator[blocks.Block]:
     uses = batch["use"].to_numpy()
     for use in np.unique(uses).tolist():
         alike = batch.filter(uses == use)
-        for rows in text_slices(alike["text"], blocks.BLOCK_BYTES):
+        for rows in block_slices(alike["text"]):
             words = split_words(alike["text"][rows], lower=True)
-            packed = blocks.pack_words(words.hashes(), words.bounds)
+            packed = pack_words(words.hashes(), words.bounds)
             yield {"use": use, "doc_ids": alike["doc_id"][rows].to_pylist(), **packed}
 
 
 def _token_bounds(block: blocks.Block) -> np.ndarray:
-    bounds = blocks.word_bounds(block)
+    bounds = word_bounds(block)
     return bounds + np.arange(len(bounds))
 
 
@@ -76,7 +77,7 @@ def _ngrams(order: int, block: blocks.Block) -> tuple[np.ndarray, np.ndarray]:
 
     Only the hashes of single tokens are odd, so that shards can count the vocabulary.
     """
-    tokens = np.insert(blocks.word_hashes(block), blocks.word_bounds(block)[1:], _END)
+    tokens = np.insert(word_hashes(block), word_bounds(block)[1:], _END)
     hashes = np.tile(tokens, (order, 1))
     for length in range(1, order):
         contexts = np.roll(hashes[length - 1], 1)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stewardry.llm import arrays, blocks
+from stewardry.llm.blocks import block_slices, pack_words, word_bounds, word_hashes
 from stewardry.llm.recompression import window_anchors
 from stewardry.llm.tables import DOCUMENT_KEY, intermediate_tables, join_documents, keyed
-from stewardry.llm.words import split_words, text_slices, window_hashes, window_starts
+from stewardry.llm.words import split_words, window_hashes, window_starts
 from stewardry.sources.scratch import materialize, materialize_measuring
 
 _SEQUENCES = {"doc_id": blocks.LONGS, "text_hash": blocks.LONGS, **blocks.WORD_FIELDS}
@@ -32,7 +33,7 @@ _REMAINDER = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "kept_te
 
 def _anchored_blocks(width: int, rounds: int, batch: pa.RecordBatch) -> Iterator[blocks.Block]:
     """Blocks of texts, each with its anchors and how many windows in a row have each of them."""
-    for rows in text_slices(batch["text"], blocks.BLOCK_BYTES):
+    for rows in block_slices(batch["text"]):
         words = split_words(batch["text"][rows])
         hashes = words.hashes()
         starts, per_text = window_starts(words.bounds, width)
@@ -40,7 +41,7 @@ def _anchored_blocks(width: int, rounds: int, batch: pa.RecordBatch) -> Iterator
         runs = arrays.run_bounds(anchors, arrays.owners(per_text))
         yield {
             **{name: batch[name][rows].to_pylist() for name in DOCUMENT_KEY},
-            **blocks.pack_words(hashes, words.bounds),
+            **pack_words(hashes, words.bounds),
             "anchors": anchors[runs[:-1]].tobytes(),
             "anchor_windows": arrays.varint_bytes(np.diff(runs)),
         }
@@ -57,14 +58,14 @@ def _keys_of(block: blocks.Block, sequences: np.ndarray) -> dict[str, np.ndarray
 
 def _suspect_passages(width: int, block: blocks.Block, anchor_counts: np.ndarray) -> dict:
     """A block of the passages covered by windows whose anchor also occurs elsewhere."""
-    bounds = blocks.word_bounds(block)
+    bounds = word_bounds(block)
     shared = np.repeat(anchor_counts > 1, arrays.unpack_varints(block["anchor_windows"]))
     texts, starts, ends = arrays.stretches(window_starts(bounds, width)[0][shared], bounds)
     sizes = ends - starts + width - 1
-    hashes = blocks.word_hashes(block)[arrays.ranges(starts, sizes)]
+    hashes = word_hashes(block)[arrays.ranges(starts, sizes)]
     passages = {
         **_keys_of(block, texts),
-        **blocks.pack_words(hashes, arrays.bounds_of(sizes)),
+        **pack_words(hashes, arrays.bounds_of(sizes)),
         "first_word": arrays.varint_bytes(starts - bounds[texts]),
         "block": block["block"],
     }
@@ -73,15 +74,15 @@ def _suspect_passages(width: int, block: blocks.Block, anchor_counts: np.ndarray
 
 def _fingerprints(width: int, block: blocks.Block) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprint of each window of the passages, and the id of its document."""
-    hashes = blocks.word_hashes(block)
-    starts, per_passage = window_starts(blocks.word_bounds(block), width)
+    hashes = word_hashes(block)
+    starts, per_passage = window_starts(word_bounds(block), width)
     halves = [window_hashes(each, width)[starts] for each in (hashes, arrays.mix(hashes))]
     return np.stack(halves, axis=1), _keys_of(block, arrays.owners(per_passage))["doc_id"]
 
 
 def _repeated_spans(width: int, block: blocks.Block, first_doc_ids: np.ndarray) -> dict:
     """The ranges of words, which may overlap, that are covered by windows of earlier documents."""
-    bounds = blocks.word_bounds(block)
+    bounds = word_bounds(block)
     windows, per_passage = window_starts(bounds, width)
     repeated = first_doc_ids < _keys_of(block, arrays.owners(per_passage))["doc_id"]
     passages, starts, ends = arrays.stretches(windows[repeated], bounds)
