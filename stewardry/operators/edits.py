@@ -52,16 +52,20 @@ def deciding_edits(updates: DataFrame) -> DataFrame:
     return first_per_key(accepted_edits(updates), COLUMN_KEY, [F.desc(name) for name in EDIT_ORDER])
 
 
-def change_set(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The upserts and deletes that bring a stored table of column records up to date.
-
-    `stored` includes its deleted rows: they keep a late, older edit from bringing a record back.
-    """
-    changes = deciding_edits(updates).select(
+def as_changes(updates: DataFrame) -> DataFrame:
+    """One upsert or delete per edited column, marked with the edit that it comes from."""
+    return deciding_edits(updates).select(
         *SILVER_FIELDS,
         *(F.col(name).alias(stored_as) for name, stored_as in zip(EDIT_ORDER, APPLIED_EDIT)),
         F.col("is_deleted").alias(DELETED),
     )
+
+
+def newer_than(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of `as_changes` that bring a stored table of column records up to date.
+
+    `stored` includes its deleted rows: they keep a late, older edit from bringing a record back.
+    """
     if "last_update_id" not in stored.columns:
         return changes
     edit = F.struct(*APPLIED_EDIT)

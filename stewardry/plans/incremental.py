@@ -26,7 +26,7 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame, label: str) -> None:
     An edit that is not newer than a record's last one is ignored, so feeds may overlap, arrive
     out of order or be merged twice.
     """
-    changes = edits.change_set(updates, warehouse.silver.read(with_deleted=True))
+    changes = edits.newer_than(edits.as_changes(updates), warehouse.silver.read(with_deleted=True))
     side_by_side(
         updates.sparkSession,
         lambda: warehouse.rejected_updates.upsert(edits.rejected_edits(updates), label),

@@ -46,6 +46,11 @@ def new_label() -> str:
     return uuid.uuid4().hex
 
 
+def without_deleted(rows: DataFrame) -> DataFrame:
+    """The rows that are not marked as deleted."""
+    return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if DELETED in rows.columns else rows
+
+
 def _in_effect(history: list[Write], as_of: str | None = None) -> list[Write]:
     """Of the writes up to a label, those whose rows no later one has taken over."""
     ends = [place for place, write in enumerate(history, 1) if as_of in (None, write.label)]
@@ -114,9 +119,7 @@ class Table:
                 else without_keys(rows, changes, self.key)
             )
             rows = stack([untouched, changes])
-        if with_deleted or DELETED not in rows.columns:
-            return rows
-        return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+        return rows if with_deleted else without_deleted(rows)
 
     def read_as_loaded(self) -> DataFrame:
         """The table as its last overwrite left it, without later upserts."""

@@ -23,7 +23,8 @@ from stewardry.plans.incremental import merge_updates
 from stewardry.plans.layers import layers_for
 from stewardry.rules import FLAG_COUNTS, FLAGS
 from stewardry.schema import COLUMN_KEY, DELETED
-from stewardry.sources.stored_table import Table
+from stewardry.sources.scratch import materialize
+from stewardry.sources.stored_table import Table, without_deleted
 from stewardry.sources.tables import stream_table
 from stewardry.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream, stateful_sink
 
@@ -66,9 +67,9 @@ def stream_system_kpis(
 ) -> DataFrame:
     """Keep each system's ownership, certification and PII figures current.
 
-    A narrow table remembers each column's system and flags. A batch adds its records to the
-    figures and takes out those that they replace, so the catalog is aggregated only when a
-    refresh has loaded a new one.
+    A narrow table remembers each column's system and flags. A batch looks its columns up there
+    once, adds its records to the figures and takes out those that they replace, so the catalog is
+    aggregated only when a refresh has loaded a new one.
     """
     warehouse = Build.start(spark, **options).warehouse
     flags = warehouse.table("silver", "live_column_flags")
@@ -88,13 +89,14 @@ def stream_system_kpis(
         label = f"{start_from_latest_load()}.{batch_label}"
         if figures.has(label):
             return
-        counted_up_to = figures.last_label()
-        changes = edits.change_set(batch, flags.read(counted_up_to, with_deleted=True))
-        changes = gold.with_flags(changes).select(*remembered, *edits.APPLIED_EDIT, DELETED)
-        flags.upsert(changes, label)
+        flagged = gold.with_flags(edits.as_changes(batch))
+        changes = materialize(flagged.select(*remembered, *edits.APPLIED_EDIT, DELETED))
+        counted = flags.read(figures.last_label(), with_deleted=True)
+        holders = materialize(counted.join(changes, COLUMN_KEY, "left_semi"))
+        flags.upsert(edits.newer_than(changes, holders), label)
         applied = flags.written_by(label)
         entering = applied.where(~F.col(DELETED))
-        leaving = flags.read(counted_up_to).join(applied, COLUMN_KEY, "left_semi")
+        leaving = without_deleted(holders).join(applied, COLUMN_KEY, "left_semi")
         counts = [figures.read(), _system_counts(entering, 1), _system_counts(leaving, -1)]
         figures.overwrite(_system_kpis(stack(counts)), label)
 

@@ -10,9 +10,16 @@ from stewardry.operators import gold, silver
 from stewardry.operators.grouping import smallest_per_key, stack, with_keys
 from stewardry.plans.build import Build
 from stewardry.plans.ingest import load_uploads
-from stewardry.schema import DELETED, RECORD_FIELDS, SOURCE_SCHEMAS, STREAMED, TABLE_IDENTITY
+from stewardry.schema import (
+    DELETED,
+    RECORD_FIELDS,
+    REGISTRATION_KEY,
+    SOURCE_SCHEMAS,
+    STREAMED,
+    TABLE_IDENTITY,
+)
 from stewardry.sources.landing import of_formats, read_records, stream_uploads
-from stewardry.sources.scratch import cached
+from stewardry.sources.scratch import cached, materialize
 from stewardry.sources.stored_table import Table
 from stewardry.sources.tables import stream_table
 from stewardry.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream
@@ -37,18 +44,31 @@ def stream_bronze_ingest(
     return log.where(STREAMED).select("source_file", "record_count", "ingested_at")
 
 
-def _new_winners(batch: DataFrame, winners: Table) -> DataFrame:
-    """The batch's registrations that beat the stored one of their column, or have none to beat."""
-    if not winners.exists():
-        return silver.winning_registrations(batch)
-    arrivals = silver.registrations(batch)
-    holders = winners.read().join(arrivals.select(*winners.key).distinct(), winners.key, "semi")
+def _new_winners(arrivals: DataFrame, holders: DataFrame) -> DataFrame:
+    """The arriving registrations that beat the holder of their column, or have none to beat."""
     # A holder is not marked and so sorts before an arrival that merely repeats it.
     contest = stack([holders, arrivals.withColumn("is_new", F.lit(True))])
-    best = smallest_per_key(contest, winners.key, [*RECORD_FIELDS, "is_new"])
+    best = smallest_per_key(contest, REGISTRATION_KEY, [*RECORD_FIELDS, "is_new"])
     return best.where("is_new").drop("is_new")
 
 
+def _store_winners(batch: DataFrame, label: str, winners: Table, as_of: str | None) -> DataFrame:
+    """Store the batch's new winners. Returns them with `sign` 1, and those they displace with -1.
+
+    The stored winners are scanned once, as the write labelled `as_of` left them.
+    """
+    if as_of is None:
+        winners.upsert(silver.winning_registrations(batch), label)
+        return winners.written_by(label).withColumn("sign", F.lit(1))
+    arrivals = silver.registrations(batch)
+    contested = arrivals.select(*REGISTRATION_KEY).distinct()
+    holders = materialize(winners.read(as_of).join(contested, REGISTRATION_KEY, "left_semi"))
+    winners.upsert(_new_winners(arrivals, holders), label)
+    entering = winners.written_by(label)
+    displaced = holders.join(entering, REGISTRATION_KEY, "left_semi")
+    return stack([entering.withColumn("sign", F.lit(1)), displaced.withColumn("sign", F.lit(-1))])
+
+
 def stream_table_summary(
     spark: SparkSession, source_dir: str, pace: Pace = CATCH_UP, **options
 ) -> DataFrame:
@@ -64,13 +84,8 @@ def stream_table_summary(
     def score(batch: DataFrame, label: str) -> None:
         if summary.has(label):
             return
-        winners.upsert(_new_winners(batch, winners), label)
-        entering = winners.written_by(label)
-        moves = entering.withColumn("sign", F.lit(1))
-        if scored_up_to := summary.last_label():
-            displaced = winners.read(scored_up_to).join(entering, winners.key, "left_semi")
-            moves = moves.unionByName(displaced.withColumn("sign", F.lit(-1)))
-        moves = silver.clean(moves, keep=["sign"])
+        scored_up_to = summary.last_label()
+        moves = silver.clean(_store_winners(batch, label, winners, scored_up_to), keep=["sign"])
         tallied = gold.per_table(moves, *gold.tallies(build.rules, "sign"))
         if scored_up_to:
             so_far = with_keys(summary.read(), tallied, TABLE_IDENTITY).select(*tallied.columns)

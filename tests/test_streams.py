@@ -1,6 +1,7 @@
 """Streams must give the batch result whatever the batching, and across crashes and restarts."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
@@ -60,6 +61,21 @@ def test_a_stream_can_start_before_its_first_file(spark, empty, tmp_path, name):
     assert result.isEmpty()
 
 
+@pytest.mark.parametrize("name", ["stream_table_summary", "stream_system_kpis"])
+def test_a_batch_reads_the_table_of_columns_once(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(Table, "COMPACTION_SHARE", 100)
+    source, columns = STREAMS[name]
+    tables = awkward_tables()
+    for table in {"raw_metadata", source}:
+        deliver(tmp_path / "in", table, tables[table][:20])
+    JOBS[name](spark, str(tmp_path / "in"), root=tmp_path)
+
+    deliver(tmp_path / "in", source, tables[source][10:30])
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        JOBS[name](spark, str(tmp_path / "in"), root=tmp_path)
+    assert [call.args[0].name for call in read.call_args_list].count(columns) == 1
+
+
 def test_a_later_winner_takes_its_column_out_of_the_earlier_table(spark, tmp_path):
     for table_name in ("second", "first", "third"):
         deliver(tmp_path, "raw_metadata", [record(table_name=table_name)])
