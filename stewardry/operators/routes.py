@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from stewardry.operators.grouping import stack
 from stewardry.operators.skew import join_lookup
 from stewardry.schema import TABLE_KEY
-from stewardry.sources.scratch import materialize, materialize_counting, materialize_measuring
+from stewardry.sources.scratch import materialize, materialize_counting
+
+# The routes of so many passes are merged into one table, which keeps each pass's plan small.
+PASSES_PER_MERGE = 16
 
 
 def _longer(hops: Column | int) -> Column:
@@ -66,15 +69,28 @@ def _doubled(strides: DataFrame) -> DataFrame:
     )
 
 
+def _shortest(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("location").agg(F.min("route").alias("route"))
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """Each location's best offer, unless a route that is as good is already known."""
+    rivals = known.select(F.col("location").alias("place"), F.col("route").alias("rival"))
+    is_matched = F.equal_null("location", "place") & (F.col("rival") <= F.col("route"))
+    return _shortest(offers).join(rivals, is_matched, "left_anti")
+
+
 def routes_of_locations(seeds: DataFrame, relays: DataFrame, most_per_key: int) -> DataFrame:
     """The best `route` of every location that the seed locations reach through relay tables.
 
     Each pass offers the routes that have just improved to the neighbouring locations, and along
-    strides that double in length, so a long chain of moves takes logarithmically many passes.
+    strides that double in length, so a long chain of moves takes logarithmically many passes. A
+    pass writes only the routes that it improves.
     """
     relays, relay_count = materialize_counting(relays)
     most_per_key = min(most_per_key, relay_count)
-    routes, improved = materialize_counting(seeds.withColumn("is_new", F.lit(True)))
+    news, improved = materialize_counting(seeds)
+    found = [news]
     strides, stride_count, length = _first_strides(relays, most_per_key), relay_count, 1
     shortcuts: list[DataFrame] = []
     while improved and relay_count:
@@ -83,18 +99,13 @@ def routes_of_locations(seeds: DataFrame, relays: DataFrame, most_per_key: int)
             strides, stride_count = materialize_counting(_doubled(strides))
             length *= 2
             shortcuts.append(strides.select("location", "end", F.lit(length).alias("length")))
-        news = routes.where("is_new").select("location", "route")
         reached = routes_of_tables(relays, news, most_per_key)
         near = join_lookup(relays, reached, [TABLE_KEY], ["location"], "inner", most_per_key)
         # At most two strides of each length leave a location, so this join has no hot key.
         far = stack(shortcuts).join(news, "location")
         offers = near.select("location", "route").union(far.select("end", _longer(F.col("length"))))
-        known = routes.withColumn("is_new", F.lit(False))
-        routes, improved = materialize_measuring(
-            known.unionByName(offers.withColumn("is_new", F.lit(True)))
-            .groupBy("location")
-            .agg(F.min(F.struct("route", "is_new")).alias("best"))
-            .select("location", "best.*"),
-            F.count_if("is_new"),
-        )
-    return routes.drop("is_new")
+        news, improved = materialize_counting(_improvements(offers, stack(found)))
+        found.append(news)
+        if len(found) > PASSES_PER_MERGE:
+            found = [materialize(_shortest(stack(found)))]
+    return _shortest(stack(found))

@@ -59,9 +59,7 @@ def test_a_chain_with_two_tables_per_link_takes_few_passes(spark, tmp_path):
         for end in (hop - 1, hop)
     ]
     sources = write_sources(tmp_path, raw_metadata=records)
-    with patch.object(
-        routes, "materialize_measuring", wraps=scratch.materialize_measuring
-    ) as passes:
+    with patch.object(routes, "_improvements", wraps=routes._improvements) as passes:
         found = JOBS["nearest_stewarded_table"](spark, sources).collect()
     assert {row.logical_table_key: row.hops for row in found} == {
         f"crm.sales.core.{name}{hop}": hop for hop in range(1, 257) for name in "ab"
