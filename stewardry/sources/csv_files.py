@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stewardry.operators.skew import join_lookup
 from stewardry.sources.csv_lines import join_quoted_lines
 from stewardry.sources.records import (
+    Paths,
     as_records,
     as_utf8,
     bytewise,
@@ -82,7 +83,7 @@ def read_records(files: DataFrame) -> DataFrame:
     return _parse(spread(records, "source_file", "line").withColumn("text", as_utf8("raw")))
 
 
-def read_path(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+def read_path(spark: SparkSession, path: Paths, names: str = "*") -> DataFrame:
     """The records of a file of any size, or of a folder's files with such names."""
     records, count = materialize_counting(join_quoted_lines(read_lines(spark, path, names)))
     headers = (

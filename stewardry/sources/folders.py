@@ -21,6 +21,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join((str(folder).rstrip("/"), *names))
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def any_of(names: Iterable[str]) -> str:
     """The glob pattern that matches exactly these names."""
     return "{" + ",".join(names) + "}"
@@ -34,8 +39,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside the folder that match the glob pattern."""
-    literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
-    system, location = locate(spark, child(literal, pattern))
+    system, location = locate(spark, child(literal(folder), pattern))
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.schema import BRONZE_SCHEMA
-from stewardry.sources.records import as_records, as_utf8, bytewise, read_lines, spread
+from stewardry.sources.records import Paths, as_records, as_utf8, bytewise, read_lines, spread
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -23,7 +23,7 @@ def read_records(files: DataFrame) -> DataFrame:
     return _parse(spread(lines, "source_file", "line").withColumn("text", as_utf8("raw")))
 
 
-def read_path(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+def read_path(spark: SparkSession, path: Paths, names: str = "*") -> DataFrame:
     """The records of a file of any size, or of a folder's files with such names."""
     return _parse(read_lines(spark, path, names))
 

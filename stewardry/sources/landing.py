@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stewardry.operators.grouping import stack
 from stewardry.schema import BRONZE_SCHEMA, RECORD_FIELDS
 from stewardry.sources import csv_files, folders, json_lines, workbooks
+from stewardry.sources.records import Paths
 from stewardry.sources.tables import read_table, stream_table
 
 _READERS = {"xlsx": workbooks, "csv": csv_files, "jsonl": json_lines}
@@ -19,17 +20,17 @@ _LANDING = "landing_files"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _as_uploads(binary_files: DataFrame) -> DataFrame:
+def _as_uploads(binary_files: DataFrame, body: str) -> DataFrame:
     return binary_files.select(
         F.substring_index("path", "/", -1).alias("source_file"),
         F.col("modificationTime").alias("modified_at"),
-        "content",
+        body,
     )
 
 
-def read_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+def read_files(spark: SparkSession, path: Paths, names: str = "*") -> DataFrame:
     """A file, or a folder's files so named, as `source_file`, `modified_at` and `content`."""
-    return _as_uploads(spark.read.format("binaryFile").load(str(path), pathGlobFilter=names))
+    return _as_uploads(spark.read.format("binaryFile").load(path, pathGlobFilter=names), "content")
 
 
 def read_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,14 +44,17 @@ def read_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_uploads(
     spark: SparkSession, source_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same files as `read_uploads`, as they arrive."""
+    """The same files as `read_uploads`, as they arrive.
+
+    Files on disk have their `path` in place of their `content`, which may not fit in a row.
+    """
     folder = folders.child(source_dir, _LANDING)
     if not folders.exists(spark, folder):
         return stream_table(spark, source_dir, _LANDING, files_per_batch)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_uploads(reader.load(folder))
+    return _as_uploads(reader.load(folder), "path")
 
 
 def file_format() -> Column:
@@ -69,7 +73,7 @@ def read_records(files: DataFrame, formats: Sequence[str] = FORMATS) -> DataFram
     return stack([_READERS[name].read_records(of_formats(files, [name])) for name in formats])
 
 
-def _read_path(spark: SparkSession, path: str, ending: str, names: str = "*") -> DataFrame:
+def _read_path(spark: SparkSession, path: Paths, ending: str, names: str = "*") -> DataFrame:
     """The records of files on disk. Only a workbook has to be read in one piece."""
     if ending == "xlsx":
         return workbooks.read_records(read_files(spark, path, names))
@@ -87,6 +91,21 @@ def read_uploaded_records(
     return stack([_read_path(spark, folder, name, f"*.{any_case[name]}") for name in formats])
 
 
+def read_arrived_records(files: DataFrame) -> DataFrame:
+    """The accepted and rejected records of one batch of `stream_uploads`.
+
+    Only the batch's paths are fetched; Spark has listed them already to plan the batch.
+    """
+    if "content" in files.columns:
+        return read_records(files)
+    listed = of_formats(files).groupBy(file_format()).agg(F.collect_list("path")).take(len(FORMATS))
+    parts = [
+        _read_path(files.sparkSession, [folders.literal(path) for path in paths], ending)
+        for ending, paths in listed
+    ]
+    return stack(parts) if parts else read_records(files.limit(0).withColumn("content", F.lit(b"")))
+
+
 def read_headers(files: DataFrame) -> DataFrame:
     """The `header` of every workbook and CSV file."""
     with_header = ("xlsx", "csv")

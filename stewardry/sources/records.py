@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from stewardry.schema import RECORD_FIELDS
 
+# A file or folder, or several.
+Paths = str | list[str]
+
 # One character per byte. Separators are ASCII, so text can be cut before it is known to be valid
 # UTF-8, and a bad byte costs one record instead of the file.
 _BYTEWISE = "ISO-8859-1"
@@ -22,7 +25,7 @@ def bytewise(content: Column | str) -> Column:
     return F.regexp_replace(text, r"\A\xEF\xBB\xBF", "")
 
 
-def read_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, path: Paths, names: str = "*") -> DataFrame:
     """The `source_file` and `text` of each line of a file, or of a folder's files with such names.
 
     Spark splits files of any size among tasks. Each line has the `path` and `split` that it is

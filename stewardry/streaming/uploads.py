@@ -18,7 +18,7 @@ from stewardry.schema import (
     STREAMED,
     TABLE_IDENTITY,
 )
-from stewardry.sources.landing import of_formats, read_records, stream_uploads
+from stewardry.sources.landing import of_formats, read_arrived_records, stream_uploads
 from stewardry.sources.scratch import cached, materialize
 from stewardry.sources.stored_table import Table
 from stewardry.sources.tables import stream_table
@@ -34,14 +34,21 @@ def stream_bronze_ingest(
     """
     warehouse = Build.start(spark, **options).warehouse
 
+    def logged() -> DataFrame:
+        log = read_or_empty(warehouse.log, f"{SOURCE_SCHEMAS['ingestion_log']}, {STREAMED} boolean")
+        return log.where(STREAMED).select("source_file", "record_count", "ingested_at")
+
     def load(files: DataFrame, label: str) -> None:
+        if "path" in files.columns:
+            # For a name with a glob character, Spark's file source lists the whole folder again.
+            files = files.distinct().join(logged(), "source_file", "left_anti")
         with cached(files):
-            load_uploads(warehouse, of_formats(files), read_records(files), label, streamed=True)
+            parsed = read_arrived_records(files)
+            load_uploads(warehouse, of_formats(files), parsed, label, streamed=True)
 
     arriving = stream_uploads(spark, source_dir, pace.files_per_batch)
     run_stream(arriving, warehouse, "uploads", load, pace)
-    log = read_or_empty(warehouse.log, f"{SOURCE_SCHEMAS['ingestion_log']}, {STREAMED} boolean")
-    return log.where(STREAMED).select("source_file", "record_count", "ingested_at")
+    return logged()
 
 
 def _new_winners(arrivals: DataFrame, holders: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams must give the batch result whatever the batching, and across crashes and restarts."""
 
+import json
 from collections import Counter
 from unittest.mock import patch
 
@@ -13,7 +14,7 @@ from stewardry.streaming.runner import Pace
 from stewardry.streaming.uploads import stream_bronze_ingest
 from tests import catalogs
 from tests.catalogs import awkward_tables, deliver, record
-from tests.support import assert_same_rows, expected, stopping_at
+from tests.support import assert_same_rows, expected, session_settings, stopping_at
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -106,10 +107,35 @@ def test_each_upload_is_loaded_and_logged_once_across_a_crash(spark, tmp_path):
     assert Counter(row.source_file for row in bronze) == loaded
 
 
-def test_files_dropped_into_a_real_landing_folder_are_picked_up(spark, tmp_path):
+def test_files_dropped_into_a_real_landing_folder_are_picked_up_once(spark, tmp_path):
     landing = tmp_path / "landing_files"
     landing.mkdir()
-    for name in ("monday.csv", "tuesday.csv"):
+    names = ("monday.csv", "tuesday.csv", "wednesday [2].csv")
+    for name in names:
         (landing / name).write_bytes(catalogs.csv_file([record()]))
         log = stream_bronze_ingest(spark, str(tmp_path), root=tmp_path)
-    assert sorted(row[:2] for row in log.collect()) == [("monday.csv", 1), ("tuesday.csv", 1)]
+    assert sorted(row[:2] for row in log.collect()) == [(name, 1) for name in names]
+
+
+def test_arriving_text_files_need_not_fit_in_one_row(spark, tmp_path):
+    landing = tmp_path / "landing_files"
+    landing.mkdir()
+    (landing / "notes.txt").write_text("not an upload format")
+    assert stream_bronze_ingest(spark, str(tmp_path), root=tmp_path).isEmpty()
+
+    rows = [record(number, column_desc=f'line one\nline "{number}"') for number in range(120)]
+    names = ("week [1] 50%+.CSV", "week {2,3}*.jsonl")
+    (landing / names[0]).write_bytes(catalogs.csv_file(rows))
+    (landing / names[1]).write_text("\n".join(map(json.dumps, rows)))
+    # Made up for the test: this is no workbook.
+    (landing / "broken.xlsx").write_bytes(b"PK")
+    limits = ("spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes")
+    with session_settings(spark, dict.fromkeys(limits, "5000")):
+        log = stream_bronze_ingest(spark, str(tmp_path), root=tmp_path).collect()
+
+    assert all((landing / name).stat().st_size > 10_000 for name in names)
+    assert sorted(row[:2] for row in log) == [("broken.xlsx", 0), *((name, 120) for name in names)]
+    warehouse = Warehouse.open(spark, root=tmp_path)
+    bronze = warehouse.bronze.read().select("source_file", "column_desc").collect()
+    assert sorted(bronze) == sorted((name, row["column_desc"]) for name in names for row in rows)
+    assert warehouse.rejected_uploads.read().select("source_file").collect() == [("broken.xlsx",)]
