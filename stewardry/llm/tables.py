@@ -72,7 +72,8 @@ def draw_ids(rows: DataFrame, count: int) -> DataFrame:
 def fetch_sample(docs: DataFrame, drawn: DataFrame, max_bytes: int) -> pa.Table:
     """The rows from `draw_ids` with their whole `text`, as far as `max_bytes` of text allow.
 
-    A text that would take over an eighth of that is passed over, and so is a null one.
+    A text that would take over an eighth of that is passed over, and so is a null one. Bytes that
+    are no UTF-8 become the replacement character.
     """
     size = F.octet_length("text")
     order = (F.xxhash64("doc_id", "text"), *drawn.columns)
@@ -81,6 +82,7 @@ def fetch_sample(docs: DataFrame, drawn: DataFrame, max_bytes: int) -> pa.Table:
         keyed(docs)
         .select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
+        .withColumn("text", F.make_valid_utf8("text"))
         .where(size <= max_bytes // 8)
         .distinct()
         .withColumn("bytes_so_far", F.sum(size).over(so_far))

@@ -78,10 +78,9 @@ def learn_from_documents(
     tagged, make the model from `fit_tagger` instead.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
-    drawn = (
-        draw_ids(known.where(F.col("toxic") == label), documents_per_label) for label in (0, 1)
-    )
-    sample = fetch_sample(docs, DataFrame.union(*drawn), max_bytes)
+    clean_ids = draw_ids(known.where("toxic = 0"), documents_per_label)
+    toxic_ids = draw_ids(known.where("toxic = 1"), documents_per_label)
+    sample = fetch_sample(docs, clean_ids.union(toxic_ids), max_bytes)
     texts, toxic = sample["text"], sample["toxic"].to_numpy() == 1
     tagger = fit_tagger(*tag_passages(texts, toxic, max_words))
     return _calibrated(tagger, texts, toxic) if len(tagger.features) else ToxicityModel(tagger)
@@ -108,7 +107,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """A struct of the text's `score` and the `spans` of its toxic words, in code points.
 
     The score is the chance that the text is toxic, going by the marginal probabilities of its
-    words. A span is a run of words that are more likely toxic than not. Null and texts without
+    words. A span is a run of words that are more likely toxic than not. Case and punctuation are
+    ignored in every script, and bytes that are no UTF-8 separate words. Null and texts without
     words score 0.
     """
 
@@ -117,7 +117,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         parts = [judge(model, texts[rows]) for rows in text_slices(texts, _BYTES_AT_ONCE)]
         return pa.chunked_array(parts, _VERDICT).combine_chunks()
 
-    return verdicts(text.cast("string"))
+    return verdicts(F.make_valid_utf8(text.cast("string")))
 
 
 def drop_toxic(

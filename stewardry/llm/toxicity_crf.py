@@ -23,11 +23,17 @@ _AFFIX_BYTES = (3, 4, 5, 6, 7, 8, 9, 10, -3, -5)
 # The log odds of a word of which nothing is known, before any training.
 _PRIOR = -8.0
 _LANE = 64
+# Outside ASCII, whatever is no letter, digit or accent: quotation marks, dashes, spaces, emoji.
+_OTHER_SEPARATOR = r"[^\x00-\x7F\pL\pN\pM]"
 
 
 def tagged_words(texts: pa.Array) -> Words:
-    """The words that get a tag: lower-cased, without ASCII punctuation."""
-    return split_words(texts, NOT_ALPHANUMERIC, lower=True)
+    """The words that get a tag: runs of letters and digits of any script, in lower case.
+
+    Each code point is replaced by exactly one, so offsets in code points are those of the texts.
+    """
+    spaced = pc.replace_substring_regex(texts, _OTHER_SEPARATOR, " ")
+    return split_words(pc.utf8_lower(spaced), NOT_ALPHANUMERIC)
 
 
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """The words of texts: as Spark columns, and as arrays of hashes inside tasks.
 
-Only A to Z are ever lower-cased, so no result depends on a locale or a Unicode version.
+Only A to Z are lower-cased here, so these words depend on no locale or Unicode version.
 """
 
 from __future__ import annotations

@@ -43,18 +43,48 @@ def test_tagged_words_teach_spans_that_depend_on_context():
         texts.append(" ".join([*prose(seed, 3), phrase, *prose(-seed, 3)]))
         tags += [0, 0, 0, toxic, toxic, 0, 0, 0]
     model = ToxicityModel(fit_tagger(texts, tags))
-    rude, polite = (
-        judge(model, pa.array(["Été 😀, DIM bulb!", "a dim light, a new bulb"])).to_pylist()
-    )
+    unseen = pa.array(["Été 😀, DIM bulb!", "a dim light, a new bulb"])
+    rude, polite = judge(model, unseen).to_pylist()
     assert rude["spans"] == [{"start": 7, "end": 15}] and rude["score"] > 0.7
     assert polite["spans"] == [] and polite["score"] < 0.1
 
 
+@pytest.fixture(scope="module")
+def one_word_model():
+    phrases = ["crétöx", "friend"] * 60
+    texts = [" ".join([*prose(seed, 2), word, "x"]) for seed, word in enumerate(phrases)]
+    return ToxicityModel(fit_tagger(texts, [0, 0, 1, 0, 0, 0, 0, 0] * 60))
+
+
+@pytest.mark.parametrize(
+    ("before", "word", "after"),
+    [
+        ("YOU ", "CRÉTÖX", "!!"),
+        ("a “", "crétöx", "”"),
+        ("«\xa0", "Crétöx", "\xa0»"),
+        ("İİ ẞ—", "crétöx", "…😀"),
+    ],
+)
+def test_capitals_and_punctuation_outside_ascii_hide_no_word(one_word_model, before, word, after):
+    (verdict,) = judge(one_word_model, pa.array([f"{before}{word}{after} x"])).to_pylist()
+    assert verdict["spans"] == [{"start": len(before), "end": len(before + word)}]
+    assert verdict["score"] > 0.7
+
+
+def test_bytes_that_are_no_utf8_separate_words(spark, one_word_model):
+    # The text is corrupted on purpose.
+    broken = F.lit(b"you\xff" + "crétöx x".encode()).cast("string")
+    docs = spark.range(1, numPartitions=1).select(F.col("id").alias("doc_id"), broken.alias("text"))
+    (verdict,) = docs.select(toxicity(F.col("text"), one_word_model)).first()
+    assert verdict.spans == [(4, 10)]
+    assert not len(learn_from_documents(docs, docs.withColumn("toxic", F.lit(1))).tagger.features)
+
+
 def post(number):
     """Every fourth has a few words of one stem, with endings that other posts lack."""
-    words = (
-        prose(number, 80) + [f"grumb{ending}" for ending in prose(-number, 3) if number % 4 == 0]
-    )
+    words = prose(number, 80)
+    if number % 4 == 0:
+        words += [f"grumb{ending}" for ending in prose(-number, 3)]
     random.Random(number).shuffle(words)
     return " ".join(words)
 
@@ -62,9 +92,8 @@ def post(number):
 @pytest.mark.usefixtures("as_if_large")
 def test_document_labels_teach_a_stem_that_is_found_in_unseen_texts(spark):
     rows = with_odd_rows([post(number) for number in range(200)])
-    labels = (
-        [(doc_id, int("grumb" in (text or ""))) for doc_id, text in rows] + [(5, None), (10**6, 1)]
-    )
+    labels = [(doc_id, int("grumb" in (text or ""))) for doc_id, text in rows]
+    labels += [(5, None), (10**6, 1)]
     model = learn_from_documents(
         documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int")
     )
