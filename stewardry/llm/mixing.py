@@ -4,6 +4,9 @@ Sizes are summed per source and turned into a repetition rate. Each document is
 floor(rate) times, and once more if a hash of its id falls below the rest of the rate. Nothing is
 random, so reruns and retried tasks agree, and the documents are not shuffled unless the sources are
 too many to broadcast.
+
+Such a draw meets a target only on average. Where a few long documents make it miss, `choose_seeds`
+gives the source another seed for the hash.
 """
 
 from __future__ import annotations
@@ -24,6 +27,11 @@ def word_count() -> Column:
     return F.size(spaced_words(F.col("text").cast("string"))).cast("long")
 
 
+def document_sizes(docs: DataFrame, size: Column) -> DataFrame:
+    """Each row's `doc_id`, `source` and `size`, stored so that planning reads the texts once."""
+    return materialize(docs.select("doc_id", "source", size.alias("size")))
+
+
 def source_sizes(docs: DataFrame, size: Column) -> DataFrame:
     """Each `source` with its `source_size`. Null is a source, and a null size counts as 0."""
     total = F.coalesce(F.sum(size), F.lit(0))
@@ -37,8 +45,10 @@ def weigh_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     return ordered.withColumn("weight", F.lit(list(weights))[turn.cast("int")]).drop("position")
 
 
-def plan_rates(sources: DataFrame, total_share: float = 1.5, max_repeats: float = 2) -> Lookup:
-    """Each source's `target` size and repetition `rate`, from its `source_size` and `weight`.
+def plan_rates(
+    sources: DataFrame, total_share: float = 1.5, max_repeats: float = 2, seed: int = 0
+) -> Lookup:
+    """Each source's `target` size, repetition `rate` and `seed`, from `source_size` and `weight`.
 
     The sources share `total_share` times the sum of their sizes by weight. No target exceeds
     `max_repeats` times its source's size; the excess is shared among the others in the same way.
@@ -62,29 +72,62 @@ def plan_rates(sources: DataFrame, total_share: float = 1.5, max_repeats: float
         level = raised
     target = F.least(most, F.col("weight") * level)
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
+    planned = weighed.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+    return Lookup.of(planned.withColumn("seed", F.lit(seed)))
+
+
+def _copies() -> Column:
+    """How often a `doc_id` is taken at its source's `rate` and `seed`."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "seed"), 11) / float(1 << 53)
+    rate = F.coalesce("rate", F.lit(0.0))
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+def choose_seeds(
+    sizes: DataFrame, rates: Lookup, tolerance: float = 0.01, attempts: int = 32
+) -> Lookup:
+    """The rates, each with the first seed whose draw misses its target by `tolerance` at most.
+
+    So many `attempts`, from the planned seed up, are tried on the `document_sizes` in one pass. If
+    all miss by more, the closest counts. This comes at a price only for a document that is a large
+    part of its source: whether it gets the extra copy then depends on whether it fits. A null size
+    counts as 0, and sources without documents are left out.
+    """
+    plan = ("source", "source_size", "target", "rate")
+    seeds = F.sequence("seed", F.col("seed") + attempts - 1)
+    miss = F.greatest(F.abs(F.col("taken") - F.col("target")), F.col("target") * tolerance)
     return Lookup.of(
-        weighed.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+        rates.join_to(sizes.select("doc_id", "source", "size"), ["source"], ["doc_id"])
+        .withColumn("seed", F.explode(seeds))
+        .groupBy(*plan, "seed")
+        .agg(F.sum(F.col("size") * _copies()).alias("taken"))
+        .groupBy(*plan)
+        .agg(F.min_by("seed", F.struct(miss, "seed")).alias("seed"))
     )
 
 
-def count_copies(docs: DataFrame, rates: Lookup, seed: int = 0) -> DataFrame:
+def plan_mix(sizes: DataFrame, weights: Sequence[float]) -> Lookup:
+    """The rates and seeds for these `document_sizes`, with the weights dealt in turn."""
+    sources = weigh_in_turn(source_sizes(sizes, F.col("size")), weights)
+    return choose_seeds(sizes, plan_rates(sources))
+
+
+def count_copies(docs: DataFrame, rates: Lookup) -> DataFrame:
     """Each row as the struct `document`, with its source's plan and the `copies` that it gets.
 
     Rows with the same `doc_id`, null included, draw alike. A source without a rate gets no copies.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
-    rows = docs.select(F.struct("*").alias("document"), "source", draw.alias("draw"))
-    rate = F.coalesce("rate", F.lit(0.0))
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
-    planned = rates.join_to(rows, ["source"], ["draw"], "left")
-    return planned.select("document", "source_size", "target", "rate", copies.alias("copies"))
+    rows = docs.select(F.struct("*").alias("document"), "source", "doc_id")
+    planned = rates.join_to(rows, ["source"], ["doc_id"], "left")
+    return planned.select("document", "source_size", "target", "rate", _copies().alias("copies"))
 
 
-def mix_sources(docs: DataFrame, rates: Lookup, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, rates: Lookup) -> DataFrame:
     """The mix: each row once per copy, numbered from 0 as `copy`, in place of any such column."""
-    taken = count_copies(docs, rates, seed).where("copies > 0")
+    taken = count_copies(docs, rates).where("copies > 0")
     copy = F.explode(F.sequence(F.lit(0), F.col("copies").cast("int") - 1))
-    copies = taken.select("document", copy.alias("copy"))
-    return copies.select(
-        F.col("document").withField("copy", F.col("copy")).alias("row")
-    ).select("row.*")
+    return (
+        taken.select("document", copy.alias("copy"))
+        .select(F.col("document").withField("copy", F.col("copy")).alias("row"))
+        .select("row.*")
+    )

@@ -20,7 +20,6 @@ from stewardry.llm.minhash import Similarity
 from stewardry.llm.near_duplicates import near_duplicate_groups
 from stewardry.llm.pii_patterns import KINDS
 from stewardry.llm.repeated_passages import remove_repeated_passages
-from stewardry.sources.scratch import materialize
 from stewardry.sources.tables import table_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -131,10 +130,9 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
     docs = read_corpus_table(spark, folder, "documents")
-    sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
-    sources = mixing.weigh_in_turn(mixing.source_sizes(sized, F.col("size")), SOURCE_WEIGHTS)
+    sizes = mixing.document_sizes(docs, mixing.word_count())
     taken = F.col("copies") * F.col("document.size")
-    return mixing.count_copies(sized, mixing.plan_rates(sources)).select(
+    return mixing.count_copies(sizes, mixing.plan_mix(sizes, SOURCE_WEIGHTS)).select(
         "document.doc_id", "document.size", "source_size", "target", taken.alias("taken"), "copies"
     )
 

@@ -8,13 +8,10 @@ from stewardry.llm import mixing
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, tuples
 
 
-def draw(doc_id):
-    """The number from 0 to 1 that an id gets under seed 0, by the hash function that Spark uses."""
-    return (
-        xxh64_intdigest(
-            struct.pack("<i", 0), xxh64_intdigest(struct.pack("<q", doc_id), 42)
-        ) / 2**64
-    )
+def draw(doc_id, seed=0):
+    """The number from 0 to 1 that an id gets under a seed, by the hash function that Spark uses."""
+    of_id = xxh64_intdigest(struct.pack("<q", doc_id), 42)
+    return xxh64_intdigest(struct.pack("<i", seed), of_id) / 2**64
 
 
 def plan(spark, sizes, weights=(3, 1, 2), **options):
@@ -58,3 +55,32 @@ def test_the_mix_comes_near_its_targets_however_the_rows_are_partitioned(spark):
         if copy + draw(doc_id or 0) < wanted_rates[source]
     )
     assert 4 * len(found) == pytest.approx(24_011, rel=0.03)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_source_gets_the_first_seed_that_meets_its_target_or_else_the_closest(spark):
+    sizes = {
+        "uneven": [(doc_id, 5 + doc_id**2) for doc_id in range(40)],
+        "many": [(doc_id, doc_id % 50) for doc_id in range(1000, 1400)],
+        None: [(100, 900), (101, 60), (101, 60), (102, 7), (103, None)],
+        "wordless": [(200, 0), (201, None)],
+    }
+    rows = [(doc_id, source, size) for source, own in sizes.items() for doc_id, size in own]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long").coalesce(2)
+    sources = mixing.source_sizes(table, table["size"]).selectExpr("*", "source_size AS weight")
+    rates = mixing.choose_seeds(table, mixing.plan_rates(sources, seed=5))
+
+    def miss(source, seed):
+        """By what share of its target, 1.5 times its size, a source is off."""
+        own = [(doc_id, size or 0) for doc_id, size in sizes[source]]
+        target = 1.5 * sum(size for _, size in own)
+        taken = sum(size * (1 + (draw(doc_id, seed) < 0.5)) for doc_id, size in own)
+        return abs(taken - target) / (target or 1)
+
+    chosen = dict(tuples(rates.rows, "source", "seed"))
+    assert chosen == {
+        source: min(range(5, 37), key=lambda seed: max(miss(source, seed), 0.01))
+        for source in sizes
+    }
+    assert miss("many", chosen["many"]) <= 0.01
+    assert 0.01 < miss("uneven", chosen["uneven"]) < miss("uneven", 5)

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from stewardry.llm import queries
@@ -46,4 +47,24 @@ def test_the_mix_report_shares_out_one_and_a_half_times_the_words(spark, sample,
     assert {row["doc_id"]: row["size"] for row in rows} == sizes
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
     assert sum(row["taken"] for row in rows) == pytest.approx(sum(targets.values()), rel=0.1)
+    for source, target in targets.items():
+        taken = sum(row["taken"] for row in rows if docs[row["doc_id"]]["source"] == source)
+        assert taken == pytest.approx(target, rel=0.1)
     assert all(row["taken"] in (0, row["size"], 2 * row["size"]) for row in rows)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        queries.benchmark_contamination,
+        queries.lines_without_templates,
+        queries.toxicity_scores,
+        queries.personal_data_spans,
+        queries.near_duplicate_components,
+        queries.source_mix,
+    ],
+)
+def test_a_report_on_empty_tables_has_no_rows(spark, sample, tmp_path, report):
+    for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
+        pq.write_table(pq.read_table(f"{sample}/{name}").slice(0, 0), tmp_path / name)
+    assert rows_of(report(spark, str(tmp_path))) == []
