@@ -53,8 +53,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the documents to their sources' weights, numbering each one's `copy`."""
-    sources = mixing.weigh_in_turn(mixing.source_sizes(docs, mixing.word_count()), SOURCE_WEIGHTS)
-    return mixing.mix_sources(docs, mixing.plan_rates(sources))
+    sizes = mixing.document_sizes(docs, mixing.word_count())
+    return mixing.mix_sources(docs, mixing.plan_mix(sizes, SOURCE_WEIGHTS))
 
 
 STAGES = [
