@@ -31,9 +31,8 @@ def _words_hit(matches: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     added = F.greatest(F.col("end") - F.greatest("start", reached), F.lit(0))
-    return (
-        spans.withColumn("added", added).groupBy(*DOCUMENT_KEY).agg(F.sum("added").alias("n_hit"))
-    )
+    counted = spans.withColumn("added", added)
+    return counted.groupBy(*DOCUMENT_KEY).agg(F.sum("added").alias("n_hit"))
 
 
 def contamination(

@@ -108,9 +108,8 @@ def _seeds(shapes: DataFrame, rules: TemplateRules) -> Lookup:
         .select("leaf", "standing")
         .distinct()
     )
-    seeds = (
-        shapes.withColumn("standing", _standing()).join(elected.hint("merge"), ["leaf", "standing"])
-    )
+    candidates = shapes.withColumn("standing", _standing())
+    seeds = candidates.join(elected.hint("merge"), ["leaf", "standing"])
     return Lookup.of(
         seeds.select(
             "leaf", "standing", F.col("shape").alias("template"), F.col("tokens").alias("seed")

@@ -107,17 +107,14 @@ def _circles(signed: DataFrame, similarity: Similarity) -> DataFrame:
         distinct = signed.groupBy(*_FINGERPRINT).agg(
             F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")
         )
-        packed, n_sets = materialize_measuring(
-            blocks.into_blocks(
-                distinct, _signature_block, _SIGNATURE_BLOCK
-            ), F.sum(F.size("doc_ids"))
-        )
+        in_blocks = blocks.into_blocks(distinct, _signature_block, _SIGNATURE_BLOCK)
+        packed, n_sets = materialize_measuring(in_blocks, F.sum(F.size("doc_ids")))
         n_postings = (n_sets or 0) * similarity.coordinates
         counted = blocks.combine_by_key(packed, _coordinate_values, np.add, n_postings)
         postings = materialize(counted.map(partial(_prefix_postings, similarity), _POSTINGS))
 
-        lists = (
-            postings.groupBy("list").agg(F.count("*").alias("n"), F.min("doc_id").alias("circle"))
+        lists = postings.groupBy("list").agg(
+            F.count("*").alias("n"), F.min("doc_id").alias("circle")
         )
         long_lists = Lookup.of(lists.where(F.col("n") > LONGEST_LIST).drop("n"))
         merge = partial(_merge_lists, similarity.min_collisions())

@@ -145,6 +145,5 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, rounds: in
         return pa.array(map(_remainder, encoded, removed.to_pylist()), _REMAINDER, size=len(texts))
 
     joined = join_documents(keyed(docs).drop("document"), spans, "left")
-    return (
-        joined.select("doc_id", remainder("text", "spans").alias("rest")).select("doc_id", "rest.*")
-    )
+    shortened = joined.select("doc_id", remainder("text", "spans").alias("rest"))
+    return shortened.select("doc_id", "rest.*")

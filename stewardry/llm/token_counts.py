@@ -120,11 +120,8 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer: Tokenizer) -> Dat
     cut to the text. A null `deleted` or `inserted` is nothing. Edits with a null id or offset, or
     for an unknown document, are ignored, and so are other columns.
     """
-    changes = edits.select(
-        F.col("doc_id").cast("long"), *(
-            F.col(name).cast(kind) for name, kind in _EDIT_TYPES.items()
-        )
-    ).dropna(subset=["doc_id", "edit_id", "offset"])
+    fields = [F.col(name).cast(kind) for name, kind in {"doc_id": "long", **_EDIT_TYPES}.items()]
+    changes = edits.select(*fields).dropna(subset=["doc_id", "edit_id", "offset"])
 
     def edited(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, TokenTree]]:
         segmenter = tokenizer.segmenter()

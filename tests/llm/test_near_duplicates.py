@@ -34,10 +34,8 @@ def corpus():
             variant[chance.randrange(120)] = word
         texts.append(" ".join(variant))
     texts += [" ".join(long_text[start : start + 100]) for start in range(0, 300, 8)]
-    texts += (
-        [" ".join(prose(3, count)) for count in (81, 101)]
-        + [" ".join(prose(4, count)) for count in (80, 101)]
-    )
+    texts += [" ".join(prose(3, count)) for count in (81, 101)]
+    texts += [" ".join(prose(4, count)) for count in (80, 101)]
     return with_odd_rows(texts + [" ".join(prose(seed, 30, vocabulary=8)) for seed in range(30)])
 
 
@@ -59,9 +57,8 @@ def test_no_link_is_lost_when_lists_and_circles_are_too_large_for_one_task(spark
 
 def test_postings_are_grouped_through_chains_but_not_across_lists():
     sketches = np.array([[1, 1, 1], [7, 7, 7], [1, 2, 2], [1, 1, 2], [1, 1, 1], [1, 1, 1]])
-    assert (
-        colliding_groups(np.array([5, 5, 5, 5, 6, 6]), sketches, 2).tolist() == [0, 1, 0, 0, 4, 4]
-    )
+    lists = np.array([5, 5, 5, 5, 6, 6])
+    assert colliding_groups(lists, sketches, 2).tolist() == [0, 1, 0, 0, 4, 4]
 
 
 def test_the_match_threshold_follows_from_the_miss_rate():
