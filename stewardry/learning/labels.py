@@ -111,10 +111,9 @@ def train(task: LabelTask, records: DataFrame) -> LabelModel:
     commonest = (leader("label", "count"), F.max("count") / F.sum("count"))
     usual_label, usual_share = examples.groupBy("label").count().agg(*commonest).first()
     reliability = F.max("count") / (F.sum("count") + _DOUBT)
+    weight = F.when(F.col("is_key"), _KEY_WEIGHT).otherwise(1)
     # Votes are integers, so that their sums do not depend on the order of adding.
-    vote = (
-        F.ceil(reliability**_SHARPNESS * 1e12) * F.when(F.col("is_key"), _KEY_WEIGHT).otherwise(1)
-    )
+    vote = F.ceil(reliability**_SHARPNESS * 1e12) * weight
     share = (F.max("count") + _DOUBT * (usual_share or 0)) / (F.sum("count") + _DOUBT)
     votes = (
         examples.withColumn("key_clue", task.key_clue())

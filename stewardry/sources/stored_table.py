@@ -220,9 +220,8 @@ class Table:
             self._schemas[name] = self.spark.read.parquet(last.path).schema
         if last.buckets > 1:
             return buckets.read(self.spark, self._schemas[name], last.path, self.key, last.buckets)
-        return (
-            self.spark.read.schema(self._schemas[name]).parquet(*(write.path for write in writes))
-        )
+        paths = [write.path for write in writes]
+        return self.spark.read.schema(self._schemas[name]).parquet(*paths)
 
     def _net_changes(self, change_sets: Sequence[Write]) -> DataFrame:
         changes = self._scan(change_sets)
