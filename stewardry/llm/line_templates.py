@@ -8,6 +8,10 @@ enough places share its template, and the places where they differ are its varia
 Seeds are elected rather than taken in order of arrival: each token that is common at its place in a
 leaf elects the most frequent line that has it there. So the result does not depend on the order of
 the lines, and a leaf of any size is handled by aggregation alone.
+
+That first election settles the templates that dominate a leaf. The lines that joined no seed are
+then recounted and elect again, with `min_documents` as the only bar, until none is left that has
+enough common tokens to belong to a recurring template.
 """
 
 from __future__ import annotations
@@ -19,12 +23,17 @@ from pyspark.sql import functions as F
 
 from stewardry.llm.tables import DOCUMENT_KEY, intermediate_tables, join_documents, keyed, once
 from stewardry.llm.words import spaced_words
+from stewardry.operators.grouping import stack
 from stewardry.operators.lookup import Lookup
-from stewardry.sources.scratch import materialize
+from stewardry.sources.scratch import materialize, materialize_measuring
 
 WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
+# Each further election has so many times the seats of the one before. Lines that have common tokens
+# but no template thus take logarithmically many elections.
+_SEAT_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -32,8 +41,8 @@ class TemplateRules:
 
     A template recurs if it is in `min_documents` documents. The path to a leaf has
     `leading_tokens` tokens, and a line joins a seed if a share of `min_similarity` of its other
-    tokens are the seed's. A token is common at a place if `min_documents` of its leaf's lines, and
-    a share of `min_share` of them, have it there.
+    tokens are the seed's. A token is common at a place if `min_documents` of its leaf's lines have
+    it there. Those that a share of `min_share` of the lines have elect their seeds first.
     """
 
     min_documents: int = 10
@@ -96,18 +105,29 @@ def _crowded_shapes(texts: DataFrame, placed: DataFrame, rules: TemplateRules) -
     )
 
 
-def _seeds(shapes: DataFrame, rules: TemplateRules) -> Lookup:
-    """Each leaf's seeds: at most 1 / `min_share` for each place in its lines, and mostly one."""
-    needed = F.greatest(F.col("leaf_lines") * rules.min_share, F.lit(rules.min_documents))
-    elected = (
-        shapes.select("*", F.posexplode("tokens").alias("place", "token"))
+def _first_election(shapes: DataFrame, rules: TemplateRules) -> Lookup:
+    """The standings `elected` in each leaf: at most 1 / `min_share` per place, and mostly one.
+
+    A leaf `is_open` if it has enough common tokens for any line to be elected later.
+    """
+    dominates = F.col("support") >= F.col("leaf_lines") * rules.min_share
+    return Lookup.of(
+        shapes.withColumn("quorum", _quorum(rules))
+        .select("*", F.posexplode("tokens").alias("place", "token"))
         .where(F.col("place") >= rules.leading_tokens)
-        .groupBy("leaf", "leaf_lines", F.xxhash64("place", "token"))
+        .groupBy("leaf", "leaf_lines", "quorum", F.xxhash64("place", "token"))
         .agg(F.sum("n_lines").alias("support"), F.max(_standing()).alias("standing"))
-        .where(F.col("support") >= needed)
-        .select("leaf", "standing")
-        .distinct()
+        .where(F.col("support") >= rules.min_documents)
+        .groupBy("leaf")
+        .agg(
+            F.collect_set(F.when(dominates, F.col("standing"))).alias("elected"),
+            (F.count("*") >= F.min("quorum")).alias("is_open"),
+        )
     )
+
+
+def _first_seeds(shapes: DataFrame, election: Lookup) -> Lookup:
+    elected = election.rows.select("leaf", F.explode("elected").alias("standing"))
     candidates = shapes.withColumn("standing", _standing())
     seeds = candidates.join(elected.hint("merge"), ["leaf", "standing"])
     return Lookup.of(
@@ -125,15 +145,90 @@ def _standing() -> Column:
     )
 
 
-def _members(shapes: DataFrame, rules: TemplateRules) -> Lookup:
+def _votes(rules: TemplateRules) -> Column:
+    """A hash of the leaf, place and text of each token that is compared."""
+    hashes = F.transform("tokens", lambda token, place: F.xxhash64("leaf", place, token))
+    return F.slice(hashes, rules.leading_tokens + 1, F.size("tokens"))
+
+
+def _quorum(rules: TemplateRules) -> Column:
+    """How many of its votes a shape must share with a seed."""
+    compared = F.size("tokens") - rules.leading_tokens
+    return F.greatest(F.ceil(compared * rules.min_similarity), F.lit(1)).cast("int")
+
+
+def _recount(shapes: DataFrame, rules: TemplateRules) -> DataFrame | None:
+    """The shapes with their `common` votes, rarest first; None if no shape can be a seed.
+
+    Counted from the most common, the vote that completes a shape's quorum is its `decisive` one.
+    No template of the shape has more lines than that vote's support, so without it none recurs.
+    """
+    votes = shapes.select("leaf", "shape", "n_lines", F.explode(_votes(rules)).alias("vote"))
+    supports = votes.groupBy("vote").agg(F.sum("n_lines").alias("support"))
+    common = Lookup.of(supports.where(F.col("support") >= rules.min_documents))
+    if not common.size:
+        return None
+    ballots = (
+        common.join_to(votes, ["vote"], ["shape"])
+        .groupBy("leaf", "shape")
+        .agg(F.sort_array(F.collect_list(F.struct("support", "vote"))).alias("ballot"))
+    )
+    counted = shapes.join(ballots.hint("merge"), ["leaf", "shape"], "left").select(
+        "leaf",
+        "shape",
+        "n_lines",
+        "tokens",
+        F.coalesce("ballot.vote", F.array()).alias("common"),
+        F.try_element_at("ballot", -_quorum(rules)).alias("decisive"),
+    )
+    stored, n_candidates = materialize_measuring(counted, F.count("decisive"))
+    return stored if n_candidates else None
+
+
+def _rarest_votes(rules: TemplateRules) -> Column:
+    """So many of a recounted shape's rarest votes that any two like shapes share one of them."""
+    ordered = F.concat(F.sort_array(F.array_except(_votes(rules), "common")), "common")
+    return once(ordered, lambda votes: F.slice(votes, 1, F.size(votes) - _quorum(rules) + 1))
+
+
+def _further_seeds(shapes: DataFrame, rules: TemplateRules, seats: int) -> Lookup:
+    """Up to `seats` seeds for each decisive vote. Those with more support stand higher."""
+    candidate = F.struct(
+        F.struct("decisive.support", _standing().alias("own")).alias("standing"),
+        F.col("shape").alias("template"),
+        F.col("tokens").alias("seed"),
+        _rarest_votes(rules).alias("rarest"),
+    )
+    return Lookup.of(
+        shapes.where("decisive IS NOT NULL")
+        .groupBy("leaf", "decisive.vote", F.pmod("shape", F.lit(seats)))
+        .agg(F.max(candidate).alias("elected"))
+        .select("leaf", "elected.*")
+    )
+
+
+def _likely_pairs(shapes: DataFrame, seeds: Lookup, rules: TemplateRules) -> DataFrame:
+    """Each shape beside the seeds that share one of its rarest votes, as a leaf may have many."""
+    votes = shapes.select("leaf", "shape", F.explode(_rarest_votes(rules)).alias("vote"))
+    pairs = (
+        seeds.select("template", F.explode("rarest").alias("vote"))
+        .join_to(votes, ["vote"], ["shape"])
+        .groupBy("leaf", "shape")
+        .agg(F.collect_set("template").alias("templates"))
+        .join(shapes.hint("merge"), ["leaf", "shape"])
+        .select("leaf", "shape", "tokens", F.explode("templates").alias("template"))
+    )
+    wanted = seeds.select("leaf", "template", "standing", "seed")
+    return wanted.join_to(pairs, ["leaf", "template"], ["shape"])
+
+
+def _best_seeds(pairs: DataFrame, rules: TemplateRules) -> Lookup:
     """The shapes like a seed, with the best one's `template` and the places that `vary`."""
-    pairs = F.zip_with("tokens", "seed", lambda own, seed: own != seed)
-    varying = F.array_compact(F.transform(pairs, lambda differs, place: F.when(differs, place)))
+    unequal = F.zip_with("tokens", "seed", lambda own, seed: own != seed)
+    varying = F.array_compact(F.transform(unequal, lambda differs, place: F.when(differs, place)))
     compared = F.size("tokens") - rules.leading_tokens
     best = (
-        _seeds(shapes, rules)
-        .join_to(shapes, ["leaf"], ["shape"])
-        .withColumn("vary", varying)
+        pairs.withColumn("vary", varying)
         .where(compared - F.size("vary") >= compared * rules.min_similarity)
         .groupBy("leaf", "shape")
         .agg(F.max(F.struct("standing", "template", "vary")).alias("best"))
@@ -141,6 +236,28 @@ def _members(shapes: DataFrame, rules: TemplateRules) -> Lookup:
     return Lookup.of(best.select("leaf", "shape", "best.template", "best.vary"))
 
 
+def _unassigned(shapes: DataFrame, members: Lookup, open_leaves: Lookup) -> DataFrame:
+    """The shapes of the open leaves that joined no seed."""
+    leaves = Lookup(open_leaves.rows.select("leaf").distinct(), open_leaves.size)
+    in_open_leaves = leaves.join_to(shapes, ["leaf"], ["shape"])
+    return in_open_leaves.join(members.rows.hint("merge"), ["leaf", "shape"], "anti")
+
+
+def _members(shapes: DataFrame, rules: TemplateRules) -> Lookup:
+    """The `_best_seeds` of all elections. They come to an end because a seed is like itself."""
+    election = _first_election(shapes, rules)
+    seeds = _first_seeds(shapes, election)
+    found = [_best_seeds(seeds.join_to(shapes, ["leaf"], ["shape"]), rules)]
+    pending = _unassigned(shapes, found[-1], Lookup(election.rows.where("is_open"), election.size))
+    seats = 1
+    while (counted := _recount(pending, rules)) is not None:
+        seeds = _further_seeds(counted, rules, seats)
+        found.append(_best_seeds(_likely_pairs(counted, seeds, rules), rules))
+        pending = _unassigned(counted, found[-1], seeds)
+        seats *= _SEAT_GROWTH
+    return Lookup(stack([each.rows for each in found]), sum(each.size for each in found))
+
+
 def _parse(docs: DataFrame, rules: TemplateRules) -> _Tree:
     texts = keyed(docs).drop("document")
     placed = _place_lines(texts, rules)

@@ -63,3 +63,49 @@ def test_templates_show_their_variable_fields(spark):
         ("Page <*> of <*>", 12, 0),
         ("Posted by <*> in general news", 12, 0),
     ]
+
+
+def word(number):
+    """A made-up word without digits, another for each number."""
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def one_line_each(spark, lines):
+    return documents(spark, list(enumerate(lines)))
+
+
+def kept_lines(docs):
+    return tuples(drop_recurring_lines(docs).where("n_dropped = 0"), "document.text")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_template_goes_beside_a_line_twenty_times_as_frequent(spark):
+    # The bylines are made up for the test.
+    varying = [f"Posted by {word(number)} in general news" for number in range(12)]
+    frequent = ["Posted by admin on the forum"] * 240
+    other = "Posted by hand in blue envelopes"
+    assert kept_lines(one_line_each(spark, [*varying, *frequent, other])) == [(other,)]
+
+
+def test_a_leaf_holds_any_number_of_templates(spark):
+    def byline(name, topic):
+        """A line that is made up for the test."""
+        return f"Posted by {name} in {word(topic)} {word(topic)} {word(topic)}"
+
+    lines = [byline(word(number), number // 10) for number in range(409)]
+    assert tuples(recurring_templates(one_line_each(spark, lines))) == in_order(
+        (byline("<*>", topic), 10, topic * 10) for topic in range(40)
+    )
+
+
+def test_a_template_is_found_when_unlike_lines_win_all_its_tokens(spark):
+    # Made up for the test: each rival has two of the template's words and outnumbers its lines.
+    fixed = ["one", "two", "three"]
+    lines = [f"Seen at one two three {word(n)} {word(n)} {word(n)}" for n in range(10)]
+    for number in range(100, 160):
+        own = word(number)
+        start = [own if place == number % 3 else token for place, token in enumerate(fixed)]
+        lines.append("\n".join([" ".join(["Seen", "at", *start, own, own, own])] * 10))
+    assert tuples(recurring_templates(one_line_each(spark, lines))) == [
+        ("Seen at one two three <*> <*> <*>", 10, 0)
+    ]
