@@ -70,13 +70,29 @@ def _tokens(line: Column) -> Column:
     return spaced_words(F.when(line.rlike("[0-9]"), masked).otherwise(line))
 
 
+def _has_words(tokens: Column) -> Column:
+    return F.exists(tokens, lambda token: token != WILDCARD)
+
+
+def _shown_tokens(line: Column) -> Column:
+    """The masked tokens, or the line's own if masking leaves nothing of it."""
+    return once(
+        _tokens(line),
+        lambda tokens: F.when(_has_words(tokens), tokens).otherwise(spaced_words(line)),
+    )
+
+
 def _place_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The document key, number, `leaf` and `shape` of each line that has an unmasked token."""
+    """The document key, number, `leaf` and `shape` of each line that is not blank.
+
+    A line whose tokens are all masked shares its leaf only with those that had the same tokens.
+    """
     path = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.leading_tokens))
-    leaf = F.when(F.exists("tokens", lambda token: token != WILDCARD), path)
+    verbatim = F.xxhash64(spaced_words(F.col("content")))
+    leaf = F.when(_has_words(F.col("tokens")), path).when(F.size("tokens") > 0, verbatim)
     placed = (
         texts.select(*DOCUMENT_KEY, F.posexplode(_lines(F.col("text"))).alias("line", "content"))
-        .select(*DOCUMENT_KEY, "line", _tokens(F.col("content")).alias("tokens"))
+        .select(*DOCUMENT_KEY, "line", "content", _tokens(F.col("content")).alias("tokens"))
         .select(*DOCUMENT_KEY, "line", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape"))
     )
     return materialize(placed).where("leaf IS NOT NULL")
@@ -101,7 +117,7 @@ def _crowded_shapes(texts: DataFrame, placed: DataFrame, rules: TemplateRules) -
         .select("lines", F.inline("wanted"))
         .select(*facts, F.col("lines")[F.col("line")].alias("content"))
         .distinct()
-        .select(*facts, _tokens(F.col("content")).alias("tokens"))
+        .select(*facts, _shown_tokens(F.col("content")).alias("tokens"))
     )
 
 
@@ -305,9 +321,10 @@ def drop_recurring_lines(
     Lines end at line feeds. With `keep_first`, a template's lines stay in the document with the
     smallest id, so that a much-copied text is not lost altogether.
 
-    Blank lines and those with nothing but masked tokens always stay. A null text stays null and has
-    no lines; a text that loses all lines is empty. Rows that share an id count as one document, and
-    those with a null id as none, but all lose their recurring lines.
+    Blank lines always stay, and a line with a digit in every token recurs only with the very same
+    tokens. A null text stays null and has no lines; a text that loses all lines is empty. Rows that
+    share an id count as one document, and those with a null id as none, but all lose their
+    recurring lines.
     """
     with intermediate_tables(docs.sparkSession):
         tree = _parse(docs, rules)

@@ -109,3 +109,15 @@ def test_a_template_is_found_when_unlike_lines_win_all_its_tokens(spark):
     assert tuples(recurring_templates(one_line_each(spark, lines))) == [
         ("Seen at one two three <*> <*> <*>", 10, 0)
     ]
+
+
+def test_lines_with_a_digit_in_every_token_go_only_if_repeated_verbatim(spark):
+    # The address and the numbers are made up for the test.
+    repeated = ["https://example.com/terms-v2", "1-800-555-0199", "1 2 3 4"]
+    differing = [f"1 2 3 {number}" for number in range(10, 30)] + ["1-800-555-0100"] * 9
+    blank = ["", " \t"] * 10
+    docs = one_line_each(spark, repeated * 10 + differing + blank)
+    assert kept_lines(docs) == in_order((line,) for line in differing + blank)
+    assert tuples(recurring_templates(docs)) == in_order(
+        (line, 10, first) for first, line in enumerate(repeated)
+    )
