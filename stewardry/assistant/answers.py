@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from stewardry.assistant.selections import (
     affected_columns,
-    affected_kinds,
+    selected_rows,
     selected_tables,
     with_selection,
 )
 from stewardry.assistant.wording import QUESTION
 from stewardry.functions.aggregates import tier_counts
 from stewardry.functions.rounding import mean_table_score, percentage
-from stewardry.operators.grouping import stack
 from stewardry.operators.skew import join_lookup
 from stewardry.rules import FLAGS, REMEDIES, Remedy
-from stewardry.schema import COLUMN_KEY, TABLE_IDENTITY, TABLE_KEY
+from stewardry.schema import TABLE_IDENTITY, TABLE_KEY
 from stewardry.sources.scratch import materialize, materialize_counting
 
 # How many columns a sentence names. The evidence has them all.
@@ -180,11 +179,4 @@ def evidence(readings: DataFrame, summary: DataFrame, detail: DataFrame) -> Data
     There is a row for every affected column. A table that is selected without any, say for its
     tier, has one row without a column.
     """
-    selected = materialize(selected_tables(with_selection(readings), summary, detail))
-    rows = stack(
-        [affected_columns(selected, detail), selected.where(F.size(affected_kinds()) == 0)]
-    )
-    table = (*TABLE_IDENTITY, "table_completeness_pct", "maturity_tier")
-    return rows.select(
-        "selection", *table, *COLUMN_KEY, "column_name", "row_completeness_pct", *FLAGS
-    )
+    return selected_rows(with_selection(readings), summary, detail)

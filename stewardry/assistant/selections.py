@@ -1,21 +1,26 @@
 """The tables and columns that a question is about.
 
 A question's `selection` is the steps of its thread so far, each of which narrows the result of the
-one before. Equal selections are worked out once, and each meets only the tables in the narrowest
-part of the catalog that it names. A table carries its columns as a few `kinds`, one per score and
+one before. Equal selections are worked out once, and each meets only the tables that have all
+the names that it gives. A table carries its columns as a few `kinds`, one per score and
 set of broken rules, so its width does not matter.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.assistant import conditions
 from stewardry.assistant.wording import NAME_FIELDS, QUESTION_ORDER
 from stewardry.functions.aggregates import array_total
-from stewardry.operators.grouping import first_per_key
+from stewardry.operators.grouping import first_per_key, stack
 from stewardry.operators.lookup import Lookup
+from stewardry.operators.sieve import sifted_join
+from stewardry.operators.skew import hot_keys
 from stewardry.rules import FLAG_COUNTS, FLAGS
 from stewardry.schema import COLUMN_KEY, TABLE_IDENTITY, TABLE_KEY, TABLE_NAMES
 from stewardry.sources.records import spread
@@ -26,6 +31,12 @@ PICKS = ("largest", "lowest")
 MEASURES = ("count", "completeness", "ownership", *PICKS)
 
 _KIND = (*FLAGS, "row_completeness_pct")
+_TABLE = (*TABLE_IDENTITY, "table_completeness_pct", "maturity_tier")
+_COLUMN = (*COLUMN_KEY, "column_name", "row_completeness_pct", *FLAGS)
+_SELECTED = ("selection", "subject", "asks_about", *_TABLE, "matching")
+
+# A scope is a table's key, or any combination of these names.
+_SCOPE_NAMES = tuple(field for field in NAME_FIELDS if field != TABLE_KEY)
 
 
 def with_selection(readings: DataFrame) -> DataFrame:
@@ -63,17 +74,54 @@ def with_selection(readings: DataFrame) -> DataFrame:
 
 
 def _scopes() -> Column:
-    """The narrowest clause before any pick that holds only names; else the whole catalog."""
+    """The scopes that the clauses of names before any pick leave; "" is the whole catalog.
+
+    Names count together: the tables that share one name grow in number with the catalog.
+    """
     all_clauses = F.flatten(F.col("up_to_pick")["clauses"])
 
     def naming(field: str) -> Column:
         named = F.filter(
             all_clauses, lambda clause: F.forall(clause, lambda x: x.startswith(f"+{field}="))
         )
-        return F.get(named, 0)
+        return F.array_distinct(F.transform(F.get(named, 0), lambda x: F.substr(x, F.lit(2))))
+
+    def narrowed(scopes: Column, field: str) -> Column:
+        def with_names(scope: Column) -> Column:
+            longer = F.transform(naming(field), lambda name: F.concat(scope, F.lit(" "), name))
+            return F.coalesce(longer, F.array(scope))
+
+        return F.flatten(F.transform(scopes, with_names))
+
+    return F.coalesce(naming(TABLE_KEY), reduce(narrowed, _SCOPE_NAMES, F.array(F.lit(""))))
+
+
+def _table_scopes(is_wide: bool) -> Column:
+    """The wide scopes that a table lies in, or the others: its key, and those with a database."""
+    scopes = [] if is_wide else [F.concat(F.lit(f"{TABLE_KEY}="), TABLE_KEY)]
+    scopes += [
+        F.concat(F.lit(""), *(F.concat(F.lit(f" {field}="), field) for field in fields))
+        for count in range(len(_SCOPE_NAMES) + 1)
+        for fields in combinations(_SCOPE_NAMES, count)
+        if is_wide == ("database_name" not in fields)
+    ]
+    return F.array(*scopes)
 
-    narrowest = F.coalesce(*map(naming, NAME_FIELDS), F.array(F.lit("+")))
-    return F.array_distinct(F.transform(narrowest, lambda name: F.substr(name, F.lit(2))))
+
+def _scoped(tables: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each table with each row of `asked` whose `scope` it lies in.
+
+    Wide scopes are joined apart: they are few enough to broadcast long after the others are not.
+    """
+    scope = F.col("scope")
+    is_narrow = scope.startswith(TABLE_KEY) | scope.contains(" database_name=")
+
+    def joined(is_wide: bool) -> DataFrame:
+        placed = tables.withColumn("scope", F.explode(_table_scopes(is_wide)))
+        lookup = Lookup.of(asked.where(is_narrow != is_wide))
+        return sifted_join(placed.where(scope.isNotNull()), lookup, ["scope"], [TABLE_KEY])
+
+    return stack([joined(True), joined(False)])
 
 
 def _tables(summary: DataFrame, detail: DataFrame) -> DataFrame:
@@ -125,15 +173,16 @@ def _picked(candidates: DataFrame) -> DataFrame:
         )
     )
     winners = first_per_key(candidates, ["selection"], [standing, *TABLE_IDENTITY])
-    return winners.withColumn("matching", F.aggregate("after_pick", start, _after))
+    left = winners.withColumn("matching", F.aggregate("after_pick", start, _after))
+    return left.where("size(matching) > 0")
 
 
-def selected_tables(requests: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """One row per `selection` of the requests and table in it, with the `matching` kinds."""
+def _selections(requests: DataFrame) -> DataFrame:
+    """Each distinct selection of the requests, once per `scope`."""
     has_pick = F.transform("steps", lambda step: step["pick"].isNotNull())
     count = F.size("steps")
     end = F.coalesce(F.nullif(F.array_position(has_pick, True).cast("int"), F.lit(0)), count)
-    selections = (
+    return (
         requests.where("selection IS NOT NULL")
         .dropDuplicates(["selection"])
         .select(
@@ -146,22 +195,23 @@ def selected_tables(requests: DataFrame, summary: DataFrame, detail: DataFrame)
         .withColumn("picks", F.element_at("up_to_pick", -1)["pick"].isNotNull())
         .withColumn("scope", F.explode(_scopes()))
     )
-    scopes = F.explode(F.array_append(F.array_compact(conditions.name_facts()), ""))
-    tables = spread(materialize(_tables(summary, detail)), TABLE_KEY).withColumn("scope", scopes)
+
+
+def _found(pairs: DataFrame) -> DataFrame:
+    """The pairs of a selection and a table that have `matching` kinds, before any pick."""
     # Exploding an array of one keeps Spark from working the steps out again for the filter.
     matching = F.explode(F.array(F.aggregate("up_to_pick", F.col("kinds"), _after)))
-    found = (
-        Lookup.of(selections)
-        .join_to(tables, ["scope"], [TABLE_KEY])
-        .withColumn("matching", matching)
-        .where("size(matching) > 0")
-    )
-    picked = _picked(found.where("picks")).where("size(matching) > 0")
-    table = (*TABLE_IDENTITY, "table_completeness_pct", "maturity_tier")
+    return pairs.withColumn("matching", matching).where("size(matching) > 0")
+
+
+def selected_tables(requests: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
+    """One row per `selection` of the requests and table in it, with the `matching` kinds."""
+    tables = spread(materialize(_tables(summary, detail)), TABLE_KEY)
+    found = _found(_scoped(tables, materialize(_selections(requests))))
     return (
         found.where("NOT picks")
-        .union(picked)
-        .select("selection", "subject", "asks_about", *table, "matching")
+        .union(_picked(found.where("picks")))
+        .select(*_SELECTED)
     )
 
 
@@ -178,5 +228,48 @@ def affected_kinds() -> Column:
 def affected_columns(selected: DataFrame, detail: DataFrame) -> DataFrame:
     """Each of the selected tables' rows once for every column of its `affected_kinds`."""
     kinds = selected.select("*", F.inline(affected_kinds())).drop("matching", "count", "rules")
-    columns = detail.select(*TABLE_NAMES, *COLUMN_KEY, "column_name", *_KIND)
-    return Lookup.of(kinds).join_to(columns, [*TABLE_NAMES, *_KIND], COLUMN_KEY)
+    columns = detail.select(*TABLE_NAMES, *_COLUMN)
+    return sifted_join(columns, Lookup.of(kinds), [*TABLE_NAMES, *_KIND], COLUMN_KEY)
+
+
+def _with_columns(tables: DataFrame, detail: DataFrame) -> DataFrame:
+    """The tables with their `columns`. Those of a very wide table are dealt over several rows."""
+    is_hot = F.xxhash64(*TABLE_NAMES) == F.col("_key_hash")
+    part = F.pmod(F.xxhash64(*COLUMN_KEY), F.coalesce("_salts", F.lit(1)))
+    columns = detail.join(F.broadcast(hot_keys(detail, TABLE_NAMES)), is_hot, "left").select(
+        F.struct(*TABLE_NAMES).alias("names"), part.alias("part"), *_COLUMN
+    )
+    bundles = spread(columns, "names", "part").groupBy("names", "part")
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    return (
+        tables.join(F.broadcast(hot_keys(detail, TABLE_NAMES)), is_hot, "left")
+        .select(*tables.columns, F.struct(*TABLE_NAMES).alias("names"), parts.alias("part"))
+        .join(bundles.agg(F.collect_list(F.struct(*_COLUMN)).alias("columns")), ["names", "part"])
+        .drop("names", "part")
+    )
+
+
+def selected_rows(requests: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
+    """Per `selection`, its affected columns, and its tables that have none.
+
+    Tables get their columns before they meet the selections, so the far more numerous pairs are
+    neither stored nor shuffled.
+    """
+    selections, tables = materialize(_selections(requests)), materialize(_tables(summary, detail))
+    picked = _picked(_found(_scoped(tables, selections.where("picks"))))
+    picked = materialize(picked.select(*_SELECTED))
+    listing, of_columns = selections.where("NOT picks"), F.col("subject") == "columns"
+    of_tables = stack([picked, _found(_scoped(tables, listing.where(~of_columns)))])
+    with_columns = materialize(_with_columns(tables, detail))
+    found = _found(_scoped(with_columns, listing.where(of_columns | (F.size("asks_about") > 0))))
+    kinds = F.transform(
+        affected_kinds(), lambda kind: F.struct(*(kind[name].alias(name) for name in _KIND))
+    )
+    columns = (
+        found.select("selection", *_TABLE, "columns", F.explode(F.array(kinds)).alias("affected"))
+        .select("selection", *_TABLE, "affected", F.inline("columns"))
+        .where(F.array_contains("affected", F.struct(*_KIND)))
+    )
+    bare = of_tables.where(F.size(affected_kinds()) == 0)
+    rows = stack([columns, affected_columns(picked, detail), bare])
+    return rows.select("selection", *_TABLE, *_COLUMN)

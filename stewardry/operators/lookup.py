@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,11 @@ BROADCAST_SETTING = "spark.stewardry.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a measured table is broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, of which the left side's stay; null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -58,7 +63,6 @@ class Lookup:
         self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Broadcast if small, else salt hot keys by `spread_by`. Null matches null."""
-        limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        if self.size <= int(limit):
+        if self.size <= broadcast_bytes(rows.sparkSession):
             return join_null_safe(rows, F.broadcast(self.rows), keys, how)
         return join_lookup(rows, self.rows, keys, spread_by, how)

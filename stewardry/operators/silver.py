@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.cleaning import cleaned, has_ids, logical_table_key
 from stewardry.operators.grouping import smallest_per_key
+from stewardry.operators.sieve import Sieve
 from stewardry.schema import COLUMN_KEY, RECORD_FIELDS, REGISTRATION_KEY, TABLE_KEY
 
 STRUCTURE_FIELDS = ("column_count", "standard_column_count", "is_structurally_compliant")
@@ -23,9 +24,18 @@ def registrations(raw: DataFrame) -> DataFrame:
     return raw.where(has_ids()).withColumns(dict(zip(REGISTRATION_KEY, key)))
 
 
-def winning_registrations(raw: DataFrame) -> DataFrame:
+def repeated_ids(raw: DataFrame) -> Sieve | None:
+    """A sieve for the columns that are registered more than once. This scans the ids now."""
+    return Sieve.of_repeats(registrations(raw), REGISTRATION_KEY)
+
+
+def winning_registrations(raw: DataFrame, repeats: Sieve | None = None) -> DataFrame:
     """One raw record per column: the smallest, field by field, so row order never matters."""
-    return smallest_per_key(registrations(raw), REGISTRATION_KEY, RECORD_FIELDS)
+    records = registrations(raw)
+    if repeats is None:
+        return smallest_per_key(records, REGISTRATION_KEY, RECORD_FIELDS)
+    winners = smallest_per_key(repeats.caught(records), REGISTRATION_KEY, RECORD_FIELDS)
+    return repeats.passed(records).select(*winners.columns).union(winners)
 
 
 def registered_ids(raw: DataFrame) -> DataFrame:
@@ -46,9 +56,12 @@ def clean(registered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return registered.select(*keep, *_clean_fields()).withColumn(TABLE_KEY, logical_table_key())
 
 
-def to_silver(raw: DataFrame) -> DataFrame:
-    """The Silver records of an extract. This takes one shuffle, on the column's ids."""
-    return clean(winning_registrations(raw))
+def to_silver(raw: DataFrame, repeats: Sieve | None = None) -> DataFrame:
+    """The Silver records of an extract. This takes one shuffle, on the column's ids.
+
+    Given the extract's `repeated_ids`, the records without a rival stay out of that shuffle.
+    """
+    return clean(winning_registrations(raw, repeats))
 
 
 def without_ids(raw: DataFrame) -> DataFrame:

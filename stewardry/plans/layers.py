@@ -75,13 +75,18 @@ class Layers:
         """Each table's score, violations, tier and structural check."""
         return gold.table_summary(self.table_scores, self.structure)
 
+    def extracted_for_storing(self) -> DataFrame:
+        """The rows of `extracted_silver`, by a plan that scans more and shuffles far less."""
+        return silver.to_silver(self.bronze, silver.repeated_ids(self.bronze))
+
     def silver_for_reuse(self, *fields: str) -> DataFrame:
         """Some fields of Silver, in a form that is cheap to scan several times."""
-        return materialize(self.silver.select(*fields))
+        return materialize(self.extracted_for_storing().select(*fields))
 
     def gold_for_reuse(self) -> tuple[DataFrame, DataFrame]:
         """The table scores and the column detail, in a form that is cheap to scan several times."""
-        records = self.silver_for_reuse(*SILVER_FIELDS)
+        needed = {*gold.DETAIL_FIELDS, *self.rules.scored_fields}
+        records = self.silver_for_reuse(*(field for field in SILVER_FIELDS if field in needed))
         tables = materialize(gold.score_tables(records, self.rules))
         return tables, gold.column_detail(records, self.rules)
 
@@ -144,6 +149,9 @@ class StoredLayers(Layers):
     def table_summary(self) -> DataFrame:
         return self._read(self._warehouse.table_summary)
 
+    def extracted_for_storing(self) -> DataFrame:
+        return self.extracted_silver
+
     def silver_for_reuse(self, *fields: str) -> DataFrame:
         return self.silver.select(*fields)
 
