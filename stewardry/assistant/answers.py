@@ -12,10 +12,10 @@ from stewardry.assistant.selections import (
     with_selection,
 )
 from stewardry.assistant.wording import QUESTION
-from stewardry.functions.aggregates import tier_counts
-from stewardry.functions.rounding import mean_table_score, percentage
+from stewardry.functions.aggregates import total
+from stewardry.functions.rounding import hundredths, percentage, rounded_ratio
 from stewardry.operators.skew import join_lookup
-from stewardry.rules import FLAGS, REMEDIES, Remedy
+from stewardry.rules import FLAGS, REMEDIES, TIERS, Remedy
 from stewardry.schema import TABLE_IDENTITY, TABLE_KEY
 from stewardry.sources.scratch import materialize, materialize_counting
 
@@ -59,7 +59,8 @@ _INCOMPLETE = Remedy(
 
 def _column_sum(amount: str) -> Column:
     """The sum over all matching columns of an SQL expression of their `kind`."""
-    return F.expr(f"sum(aggregate(matching, 0L, (so_far, kind) -> so_far + kind.count * {amount}))")
+    per_table = F.expr(f"aggregate(matching, 0L, (so_far, kind) -> so_far + kind.count * {amount})")
+    return F.sum(per_table * F.col("alike"))
 
 
 def _figures(selected: DataFrame) -> DataFrame:
@@ -67,14 +68,16 @@ def _figures(selected: DataFrame) -> DataFrame:
     columns = _column_sum("1")
     size = F.expr("-aggregate(matching, 0L, (so_far, kind) -> so_far + kind.count)").alias("size")
     millionths = _column_sum("bigint(round(kind.row_completeness_pct * 1e6))")
+    alike, tier = F.col("alike"), F.col("maturity_tier")
+    scores = F.sum(hundredths(F.col("table_completeness_pct")) * alike)
     return selected.groupBy("selection").agg(
-        F.count("*").alias("table_count"),
+        F.sum(alike).alias("table_count"),
         columns.alias("column_count"),
         F.min(F.struct(size, *TABLE_IDENTITY, "subject", "asks_about", "matching")).alias("top"),
-        mean_table_score().alias("table_score"),
+        rounded_ratio(scores, F.sum(alike) * 100, 1).alias("table_score"),
         F.min("table_completeness_pct").alias("lowest_table_score"),
         F.round(F.round(millionths / columns / 1e6, 5), 2).alias("column_score"),
-        *tier_counts(),
+        *(total(F.when(tier == name, alike)).alias(f"{name.lower()}_tables") for name in TIERS),
         *(_column_sum(f"int(kind.{flag})").alias(f"{flag}_columns") for flag in FLAGS),
     )
 

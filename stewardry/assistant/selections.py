@@ -127,11 +127,12 @@ def _scoped(tables: DataFrame, asked: DataFrame) -> DataFrame:
 def _tables(summary: DataFrame, detail: DataFrame) -> DataFrame:
     """Each table's score, tier, `facts`, broken `rules` and `kinds` of columns."""
     rules = conditions.broken_rules({flag: F.col(flag) for flag in FLAGS})
+    kind = F.struct(*_KIND, "count", rules.alias("rules"))
     kinds = (
         detail.groupBy(*TABLE_NAMES, *_KIND)
         .count()
         .groupBy(F.struct(*TABLE_NAMES).alias("names"))
-        .agg(F.collect_list(F.struct(*_KIND, "count", rules.alias("rules"))).alias("kinds"))
+        .agg(F.sort_array(F.collect_list(kind)).alias("kinds"))
     )
     flags = {flag: F.col(count) > 0 for flag, count in zip(FLAGS, FLAG_COUNTS)}
     return summary.join(kinds, F.struct(*TABLE_NAMES) == F.col("names")).select(
@@ -178,7 +179,11 @@ def _picked(candidates: DataFrame) -> DataFrame:
 
 
 def _selections(requests: DataFrame) -> DataFrame:
-    """Each distinct selection of the requests, once per `scope`."""
+    """Each distinct selection of the requests, once per `scope`, with the `unnamed` fields."""
+    unnamed = F.filter(
+        F.lit(list(NAME_FIELDS)),
+        lambda field: ~F.col("selection").contains(F.concat(field, F.lit("="))),
+    )
     has_pick = F.transform("steps", lambda step: step["pick"].isNotNull())
     count = F.size("steps")
     end = F.coalesce(F.nullif(F.array_position(has_pick, True).cast("int"), F.lit(0)), count)
@@ -189,6 +194,7 @@ def _selections(requests: DataFrame) -> DataFrame:
             "selection",
             "subject",
             "asks_about",
+            unnamed.alias("unnamed"),
             F.slice("steps", 1, end).alias("up_to_pick"),
             F.slice("steps", end + 1, count).alias("after_pick"),
         )
@@ -204,15 +210,34 @@ def _found(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("matching", matching).where("size(matching) > 0")
 
 
-def selected_tables(requests: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """One row per `selection` of the requests and table in it, with the `matching` kinds."""
-    tables = spread(materialize(_tables(summary, detail)), TABLE_KEY)
-    found = _found(_scoped(tables, materialize(_selections(requests))))
-    return (
-        found.where("NOT picks")
-        .union(_picked(found.where("picks")))
-        .select(*_SELECTED)
+def _found_alike(tables: DataFrame, selections: DataFrame) -> DataFrame:
+    """What is `_found` when tables that a selection cannot tell apart are judged as one.
+
+    The first of them stands for all, with their number as `alike`.
+    """
+    view = ["scope", "unnamed"]
+    told = F.filter(
+        "facts", lambda fact: ~F.array_contains("unnamed", F.substring_index(fact, "=", 1))
+    )
+    traits = (*view, "facts", "table_completeness_pct", "maturity_tier", "rules", "kinds")
+    groups = (
+        _scoped(tables, selections.select(*view).distinct())
+        .withColumn("facts", told)
+        .groupBy(F.xxhash64(*traits), *traits)
+        .agg(F.min(F.struct(*TABLE_IDENTITY)).alias("first"), F.count("*").alias("alike"))
+        .select(*traits, "first.*", "alike")
     )
+    return _found(Lookup.of(selections).join_to(materialize(groups), view, [TABLE_KEY]))
+
+
+def selected_tables(requests: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
+    """Per `selection` of the requests, its tables with their `matching` kinds.
+
+    A row stands for `alike` tables, of which it names the first.
+    """
+    found = _found_alike(materialize(_tables(summary, detail)), materialize(_selections(requests)))
+    picked = _picked(found.where("picks")).withColumn("alike", F.lit(1))
+    return found.where("NOT picks").union(picked).select(*_SELECTED, "alike")
 
 
 def affected_kinds() -> Column:
@@ -256,7 +281,7 @@ def selected_rows(requests: DataFrame, summary: DataFrame, detail: DataFrame) ->
     neither stored nor shuffled.
     """
     selections, tables = materialize(_selections(requests)), materialize(_tables(summary, detail))
-    picked = _picked(_found(_scoped(tables, selections.where("picks"))))
+    picked = _picked(_found_alike(tables, selections.where("picks")))
     picked = materialize(picked.select(*_SELECTED))
     listing, of_columns = selections.where("NOT picks"), F.col("subject") == "columns"
     of_tables = stack([picked, _found(_scoped(tables, listing.where(~of_columns)))])

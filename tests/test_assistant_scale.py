@@ -43,3 +43,12 @@ def test_the_evidence_of_a_table_in_several_parts_has_each_row_once(spark, gold)
         rows = selections.selected_rows(requests, *gold).collect()
     listed = sorted((row.database_name, row.column_id) for row in rows)
     assert listed == [("db3", "C23"), ("db3", "C3"), ("db4", None)]
+
+
+def test_alike_tables_are_judged_once_unless_a_name_tells_them_apart(spark, gold):
+    requests = asked(spark, ("tables", "unowned"), ("tables", "not database_name=db0"))
+    rows = selections.selected_tables(requests, *gold).collect()
+    alike = [(row.database_name, row.alike) for row in rows if row.selection == "tables unowned"]
+    apart = {row.database_name: row.alike for row in rows if row.selection != "tables unowned"}
+    assert alike == [("db0", 20)]
+    assert apart == {f"db{n}": 1 for n in range(1, 20)}
