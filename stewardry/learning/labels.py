@@ -3,7 +3,8 @@
 The clues of a record are the words and numbers of each text, each text as a whole, and the flags.
 Every clue votes for the label that it mostly came with in training, the more strongly the more
 often and more reliably it did. The model is a table of these votes and is applied by a join, so it
-holds any number of names and labels.
+holds any number of names and labels. The votes of the commonest clues are broadcast, so only the
+rare clues of a record are shuffled.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.aggregates import leader, total
-from stewardry.operators.lookup import Lookup
+from stewardry.operators.lookup import Lookup, broadcast_bytes
+from stewardry.operators.skew import join_lookup
 from stewardry.schema import COLUMN_KEY
+from stewardry.sources.scratch import materialize_counting
 
 # A clue's reliability is the share of its rows that have its label, as if this many more had not.
 _DOUBT = 2
@@ -26,6 +29,11 @@ _KEY_WEIGHT = 8
 
 _TEST_ONE_IN = 5
 
+# A task tallies the votes of at most about this many records, which it can do in memory.
+_RECORDS_PER_TASK = 200_000
+# What a vote takes in memory, beside its label.
+_VOTE_BYTES = 48
+
 
 @dataclass(frozen=True)
 class LabelTask:
@@ -51,18 +59,22 @@ class LabelTask:
         is_test = F.pmod(F.xxhash64(*COLUMN_KEY), F.lit(_TEST_ONE_IN)) == 0
         return F.when(F.isnull(self.label), "unlabelled").when(is_test, "test").otherwise("train")
 
-    def key_clue(self) -> Column:
-        """The hash of the baseline key as a whole."""
-        return _whole(self.baseline_key)
+    def parts(self) -> Column:
+        """A record's texts and flags: each one's `field`, `text` and clue as a `whole`.
 
-    def clues(self) -> Column:
-        """The hashes of a record's distinct clues. Null counts as empty."""
-        wholes = [_whole(field) for field in self.texts]
+        Flags have no text. A text that is null or empty has no clue.
+        """
+        parts = [(F.lit(field), F.col(field), _whole(field)) for field in self.texts]
         if self.flags:
-            flags = F.to_json(F.struct(*self.flags))
-            wholes += [F.xxhash64(flags), F.xxhash64(flags, self.key_clue())]
-        return F.array_distinct(
-            F.concat(F.array_compact(F.array(*wholes)), *map(_words, self.texts))
+            flags, nothing = F.to_json(F.struct(*self.flags)), F.lit("")
+            key = _whole(self.baseline_key)
+            wholes = (F.xxhash64(flags), F.when(key.isNotNull(), F.xxhash64(flags, key)))
+            parts += [(nothing, nothing, whole) for whole in wholes]
+        return F.array(
+            *(
+                F.struct(field.alias("field"), text.alias("text"), whole.alias("whole"))
+                for field, text, whole in parts
+            )
         )
 
 
@@ -70,14 +82,23 @@ def _whole(field: str) -> Column:
     return F.when(F.col(field) != "", F.xxhash64(F.lit(f"{field}="), field))
 
 
-def _words(field: str) -> Column:
-    words = F.regexp_extract_all(F.lower(F.coalesce(field, F.lit(""))), F.lit(r"\p{L}+|\p{N}+"), 0)
-    return F.transform(words, lambda word: F.xxhash64(F.lit(field), word))
+def _parts(task: LabelTask, records: DataFrame, *kept: str) -> DataFrame:
+    """One row for each part of a record that has clues."""
+    return records.select(*kept, F.inline(task.parts())).where("whole IS NOT NULL")
+
+
+def _clues(parts: DataFrame, *kept: str) -> DataFrame:
+    """One row for each distinct `clue` of a part. A word in two fields is two clues."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|\p{N}+"), 0))
+    # No word is empty, so the empty one can stand for the whole.
+    clue = F.when(F.col("word") == "", F.col("whole")).otherwise(F.xxhash64("field", "word"))
+    worded = parts.withColumn("word", F.explode(F.concat(F.array(F.lit("")), words)))
+    return worded.select(*kept, clue.alias("clue"))
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """A trained task: each `clue` with its `label` and `vote`, and the commonest label."""
+    """A trained task: each `clue` with its `label`, `vote` and `support`; the commonest label."""
 
     task: LabelTask
     votes: Lookup
@@ -90,20 +111,53 @@ class LabelModel:
         The confidence is how often the best clue for the suggestion was right in training. A record
         without a known clue gets the commonest label.
         """
-        clues = records.select(*COLUMN_KEY, F.explode(self.task.clues()).alias("clue"))
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, records.count() // _RECORDS_PER_TASK + 1)
         elected = (
-            self.votes.join_to(clues, ["clue"], COLUMN_KEY)
+            self._ballots(records, tasks)
             .groupBy(*COLUMN_KEY, "label")
             .agg(F.sum("vote").alias("votes"), F.max("share").alias("share"))
             .groupBy(*COLUMN_KEY)
             .agg(F.min(F.struct(F.negative("votes"), "label", "share")).alias("winner"))
         )
-        return records.join(elected, COLUMN_KEY, "left").select(
+        dealt = records.repartition(tasks, *COLUMN_KEY)
+        return dealt.join(elected.hint("merge"), COLUMN_KEY, "left").select(
             *records.columns,
             F.coalesce("winner.label", F.lit(self.usual_label)).alias("suggestion"),
             F.coalesce("winner.share", F.lit(self.usual_share)).alias("confidence"),
         )
 
+    def _ballots(self, records: DataFrame, tasks: int) -> DataFrame:
+        """The vote of each known clue of each record, dealt over the tasks by the record's ids."""
+        common, rare = self._common_and_rare()
+        ballot = (*COLUMN_KEY, "label", "vote", "share")
+        parts = _parts(self.task, records.repartition(tasks, *COLUMN_KEY), *COLUMN_KEY)
+        ballots = _clues(parts, *COLUMN_KEY).join(F.broadcast(common), "clue").select(*ballot)
+        if rare is None:
+            return ballots
+        # The words of a common text are at least as common, so only the other texts are cut up.
+        known = F.broadcast(common.select(F.col("clue").alias("known")))
+        parts = _parts(self.task, records, *COLUMN_KEY)
+        clues = _clues(parts.join(known, F.expr("whole = known"), "left_anti"), *COLUMN_KEY)
+        clues, count = materialize_counting(clues.join(known, F.expr("clue = known"), "left_anti"))
+        others = join_lookup(clues, rare, ["clue"], COLUMN_KEY, "inner", count)
+        return ballots.union(others.select(*ballot).repartition(tasks, *COLUMN_KEY))
+
+    def _common_and_rare(self) -> tuple[DataFrame, DataFrame | None]:
+        """The votes with the most support that fit a broadcast, and the rest if there is one."""
+        votes = self.votes.rows
+        room = broadcast_bytes(votes.sparkSession)
+        if self.votes.size <= room:
+            return votes, None
+        support = F.col("support") if "support" in votes.columns else F.lit(1)
+        grade = F.floor(F.log2(support) * 4)
+        sizes = votes.groupBy(grade).agg(F.sum(F.octet_length("label") + _VOTE_BYTES))
+        for highest_rare, size in sorted(sizes.collect(), reverse=True):
+            room -= size
+            if room < 0:
+                return votes.where(grade > highest_rare), votes.where(grade <= highest_rare)
+        return votes, None
+
 
 def train(task: LabelTask, records: DataFrame) -> LabelModel:
     """Learn the task from the records of its `train` split."""
@@ -115,13 +169,20 @@ def train(task: LabelTask, records: DataFrame) -> LabelModel:
     # Votes are integers, so that their sums do not depend on the order of adding.
     vote = F.ceil(reliability**_SHARPNESS * 1e12) * weight
     share = (F.max("count") + _DOUBT * (usual_share or 0)) / (F.sum("count") + _DOUBT)
+    # Equal texts are counted first, so that each is cut into words once per label.
+    parts = _parts(task, examples, "label").groupBy("whole", "field", "text", "label").count()
+    is_key = (F.col("field") == task.baseline_key) & (F.col("clue") == F.col("whole"))
     votes = (
-        examples.withColumn("key_clue", task.key_clue())
-        .select("label", "key_clue", F.explode(task.clues()).alias("clue"))
-        .groupBy("clue", F.equal_null("clue", "key_clue").alias("is_key"), "label")
-        .count()
+        _clues(parts, "whole", "field", "label", "count")
+        .groupBy("clue", is_key.alias("is_key"), "label")
+        .agg(F.sum("count").alias("count"))
         .groupBy("clue", "is_key")
-        .agg(leader("label", "count").alias("label"), vote.alias("vote"), share.alias("share"))
+        .agg(
+            leader("label", "count").alias("label"),
+            vote.alias("vote"),
+            share.alias("share"),
+            F.sum("count").alias("support"),
+        )
     )
     return LabelModel(task, Lookup.of(votes.drop("is_key")), usual_label, usual_share)
 

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stewardry.definitions import definition
 from stewardry.operators.lookup import BROADCAST_SETTING
@@ -78,6 +79,36 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffles_in(node):
+    kind = node.getClass().getSimpleName()
+    if kind == "ShuffleExchangeExec":
+        yield node.schema().catalogString(), node.metrics().apply("shuffleRecordsWritten").value()
+    if kind == "AdaptiveSparkPlanExec":
+        yield from _shuffles_in(node.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        yield from _shuffles_in(node.plan())
+    for place in range(node.children().size()):
+        yield from _shuffles_in(node.children().apply(place))
+
+
+def most_rows_shuffled(job, field):
+    """A job's result, and the most rows with this field in any shuffle on the way to it."""
+    write, shuffles = DataFrameWriter.parquet, []
+
+    def measure(rows):
+        rows.collect()
+        shuffles.extend(list(_shuffles_in(rows._jdf.queryExecution().executedPlan())))
+
+    def measure_and_write(writer, *arguments):
+        measure(writer._df)
+        write(writer, *arguments)
+
+    with patch.object(DataFrameWriter, "parquet", measure_and_write):
+        result = job()
+    measure(result)
+    return result, max(count for schema, count in shuffles if f"{field}:" in schema)
+
+
 class Stopped(Exception):
     """Stands for a crash of the job."""
 
