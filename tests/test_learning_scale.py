@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stewardry.learning import labels
 from stewardry.operators.lookup import BROADCAST_SETTING
 from stewardry.plans import models
+from tests.catalogs import record, update, write_sources
 from tests.support import assert_same_rows, most_rows_shuffled, session_settings
 
 TASKS = [
@@ -41,3 +42,21 @@ def test_the_flags_of_a_nameless_record_count_once(spark):
     nameless = wordy_records(spark, task).where("column_name IS NULL")
     support = {row.support for row in labels.train(task, nameless).votes.rows.collect()}
     assert support == {nameless.where(task.split() == "train").count()}
+
+
+def test_a_stored_model_screens_edits_without_shuffling_common_words(spark, tmp_path):
+    def column(n):
+        wordy = {"column_desc": "a b c d e f g h i j", "column_name": f"field_{n % 100}"}
+        return record(n, **wordy, pii_flag=str(n % 2))
+
+    known, edits = map(column, range(500)), [update(n, 1, column(n)) for n in range(200)]
+    sources = write_sources(tmp_path / "in", raw_metadata=known, metadata_updates=edits)
+
+    def screen():
+        return models.edit_pii_screening(spark, sources, root=tmp_path)
+
+    wanted = screen()
+    with session_settings(spark, LITTLE_ROOM):
+        screened, clues = most_rows_shuffled(screen, "clue")
+    assert clues <= 2 * 200
+    assert_same_rows(screened, wanted)
