@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, most_rows_shuffled, session_settings
 
 TASKS = [
     models.CLASSIFICATION_TASK,
+    models.PII_TASK,
 ]
 
 LITTLE_ROOM = {BROADCAST_SETTING: "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
