@@ -13,7 +13,7 @@ from stewardry.operators import gold, loads, silver
 from stewardry.rules import OFFICIAL_RULES, Rules
 from stewardry.schema import STREAMED, TABLE_KEY
 from stewardry.session import side_by_side
-from stewardry.sources.scratch import is_scratch
+from stewardry.sources.scratch import is_scratch, temporary_scratch
 from stewardry.sources.stored_table import new_label
 from stewardry.sources.tables import read_table
 from stewardry.sources.views import publish_views
@@ -78,9 +78,16 @@ class Build:
         self.warehouse.log.append(entry.withColumn(STREAMED, F.lit(False)), self.run_id)
 
     def store_silver(self, raw: DataFrame | None = None) -> None:
-        """Clean and deduplicate stored Bronze, or the given raw records."""
+        """Clean and deduplicate stored Bronze, or the given raw records.
+
+        Silver is bucketed only if deduplication has to shuffle all records anyway.
+        """
         raw = self.warehouse.bronze.read() if raw is None else raw
-        self.warehouse.silver.overwrite(with_load_time(silver.to_silver(raw)), self.run_id)
+        stored = self.warehouse.silver
+        with temporary_scratch(self.warehouse.spark):
+            repeats = None if stored.has(self.run_id) else silver.repeated_ids(raw)
+            records = with_load_time(silver.to_silver(raw, repeats))
+            stored.overwrite(records, self.run_id, bucketed=repeats is None)
 
     def ensure_silver(self, source_dir: str) -> None:
         """Store Silver straight from the extract, unless the warehouse already has it."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stewardry.operators import edits, gold, silver
 from stewardry.operators.grouping import stack, without_keys
-from stewardry.operators.skew import join_lookup
+from stewardry.operators.sieve import Sieve, sifted_semi_join
 from stewardry.plans.build import Build, with_load_time
 from stewardry.rules import OFFICIAL_RULES, Rules
 from stewardry.schema import COLUMN_KEY, DELETED, TABLE_KEY
@@ -58,7 +58,7 @@ def catch_up(warehouse: Warehouse, rules: Rules = OFFICIAL_RULES) -> None:
 
 def _touched_keys(before: DataFrame, changes: DataFrame) -> DataFrame:
     """The keys of the tables that a changed column has left or joined."""
-    left = before.join(changes, COLUMN_KEY, "left_semi").select(TABLE_KEY)
+    left = sifted_semi_join(before, changes, COLUMN_KEY).select(TABLE_KEY)
     joined = changes.where(~F.col(DELETED)).select(TABLE_KEY)
     return left.union(joined).distinct()
 
@@ -72,13 +72,14 @@ def _apply(build: Build, before: DataFrame, changes: DataFrame) -> None:
     """Carry Silver's changes into the stored tables that are built from it."""
     warehouse, rules, label = build.warehouse, build.rules, build.run_id
     touched = materialize(_touched_keys(before, changes))
-    all_keys = before.select(TABLE_KEY).union(changes.select(TABLE_KEY))
-    current = warehouse.silver.read(label)
-    records = materialize(
-        join_lookup(current, touched, [TABLE_KEY], COLUMN_KEY, "left_semi", probe=all_keys)
-    )
+    # The sieve also catches some untouched tables. They are dropped once they are one row each.
+    records = Sieve.of(touched, [TABLE_KEY]).caught(warehouse.silver.read(label))
+
+    def of_touched(tables: DataFrame) -> DataFrame:
+        return materialize(tables.join(touched, TABLE_KEY))
+
     widths = silver.table_widths(records)
-    scores = materialize(gold.score_tables(records, rules).join(widths, TABLE_KEY))
+    scores = of_touched(gold.score_tables(records, rules).join(widths, TABLE_KEY))
 
     stored = warehouse.table_summary.read()
     all_widths = _replaced(stored, touched, scores).select(TABLE_KEY, "column_count").distinct()
@@ -101,7 +102,7 @@ def _apply(build: Build, before: DataFrame, changes: DataFrame) -> None:
         scored = gold.with_flags(gold.with_completeness(changes, rules))
         warehouse.column_detail.upsert(scored.select(*gold.DETAIL_FIELDS, DELETED), label)
     if warehouse.profile.exists():
-        update(warehouse.profile, silver.profile_tables(records))
+        update(warehouse.profile, of_touched(silver.profile_tables(records)))
     if standard_has_moved:
         warehouse.record_rules(label, rules)
     update(warehouse.table_summary, scores)

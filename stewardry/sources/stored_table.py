@@ -5,8 +5,8 @@ when a job is repeated. So every write goes to a new numbered folder and counts
 marked it with `_SUCCESS`. It carries the label of the run or micro-batch that made it, and a table
 takes each label once. Nothing is deleted here. A table has one writer at a time.
 
-Large tables of column records are bucketed by their key, so that only the changes are shuffled when
-the two meet.
+A large table of column records is not shuffled when it meets its changes: it is either bucketed by
+its key, or sifted for the rows that they may replace.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stewardry.operators.grouping import first_per_key, stack, without_keys
+from stewardry.operators.sieve import Sieve
 from stewardry.schema import COLUMN_KEY, DELETED, REGISTRATION_KEY
 from stewardry.sources import buckets, folders
 
@@ -72,6 +73,9 @@ class Table:
     COMPACTION_SHARE = 0.25
     COMPACTION_COUNT = 200
 
+    # Sifting takes a second scan, which does not pay for a smaller table.
+    SIFTING_BYTES = 16 << 20
+
     def __init__(self, spark: SparkSession, root: str, layer: str, name: str, key: Sequence[str]):
         self.spark = spark
         self.layer = layer
@@ -112,9 +116,8 @@ class Table:
         rows = self._scan([write for write in writes if write.kind != "changes"])
         if change_sets := [write for write in writes if write.kind == "changes"]:
             changes = self._net_changes(change_sets)
-            # Ids are never null, and only a plain equality can use the buckets.
             untouched = (
-                rows.join(changes, self.key, "left_anti").select(*rows.columns)
+                self._untouched_columns(writes[0], rows, changes)
                 if self._holds_columns
                 else without_keys(rows, changes, self.key)
             )
@@ -140,10 +143,10 @@ class Table:
             return self._net_changes(change_sets)
         return None
 
-    def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
-        """Replace the table's rows and schema."""
+    def overwrite(self, rows: DataFrame, label: str | None = None, bucketed: bool = True) -> None:
+        """Replace the table's rows and schema. Unless `bucketed`, rows are written as they lie."""
         if not (label and self.has(label)):
-            self._write("full", rows, label or new_label())
+            self._write("full", rows, label or new_label(), bucketed)
         elif self._is_overwritten(label):
             raise RuntimeError(f"run {label} cannot resume: a later run has replaced {self.path}")
 
@@ -194,16 +197,32 @@ class Table:
         number = _in_effect(history, label)[-1].number
         return any(write.kind == "full" and write.number > number for write in history)
 
+    def _is_sifted(self, base: Write) -> bool:
+        return base.buckets == 1 and self._size_of(base.path) > self.SIFTING_BYTES
+
+    def _untouched_columns(self, base: Write, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        if not self._is_sifted(base):
+            # Ids are never null, and only a plain equality can use the buckets.
+            return rows.join(changes, self.key, "left_anti").select(*rows.columns)
+        changed = Sieve.of(changes, self.key)
+        # Spark would move an anti join ahead of the sieve. It leaves an outer join where it is.
+        marks = changes.select(*self.key, F.lit(True).alias("_is_changed"))
+        spared = changed.caught(rows).join(marks, self.key, "left").where("_is_changed IS NULL")
+        return changed.passed(rows).union(spared.select(*rows.columns))
+
     def _compact(self) -> None:
-        self._write("compacted", self.read(with_deleted=True), self.last_label())
+        base = _in_effect(self.history())[0]
+        bucketed = base.buckets > 1 or self._size_of(base.path) <= buckets.BUCKET_BYTES
+        self._write("compacted", self.read(with_deleted=True), self.last_label(), bucketed)
 
-    def _write(self, kind: str, rows: DataFrame, label: str) -> None:
+    def _write(self, kind: str, rows: DataFrame, label: str, bucketed: bool = True) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
         number = max((write.number for write in self.history()), default=0) + 1
         name = f"{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if self._holds_columns and kind in _WHOLE and (count := buckets.count_for(rows)) > 1:
+        takes_buckets = bucketed and self._holds_columns and kind in _WHOLE
+        if takes_buckets and (count := buckets.count_for(rows)) > 1:
             name += f"_{count}"
             buckets.write(
                 rows.sparkSession, writer, folders.child(self.path, name), self.key, count
