@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, expected, most_rows_shuffled, sessio
 # Each job with a field that it has no need to shuffle for every record.
 UNSHUFFLED = {
     "gold_incremental_refresh": "table_id",
+    "refresh_published_tables": "column_desc",
 }
 
 
