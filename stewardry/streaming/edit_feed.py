@@ -17,13 +17,14 @@ from stewardry.functions.clock import HOUR, micros_between, utc_hour
 from stewardry.operators import edits, gold
 from stewardry.operators.dashboard import share_without
 from stewardry.operators.grouping import stack
+from stewardry.operators.sieve import sifted_semi_join
 from stewardry.plans.build import Build
 from stewardry.plans.changes import merged_silver
 from stewardry.plans.incremental import merge_updates
 from stewardry.plans.layers import layers_for
 from stewardry.rules import FLAG_COUNTS, FLAGS
 from stewardry.schema import COLUMN_KEY, DELETED
-from stewardry.sources.scratch import materialize
+from stewardry.sources.scratch import materialize, temporary_scratch
 from stewardry.sources.stored_table import Table, without_deleted
 from stewardry.sources.tables import stream_table
 from stewardry.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream, stateful_sink
@@ -79,8 +80,10 @@ def stream_system_kpis(
     def start_from_latest_load() -> str:
         load = warehouse.silver.last_label("full") or "extract"
         if flags.last_label("full") != load:
-            start = gold.with_flags(layers_for(warehouse, source_dir).extracted_silver)
-            flags.overwrite(start.select(*remembered), load)
+            with temporary_scratch(spark):
+                start = gold.with_flags(layers_for(warehouse, source_dir).extracted_for_storing())
+                # A bucket would hold millions of these narrow rows, all sorted by one task.
+                flags.overwrite(start.select(*remembered), load, bucketed=False)
         if flags.last_label() == load:
             figures.overwrite(_system_kpis(_system_counts(flags.read(), 1)), load)
         return load
@@ -92,7 +95,7 @@ def stream_system_kpis(
         flagged = gold.with_flags(edits.as_changes(batch))
         changes = materialize(flagged.select(*remembered, *edits.APPLIED_EDIT, DELETED))
         counted = flags.read(figures.last_label(), with_deleted=True)
-        holders = materialize(counted.join(changes, COLUMN_KEY, "left_semi"))
+        holders = materialize(sifted_semi_join(counted, changes, COLUMN_KEY))
         flags.upsert(edits.newer_than(changes, holders), label)
         applied = flags.written_by(label)
         entering = applied.where(~F.col(DELETED))

@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, expected, most_rows_shuffled, sessio
 UNSHUFFLED = {
     "gold_incremental_refresh": "table_id",
     "refresh_published_tables": "column_desc",
+    "stream_system_kpis": "table_id",
 }
 
 
