@@ -14,6 +14,7 @@ UNSHUFFLED = {
     "gold_incremental_refresh": "table_id",
     "refresh_published_tables": "column_desc",
     "stream_system_kpis": "table_id",
+    "refresh_resume_after_stop": "column_desc",
 }
 
 
