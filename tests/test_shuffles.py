@@ -15,6 +15,7 @@ UNSHUFFLED = {
     "refresh_published_tables": "column_desc",
     "stream_system_kpis": "table_id",
     "refresh_resume_after_stop": "column_desc",
+    "daily_metadata_refresh": "column_desc",
 }
 
 
