@@ -18,6 +18,7 @@ from stewardry.functions.scoring import (
     unlabeled_pii,
 )
 from stewardry.operators.grouping import first_per_key
+from stewardry.operators.sieve import Sieve
 from stewardry.operators.silver import clean, registrations, without_ids
 from stewardry.operators.skew import join_lookup
 from stewardry.rules import OFFICIAL_RULES, Rules
@@ -177,7 +178,7 @@ def regressions(silver: DataFrame, gaps: DataFrame, rules: Rules = OFFICIAL_RULE
     gaps, gap_count = materialize_counting(gaps.distinct())
     texts = (F.col(field).cast("string") for field in rules.scored_fields)
     values = F.map_from_arrays(F.lit(list(rules.scored_fields)), F.array(*texts))
-    edited = silver.join(gaps.select(*COLUMN_KEY).distinct(), COLUMN_KEY, "left_semi")
+    edited = Sieve.of(gaps, COLUMN_KEY).caught(silver)
     known = edited.select(*COLUMN_KEY, TABLE_KEY, values.alias("values"))
     return (
         join_lookup(gaps, known, COLUMN_KEY, ["update_id"], "inner", gap_count)

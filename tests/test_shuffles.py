@@ -16,6 +16,7 @@ UNSHUFFLED = {
     "stream_system_kpis": "table_id",
     "refresh_resume_after_stop": "column_desc",
     "daily_metadata_refresh": "column_desc",
+    "stream_regression_alerts": "table_id",
 }
 
 
