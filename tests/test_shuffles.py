@@ -17,6 +17,7 @@ UNSHUFFLED = {
     "refresh_resume_after_stop": "column_desc",
     "daily_metadata_refresh": "column_desc",
     "stream_regression_alerts": "table_id",
+    "grain_reconciliation": "column_desc",
 }
 
 
