@@ -18,6 +18,7 @@ UNSHUFFLED = {
     "daily_metadata_refresh": "column_desc",
     "stream_regression_alerts": "table_id",
     "grain_reconciliation": "column_desc",
+    "dashboard_refresh": "column_desc",
 }
 
 
