@@ -19,6 +19,7 @@ UNSHUFFLED = {
     "stream_regression_alerts": "table_id",
     "grain_reconciliation": "column_desc",
     "dashboard_refresh": "column_desc",
+    "database_governance_summary": "column_desc",
 }
 
 
