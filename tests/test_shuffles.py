@@ -20,6 +20,7 @@ UNSHUFFLED = {
     "grain_reconciliation": "column_desc",
     "dashboard_refresh": "column_desc",
     "database_governance_summary": "column_desc",
+    "table_governance_summary": "column_desc",
 }
 
 
