@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, most_rows_shuffled, session_settings
 TASKS = [
     models.CLASSIFICATION_TASK,
     models.PII_TASK,
+    models.SUBDOMAIN_TASK,
 ]
 
 LITTLE_ROOM = {BROADCAST_SETTING: "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
