@@ -21,6 +21,7 @@ UNSHUFFLED = {
     "dashboard_refresh": "column_desc",
     "database_governance_summary": "column_desc",
     "table_governance_summary": "column_desc",
+    "table_profile": "column_desc",
 }
 
 
