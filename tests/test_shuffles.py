@@ -22,6 +22,7 @@ UNSHUFFLED = {
     "database_governance_summary": "column_desc",
     "table_governance_summary": "column_desc",
     "table_profile": "column_desc",
+    "silver_merge_updates": "table_id",
 }
 
 
