@@ -23,6 +23,7 @@ UNSHUFFLED = {
     "table_governance_summary": "column_desc",
     "table_profile": "column_desc",
     "silver_merge_updates": "table_id",
+    "stream_silver_upsert": "table_id",
 }
 
 
