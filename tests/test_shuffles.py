@@ -24,6 +24,7 @@ UNSHUFFLED = {
     "table_profile": "column_desc",
     "silver_merge_updates": "table_id",
     "stream_silver_upsert": "table_id",
+    "column_governance_detail": "table_id",
 }
 
 
