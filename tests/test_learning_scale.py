@@ -35,7 +35,8 @@ def test_only_rare_clues_are_shuffled(spark, task):
     model = labels.train(task, records)
     with session_settings(spark, LITTLE_ROOM):
         suggested, clues = most_rows_shuffled(lambda: model.suggest(records), "clue")
-    assert clues <= 2 * 500
+    # A name is rare as a whole, by its number, and together with the flags.
+    assert clues <= (2 + bool(task.flags)) * records.where("column_name IS NOT NULL").count()
     assert_same_rows(suggested, model.suggest(records))
 
 
