@@ -25,6 +25,7 @@ UNSHUFFLED = {
     "silver_merge_updates": "table_id",
     "stream_silver_upsert": "table_id",
     "column_governance_detail": "table_id",
+    "silver_columns": "table_id",
 }
 
 
