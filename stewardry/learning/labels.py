@@ -4,7 +4,8 @@ The clues of a record are the words and numbers of each text, each text as a who
 Every clue votes for the label that it mostly came with in training, the more strongly the more
 often and more reliably it did. The model is a table of these votes and is applied by a join, so it
 holds any number of names and labels. The votes of the commonest clues are broadcast, so only the
-rare clues of a record are shuffled.
+rare clues of a record are shuffled. The votes of a recurring text are added up once, and a record
+that such texts decide is not shuffled at all.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from stewardry.functions.aggregates import leader, total
 from stewardry.operators.lookup import Lookup, broadcast_bytes
 from stewardry.operators.skew import join_lookup
 from stewardry.schema import COLUMN_KEY
-from stewardry.sources.scratch import materialize_counting
+from stewardry.sources.scratch import materialize, materialize_counting
 
 # A clue's reliability is the share of its rows that have its label, as if this many more had not.
 _DOUBT = 2
@@ -31,8 +32,11 @@ _TEST_ONE_IN = 5
 
 # A task tallies the votes of at most about this many records, which it can do in memory.
 _RECORDS_PER_TASK = 200_000
-# What a vote takes in memory, beside its label.
+# What a vote and a text's tally take in memory, beside their label.
 _VOTE_BYTES = 48
+_TALLY_BYTES = 64
+# From this many train rows, a text's votes are added up in advance. No result depends on it.
+_RECURRING_SUPPORT = 2
 
 
 @dataclass(frozen=True)
@@ -59,8 +63,8 @@ class LabelTask:
         is_test = F.pmod(F.xxhash64(*COLUMN_KEY), F.lit(_TEST_ONE_IN)) == 0
         return F.when(F.isnull(self.label), "unlabelled").when(is_test, "test").otherwise("train")
 
-    def parts(self) -> Column:
-        """A record's texts and flags: each one's `field`, `text` and clue as a `whole`.
+    def parts(self) -> list[tuple[Column, Column, Column]]:
+        """A record's texts and flags: each one's field, text and clue as a whole.
 
         Flags have no text. A text that is null or empty has no clue.
         """
@@ -70,12 +74,7 @@ class LabelTask:
             key = _whole(self.baseline_key)
             wholes = (F.xxhash64(flags), F.when(key.isNotNull(), F.xxhash64(flags, key)))
             parts += [(nothing, nothing, whole) for whole in wholes]
-        return F.array(
-            *(
-                F.struct(field.alias("field"), text.alias("text"), whole.alias("whole"))
-                for field, text, whole in parts
-            )
-        )
+        return parts
 
 
 def _whole(field: str) -> Column:
@@ -83,8 +82,12 @@ def _whole(field: str) -> Column:
 
 
 def _parts(task: LabelTask, records: DataFrame, *kept: str) -> DataFrame:
-    """One row for each part of a record that has clues."""
-    return records.select(*kept, F.inline(task.parts())).where("whole IS NOT NULL")
+    """One row for each part of a record that has clues: its `field`, `text` and `whole`."""
+    parts = (
+        F.struct(field.alias("field"), text.alias("text"), whole.alias("whole"))
+        for field, text, whole in task.parts()
+    )
+    return records.select(*kept, F.inline(F.array(*parts))).where("whole IS NOT NULL")
 
 
 def _clues(parts: DataFrame, *kept: str) -> DataFrame:
@@ -96,6 +99,64 @@ def _clues(parts: DataFrame, *kept: str) -> DataFrame:
     return worded.select(*kept, clue.alias("clue"))
 
 
+def _common_and_rare(lookup: Lookup, row_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The votes with the most support that fit a broadcast, and the rest if there is one."""
+    votes = lookup.rows
+    if "support" not in votes.columns:
+        votes = votes.withColumn("support", F.lit(1))
+    room = broadcast_bytes(votes.sparkSession)
+    if lookup.size <= room:
+        return votes, None
+    grade = F.floor(F.log2("support") * 4)
+    sizes = votes.groupBy(grade).agg(F.sum(F.octet_length("label") + row_bytes))
+    for highest_rare, size in sorted(sizes.collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return votes.where(grade > highest_rare), votes.where(grade <= highest_rare)
+    return votes, None
+
+
+def _text_tallies(task: LabelTask, records: DataFrame, common: DataFrame) -> DataFrame:
+    """A `tally` for as many of the recurring texts as fit a broadcast.
+
+    It has the `share` and `label` of the text's best clue, the `votes` of all its clues for that
+    label, and its `turnout`: those for any label.
+    """
+    # The words of a recurring text recur as well, so none of its votes is left out here.
+    recurring = common.where(F.col("support") >= _RECURRING_SUPPORT)
+    wholes = recurring.select(F.col("clue").alias("whole"), "support")
+    texts = _parts(task, records).join(F.broadcast(wholes), "whole").distinct()
+    best = F.max(F.struct("share", "label", "votes"))
+    tallies = (
+        _clues(texts, "whole", "support")
+        .join(F.broadcast(recurring.drop("support")), "clue")
+        .groupBy("whole", "support", "label")
+        .agg(F.sum("vote").alias("votes"), F.max("share").alias("share"))
+        .groupBy("whole", "support")
+        .agg(best.withField("turnout", F.sum("votes")).alias("tally"))
+    )
+    fitting, _ = _common_and_rare(
+        Lookup.of(tallies.select("whole", "support", "tally.*")), _TALLY_BYTES
+    )
+    return fitting.select("whole", F.struct("share", "label", "votes", "turnout").alias("tally"))
+
+
+def _with_outright_winner(task: LabelTask, records: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Add the `winner`, if all texts have a tally and the best clue's label has a sure majority."""
+    wholes = {f"_tally_{place}": whole for place, (_, _, whole) in enumerate(task.parts())}
+    tallied, is_complete = records, F.lit(True)
+    for name, whole in wholes.items():
+        known = F.broadcast(tallies.toDF("_whole", name))
+        tallied = tallied.join(known, whole == F.col("_whole"), "left").drop("_whole")
+        is_complete &= F.isnotnull(name) | whole.isNull()
+    # A generator's output is worked out once. Spark would repeat a plain column at each use.
+    tallied = tallied.withColumn("_best", F.explode(F.array(F.greatest(F.lit(None), *wholes))))
+    votes = sum(F.expr(f"if({name}.label = _best.label, {name}.votes, 0)") for name in wholes)
+    turnout = sum(F.zeroifnull(f"{name}.turnout") for name in wholes)
+    winner = F.when(is_complete & (votes > turnout - votes), F.col("_best"))
+    return tallied.select(*records.columns, winner.alias("winner"))
+
+
 @dataclass(frozen=True)
 class LabelModel:
     """A trained task: each `clue` with its `label`, `vote` and `support`; the commonest label."""
@@ -111,25 +172,42 @@ class LabelModel:
         The confidence is how often the best clue for the suggestion was right in training. A record
         without a known clue gets the commonest label.
         """
+        common, rare = _common_and_rare(self.votes, _VOTE_BYTES)
+        tallies = _text_tallies(self.task, records, common)
+        counted = _with_outright_winner(self.task, records, tallies)
+        undecided = counted.where("winner IS NULL").drop("winner")
+        return self._suggested(counted.where("winner IS NOT NULL")).unionByName(
+            self._suggested(self._with_winner(undecided, common, rare))
+        )
+
+    def _suggested(self, records: DataFrame) -> DataFrame:
+        return records.select(
+            "*",
+            F.coalesce("winner.label", F.lit(self.usual_label)).alias("suggestion"),
+            F.coalesce("winner.share", F.lit(self.usual_share)).alias("confidence"),
+        ).drop("winner")
+
+    def _with_winner(
+        self, records: DataFrame, common: DataFrame, rare: DataFrame | None
+    ) -> DataFrame:
+        """Add the `winner` of a count clue by clue; null without a known clue."""
+        records, count = materialize_counting(records)
         cores = records.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, records.count() // _RECORDS_PER_TASK + 1)
+        tasks = max(cores, count // _RECORDS_PER_TASK + 1)
         elected = (
-            self._ballots(records, tasks)
+            self._ballots(records, common, rare, tasks)
             .groupBy(*COLUMN_KEY, "label")
             .agg(F.sum("vote").alias("votes"), F.max("share").alias("share"))
             .groupBy(*COLUMN_KEY)
             .agg(F.min(F.struct(F.negative("votes"), "label", "share")).alias("winner"))
         )
         dealt = records.repartition(tasks, *COLUMN_KEY)
-        return dealt.join(elected.hint("merge"), COLUMN_KEY, "left").select(
-            *records.columns,
-            F.coalesce("winner.label", F.lit(self.usual_label)).alias("suggestion"),
-            F.coalesce("winner.share", F.lit(self.usual_share)).alias("confidence"),
-        )
+        return dealt.join(elected.hint("merge"), COLUMN_KEY, "left")
 
-    def _ballots(self, records: DataFrame, tasks: int) -> DataFrame:
+    def _ballots(
+        self, records: DataFrame, common: DataFrame, rare: DataFrame | None, tasks: int
+    ) -> DataFrame:
         """The vote of each known clue of each record, dealt over the tasks by the record's ids."""
-        common, rare = self._common_and_rare()
         ballot = (*COLUMN_KEY, "label", "vote", "share")
         parts = _parts(self.task, records.repartition(tasks, *COLUMN_KEY), *COLUMN_KEY)
         ballots = _clues(parts, *COLUMN_KEY).join(F.broadcast(common), "clue").select(*ballot)
@@ -143,21 +221,6 @@ class LabelModel:
         others = join_lookup(clues, rare, ["clue"], COLUMN_KEY, "inner", count)
         return ballots.union(others.select(*ballot).repartition(tasks, *COLUMN_KEY))
 
-    def _common_and_rare(self) -> tuple[DataFrame, DataFrame | None]:
-        """The votes with the most support that fit a broadcast, and the rest if there is one."""
-        votes = self.votes.rows
-        room = broadcast_bytes(votes.sparkSession)
-        if self.votes.size <= room:
-            return votes, None
-        support = F.col("support") if "support" in votes.columns else F.lit(1)
-        grade = F.floor(F.log2(support) * 4)
-        sizes = votes.groupBy(grade).agg(F.sum(F.octet_length("label") + _VOTE_BYTES))
-        for highest_rare, size in sorted(sizes.collect(), reverse=True):
-            room -= size
-            if room < 0:
-                return votes.where(grade > highest_rare), votes.where(grade <= highest_rare)
-        return votes, None
-
 
 def train(task: LabelTask, records: DataFrame) -> LabelModel:
     """Learn the task from the records of its `train` split."""

@@ -63,3 +63,18 @@ def test_a_stored_model_screens_edits_without_shuffling_common_words(spark, tmp_
         screened, clues = most_rows_shuffled(screen, "clue")
     assert clues <= 2 * 200
     assert_same_rows(screened, wanted)
+
+
+def recurring_records(spark, task):
+    """500 records under ten names that tell their label, but for five with names of their own."""
+    name = F.when(F.col("id") < 495, F.col("id") % 10).otherwise(F.col("id"))
+    return wordy_records(spark, task).withColumn("column_name", F.format_string("field_%d", name))
+
+
+def test_records_that_recurring_texts_decide_are_not_shuffled(spark):
+    records = recurring_records(spark, models.PII_TASK)
+    model = labels.train(models.PII_TASK, records)
+    suggested, rows = most_rows_shuffled(lambda: model.suggest(records), "column_id")
+    assert rows == 5
+    with session_settings(spark, {BROADCAST_SETTING: "-1"}):
+        assert_same_rows(suggested, model.suggest(records))
