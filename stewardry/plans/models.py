@@ -18,7 +18,7 @@ from stewardry.plans.build import Build
 from stewardry.plans.layers import layers_for, open_layers
 from stewardry.rules import OFFICIAL_RULES, Rules
 from stewardry.schema import COLUMN_KEY, TABLE_KEY
-from stewardry.sources.scratch import temporary_scratch
+from stewardry.sources.scratch import materialize, temporary_scratch
 from stewardry.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -94,9 +94,11 @@ def edit_pii_screening(spark: SparkSession, source_dir: str, **options) -> DataF
     if not registry.model_card(build.warehouse, PII_TASK).exists():
         _learn(build, source_dir, PII_TASK, "security_classification")
     updates = read_table(spark, source_dir, "metadata_updates")
-    records = deciding_edits(updates).where("NOT is_deleted")
-    screened = registry.load(build.warehouse, PII_TASK).suggest(records)
     record = (*COLUMN_KEY, "update_id", TABLE_KEY, "column_name", "pii_flag")
+    needed = dict.fromkeys((*record, *PII_TASK.fields, "security_classification"))
+    # Scoring scans its records several times, and each scan would shuffle the edits again.
+    records = materialize(deciding_edits(updates).where("NOT is_deleted").select(*needed))
+    screened = registry.load(build.warehouse, PII_TASK).suggest(records)
     return screened.select(*record, *_pii_verdict())
 
 

@@ -7,7 +7,7 @@ from stewardry.learning import labels
 from stewardry.operators.lookup import BROADCAST_SETTING
 from stewardry.plans import models
 from tests.catalogs import record, update, write_sources
-from tests.support import assert_same_rows, most_rows_shuffled, session_settings
+from tests.support import assert_same_rows, most_rows_shuffled, plan_of, session_settings
 
 TASKS = [
     models.CLASSIFICATION_TASK,
@@ -78,3 +78,12 @@ def test_records_that_recurring_texts_decide_are_not_shuffled(spark):
     assert rows == 5
     with session_settings(spark, {BROADCAST_SETTING: "-1"}):
         assert_same_rows(suggested, model.suggest(records))
+
+
+def test_scoring_does_not_sort_the_edits_again(spark, tmp_path):
+    known = [record(n, pii_flag="true") for n in range(20)]
+    edits = [update(1, 1, record(1)), update(2, 2, record(1))]
+    sources = write_sources(tmp_path, raw_metadata=known, metadata_updates=edits)
+    screened = models.edit_pii_screening(spark, sources)
+    assert "Window" not in plan_of(screened)
+    assert [row.update_id for row in screened.collect()] == [2]
