@@ -1,13 +1,14 @@
 """Setting aside, without a shuffle, the rows whose key is surely not among some keys.
 
-Each key sets one bit of a bitmap of bounded size, which is broadcast. Keys may share a bit, so the
-rows that are caught still need an exact join or grouping; the others never do.
+Each key sets a few bits in one word of a bitmap of bounded size, which is broadcast. Keys may share
+bits, so the rows that are caught still need an exact join or grouping; the others never do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +18,21 @@ from stewardry.sources.scratch import materialize_measuring
 
 _MOST_WORDS = 1 << 20
 _WORD_BYTES = 24
+# A row is caught only if all its bits are set, so stray catches stay rare among millions of keys.
+_BITS_PER_KEY = 4
 
 
 def _place(key_hash: Column) -> tuple[Column, Column]:
-    """The number of a hash's 64-bit word, and its bit in that word."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, 64).cast("int"))
-    return F.pmod(F.shiftright(key_hash, 6), _MOST_WORDS), bit
+    """The number of a hash's 64-bit word, and its bits in that word."""
+    places = (F.pmod(F.shiftright(key_hash, 6 * n), 64).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), _MOST_WORDS)
+    return word, reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
 
 
 def _bitmap(hashes: DataFrame) -> DataFrame:
-    word, bit = _place(F.col("key_hash"))
-    return hashes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bits = _place(F.col("key_hash"))
+    return hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
 
 
 @dataclass(frozen=True)
@@ -50,8 +55,8 @@ class Sieve:
             _bitmap(counts.where("count > 1")), F.count("*"), F.sum(F.bit_count("_bits"))
         )
         fits = count * _WORD_BYTES <= broadcast_bytes(rows.sparkSession)
-        is_mostly_clear = (bits or 0) < _MOST_WORDS * 64 // 2
-        return cls(words, keys) if fits and is_mostly_clear else None
+        stray_share = ((bits or 0) / (_MOST_WORDS * 64)) ** _BITS_PER_KEY
+        return cls(words, keys) if fits and stray_share < 0.5 else None
 
     def caught(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and some that do not."""
@@ -62,8 +67,8 @@ class Sieve:
         return self._sifted(rows, False)
 
     def _sifted(self, rows: DataFrame, is_caught: bool) -> DataFrame:
-        word, bit = _place(F.xxhash64(*self.keys))
-        is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+        word, bits = _place(F.xxhash64(*self.keys))
+        is_set = F.zeroifnull("_bits").bitwiseAND(bits) == bits
         marked = rows.join(F.broadcast(self.words), word == F.col("_word"), "left")
         return marked.where(is_set == is_caught).drop("_word", "_bits")
 
