@@ -91,9 +91,21 @@ def repeated_registrations(raw: DataFrame) -> DataFrame:
     )
 
 
-def table_widths(silver: DataFrame) -> DataFrame:
-    """The number of distinct column ids under each key, as `column_count`."""
-    return silver.groupBy(TABLE_KEY).agg(F.count_distinct("column_id").alias("column_count"))
+def repeated_columns(silver: DataFrame) -> Sieve | None:
+    """A sieve for the column ids that occur more than once under a key. This scans the ids now."""
+    return Sieve.of_repeats(silver, [TABLE_KEY, "column_id"])
+
+
+def table_widths(silver: DataFrame, repeats: Sieve | None = None) -> DataFrame:
+    """The number of distinct column ids under each key, as `column_count`.
+
+    Given Silver's `repeated_columns`, the other ids are counted where they lie.
+    """
+    if repeats is None:
+        return silver.groupBy(TABLE_KEY).agg(F.count_distinct("column_id").alias("column_count"))
+    ids = silver.select(TABLE_KEY, "column_id")
+    once_each = repeats.passed(ids).union(repeats.caught(ids).distinct())
+    return once_each.groupBy(TABLE_KEY).agg(F.count("column_id").alias("column_count"))
 
 
 def standard_width(widths: DataFrame) -> DataFrame:
@@ -115,9 +127,9 @@ def with_structural_check(tables: DataFrame, standard: Column | int | None = Non
     )
 
 
-def table_structure(silver: DataFrame) -> DataFrame:
+def table_structure(silver: DataFrame, repeats: Sieve | None = None) -> DataFrame:
     """Each key's width against the catalog's standard: the part of the profile that Gold needs."""
-    return with_structural_check(table_widths(silver))
+    return with_structural_check(table_widths(silver, repeats))
 
 
 def domain() -> Column:
@@ -125,11 +137,11 @@ def domain() -> Column:
     return F.max(F.when(F.col("tag_name") == "domain", F.col("tag_value"))).alias("domain")
 
 
-def profile_tables(silver: DataFrame) -> DataFrame:
+def profile_tables(silver: DataFrame, repeats: Sieve | None = None) -> DataFrame:
     """The quality profile of each key.
 
     Where records disagree on an attribute, the smallest value stands for the table, so that a
-    rerun gives the same profile.
+    rerun gives the same profile. Silver's `repeated_columns` spare most ids the shuffle.
     """
     attributes = ("table_name", "table_desc", "schema_name", "database_name", "system_name")
     described = {
@@ -154,6 +166,6 @@ def profile_tables(silver: DataFrame) -> DataFrame:
     return (
         silver.groupBy(TABLE_KEY)
         .agg(*measures)
-        .join(table_structure(silver), TABLE_KEY, "right")
+        .join(table_structure(silver, repeats), TABLE_KEY, "right")
         .select(TABLE_KEY, *described, width, *covered, *verdict)
     )

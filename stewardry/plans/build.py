@@ -104,8 +104,10 @@ class Build:
 
     def store_profile(self) -> None:
         """Profile the tables of stored Silver."""
-        profile = silver.profile_tables(self.warehouse.silver.read())
-        self.warehouse.profile.overwrite(profile, self.run_id)
+        records, stored = self.warehouse.silver.read(), self.warehouse.profile
+        with temporary_scratch(self.warehouse.spark):
+            repeats = None if stored.has(self.run_id) else silver.repeated_columns(records)
+            stored.overwrite(silver.profile_tables(records, repeats), self.run_id)
 
     def store_column_detail(self) -> None:
         """Score stored Silver. Files are sorted by key, so a drill-down skips most pages."""

@@ -64,3 +64,14 @@ def test_keys_that_share_a_bit_of_the_sieve_are_kept_apart(spark, awkward, monke
     monkeypatch.setattr(sieve, "_MOST_WORDS", 2)
     name = "gold_incremental_refresh"
     assert_same_rows(JOBS[name](spark, awkward), expected(awkward, name))
+
+
+PROFILING_JOBS = [
+    "refresh_resume_after_stop",
+]
+
+
+@pytest.mark.parametrize("name", PROFILING_JOBS)
+def test_tables_are_measured_without_shuffling_every_column_id(spark, sources, name):
+    _, rows = most_rows_shuffled(lambda: JOBS[name](spark, sources), "column_id")
+    assert rows <= 10

@@ -1,6 +1,7 @@
 """A sieve catches all its keys and few others, and changes no result."""
 
-from stewardry.operators import sieve
+from stewardry.operators import sieve, silver
+from stewardry.schema import TABLE_KEY
 
 
 def test_four_keys_to_a_word_let_few_strays_be_caught(spark, monkeypatch):
@@ -8,3 +9,10 @@ def test_four_keys_to_a_word_let_few_strays_be_caught(spark, monkeypatch):
     caught = sieve.Sieve.of(spark.range(4000), ["id"]).caught(spark.range(104_000))
     assert caught.where("id < 4000").count() == 4000
     assert caught.where("id >= 4000").count() < 1000
+
+
+def test_a_column_id_that_repeats_in_a_table_counts_once(spark):
+    ids = [("a", "1"), ("a", "1"), ("a", "2"), ("b", "1"), ("c", ""), ("c", ""), ("d", None)]
+    records = spark.createDataFrame(ids, [TABLE_KEY, "column_id"])
+    widths = silver.table_widths(records, silver.repeated_columns(records))
+    assert dict(widths.collect()) == {"a": 2, "b": 1, "c": 1, "d": 0}
