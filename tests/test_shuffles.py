@@ -69,6 +69,7 @@ def test_keys_that_share_a_bit_of_the_sieve_are_kept_apart(spark, awkward, monke
 PROFILING_JOBS = [
     "refresh_resume_after_stop",
     "daily_metadata_refresh",
+    "grain_reconciliation",
 ]
 
 
