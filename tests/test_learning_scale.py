@@ -87,3 +87,17 @@ def test_scoring_does_not_sort_the_edits_again(spark, tmp_path):
     screened = models.edit_pii_screening(spark, sources)
     assert "Window" not in plan_of(screened)
     assert [row.update_id for row in screened.collect()] == [2]
+
+
+def test_only_close_votes_are_counted_clue_by_clue(spark):
+    task, number = models.SUBDOMAIN_TASK, F.col("id")
+    texts = {field: F.format_string("kind %d", number % 2) for field in task.texts}
+    known = wordy_records(spark, task).withColumns(texts | {"term_name": F.lit("")})
+    model = labels.train(task, known)
+    # In two records the name points to one label, and three other texts to the other.
+    other_name = F.format_string("kind %d", 1 - number)
+    name = F.when(number < 2, other_name).otherwise(F.col("column_name"))
+    records = known.withColumn("column_name", name)
+    suggested, rows = most_rows_shuffled(lambda: model.suggest(records), "column_id")
+    assert 1 <= rows <= 2
+    assert suggested.where(F.col("suggestion") == task.label_text).count() == 500
