@@ -73,6 +73,7 @@ PROFILING_JOBS = [
     "dashboard_refresh",
     "database_governance_summary",
     "table_governance_summary",
+    "table_profile",
 ]
 
 
