@@ -81,3 +81,16 @@ PROFILING_JOBS = [
 def test_tables_are_measured_without_shuffling_every_column_id(spark, sources, name):
     _, rows = most_rows_shuffled(lambda: JOBS[name](spark, sources), "column_id")
     assert rows <= 10
+
+
+SIFTING_JOBS = [
+    "silver_merge_updates",
+]
+
+
+@pytest.mark.parametrize("name", SIFTING_JOBS)
+def test_a_crowded_sieve_adds_no_records_to_the_shuffle(spark, sources, name, monkeypatch):
+    monkeypatch.setattr(sieve, "_MOST_WORDS", 1)
+    result, rows = most_rows_shuffled(lambda: JOBS[name](spark, sources), "table_id")
+    assert rows <= 3
+    assert_same_rows(result, expected(sources, name))
