@@ -85,6 +85,7 @@ def test_tables_are_measured_without_shuffling_every_column_id(spark, sources, n
 
 SIFTING_JOBS = [
     "silver_merge_updates",
+    "stream_silver_upsert",
 ]
 
 
