@@ -87,6 +87,7 @@ SIFTING_JOBS = [
     "silver_merge_updates",
     "stream_silver_upsert",
     "column_governance_detail",
+    "silver_columns",
 ]
 
 
