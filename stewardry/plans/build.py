@@ -12,7 +12,8 @@ from stewardry.functions.aggregates import total
 from stewardry.operators import gold, loads, silver
 from stewardry.rules import OFFICIAL_RULES, Rules
 from stewardry.schema import STREAMED, TABLE_KEY
-from stewardry.session import side_by_side
+from stewardry.session import side_by_side, with_settings
+from stewardry.sources import folders
 from stewardry.sources.scratch import is_scratch, temporary_scratch
 from stewardry.sources.stored_table import new_label
 from stewardry.sources.tables import read_table
@@ -21,6 +22,9 @@ from stewardry.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# How much of stored Silver one task sorts. The rows take several times as much in memory.
+SORTED_BYTES = 16 << 20
+
 
 def with_load_time(records: DataFrame) -> DataFrame:
     """Silver records as they are stored."""
@@ -102,9 +106,19 @@ class Build:
         level = logging.INFO if kept == logged else logging.WARNING
         logger.log(level, "run %s logged %d records; Silver holds %d", self.run_id, logged, kept)
 
+    def _silver_for_sorting(self) -> DataFrame:
+        """Stored Silver, read by so many tasks that each can sort its rows without spilling."""
+        spark, stored = self.warehouse.spark, self.warehouse.silver
+        size = sum(folders.size_in_bytes(spark, path) for path in stored.current_paths())
+        tasks = size // SORTED_BYTES + 1
+        if tasks <= spark.sparkContext.defaultParallelism:
+            return stored.read()
+        session = with_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+        return Warehouse(session, self.warehouse.path).silver.read()
+
     def store_profile(self) -> None:
-        """Profile the tables of stored Silver."""
-        records, stored = self.warehouse.silver.read(), self.warehouse.profile
+        """Profile the tables of stored Silver. Spark sorts its rows to find the smallest texts."""
+        records, stored = self._silver_for_sorting(), self.warehouse.profile
         with temporary_scratch(self.warehouse.spark):
             repeats = None if stored.has(self.run_id) else silver.repeated_columns(records)
             stored.overwrite(silver.profile_tables(records, repeats), self.run_id)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -76,12 +76,21 @@ class Table:
     # Sifting takes a second scan, which does not pay for a smaller table.
     SIFTING_BYTES = 16 << 20
 
-    def __init__(self, spark: SparkSession, root: str, layer: str, name: str, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layer: str,
+        name: str,
+        key: Sequence[str],
+        write_options: Mapping[str, int] | None = None,
+    ):
         self.spark = spark
         self.layer = layer
         self.name = name
         self.key = list(key)
         self.path = folders.child(root, layer, name)
+        self.write_options = dict(write_options or {})
         self._holds_columns = self.key in (COLUMN_KEY, REGISTRATION_KEY)
         self._schemas: dict[str, StructType] = {}
         self._size_of = cache(partial(folders.size_in_bytes, spark))
@@ -221,6 +230,7 @@ class Table:
         number = max((write.number for write in self.history()), default=0) + 1
         name = f"{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.options(**self.write_options)
         takes_buckets = bucketed and self._holds_columns and kind in _WHOLE
         if takes_buckets and (count := buckets.count_for(rows)) > 1:
             name += f"_{count}"

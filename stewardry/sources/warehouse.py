@@ -37,6 +37,9 @@ UPSERT_KEYS = {
     "hourly_changes": ["hour_start"],
 }
 
+# A task reads whole row groups, so only small ones let Silver be read in small pieces.
+WRITE_OPTIONS = {"silver_metadata_columns": {"parquet.block.size": 8 << 20}}
+
 
 class Warehouse:
     """The tables under `<path>/<layer>/<table>`."""
@@ -67,8 +70,8 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         """The table of this name, whether or not it has been written."""
         if (layer, name) not in self._tables:
-            key = UPSERT_KEYS.get(name, ())
-            self._tables[layer, name] = Table(self.spark, self.path, layer, name, key)
+            key, options = UPSERT_KEYS.get(name, ()), WRITE_OPTIONS.get(name)
+            self._tables[layer, name] = Table(self.spark, self.path, layer, name, key, options)
         return self._tables[layer, name]
 
     def tables(self) -> list[Table]:
