@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stewardry.jobs import JOBS
 from stewardry.operators import gold, silver
 from stewardry.plans import changes, refresh
+from stewardry.schema import TABLE_KEY
 from stewardry.sources import buckets
 from stewardry.sources.stored_table import Table
 from stewardry.sources.tables import read_table
 from stewardry.sources.warehouse import Warehouse
+from tests.catalogs import record, write_sources
 from tests.support import assert_same_rows, expected, plan_of, session_settings
 
 
@@ -62,3 +65,14 @@ def test_large_stored_silver_is_not_shuffled_when_read_after_a_merge(
     above_base, scan, _ = final_plan(merged).partition("Bucketed: true")
     assert scan and "SortMergeJoin" in above_base and "Exchange" not in above_base
     assert_same_rows(merged, expected(sample, "silver_merge_updates"))
+
+
+def test_a_large_column_table_keeps_each_table_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 1000)
+    records = [record(n, table_name=f"table_{n % 20}") for n in range(200)]
+    sources = write_sources(tmp_path / "in", raw_metadata=records)
+    refresh.grain_reconciliation(spark, sources, root=tmp_path)
+    (folder,) = Warehouse.open(spark, root=tmp_path).column_detail.current_paths()
+    places = spark.read.parquet(folder).select(TABLE_KEY, "_metadata.*")
+    spans = places.groupBy(TABLE_KEY, "file_name").agg(F.max("row_index") - F.min("row_index") + 1)
+    assert [span for _, _, span in spans.collect()] == [10] * 20
