@@ -116,8 +116,8 @@ def _common_and_rare(lookup: Lookup, row_bytes: int) -> tuple[DataFrame, DataFra
     return votes, None
 
 
-def _text_tallies(task: LabelTask, records: DataFrame, common: DataFrame) -> DataFrame:
-    """A `tally` for as many of the recurring texts as fit a broadcast.
+def _text_tallies(parts: DataFrame, common: DataFrame) -> DataFrame:
+    """A `tally` for as many of the parts' recurring texts as fit a broadcast.
 
     It has the `share` and `label` of the text's best clue, the `votes` of all its clues for that
     label, and its `turnout`: those for any label.
@@ -125,7 +125,7 @@ def _text_tallies(task: LabelTask, records: DataFrame, common: DataFrame) -> Dat
     # The words of a recurring text recur as well, so none of its votes is left out here.
     recurring = common.where(F.col("support") >= _RECURRING_SUPPORT)
     wholes = recurring.select(F.col("clue").alias("whole"), "support")
-    texts = _parts(task, records).join(F.broadcast(wholes), "whole").distinct()
+    texts = parts.join(F.broadcast(wholes), "whole").distinct()
     best = F.max(F.struct("share", "label", "votes"))
     tallies = (
         _clues(texts, "whole", "support")
@@ -159,12 +159,16 @@ def _with_outright_winner(task: LabelTask, records: DataFrame, tallies: DataFram
 
 @dataclass(frozen=True)
 class LabelModel:
-    """A trained task: each `clue` with its `label`, `vote` and `support`; the commonest label."""
+    """A trained task: each `clue` with its `label`, `vote` and `support`; the commonest label.
+
+    Fresh from training it also has the `known_parts`, which spare scoring a pass over the records.
+    """
 
     task: LabelTask
     votes: Lookup
     usual_label: str | None
     usual_share: float | None
+    known_parts: DataFrame | None = None
 
     def suggest(self, records: DataFrame) -> DataFrame:
         """Add the `suggestion`, as text, and the `confidence` in it; null if nothing was learnt.
@@ -173,7 +177,8 @@ class LabelModel:
         without a known clue gets the commonest label.
         """
         common, rare = _common_and_rare(self.votes, _VOTE_BYTES)
-        tallies = _text_tallies(self.task, records, common)
+        parts = _parts(self.task, records) if self.known_parts is None else self.known_parts
+        tallies = _text_tallies(parts, common)
         counted = _with_outright_winner(self.task, records, tallies)
         undecided = counted.where("winner IS NULL").drop("winner")
         return self._suggested(counted.where("winner IS NOT NULL")).unionByName(
@@ -233,7 +238,8 @@ def train(task: LabelTask, records: DataFrame) -> LabelModel:
     vote = F.ceil(reliability**_SHARPNESS * 1e12) * weight
     share = (F.max("count") + _DOUBT * (usual_share or 0)) / (F.sum("count") + _DOUBT)
     # Equal texts are counted first, so that each is cut into words once per label.
-    parts = _parts(task, examples, "label").groupBy("whole", "field", "text", "label").count()
+    counts = _parts(task, examples, "label").groupBy("whole", "field", "text", "label").count()
+    parts = materialize(counts)
     is_key = (F.col("field") == task.baseline_key) & (F.col("clue") == F.col("whole"))
     votes = (
         _clues(parts, "whole", "field", "label", "count")
@@ -247,7 +253,8 @@ def train(task: LabelTask, records: DataFrame) -> LabelModel:
             F.sum("count").alias("support"),
         )
     )
-    return LabelModel(task, Lookup.of(votes.drop("is_key")), usual_label, usual_share)
+    known_parts = parts.drop("label", "count")
+    return LabelModel(task, Lookup.of(votes.drop("is_key")), usual_label, usual_share, known_parts)
 
 
 def accuracy(model: LabelModel, suggested: DataFrame) -> DataFrame:

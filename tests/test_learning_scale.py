@@ -101,3 +101,13 @@ def test_only_close_votes_are_counted_clue_by_clue(spark):
     suggested, rows = most_rows_shuffled(lambda: model.suggest(records), "column_id")
     assert 1 <= rows <= 2
     assert suggested.where(F.col("suggestion") == task.label_text).count() == 500
+
+
+def test_a_fresh_model_does_not_gather_its_texts_from_the_records_again(spark):
+    records = recurring_records(spark, models.SUBDOMAIN_TASK)
+    model = labels.train(models.SUBDOMAIN_TASK, records)
+    suggested, texts = most_rows_shuffled(lambda: model.suggest(records.repartition(10)), "text")
+    # Ten names, and one text in each of the four other fields.
+    assert texts == 14
+    with session_settings(spark, {BROADCAST_SETTING: "-1"}):
+        assert_same_rows(suggested, model.suggest(records))
