@@ -125,7 +125,7 @@ class Build:
 
     def store_column_detail(self) -> None:
         """Score stored Silver. Files are sorted by key, so a drill-down skips most pages."""
-        detail = gold.column_detail(self.warehouse.silver.read(), self.rules)
+        detail = gold.column_detail(self._silver_for_sorting(), self.rules)
         by_key = detail.sortWithinPartitions(TABLE_KEY)
         # Buckets by column id would scatter a table's rows over one file per task and bucket.
         self.warehouse.column_detail.overwrite(by_key, self.run_id, bucketed=False)
