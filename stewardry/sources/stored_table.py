@@ -83,7 +83,7 @@ class Table:
         layer: str,
         name: str,
         key: Sequence[str],
-        write_options: Mapping[str, int] | None = None,
+        write_options: Mapping[str, int | str] | None = None,
     ):
         self.spark = spark
         self.layer = layer

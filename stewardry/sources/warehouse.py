@@ -37,6 +37,9 @@ UPSERT_KEYS = {
     "hourly_changes": ["hour_start"],
 }
 
+# Ids, paths and descriptions are most of what is stored, and Snappy shrinks such texts far less.
+COMPRESSION = "zstd"
+
 # A task reads whole row groups, so only small ones let Silver be read in small pieces.
 WRITE_OPTIONS = {"silver_metadata_columns": {"parquet.block.size": 8 << 20}}
 
@@ -70,7 +73,8 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         """The table of this name, whether or not it has been written."""
         if (layer, name) not in self._tables:
-            key, options = UPSERT_KEYS.get(name, ()), WRITE_OPTIONS.get(name)
+            key = UPSERT_KEYS.get(name, ())
+            options = {"compression": COMPRESSION, **WRITE_OPTIONS.get(name, {})}
             self._tables[layer, name] = Table(self.spark, self.path, layer, name, key, options)
         return self._tables[layer, name]
 
