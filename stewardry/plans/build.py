@@ -107,14 +107,19 @@ class Build:
         logger.log(level, "run %s logged %d records; Silver holds %d", self.run_id, logged, kept)
 
     def _silver_for_sorting(self) -> DataFrame:
-        """Stored Silver, read by so many tasks that each can sort its rows without spilling."""
+        """Stored Silver, read and shuffled in so many pieces that no task's sort has to spill."""
         spark, stored = self.warehouse.spark, self.warehouse.silver
         size = sum(folders.size_in_bytes(spark, path) for path in stored.current_paths())
         tasks = size // SORTED_BYTES + 1
         if tasks <= spark.sparkContext.defaultParallelism:
             return stored.read()
-        session = with_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
-        return Warehouse(session, self.warehouse.path).silver.read()
+        # If a table's records lie far apart, nearly all of them are sorted again after the shuffle.
+        partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        settings = {
+            "spark.sql.files.minPartitionNum": str(tasks),
+            "spark.sql.shuffle.partitions": str(partitions),
+        }
+        return Warehouse(with_settings(spark, settings), self.warehouse.path).silver.read()
 
     def store_profile(self) -> None:
         """Profile the tables of stored Silver. Spark sorts its rows to find the smallest texts."""
