@@ -18,6 +18,7 @@ from stewardry.functions.scoring import (
     violations,
 )
 from stewardry.operators.silver import STRUCTURE_FIELDS
+from stewardry.operators.table_names import ODD_NAMES, odd_names, with_names
 from stewardry.rules import FLAG_COUNTS, FLAGS, OFFICIAL_RULES, Rules
 from stewardry.schema import TABLE_IDENTITY, TABLE_KEY, TABLE_NAMES
 
@@ -102,8 +103,9 @@ def per_table(records: DataFrame, *measures: Column) -> DataFrame:
 
 def score_tables(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
     """Score, violation counts and tier of each logical table."""
-    scored = with_table_score(per_table(silver, *tallies(rules)), rules)
-    return scored.select(*TABLE_IDENTITY, *SCORE_FIELDS)
+    keyed = silver.withColumn(TABLE_KEY, logical_table_key()).withColumn(ODD_NAMES, odd_names())
+    tables = with_names(keyed.groupBy(TABLE_KEY, ODD_NAMES).agg(*tallies(rules)))
+    return with_table_score(tables, rules).select(*TABLE_IDENTITY, *SCORE_FIELDS)
 
 
 def score_table_ids(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFrame:
@@ -114,7 +116,9 @@ def score_table_ids(silver: DataFrame, rules: Rules = OFFICIAL_RULES) -> DataFra
 
 def table_summary(scores: DataFrame, profile: DataFrame) -> DataFrame:
     """The Gold table summary: table scores beside the profile's structural check."""
-    return scores.join(profile.select(TABLE_KEY, *STRUCTURE_FIELDS), TABLE_KEY, "left")
+    keyed = scores.withColumn(ODD_NAMES, odd_names()).drop(*TABLE_NAMES)
+    summary = keyed.join(profile.select(TABLE_KEY, *STRUCTURE_FIELDS), TABLE_KEY, "left")
+    return with_names(summary).select(*scores.columns, *STRUCTURE_FIELDS)
 
 
 def database_summary(summary: DataFrame) -> DataFrame:

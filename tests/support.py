@@ -79,25 +79,36 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def _shuffles_in(node):
+def _shuffles_in(node, metric):
     kind = node.getClass().getSimpleName()
     if kind == "ShuffleExchangeExec":
-        yield node.schema().catalogString(), node.metrics().apply("shuffleRecordsWritten").value()
+        yield node.schema().catalogString(), node.metrics().apply(metric).value()
     if kind == "AdaptiveSparkPlanExec":
-        yield from _shuffles_in(node.executedPlan())
+        yield from _shuffles_in(node.executedPlan(), metric)
     elif kind.endswith("QueryStageExec"):
-        yield from _shuffles_in(node.plan())
+        yield from _shuffles_in(node.plan(), metric)
     for place in range(node.children().size()):
-        yield from _shuffles_in(node.children().apply(place))
+        yield from _shuffles_in(node.children().apply(place), metric)
+
+
+def bytes_shuffled(job):
+    """The bytes, before compression, of all shuffles on the way to a job's result."""
+    _, shuffles = _shuffles_of(job, "dataSize")
+    return sum(size for _, size in shuffles)
 
 
 def most_rows_shuffled(job, field):
     """A job's result, and the most rows with this field in any shuffle on the way to it."""
+    result, shuffles = _shuffles_of(job, "shuffleRecordsWritten")
+    return result, max(count for schema, count in shuffles if f"{field}:" in schema)
+
+
+def _shuffles_of(job, metric):
     write, shuffles = DataFrameWriter.parquet, []
 
     def measure(rows):
         rows.collect()
-        shuffles.extend(list(_shuffles_in(rows._jdf.queryExecution().executedPlan())))
+        shuffles.extend(list(_shuffles_in(rows._jdf.queryExecution().executedPlan(), metric)))
 
     def measure_and_write(writer, *arguments):
         measure(writer._df)
@@ -106,7 +117,7 @@ def most_rows_shuffled(job, field):
     with patch.object(DataFrameWriter, "parquet", measure_and_write):
         result = job()
     measure(result)
-    return result, max(count for schema, count in shuffles if f"{field}:" in schema)
+    return result, shuffles
 
 
 class Stopped(Exception):

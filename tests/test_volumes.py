@@ -1,11 +1,16 @@
 """What a build writes and shuffles stays small, even if a table's records lie far apart."""
 
+from itertools import product
+
 import pyarrow.parquet as pq
 import pytest
 
 from stewardry.jobs import JOBS
+from stewardry.operators import gold, silver
+from stewardry.schema import TABLE_NAMES
+from stewardry.sources.scratch import materialize
 from tests.catalogs import record, write_sources
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, bytes_shuffled, expected
 
 TABLES = 100
 NAME_BYTES = 1000
@@ -19,9 +24,32 @@ def sources(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("long_names"), raw_metadata=records)
 
 
+@pytest.fixture(scope="module")
+def ambiguous(tmp_path_factory):
+    """Every mix of plain, missing, empty and dotted names, of which many share a key."""
+    parents = [("é", None, "", "é.", f"unknown_{of}") for of in ("schema", "database", "system")]
+    mixes = product(("é", None, "", ".é"), *parents)
+    records = [record(n, **dict(zip(TABLE_NAMES, names))) for n, names in enumerate(mixes)]
+    return write_sources(tmp_path_factory.mktemp("ambiguous"), raw_metadata=records)
+
+
 def test_all_tables_behind_the_dashboard_are_stored_compactly(spark, sources, tmp_path):
     name = "dashboard_refresh"
     assert_same_rows(JOBS[name](spark, sources, root=tmp_path), expected(sources, name))
     footers = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
     codecs = {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
     assert codecs == {"ZSTD"}
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_summary_shuffles_keys_but_not_the_names_in_them(spark, sources):
+    records = materialize(JOBS["silver_columns"](spark, sources).coalesce(1))
+    structure = materialize(silver.table_structure(records))
+    size = bytes_shuffled(lambda: gold.table_summary(gold.score_tables(records), structure))
+    # One key per table for the scores, and one for each side of the join.
+    assert size < 3.75 * TABLES * NAME_BYTES
+
+
+def test_the_summary_keeps_names_that_their_key_does_not_spell(spark, ambiguous):
+    name = "table_governance_summary"
+    assert_same_rows(JOBS[name](spark, ambiguous), expected(ambiguous, name))
