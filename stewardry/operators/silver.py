@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from stewardry.functions.cleaning import cleaned, has_ids, logical_table_key
 from stewardry.operators.grouping import smallest_per_key
 from stewardry.operators.sieve import Sieve
-from stewardry.schema import COLUMN_KEY, RECORD_FIELDS, REGISTRATION_KEY, TABLE_KEY
+from stewardry.operators.table_names import ODD_NAMES, name_in_key, odd_names
+from stewardry.schema import COLUMN_KEY, RECORD_FIELDS, REGISTRATION_KEY, TABLE_KEY, TABLE_NAMES
+from stewardry.sources.scratch import materialize
 
 STRUCTURE_FIELDS = ("column_count", "standard_column_count", "is_structurally_compliant")
 
@@ -96,16 +98,27 @@ def repeated_columns(silver: DataFrame) -> Sieve | None:
     return Sieve.of_repeats(silver, [TABLE_KEY, "column_id"])
 
 
-def table_widths(silver: DataFrame, repeats: Sieve | None = None) -> DataFrame:
-    """The number of distinct column ids under each key, as `column_count`.
+def table_widths(
+    silver: DataFrame, repeats: Sieve | None = None, measures: Sequence[Column] = ()
+) -> DataFrame:
+    """The number of distinct column ids under each key, as `column_count`, and any `measures`.
 
     Given Silver's `repeated_columns`, the other ids are counted where they lie.
     """
+    # Distinct ids are counted apart. In one aggregate with them, every measure would be shuffled
+    # once per column and not once per table.
+    ids, distinct_ids = F.count("column_id"), F.count_distinct("column_id")
+    tables = silver.groupBy(TABLE_KEY)
     if repeats is None:
-        return silver.groupBy(TABLE_KEY).agg(F.count_distinct("column_id").alias("column_count"))
-    ids = silver.select(TABLE_KEY, "column_id")
-    once_each = repeats.passed(ids).union(repeats.caught(ids).distinct())
-    return once_each.groupBy(TABLE_KEY).agg(F.count("column_id").alias("column_count"))
+        widths = tables.agg(distinct_ids.alias("column_count"))
+        return tables.agg(*measures).join(widths, TABLE_KEY, "right") if measures else widths
+    surplus = repeats.caught(silver).groupBy(TABLE_KEY).agg((ids - distinct_ids).alias("_surplus"))
+    return (
+        tables.agg(*measures, ids.alias("_ids"))
+        .join(surplus, TABLE_KEY, "left")
+        .withColumn("column_count", F.col("_ids") - F.zeroifnull("_surplus"))
+        .drop("_ids", "_surplus")
+    )
 
 
 def standard_width(widths: DataFrame) -> DataFrame:
@@ -137,35 +150,38 @@ def domain() -> Column:
     return F.max(F.when(F.col("tag_name") == "domain", F.col("tag_value"))).alias("domain")
 
 
+def _smallest(field: str) -> Column:
+    """Aggregate: the smallest value under a key. Names that the key spells are not shuffled."""
+    if field not in TABLE_NAMES:
+        return F.min(field)
+    odd = F.col(ODD_NAMES)
+    return F.least(F.min(odd[field]), F.when(F.bool_or(odd.isNull()), name_in_key(field)))
+
+
 def profile_tables(silver: DataFrame, repeats: Sieve | None = None) -> DataFrame:
     """The quality profile of each key.
 
     Where records disagree on an attribute, the smallest value stands for the table, so that a
-    rerun gives the same profile. Silver's `repeated_columns` spare most ids the shuffle.
+    rerun gives the same profile. Given Silver's `repeated_columns`, one shuffle serves all figures;
+    it runs now, and the standard width is taken from its result.
     """
     attributes = ("table_name", "table_desc", "schema_name", "database_name", "system_name")
     described = {
-        **{field: F.min(field) for field in (*attributes, "location")},
+        **{field: _smallest(field) for field in (*attributes, "location")},
         "domain": domain(),
         "certification_level": F.min("certification_level"),
         "total_record_count": F.max("total_record_count"),
         "invalid_record_count": F.max("invalid_record_count"),
     }
     covered = {
-        "columns_missing_desc": F.count("*") - F.count("column_desc"),
+        "columns_missing_desc": F.count_if(F.isnull("column_desc")),
         "pii_column_count": F.count_if("pii_flag"),
         "has_data_steward": F.count("data_steward") > 0,
         "has_table_desc": F.count("table_desc") > 0,
         "has_source_tag": F.count("tag_name") > 0,
         "has_security_classification": F.count("security_classification") > 0,
     }
-    # Distinct ids are counted apart. In one aggregate with them, every text would be shuffled
-    # once per column and not once per table.
-    measures = (value.alias(name) for name, value in {**described, **covered}.items())
-    width, *verdict = STRUCTURE_FIELDS
-    return (
-        silver.groupBy(TABLE_KEY)
-        .agg(*measures)
-        .join(table_structure(silver, repeats), TABLE_KEY, "right")
-        .select(TABLE_KEY, *described, width, *covered, *verdict)
-    )
+    measures = [value.alias(name) for name, value in {**described, **covered}.items()]
+    tables = table_widths(silver.withColumn(ODD_NAMES, odd_names()), repeats, measures)
+    tables = tables.select(TABLE_KEY, *described, "column_count", *covered)
+    return with_structural_check(tables if repeats is None else materialize(tables))

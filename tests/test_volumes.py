@@ -4,10 +4,11 @@ from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stewardry.jobs import JOBS
 from stewardry.operators import gold, silver
-from stewardry.schema import TABLE_NAMES
+from stewardry.schema import TABLE_KEY, TABLE_NAMES
 from stewardry.sources.scratch import materialize
 from tests.catalogs import record, write_sources
 from tests.support import assert_same_rows, bytes_shuffled, expected
@@ -53,3 +54,18 @@ def test_the_summary_shuffles_keys_but_not_the_names_in_them(spark, sources):
 def test_the_summary_keeps_names_that_their_key_does_not_spell(spark, ambiguous):
     name = "table_governance_summary"
     assert_same_rows(JOBS[name](spark, ambiguous), expected(ambiguous, name))
+
+
+def test_the_profile_shuffles_each_key_once_and_without_its_names(spark, sources):
+    records = materialize(JOBS["silver_columns"](spark, sources).coalesce(1))
+    repeats = silver.repeated_columns(records)
+    size = bytes_shuffled(lambda: silver.profile_tables(records, repeats))
+    assert size < 1.75 * TABLES * NAME_BYTES
+
+
+@pytest.mark.parametrize("sifted", [False, True])
+def test_the_profile_has_the_smallest_names_of_each_key(spark, ambiguous, sifted):
+    records = JOBS["silver_columns"](spark, ambiguous)
+    profile = silver.profile_tables(records, silver.repeated_columns(records) if sifted else None)
+    smallest = records.groupBy(TABLE_KEY).agg(*(F.min(name).alias(name) for name in TABLE_NAMES))
+    assert_same_rows(profile.select(*smallest.columns), smallest)
